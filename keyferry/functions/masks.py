@@ -6,9 +6,8 @@ A null, empty or otherwise non-hexadecimal mask marks nothing.
 
 from __future__ import annotations
 
+import string
 from collections.abc import Iterable, Mapping
-from functools import reduce
-from operator import or_
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -23,17 +22,31 @@ def is_hex(mask: Column) -> Column:
     return mask.isNotNull() & mask.rlike(r"\A[0-9A-Fa-f]+\z")
 
 
-def mask_bit(mask: Column, ordinal: int | Column) -> Column:
+def mask_bit(mask: Column, ordinal: int) -> Column:
     """Whether the mask marks the column with this manifest ordinal. Never null."""
     return marks_any(mask, [ordinal])
 
 
-def marks_any(mask: Column, ordinals: Iterable[int | Column]) -> Column:
+def marks_any(mask: Column, ordinals: Iterable[int]) -> Column:
     """Whether the mask marks at least one of the ordinals. Never null."""
-    marked = reduce(or_, (_bit_is_set(mask, ordinal) for ordinal in ordinals), F.lit(False))
+    marked = F.lit(False)
+    for ordinal in ordinals:
+        if ordinal < 1:
+            raise ValueError(f"ordinals start at 1, but got {ordinal}")
+        place, bit = divmod(ordinal - 1, 4)
+        digits_with_bit = [digit for digit in string.hexdigits if int(digit, 16) >> bit & 1]
+        marked |= F.substring(mask, -1 - place, 1).isin(digits_with_bit)
     return marked & is_hex(mask)
 
 
+def marks_ordinal(mask: Column, ordinal: Column) -> Column:
+    """`mask_bit` for an ordinal that differs from row to row."""
+    index = ordinal.try_cast("int") - 1
+    digit = F.conv(F.substring(mask, -1 - F.shiftright(index, 2), 1), 16, 10).try_cast("int")
+    is_set = (index >= 0) & (F.getbit(digit, index.bitwiseAND(3)) == 1)
+    return is_set.eqNullSafe(True) & is_hex(mask)
+
+
 def mask_ordinals(mask: Column) -> Column:
     """The ascending array of ordinals that the mask marks; null unless it is hexadecimal."""
 
@@ -94,11 +107,5 @@ def mask_where(marks: Mapping[int, Column]) -> Column:
     return F.concat(*map(F.hex, reversed(digits)))
 
 
-def _bit_is_set(mask: Column, ordinal: int | Column) -> Column:
-    index = F.lit(ordinal).try_cast("int") - 1
-    digit = F.conv(F.substring(mask, -1 - F.shiftright(index, 2), 1), 16, 10).try_cast("int")
-    return ((index >= 0) & (F.getbit(digit, index.bitwiseAND(3)) == 1)).eqNullSafe(True)
-
-
 def _digit_values(mask: Column) -> Column:
     return F.transform(F.split(mask, ""), lambda digit: F.conv(digit, 16, 10).cast("int"))

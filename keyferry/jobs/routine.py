@@ -6,7 +6,7 @@ import logging
 from collections import defaultdict
 from collections.abc import Mapping
 from concurrent.futures import ThreadPoolExecutor
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import datetime
 from enum import StrEnum
 from typing import Any
@@ -23,6 +23,7 @@ from keyferry.jobs.update import (
 )
 from keyferry.sources.lake import Lake, TableJob
 from keyferry.sources.manifests import Layout
+from keyferry.sources.tables import StoredTable
 
 _log = logging.getLogger(__name__)
 
@@ -44,7 +45,7 @@ class RunReport:
     Attributes:
         watermark: The table's watermark before the run.
         batch_rows: The raw rows at or after it.
-        table_rows: The table's rows after the run, tombstones included.
+        table_rows: The table's rows after the run, tombstones included. `run_jobs` counts them.
     """
 
     outcome: Outcome
@@ -87,17 +88,18 @@ def run_jobs(
     ids_by_table = defaultdict(list)
     for job_id in sorted(jobs):
         ids_by_table[jobs[job_id].target_folder].append(job_id)
+    reports = {}
 
     @inheritable_thread_target(lake.spark)
-    def run_in_turn(job_ids: list[int]) -> list[tuple[int, RunReport]]:
-        return [
-            (job_id, _attempt(lake, jobs[job_id], layouts[jobs[job_id]], run_time, options))
-            for job_id in job_ids
-        ]
+    def run_in_turn(job_ids: list[int]) -> None:
+        for job_id in job_ids:
+            job = jobs[job_id]
+            report = _attempt(lake, job, layouts[job], run_time, options)
+            reports[job_id] = _with_table_rows(report, lake.table(job))
 
     with ThreadPoolExecutor(parallel_tables) as pool:
-        finished = pool.map(run_in_turn, ids_by_table.values())
-        return dict(sorted(pair for of_table in finished for pair in of_table))
+        list(pool.map(run_in_turn, ids_by_table.values()))
+    return dict(sorted(reports.items()))
 
 
 def apply_batch(
@@ -128,21 +130,22 @@ def apply_batch(
 def _attempt(
     lake: Lake, job: TableJob, layout: Layout, run_time: datetime, options: UpdateOptions
 ) -> RunReport:
-    table = lake.table(job)
-    watermark = batch_rows = failure = None
+    report = RunReport(Outcome.NOT_LISTED)
     try:
-        changes = lake.changes(job)
+        table, changes = lake.table(job), lake.changes(job)
         if changes is None:
-            return RunReport(Outcome.NOT_LISTED)
+            return report
         batch = pending_batch(table, changes, options)
-        watermark, batch_rows = batch.watermark, batch.rows.count()
-        if batch_rows == 0 and table.exists():
-            outcome = Outcome.NO_CHANGES
-        else:
-            outcome = apply_batch(lake, job, layout, batch.rows, run_time, options)
+        report = RunReport(Outcome.NO_CHANGES, batch.watermark, batch.size)
+        if not batch.size and table.exists():
+            return report
+        outcome = apply_batch(lake, job, layout, batch.rows, run_time, options)
+        return replace(report, outcome=outcome)
     except Exception as error:
         _log.exception("the job for %s failed", job.target_folder)
-        outcome, failure = Outcome.FAILED, error
-    is_readable = batch_rows is not None and table.exists()
-    table_rows = table.read().count() if is_readable else None
-    return RunReport(outcome, watermark, batch_rows, table_rows, failure)
+        return replace(report, outcome=Outcome.FAILED, error=error)
+
+
+def _with_table_rows(report: RunReport, table: StoredTable) -> RunReport:
+    was_readable = report.batch_rows is not None and table.exists()
+    return replace(report, table_rows=table.read().count()) if was_readable else report

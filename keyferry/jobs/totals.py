@@ -16,6 +16,7 @@ from keyferry.operators.batches import (
     changes_since,
     high_watermark,
     just_after,
+    locate_batch,
 )
 from keyferry.operators.per_key import least_per_key
 from keyferry.sources.tables import StoredTable
@@ -47,10 +48,11 @@ class GroupTotals:
             return
 
         identity = [SEQUENCE, OPERATION]
-        countable = changes.where(operation_is(*OPERATIONS) & F.col(SEQUENCE).isNotNull())
-        arrived = changes_before(changes_since(countable, since), until)
-        counted = changes_before(countable, since).select(*identity).distinct()
-        new = least_per_key(arrived, identity, [ARRIVED_AT]).join(counted, identity, "left_anti")
+        counts = operation_is(*OPERATIONS) & F.col(SEQUENCE).isNotNull()
+        arrived, _ = locate_batch(changes_before(changes_since(changes, since), until))
+        counted = changes_before(changes.where(counts), since).select(*identity).distinct()
+        first_deliveries = least_per_key(arrived.where(counts), identity, [ARRIVED_AT])
+        new = first_deliveries.join(counted, identity, "left_anti")
         sign = F.when(operation_is(INSERT, UPDATE), 1).otherwise(-1)
         totals = self.added_up(self.table.read(), self.shares(new, sign))
         self.table.replace(totals, counted_until=until.isoformat())

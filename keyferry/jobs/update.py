@@ -19,7 +19,7 @@ from keyferry.model import (
     require_columns,
 )
 from keyferry.operators import merge
-from keyferry.operators.batches import changes_before, changes_since, high_watermark
+from keyferry.operators.batches import changes_before, changes_since, high_watermark, locate_batch
 from keyferry.operators.per_key import rows_with_keys
 from keyferry.operators.schema import dropped_columns, evolve_schema
 from keyferry.sources.files import OwnFolder
@@ -51,10 +51,16 @@ DEFAULT_OPTIONS = UpdateOptions()
 
 @dataclass(frozen=True)
 class PendingBatch:
-    """The changes that a table has yet to apply, and the watermark that they start at."""
+    """The changes that a table has yet to apply: where they start, and how many they are."""
 
     watermark: datetime | None
     rows: DataFrame
+    size: int
+
+    @classmethod
+    def since(cls, changes: DataFrame, watermark: datetime | None) -> PendingBatch:
+        """The changes that arrived at or after the watermark."""
+        return cls(watermark, *locate_batch(changes_since(changes, watermark)))
 
 
 def pending_batch(
@@ -62,7 +68,7 @@ def pending_batch(
 ) -> PendingBatch:
     """The changes since the stored table's watermark; all of them for a table yet to be made."""
     watermark = high_watermark(table.read(), options.watermark_column) if table.exists() else None
-    return PendingBatch(watermark, changes_since(changes, watermark))
+    return PendingBatch.since(changes, watermark)
 
 
 def create_table(
@@ -120,8 +126,7 @@ def update_table(
     options: UpdateOptions = DEFAULT_OPTIONS,
 ) -> bool:
     """Apply the changes since the table's watermark. Writes nothing and says False if none wait."""
-    batch = pending_batch(table, changes, options).rows
-    return _merge_and_compact(table, batch, key, run_time, options)
+    return _merge_and_compact(table, pending_batch(table, changes, options), key, run_time, options)
 
 
 def replay_history(
@@ -136,7 +141,7 @@ def replay_history(
 
     This recovers changes that earlier runs missed. Rows that are up to date keep their stamp.
     """
-    return _merge_and_compact(table, changes_since(changes, since), key, run_time, options)
+    return _merge_and_compact(table, PendingBatch.since(changes, since), key, run_time, options)
 
 
 def catch_up(
@@ -180,11 +185,15 @@ def _effects(batch: DataFrame, key: TableKey, options: UpdateOptions) -> DataFra
 
 
 def _merge_and_compact(
-    table: StoredTable, batch: DataFrame, key: TableKey, run_time: datetime, options: UpdateOptions
+    table: StoredTable,
+    batch: PendingBatch,
+    key: TableKey,
+    run_time: datetime,
+    options: UpdateOptions,
 ) -> bool:
-    if batch.select(ARRIVED_AT).isEmpty():
+    if not batch.size:
         return False
-    merge_batch(table, batch, key, run_time, options)
+    merge_batch(table, batch.rows, key, run_time, options)
     table.compact()
     return True
 

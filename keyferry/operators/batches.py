@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from datetime import datetime, timedelta
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -35,6 +36,20 @@ def changes_before(changes: DataFrame, watermark: datetime | None) -> DataFrame:
     return changes.where(F.col(ARRIVED_AT) < moment(watermark))
 
 
+def locate_batch(batch: DataFrame) -> tuple[DataFrame, int]:
+    """The same batch, confined to the files that hold it, and its number of rows.
+
+    A raw table keeps all history and a batch is read several times, but Spark cannot skip parquet
+    data by a zone-less timestamp. One pass over the filter's columns finds the files instead.
+    """
+    try:
+        file_name = batch.metadataColumn("_metadata").file_name
+    except AnalysisException:
+        return batch, batch.count()
+    rows_per_file = dict(batch.groupBy(file_name).count().collect())
+    return batch.where(file_name.isin(*rows_per_file)), sum(rows_per_file.values())
+
+
 def stamp(rows: DataFrame, run_time: datetime | None) -> DataFrame:
     """Mark rows with the time of the run that writes them, the same for the whole run."""
     return rows.withColumn(STAMPED_AT, moment(run_time))

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from keyferry.functions.changes import operation_is
-from keyferry.functions.masks import mask_bit, mask_of
+from keyferry.functions.masks import marks_ordinal, mask_of
 from keyferry.model import MASK, OPERATION, SEQUENCE, UPDATE
 from keyferry.operators.per_key import join_per_key
 from keyferry.operators.timeline import Timeline, earlier, previous
@@ -126,6 +126,6 @@ def landed_key_changes(lines: DataFrame, listing: DataFrame, key: StructField) -
     parsed = parse_lines(lines, StructType([*headers, key]), strict_text=False)
     return (
         join_per_key(parsed.where(operation_is(UPDATE)), key_ordinals, ["file_path"])
-        .where(mask_bit(F.col(MASK), F.col("key_ordinal")))
+        .where(marks_ordinal(F.col(MASK), F.col("key_ordinal")))
         .select("line_id", SEQUENCE, key.name, "key_ordinal", "manifest_path")
     )

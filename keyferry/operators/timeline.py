@@ -13,6 +13,8 @@ from __future__ import annotations
 import json
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -143,8 +145,9 @@ class Timeline:
             return self._windowed(flagged, self.keys, order, lookups).drop("_tie")
 
         slice_id = F.struct(*self.keys, "_slice").alias("_slice_id")
+        has_value = reduce(or_, (lookup.value.isNotNull() for lookup in lookups.values()))
         summaries = (
-            self._sliced(flagged.where(self._is_hot()))
+            self._sliced(flagged.where(self._is_hot() & has_value))
             .groupBy(*self.keys, "_slice")
             .agg(*(lookup.summary(order).alias(name) for name, lookup in lookups.items()))
         )

@@ -11,7 +11,7 @@ from keyferry.functions.changes import change_time, is_image
 from keyferry.jobs.totals import GroupTotals
 from keyferry.model import SEQUENCE
 from keyferry.operators import history
-from keyferry.operators.batches import changes_since
+from keyferry.operators.batches import changes_since, locate_batch
 from keyferry.plans.workspace import ACCOUNT, ACCOUNT_TOTAL_NAMES, Workspace
 
 LAST_RUN_DATE = datetime(2024, 3, 22)
@@ -47,7 +47,7 @@ def policy_changes_with_account(spark: SparkSession, data_dir: str) -> DataFrame
 
 def net_changes(spark: SparkSession, data_dir: str, since: datetime = LAST_RUN_DATE) -> DataFrame:
     """One net insert, update or delete per account for the arrivals since a moment."""
-    batch = changes_since(Workspace(spark, data_dir).changes("account"), since)
+    batch, _ = locate_batch(changes_since(Workspace(spark, data_dir).changes("account"), since))
     return history.net_changes(batch, ACCOUNT)
 
 

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from keyferry.jobs import routine, update
 from keyferry.model import ARRIVED_AT, TableKey
-from keyferry.operators.batches import changes_since, high_watermark
+from keyferry.operators.batches import changes_since, high_watermark, locate_batch
 from keyferry.operators.merge import count_outcomes
 from keyferry.plans.workspace import (
     ACCOUNT,
@@ -168,7 +168,7 @@ def ods_update_dry_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Account for every row of the account table's pending batch, without writing anything."""
     workspace = Workspace(spark, data_dir)
     target = workspace.load("account_ods")
-    batch = changes_since(workspace.changes("account"), high_watermark(target))
+    batch, _ = locate_batch(changes_since(workspace.changes("account"), high_watermark(target)))
     return count_outcomes(target, batch, ACCOUNT)
 
 

@@ -91,26 +91,26 @@ def parse_lines(lines: DataFrame, schema: StructType, *, strict_text: bool = Tru
         strict_text: Whether text columns take JSON strings only. If not, they take any value
             in its JSON spelling.
     """
-    fields = F.transform(
-        F.map_entries(json_object(F.col("line_text"))),
-        lambda entry: F.struct(formatted_name(entry.key).alias("key"), entry.value.alias("value")),
+    fields = json_object(F.col("line_text"))
+    found = (
+        lines.withColumn("_fields", fields)
+        .withColumn("_names", F.transform(F.map_keys("_fields"), formatted_name))
+        .withColumns({f"_value_{name}": _field_value(name) for name in schema.names})
     )
-    values = F.struct(*(_field_value(F.col("_fields"), name).alias(name) for name in schema.names))
-    found = lines.withColumn("_fields", fields).withColumn("_values", values)
 
     typed, checks = [], [F.col("_fields").isNotNull()]
     for column in schema:
-        value = F.col("_values")[column.name]
+        value = F.col(f"_value_{column.name}")
         converted = _convert(value, column.dataType, strict_text)
         typed.append(converted.alias(column.name))
-        checks.append(value.isNull() | F.is_variant_null(value) | converted.isNotNull())
-    parsed = F.struct(*typed, reduce(and_, checks).alias("fits"))
+        checks.append(value.isNull() | F.is_variant_null(value) | F.col(column.name).isNotNull())
+    parsed = F.struct(*schema.names, reduce(and_, checks).alias("fits"))
     # A generator keeps later filters from being pushed below it, where each would parse again.
-    return found.select(*lines.columns, F.inline(F.array(parsed)))
+    return found.select("*", *typed).select(*lines.columns, F.inline(F.array(parsed)))
 
 
-def _field_value(fields: Column, name: str) -> Column:
-    return F.get(fields, (F.array_position(fields.key, name) - 1).cast("int")).value
+def _field_value(name: str) -> Column:
+    return F.get(F.map_values("_fields"), (F.array_position("_names", name) - 1).cast("int"))
 
 
 def _convert(value: Column, data_type: DataType, strict_text: bool) -> Column:

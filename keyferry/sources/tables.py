@@ -19,7 +19,7 @@ from pyspark.sql.types import StructType
 
 from keyferry.sources import files
 
-TARGET_FILE_BYTES = 128 * 1024 * 1024
+TARGET_FILE_BYTES = 64 * 1024 * 1024
 
 RowFilter = Callable[[DataFrame], DataFrame]
 
