@@ -9,6 +9,8 @@ _STORED = listed(ACCOUNT.stored_columns)
 
 ODS_UPDATE = ACCOUNT.applied("account_ods", _PENDING)
 
+ODS_UPDATE_RESTART = ODS_UPDATE
+
 ODS_UPDATE_PLAIN_UPSERT = ACCOUNT.applied("account_ods", f"{_PENDING} AND {IS_IMAGE}")
 
 ODS_REPLAY_HISTORY = ACCOUNT.applied("account_ods")
