@@ -1,10 +1,11 @@
 """Keeps current-state tables in step with change-data-capture feeds, through key changes."""
 
 from keyferry.jobs.routine import Outcome, RunReport, run_job, run_jobs
-from keyferry.jobs.update import UpdateOptions, create_table, update_table
+from keyferry.jobs.update import UpdateOptions, update_table
 from keyferry.model import LayoutError, TableKey
+from keyferry.operators.effects import final_images
 from keyferry.operators.key_changes import remove_changed_keys
-from keyferry.operators.merge import apply_changes, final_images, live_rows
+from keyferry.operators.merge import apply_changes, bootstrap, live_rows, upsert_newer
 from keyferry.sources.lake import Lake, TableJob
 from keyferry.sources.raw import read_changes
 from keyferry.sources.tables import StoredTable
@@ -19,7 +20,7 @@ __all__ = [
     "TableKey",
     "UpdateOptions",
     "apply_changes",
-    "create_table",
+    "bootstrap",
     "final_images",
     "live_rows",
     "read_changes",
@@ -27,4 +28,5 @@ __all__ = [
     "run_job",
     "run_jobs",
     "update_table",
+    "upsert_newer",
 ]

@@ -25,9 +25,14 @@ from keyferry.model import (
 )
 
 
-def change_time() -> Column:
-    """When a row took effect: its commit time in the source, else the time it was loaded."""
-    return F.coalesce(COMMITTED_AT, LOADED_AT)
+def change_time(struct: str | None = None) -> Column:
+    """When a row took effect: its commit time in the source, else the time it was loaded.
+
+    Args:
+        struct: A column that holds the row in question, if it is not the row itself.
+    """
+    prefix = f"{struct}." if struct else ""
+    return F.coalesce(prefix + COMMITTED_AT, prefix + LOADED_AT)
 
 
 def operation_is(*operations: str) -> Column:

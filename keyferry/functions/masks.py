@@ -1,6 +1,6 @@
 """Change masks: hexadecimal bit sets in which bit `ordinal - 1` marks a changed column.
 
-Masks are read digit by digit and never cast to an integer, so a table may have any width.
+Masks are read in pieces and never cast to one integer, so a table may have any width.
 A null, empty or otherwise non-hexadecimal mask marks nothing.
 """
 
@@ -12,6 +12,8 @@ from collections.abc import Iterable, Mapping
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+WORD_BITS = 60
+
 _LIMB_DIGITS = 17
 _LIMB = 10**_LIMB_DIGITS
 _HEX_DIGITS_PER_LIMB = 14
@@ -47,6 +49,18 @@ def marks_ordinal(mask: Column, ordinal: Column) -> Column:
     return is_set.eqNullSafe(True) & is_hex(mask)
 
 
+def marks_just_one(mask: Column) -> Column:
+    """Whether the mask marks exactly one column."""
+    return mask.rlike(r"\A0*[1248]0*\z")
+
+
+def mask_word(mask: Column, index: int) -> Column:
+    """`WORD_BITS` bits of a hexadecimal mask as a number. Word 0 starts at ordinal 1."""
+    digits = WORD_BITS // 4
+    word = F.reverse(F.substring(F.reverse(mask), index * digits + 1, digits))
+    return F.zeroifnull(F.conv(word, 16, 10).cast("long"))
+
+
 def mask_ordinals(mask: Column) -> Column:
     """The ascending array of ordinals that the mask marks; null unless it is hexadecimal."""
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from datetime import datetime
+from datetime import UTC, datetime
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -11,6 +11,11 @@ from pyspark.sql import functions as F
 _TIMESTAMP_TEXT = r"\A(?!0000)\d{4}-\d\d-\d\d \d\d:\d\d:\d\d\.\d{6}\z"
 
 
+def utc_now() -> datetime:
+    """The present time, without a zone."""
+    return datetime.now(UTC).replace(tzinfo=None)
+
+
 def moment(value: datetime | None) -> Column:
     """A typed timestamp literal, which file scans can push down."""
     return F.lit(value and value.isoformat(sep=" ")).cast("timestamp_ntz")

@@ -107,7 +107,8 @@ def _set_aside(corrupt: DataFrame, quarantine: StoredTable) -> None:
 def _partition_layouts(changes: DataFrame, listing: DataFrame) -> dict[str, Ordinals]:
     """The manifest in force for each partition that has changes: one row per day."""
     partitions = changes.select("table_folder", "partition").distinct()
-    found = with_manifest(partitions, listing, "partition").select("*", "manifest.entries").collect()
+    in_force = with_manifest(partitions, listing, "partition")
+    found = in_force.select(*partitions.columns, "manifest.entries").collect()
     if len({row.table_folder for row in found}) > 1:
         raise ValueError("the lines belong to more than one source table")
     return {

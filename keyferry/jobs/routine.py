@@ -12,7 +12,6 @@ from enum import StrEnum
 from typing import Any
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame
 
 from keyferry.jobs.update import (
     DEFAULT_OPTIONS,
@@ -21,6 +20,7 @@ from keyferry.jobs.update import (
     merge_batch,
     pending_batch,
 )
+from keyferry.operators.batches import Batch
 from keyferry.sources.lake import Lake, TableJob
 from keyferry.sources.manifests import Layout
 from keyferry.sources.tables import StoredTable
@@ -68,7 +68,7 @@ def run_job(
     Nothing is written without a raw table or without pending changes. A table that does not
     exist yet is created from its full load and all changes.
     """
-    report = _attempt(lake, job, lake.layouts([job])[job], run_time, options)
+    report = _attempt(lake, job, lake.layout(job), run_time, options)
     report.raise_for_failure()
     return report
 
@@ -94,7 +94,7 @@ def run_jobs(
     def run_in_turn(job_ids: list[int]) -> None:
         for job_id in job_ids:
             job = jobs[job_id]
-            report = _attempt(lake, job, layouts[job], run_time, options)
+            report = _attempt(lake, job, layouts[job.table_folder], run_time, options)
             reports[job_id] = _with_table_rows(report, lake.table(job))
 
     with ThreadPoolExecutor(parallel_tables) as pool:
@@ -106,7 +106,7 @@ def apply_batch(
     lake: Lake,
     job: TableJob,
     layout: Layout,
-    batch: DataFrame,
+    batch: Batch,
     run_time: datetime,
     options: UpdateOptions = DEFAULT_OPTIONS,
     **notes: Any,
@@ -139,7 +139,7 @@ def _attempt(
         report = RunReport(Outcome.NO_CHANGES, batch.watermark, batch.size)
         if not batch.size and table.exists():
             return report
-        outcome = apply_batch(lake, job, layout, batch.rows, run_time, options)
+        outcome = apply_batch(lake, job, layout, batch, run_time, options)
         return replace(report, outcome=outcome)
     except Exception as error:
         _log.exception("the job for %s failed", job.target_folder)

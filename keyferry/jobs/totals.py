@@ -14,11 +14,12 @@ from keyferry.model import ARRIVED_AT, INSERT, OPERATION, OPERATIONS, SEQUENCE,
 from keyferry.operators.batches import (
     changes_before,
     changes_since,
+    earlier_rows_of,
     high_watermark,
     just_after,
-    locate_batch,
 )
 from keyferry.operators.per_key import least_per_key
+from keyferry.sources.scratch import Scratch
 from keyferry.sources.tables import StoredTable
 
 
@@ -48,14 +49,16 @@ class GroupTotals:
             return
 
         identity = [SEQUENCE, OPERATION]
-        counts = operation_is(*OPERATIONS) & F.col(SEQUENCE).isNotNull()
-        arrived, _ = locate_batch(changes_before(changes_since(changes, since), until))
-        counted = changes_before(changes.where(counts), since).select(*identity).distinct()
-        first_deliveries = least_per_key(arrived.where(counts), identity, [ARRIVED_AT])
-        new = first_deliveries.join(counted, identity, "left_anti")
+        countable = changes.where(operation_is(*OPERATIONS) & F.col(SEQUENCE).isNotNull())
+        arrived = changes_before(changes_since(countable, since), until)
         sign = F.when(operation_is(INSERT, UPDATE), 1).otherwise(-1)
-        totals = self.added_up(self.table.read(), self.shares(new, sign))
-        self.table.replace(totals, counted_until=until.isoformat())
+        with Scratch(self.table.spark, "refresh") as scratch:
+            new = least_per_key(arrived, identity, [ARRIVED_AT])
+            if since:
+                counted = earlier_rows_of(changes_before(countable, since), arrived, scratch)
+                new = new.join(counted.select(*identity).distinct(), identity, "left_anti")
+            totals = self.added_up(self.table.read(), self.shares(new, sign))
+            self.table.replace(totals, counted_until=until.isoformat())
 
     def shares(self, rows: DataFrame, sign: Column) -> DataFrame:
         """What each row adds to its group for a sign of 1, or takes away for -1."""

@@ -10,8 +10,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from keyferry.functions.changes import none_null
+from keyferry.jobs.change_feed import store_change_feed
 from keyferry.model import (
-    ARRIVED_AT,
+    ARRIVAL_DATE,
     COMMITTED_AT,
     LOADED_AT,
     STAMPED_AT,
@@ -19,15 +20,19 @@ from keyferry.model import (
     require_columns,
 )
 from keyferry.operators import merge
-from keyferry.operators.batches import changes_before, changes_since, high_watermark, locate_batch
+from keyferry.operators.batches import (
+    Batch,
+    changes_since,
+    cut_batch,
+    high_watermark,
+    with_arrival_date,
+)
+from keyferry.operators.effects import stored_effects
 from keyferry.operators.per_key import rows_with_keys
-from keyferry.operators.schema import dropped_columns, evolve_schema
-from keyferry.sources.files import OwnFolder
+from keyferry.operators.schema import dropped_columns, retypes_columns
 from keyferry.sources.scratch import Scratch
 from keyferry.sources.tables import RowFilter, StoredTable
 
-_FEEDS_NOTE = "change_feeds"
-
 
 @dataclass(frozen=True)
 class UpdateOptions:
@@ -49,49 +54,39 @@ class UpdateOptions:
 DEFAULT_OPTIONS = UpdateOptions()
 
 
-@dataclass(frozen=True)
-class PendingBatch:
-    """The changes that a table has yet to apply: where they start, and how many they are."""
-
-    watermark: datetime | None
-    rows: DataFrame
-    size: int
-
-    @classmethod
-    def since(cls, changes: DataFrame, watermark: datetime | None) -> PendingBatch:
-        """The changes that arrived at or after the watermark."""
-        return cls(watermark, *locate_batch(changes_since(changes, watermark)))
+def table_watermark(table: StoredTable, options: UpdateOptions) -> datetime | None:
+    """Where the table's next batch starts; None for a table that is empty or yet to be made."""
+    return high_watermark(table.read(), options.watermark_column) if table.exists() else None
 
 
 def pending_batch(
     table: StoredTable, changes: DataFrame, options: UpdateOptions = DEFAULT_OPTIONS
-) -> PendingBatch:
-    """The changes since the stored table's watermark; all of them for a table yet to be made."""
-    watermark = high_watermark(table.read(), options.watermark_column) if table.exists() else None
-    return PendingBatch.since(changes, watermark)
+) -> Batch:
+    """The changes that the table has yet to apply."""
+    return cut_batch(changes, table_watermark(table, options))
 
 
 def create_table(
     table: StoredTable,
     full_load: DataFrame | None,
-    changes: DataFrame,
+    batch: Batch,
     key: TableKey,
     run_time: datetime,
     options: UpdateOptions = DEFAULT_OPTIONS,
     **notes: Any,
 ) -> None:
-    """The first load: store the full load, if there is one, with all changes applied to it."""
+    """The first load: store the full load, if there is one, with the batch applied to it."""
     if table.exists():
         raise FileExistsError(f"there already is a table at {table.path}")
-    initial = merge.initial_state(full_load, changes, run_time)
+    initial = merge.initial_state(full_load, batch.rows, run_time)
     with Scratch(table.spark, "first-load") as scratch:
-        effects = scratch.materialize(_effects(changes, key, options))
+        effects = _effects(batch, key, options, scratch)
         table.create(merge.apply_effects(initial, effects, key, run_time, options.protect), **notes)
 
 
 def merge_batch(
     table: StoredTable,
-    batch: DataFrame,
+    batch: Batch,
     key: TableKey,
     run_time: datetime,
     options: UpdateOptions = DEFAULT_OPTIONS,
@@ -102,18 +97,17 @@ def merge_batch(
     The watermark is part of the rows, so it moves if and only if all of them are published.
     A run that stops can simply be started again.
     """
-    target = table.read()
+    part = table.whole()
+    target = part.rows
     require_columns(target.columns, [*key.columns, COMMITTED_AT, LOADED_AT], table.path)
     with Scratch(table.spark, "merge") as scratch:
-        effects = scratch.materialize(_effects(batch, key, options))
-        if options.publish_feed:
-            feed = merge.change_feed(target, effects, key, run_time, options.protect)
-            notes[_FEEDS_NOTE] = _store_feed(table, feed)
-        if _retypes_columns(target, batch):
-            part = table.whole()
-        else:
-            dropped = dropped_columns(target.columns, batch.columns, options.protect)
+        effects = _effects(batch, key, options, scratch)
+        if not retypes_columns(target, batch.rows):
+            dropped = dropped_columns(target.columns, batch.rows.columns, options.protect)
             part = table.part_with(_affected_by(effects, key, dropped))
+        if options.publish_feed:
+            feed = merge.change_feed(part.rows, effects, key, run_time, options.protect)
+            notes |= store_change_feed(table, feed)
         merged = merge.apply_effects(part.rows, effects, key, run_time, options.protect)
         table.replace_part(part, merged, **notes)
 
@@ -141,7 +135,7 @@ def replay_history(
 
     This recovers changes that earlier runs missed. Rows that are up to date keep their stamp.
     """
-    return _merge_and_compact(table, PendingBatch.since(changes, since), key, run_time, options)
+    return _merge_and_compact(table, cut_batch(changes, since), key, run_time, options)
 
 
 def catch_up(
@@ -149,60 +143,39 @@ def catch_up(
 ) -> list[date]:
     """Work off a backlog as the daily runs would have, and return the arrival dates applied.
 
-    Each run starts at the stored watermark, sees the arrivals before its midnight and is stamped
-    with that midnight. A run that wrote no row leaves the watermark behind, so the next one also
-    skips what came before its own day.
+    Each run starts at the stored watermark, sees the arrivals of its own day and is stamped with
+    the midnight that ends it. The raw table is read once, to sort the backlog into days.
     """
-    backlog = pending_batch(table, changes, options).rows
-    arrival_dates = backlog.select(F.col(ARRIVED_AT).cast("date")).distinct().dropna()
-    days = sorted(day for (day,) in arrival_dates.collect())
-    for day in days:
-        start = datetime.combine(day, time.min)
-        midnight = start + timedelta(days=1)
-        of_the_day = changes_before(changes_since(changes, start), midnight)
-        merge_batch(table, pending_batch(table, of_the_day, options).rows, key, midnight, options)
-    if days:
+    pending = with_arrival_date(changes_since(changes, table_watermark(table, options)))
+    with Scratch(table.spark, "backlog") as scratch:
+        backlog = scratch.materialize(pending, partition_by=[ARRIVAL_DATE])
+        sizes = dict(sorted(backlog.groupBy(ARRIVAL_DATE).count().dropna().collect()))
+        for day, size in sizes.items():
+            watermark = table_watermark(table, options)
+            rows = changes_since(backlog.where(F.col(ARRIVAL_DATE) == day), watermark)
+            midnight = datetime.combine(day + timedelta(days=1), time.min)
+            batch = Batch(rows.drop(ARRIVAL_DATE), size, watermark)
+            merge_batch(table, batch, key, midnight, options)
+    if sizes:
         table.compact()
-    return days
+    return list(sizes)
 
 
-def read_change_feed(table: StoredTable, after_version: int = 0) -> DataFrame:
-    """What the runs with `publish_feed` did to the table since the given version.
-
-    A run's feed is named by the same record that publishes its rows, so the two always agree.
-    `table_version` tells the runs apart.
-    """
-    feed = table.read().limit(0).select(F.lit("").alias(merge.CHANGE_TYPE), "*")
-    feed = feed.withColumn("table_version", F.lit(0).cast("long"))
-    published = table.version().notes.get(_FEEDS_NOTE, [])
-    folders = [folder for version, folder in published if version > after_version]
-    return table.spark.read.schema(feed.schema).parquet(*folders) if folders else feed
-
-
-def _effects(batch: DataFrame, key: TableKey, options: UpdateOptions) -> DataFrame:
-    effects = merge.batch_effects(batch, key)
+def _effects(batch: Batch, key: TableKey, options: UpdateOptions, scratch: Scratch) -> DataFrame:
+    effects = stored_effects(batch, key, scratch)
     return effects.where(none_null(key.columns)) if options.require_keys else effects
 
 
 def _merge_and_compact(
-    table: StoredTable,
-    batch: PendingBatch,
-    key: TableKey,
-    run_time: datetime,
-    options: UpdateOptions,
+    table: StoredTable, batch: Batch, key: TableKey, run_time: datetime, options: UpdateOptions
 ) -> bool:
     if not batch.size:
         return False
-    merge_batch(table, batch.rows, key, run_time, options)
+    merge_batch(table, batch, key, run_time, options)
     table.compact()
     return True
 
 
-def _retypes_columns(target: DataFrame, batch: DataFrame) -> bool:
-    evolved = evolve_schema(target, batch)
-    return any(evolved[column.name].dataType != column.dataType for column in target.schema)
-
-
 def _affected_by(effects: DataFrame, key: TableKey, dropped: list[str]) -> RowFilter:
     """Finds the rows of the batch's keys and those that still have a value in a dropped column."""
 
@@ -211,11 +184,3 @@ def _affected_by(effects: DataFrame, key: TableKey, dropped: list[str]) -> RowFi
         return found.union(rows.dropna(how="all", subset=dropped)) if dropped else found
 
     return affected
-
-
-def _store_feed(table: StoredTable, feed: DataFrame) -> list[tuple[int, str]]:
-    version = table.version()
-    folder = OwnFolder(table.spark, f"{table.path}/_feeds", "run")
-    coming = version.number + 1
-    feed.withColumn("table_version", F.lit(coming).cast("long")).write.parquet(folder.path)
-    return [*version.notes.get(_FEEDS_NOTE, []), (coming, folder.path)]

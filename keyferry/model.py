@@ -16,6 +16,12 @@ STAMPED_AT = "data_entrada_silver_utc"
 CORRUPT_RECORD = "_corrupt_record"
 HEADER_PREFIX = "header__"
 
+# The column by which a raw table may be partitioned. It is not part of the changes themselves.
+ARRIVAL_DATE = f"{ARRIVED_AT}_date"
+
+# Where a row stood in the landed area, as the landing jobs note it in their raw tables.
+LINE_COLUMNS = ("file_path", "line_id")
+
 # Operation codes. An update arrives as two rows with one sequence: BEFORE and UPDATE.
 INSERT = "I"
 UPDATE = "U"

@@ -6,8 +6,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from keyferry.functions.changes import change_time, none_null
-from keyferry.model import OPERATION, TableKey
-from keyferry.operators.merge import LEFT_AT, effects_of
+from keyferry.model import TableKey
+from keyferry.operators.effects import LEFT_AT, has_image, ordered_effects
 
 
 def apply_batches(
@@ -23,8 +23,8 @@ def apply_batches(
         target: The rows so far, at most one per whole key.
         moves: The moves among the changes, paired within their batches.
     """
-    effects = effects_of(changes, moves, [batch_column, *key.columns])
-    rows = effects.withColumn("_is_row", F.col(OPERATION).isNotNull()).unionByName(
+    effects = ordered_effects(changes, moves, [batch_column, *key.columns], spread=changes)
+    rows = effects.withColumn("_is_row", has_image()).unionByName(
         target.where(none_null(key.columns)).withColumn("_is_row", F.lit(True)),
         allowMissingColumns=True,
     )

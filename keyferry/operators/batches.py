@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from dataclasses import dataclass
 from datetime import datetime, timedelta
 
 from pyspark.errors import AnalysisException
@@ -9,7 +10,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from keyferry.functions.times import moment
-from keyferry.model import ARRIVED_AT, STAMPED_AT
+from keyferry.model import ARRIVAL_DATE, ARRIVED_AT, SEQUENCE, STAMPED_AT
+from keyferry.operators.per_key import rows_with_keys
+from keyferry.sources.scratch import Scratch
+
+
+@dataclass(frozen=True)
+class Batch:
+    """Changes that are applied together: their rows, how many they are and where they start."""
+
+    rows: DataFrame
+    size: int
+    watermark: datetime | None = None
 
 
 def high_watermark(target: DataFrame, column: str = STAMPED_AT) -> datetime | None:
@@ -27,8 +39,15 @@ def just_after(time: datetime | None) -> datetime | None:
 
 
 def changes_since(changes: DataFrame, watermark: datetime | None) -> DataFrame:
-    """The changes that arrived at or after the watermark; all of them if there is none."""
-    return changes if watermark is None else changes.where(F.col(ARRIVED_AT) >= moment(watermark))
+    """The changes that arrived at or after the watermark; all of them if there is none.
+
+    In a raw table that is partitioned by `ARRIVAL_DATE`, the earlier partitions are never opened.
+    """
+    if watermark is None:
+        return changes
+    if ARRIVAL_DATE in changes.columns:
+        changes = changes.where(F.col(ARRIVAL_DATE) >= watermark.date())
+    return changes.where(F.col(ARRIVED_AT) >= moment(watermark))
 
 
 def changes_before(changes: DataFrame, watermark: datetime | None) -> DataFrame:
@@ -36,18 +55,37 @@ def changes_before(changes: DataFrame, watermark: datetime | None) -> DataFrame:
     return changes.where(F.col(ARRIVED_AT) < moment(watermark))
 
 
-def locate_batch(batch: DataFrame) -> tuple[DataFrame, int]:
-    """The same batch, confined to the files that hold it, and its number of rows.
+def cut_batch(changes: DataFrame, watermark: datetime | None = None) -> Batch:
+    """`changes_since` as a batch, confined to the files that hold it.
 
     A raw table keeps all history and a batch is read several times, but Spark cannot skip parquet
-    data by a zone-less timestamp. One pass over the filter's columns finds the files instead.
+    data by a zone-less timestamp. The pass that counts the batch finds its files instead.
     """
+    rows = changes_since(changes, watermark).drop(ARRIVAL_DATE)
     try:
-        file_name = batch.metadataColumn("_metadata").file_name
+        file_name = rows.metadataColumn("_metadata").file_name
     except AnalysisException:
-        return batch, batch.count()
-    rows_per_file = dict(batch.groupBy(file_name).count().collect())
-    return batch.where(file_name.isin(*rows_per_file)), sum(rows_per_file.values())
+        return Batch(rows, rows.count(), watermark)
+    rows_per_file = dict(rows.groupBy(file_name).count().collect())
+    return Batch(rows.where(file_name.isin(*rows_per_file)), sum(rows_per_file.values()), watermark)
+
+
+def earlier_rows_of(history: DataFrame, arrived: DataFrame, scratch: Scratch) -> DataFrame:
+    """The rows of a long history that share a sequence with newly arrived rows.
+
+    Sequences rise over time, so only arrivals that are late or sent again can have any. Those are
+    set apart first. While they are few, Spark looks them up without shuffling the history, of
+    which parquet statistics skip everything before the oldest arrival.
+    """
+    lowest = arrived.agg(F.min(SEQUENCE)).first()[0]
+    recent = history.where(F.col(SEQUENCE) >= F.lit(lowest))
+    late = arrived.where(F.col(SEQUENCE) <= recent.agg(F.max(SEQUENCE)).scalar())
+    return rows_with_keys(recent, scratch.materialize(late.select(SEQUENCE).distinct()), [SEQUENCE])
+
+
+def with_arrival_date(changes: DataFrame) -> DataFrame:
+    """Add `ARRIVAL_DATE`, to partition a raw table by."""
+    return changes.withColumn(ARRIVAL_DATE, F.col(ARRIVED_AT).cast("date"))
 
 
 def stamp(rows: DataFrame, run_time: datetime | None) -> DataFrame:

@@ -11,7 +11,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from keyferry.functions.changes import change_time, is_before_image, operation_is
-from keyferry.functions.masks import is_hex, mask_bit, mask_ordinals, mask_value
+from keyferry.functions.masks import (
+    WORD_BITS,
+    is_hex,
+    marks_just_one,
+    mask_bit,
+    mask_ordinals,
+    mask_value,
+    mask_word,
+)
 from keyferry.model import ARRIVED_AT, BEFORE, MASK, SEQUENCE, UPDATE, TableKey
 from keyferry.operators.per_key import ranked_row
 
@@ -29,26 +37,38 @@ def decode_masks(changes: DataFrame) -> DataFrame:
     )
 
 
-def count_column_updates(changes: DataFrame, columns: DataFrame) -> DataFrame:
+def count_column_updates(changes: DataFrame, ordinals: Mapping[str, int]) -> DataFrame:
     """How many distinct updates marked each column, and how many marked nothing else.
 
-    Args:
-        columns: The columns to report on, each with its `ordinal`.
+    The copies of an update are merged as bit sets, and equal bit sets are counted before they are
+    split into columns. The shuffle therefore does not grow with the number of marked columns.
     """
-    updates = changes.where(operation_is(UPDATE) & F.col(SEQUENCE).isNotNull())
-    marked = updates.select(SEQUENCE, mask_ordinals(F.col(MASK)).alias("ordinals"))
-    counts = (
-        marked.select(SEQUENCE, (F.size("ordinals") == 1).alias("sole"), "ordinals")
-        .withColumn("ordinal", F.explode("ordinals"))
-        .groupBy(SEQUENCE, "ordinal")
-        .agg(F.bool_or("sole").alias("sole"))
-        .groupBy("ordinal")
-        .agg(F.count("*").alias("updates"), F.count_if("sole").alias("sole_updates"))
+    mask = F.col(MASK)
+    words = [mask_word(mask, index) for index in range(max(ordinals.values()) // WORD_BITS + 1)]
+    patterns = (
+        changes.where(operation_is(UPDATE) & F.col(SEQUENCE).isNotNull() & is_hex(mask))
+        .groupBy(SEQUENCE)
+        .agg(
+            F.array(*map(F.bit_or, words)).alias("marked"),
+            F.array(*(F.bit_or(F.when(marks_just_one(mask), w)) for w in words)).alias("alone"),
+        )
+        .groupBy("marked", "alone")
+        .count()
     )
-    return columns.join(counts, "ordinal", "left").select(
-        *columns.columns,
-        F.zeroifnull("updates").alias("updates"),
-        F.zeroifnull("sole_updates").alias("sole_updates"),
+    # A pattern that marks nothing gives every column its row, also in a log without updates.
+    blank = changes.sparkSession.range(1).select(F.lit(0).alias("count"))
+    columns = F.map_from_arrays(F.lit(list(ordinals)), F.lit(list(ordinals.values())))
+
+    def updates_in(bits: str) -> Column:
+        index = F.col("ordinal") - 1
+        word = F.get(bits, F.floor(index / WORD_BITS))
+        return F.zeroifnull(F.sum(F.col("count") * F.getbit(word, index % WORD_BITS)))
+
+    return (
+        patterns.unionByName(blank, allowMissingColumns=True)
+        .select("*", F.explode(columns.cast("map<string,bigint>")).alias("column_name", "ordinal"))
+        .groupBy("column_name", "ordinal")
+        .agg(updates_in("marked").alias("updates"), updates_in("alone").alias("sole_updates"))
     )
 
 

@@ -74,6 +74,7 @@ def _advance(walking: DataFrame, everyone: DataFrame) -> DataFrame:
         F.col("node").alias("_target"), F.struct("next", "value", "length").alias("_ahead")
     )
     goes_on = F.col("next").isNotNull()
+    gained = F.when(goes_on, F.col("_ahead.length")).otherwise(0)
     for _ in range(_JUMPS_PER_PASS):
         # A walk that has ended looks up its own node, so that these rows spread like the others.
         aimed = walking.withColumn("_target", F.coalesce("next", "node"))
@@ -81,7 +82,7 @@ def _advance(walking: DataFrame, everyone: DataFrame) -> DataFrame:
             "node",
             F.when(goes_on, F.col("_ahead.next")).alias("next"),
             F.when(goes_on, F.col("_ahead.value")).otherwise(F.col("value")).alias("value"),
-            (F.col("length") + F.when(goes_on, F.col("_ahead.length")).otherwise(0)).alias("length"),
+            (F.col("length") + gained).alias("length"),
         )
     return walking
 

@@ -74,7 +74,7 @@ def without_values(changes: DataFrame, key: TableKey) -> DataFrame:
 
 
 def flag_superseded(
-    changes: DataFrame, moves: DataFrame, keys: Sequence[str], spread: DataFrame
+    changes: DataFrame, moves: DataFrame, keys: Sequence[str], spread: DataFrame | None
 ) -> DataFrame:
     """The changes together with the moves (`IS_MOVE`), and whether each change is `SUPERSEDED`.
 
@@ -83,13 +83,17 @@ def flag_superseded(
     the moves with a greater sequence, so changes and moves are never paired up.
 
     Args:
-        spread: The stored rows that both come from, to be sampled for hot keys.
+        spread: The stored rows that both come from, to be sampled for hot keys; None if they
+            are known to be few.
     """
     both = changes.withColumn(IS_MOVE, F.lit(False)).unionByName(
         moves.where(none_null(keys)).withColumn(IS_MOVE, F.lit(True))
     )
     order = sequence_or_zero(changes)
-    timeline = Timeline.measure(spread.withColumn("_order", order), keys, "_order")
+    if spread is None:
+        timeline = Timeline(tuple(keys), "_order")
+    else:
+        timeline = Timeline.measure(spread.withColumn("_order", order), keys, "_order")
     flagged = timeline.annotate(
         both.withColumn("_order", order),
         tie=~F.col(IS_MOVE),

@@ -11,25 +11,21 @@ from keyferry.functions.masks import marks_ordinal, mask_of
 from keyferry.model import MASK, OPERATION, SEQUENCE, UPDATE
 from keyferry.operators.per_key import join_per_key
 from keyferry.operators.timeline import Timeline, earlier, previous
-from keyferry.sources.lake import LANDED_PREFIX
+from keyferry.sources.lake import LANDED_AREA
 from keyferry.sources.landed import parse_lines, with_location
 from keyferry.sources.manifests import change_manifests, current_manifests
 
 
-def check_job_keys(
-    table_jobs: DataFrame, listing: DataFrame, landed_prefix: str = LANDED_PREFIX
-) -> DataFrame:
+def check_job_keys(table_jobs: DataFrame, listing: DataFrame) -> DataFrame:
     """Resolve each job's key list against its table's current manifest.
 
     Returns job_id, key_ordinals, key_mask and a verdict: 'no_manifest', 'unknown_key',
     'not_source_key' if the list is not exactly the source's primary key, or 'ok'.
     """
     table = F.concat_ws(".", "owner_name", "table_name")
-    folder = F.concat_ws("/", F.lower("produto"), F.lower("banco"), table)
+    folder = F.concat_ws("/", F.lit(LANDED_AREA), F.lower("produto"), F.lower("banco"), table)
     names = F.array_remove(F.transform(F.split(F.lower("key_list"), ","), lambda n: F.trim(n)), "")
-    jobs = table_jobs.select(
-        "job_id", F.concat(F.lit(landed_prefix), folder).alias("table_folder"), names.alias("names")
-    )
+    jobs = table_jobs.select("job_id", folder.alias("table_folder"), names.alias("names"))
 
     def is_listed(entry: Column) -> Column:
         return F.array_contains("names", F.lower(entry["name"])).eqNullSafe(True)
@@ -64,8 +60,8 @@ def schema_drift(listing: DataFrame) -> DataFrame:
     sides = F.create_map(F.lit("old"), "before.entries", F.lit("new"), "entries")
     entries = (
         placed.where(F.col("before.entries") != F.col("entries"))
-        .select(F.col("file_path").alias("manifest_path"), F.explode(sides).alias("side", "entries"))
-        .select("manifest_path", "side", F.inline("entries"))
+        .select("file_path", F.explode(sides).alias("side", "entries"))
+        .select(F.col("file_path").alias("manifest_path"), "side", F.inline("entries"))
         .where(F.col("name").isNotNull())
     )
 

@@ -1,7 +1,7 @@
 """Applying a batch of changes to a current-state table.
 
-The batch is first reduced to one effect per key: when the key was first left, if ever, and
-its final image, if any. The effects are then applied to the target:
+The batch is first reduced to one effect per key (see `effects`): when the key was first left, if
+ever, and its final image, if any. The effects are then applied to the target:
 
 1. rows timed before their key was left are deleted;
 2. remaining rows timed before their key's final image are replaced by it;
@@ -21,63 +21,65 @@ from pyspark.sql import functions as F
 
 from keyferry.functions.changes import change_time, is_image, is_tombstone
 from keyferry.functions.times import moment
-from keyferry.model import (
-    COMMITTED_AT,
-    HEADER_COLUMNS,
-    LOADED_AT,
-    OPERATION,
-    SEQUENCE,
-    TableKey,
-    require_columns,
-)
+from keyferry.model import COMMITTED_AT, LOADED_AT, TableKey, require_columns
 from keyferry.operators.batches import stamp
-from keyferry.operators.key_changes import IS_MOVE, SUPERSEDED, find_bare_moves, flag_superseded
-from keyferry.operators.per_key import greatest_per_key, join_per_key, ranked_row
+from keyferry.operators.effects import (
+    LEFT_AT,
+    batch_effects,
+    effect_images,
+    has_image,
+    ordered_effects,
+)
+from keyferry.operators.key_changes import IS_MOVE, SUPERSEDED, find_moves, without_values
+from keyferry.operators.per_key import join_per_key
 from keyferry.operators.schema import conform, dropped_columns, evolve_schema, soft_drop_columns
 
-# Changes of one key are ranked by these columns. The load time does not stand in here.
-RANK = (COMMITTED_AT, SEQUENCE)
-
-LEFT_AT = "_left_at"
 OBSOLETE_BEFORE = "_obsolete_before"
 CHANGE_TYPE = "change_type"
 
-_IMAGE_COUNT = "_image_count"
-_SUPERSEDED_COUNT = "_superseded_count"
 _STORED_AT = "_stored_at"
 
 
-def final_images(changes: DataFrame, key: TableKey) -> DataFrame:
-    """The top-ranked insert, update or delete of each key. Key changes are not followed."""
-    return greatest_per_key(changes.where(is_image()), key.columns, RANK)
+def apply_changes(
+    target: DataFrame,
+    batch: DataFrame,
+    key: TableKey,
+    run_time: datetime,
+    protect: Collection[str] = (),
+) -> DataFrame:
+    """The whole routine as one frame: the target as it stands after the batch.
 
+    Args:
+        protect: Columns of the target that keep their values although the feed lacks them.
+    """
+    require_columns(target.columns, [*key.columns, COMMITTED_AT, LOADED_AT], "the target")
+    return apply_effects(target, batch_effects(batch, key), key, run_time, protect)
 
-def live_rows(target: DataFrame) -> DataFrame:
-    """A current-state table without its tombstones."""
-    return target.where(~is_tombstone())
 
+def upsert_newer(
+    target: DataFrame, batch: DataFrame, key: TableKey, run_time: datetime
+) -> DataFrame:
+    """`apply_changes` without following key changes: masks play no part and no row is removed."""
+    return apply_changes(target, batch, TableKey(key.columns), run_time)
 
-def batch_effects(batch: DataFrame, key: TableKey) -> DataFrame:
-    """One effect per key: the final image in the batch's columns, and `LEFT_AT`.
 
-    A key that was only left has nulls in place of an image.
-    """
-    require_columns(batch.columns, [*key.columns, *HEADER_COLUMNS, LOADED_AT], "the batch")
-    if key.ordinals:
-        return effects_of(batch, find_bare_moves(batch, key), key.columns)
-    images = batch.where(is_image()).withColumns({IS_MOVE: F.lit(False), SUPERSEDED: F.lit(False)})
-    return _reduce_flagged(images, batch.columns, key.columns)
+def bootstrap(
+    full_load: DataFrame | None, changes: DataFrame, key: TableKey, run_time: datetime
+) -> DataFrame:
+    """A new current-state table as one frame: the full load, if any, after all changes."""
+    return apply_changes(initial_state(full_load, changes, run_time), changes, key, run_time)
 
 
-def effects_of(batch: DataFrame, moves: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """`batch_effects` for a batch whose moves the caller has found."""
-    flagged = flag_superseded(batch.where(is_image()), moves, keys, spread=batch)
-    return _reduce_flagged(flagged, batch.columns, keys)
+def initial_state(full_load: DataFrame | None, changes: DataFrame, run_time: datetime) -> DataFrame:
+    """A new current-state table before any change: the full load, if any, with empty headers."""
+    loaded = changes.limit(0) if full_load is None else full_load
+    stamped = stamp(loaded, run_time)
+    return conform(stamped, evolve_schema(stamped, changes))
 
 
-def effect_images(effects: DataFrame) -> DataFrame:
-    """The final images among the effects, as plain change rows."""
-    return effects.where(_has_image()).drop(LEFT_AT, _IMAGE_COUNT, _SUPERSEDED_COUNT)
+def live_rows(target: DataFrame) -> DataFrame:
+    """A current-state table without its tombstones."""
+    return target.where(~is_tombstone())
 
 
 def delete_obsolete_keys(target: DataFrame, limits: DataFrame, key: TableKey) -> DataFrame:
@@ -121,49 +123,17 @@ def apply_effects(
 
     The target's full rows meet only one time per key, which Spark can often broadcast. Updates
     and inserts read just its key and time columns. Store the effects first: they are read thrice.
-
-    Args:
-        protect: Columns of the target that keep their values although the feed lacks them.
     """
     written = updated_rows(target, effects, key, protect).unionByName(
         inserted_rows(target, effects, key), allowMissingColumns=True
     )
-    return replace_obsolete_rows(target, effects, stamp(written, run_time), key, protect)
-
-
-def replace_obsolete_rows(
-    target: DataFrame,
-    effects: DataFrame,
-    written: DataFrame,
-    key: TableKey,
-    protect: Collection[str] = (),
-) -> DataFrame:
-    """The rows of the target that the effects neither delete nor replace, plus the written ones."""
+    written = stamp(written, run_time)
     untouched = delete_obsolete_keys(target, _limits(effects, key), key)
     dropped = dropped_columns(target.columns, written.columns, protect)
     schema = evolve_schema(target, written)
     return conform(soft_drop_columns(untouched, dropped), schema).union(conform(written, schema))
 
 
-def apply_changes(
-    target: DataFrame,
-    batch: DataFrame,
-    key: TableKey,
-    run_time: datetime,
-    protect: Collection[str] = (),
-) -> DataFrame:
-    """The whole routine as one frame: the target as it stands after the batch."""
-    require_columns(target.columns, [*key.columns, COMMITTED_AT, LOADED_AT], "the target")
-    return apply_effects(target, batch_effects(batch, key), key, run_time, protect)
-
-
-def initial_state(full_load: DataFrame | None, changes: DataFrame, run_time: datetime) -> DataFrame:
-    """A new current-state table before any change: the full load, if any, with empty headers."""
-    loaded = changes.limit(0) if full_load is None else full_load
-    stamped = stamp(loaded, run_time)
-    return conform(stamped, evolve_schema(stamped, changes))
-
-
 def change_feed(
     target: DataFrame,
     effects: DataFrame,
@@ -195,7 +165,16 @@ def count_outcomes(target: DataFrame, batch: DataFrame, key: TableKey) -> DataFr
     Each batch row is 'ignored' (no image), 'superseded' (its key was left), 'outranked' (not the
     final image), 'inserted', 'updated' or 'not_newer'. 'ods_deleted' counts rows of the target.
     """
-    effects = batch_effects(batch, key)
+    bare = without_values(batch, key)
+    is_change, superseded = ~F.col(IS_MOVE), F.col(SUPERSEDED)
+    effects = ordered_effects(
+        bare,
+        find_moves(bare, key),
+        key.columns,
+        spread=batch,
+        _superseded_images=F.count_if(is_change & superseded),
+        _standing_images=F.count_if(is_change & ~superseded),
+    )
     stored = (
         join_per_key(_stored_times(target, key), effects, key.columns)
         .groupBy(*key.columns)
@@ -205,11 +184,11 @@ def count_outcomes(target: DataFrame, batch: DataFrame, key: TableKey) -> DataFr
             F.count_if(_is_replaced()).alias("_replaced"),
         )
     )
-    final = _has_image().cast("long")
+    final = has_image().cast("long")
     remaining, replaced = F.zeroifnull("_remaining"), F.zeroifnull("_replaced")
     per_key = {
-        "superseded": F.col(_SUPERSEDED_COUNT),
-        "outranked": F.col(_IMAGE_COUNT) - F.col(_SUPERSEDED_COUNT) - final,
+        "superseded": F.col("_superseded_images"),
+        "outranked": F.col("_standing_images") - final,
         "inserted": F.when(remaining == 0, final),
         "updated": F.when(replaced > 0, final),
         "not_newer": F.when((remaining > 0) & (replaced == 0), final),
@@ -226,23 +205,6 @@ def count_outcomes(target: DataFrame, batch: DataFrame, key: TableKey) -> DataFr
     return totals.unpivot([], outcomes, "outcome", "row_count")
 
 
-def _reduce_flagged(flagged: DataFrame, columns: Sequence[str], keys: Sequence[str]) -> DataFrame:
-    row = ranked_row(columns, keys, RANK)
-    is_move, superseded = F.col(IS_MOVE), F.col(SUPERSEDED)
-    reduced = flagged.groupBy(*keys).agg(
-        F.max(F.when(~is_move & ~superseded, row)).alias("_image"),
-        F.min(F.when(is_move, row)).alias("_first_move"),
-        F.count_if(~is_move).alias(_IMAGE_COUNT),
-        F.count_if(~is_move & superseded).alias(_SUPERSEDED_COUNT),
-    )
-    return reduced.select(
-        *(name if name in keys else f"_image.{name}" for name in columns),
-        F.coalesce(f"_first_move.{COMMITTED_AT}", f"_first_move.{LOADED_AT}").alias(LEFT_AT),
-        _IMAGE_COUNT,
-        _SUPERSEDED_COUNT,
-    )
-
-
 def _limits(effects: DataFrame, key: TableKey) -> DataFrame:
     limit = F.greatest(LEFT_AT, change_time())
     return effects.select(*key.columns, LEFT_AT, limit.alias(OBSOLETE_BEFORE))
@@ -254,10 +216,6 @@ def _stored_times(target: DataFrame, key: TableKey, carried: Sequence[str] = ())
     return target.select(*key.columns, *carried, stored_at.alias(_STORED_AT))
 
 
-def _has_image() -> Column:
-    return F.col(OPERATION).isNotNull()
-
-
 def _is_obsolete() -> Column:
     return change_time() < F.col(OBSOLETE_BEFORE)
 

@@ -21,14 +21,9 @@ from keyferry.model import (
     source_columns,
     value_columns,
 )
+from keyferry.operators.effects import effect_images
 from keyferry.operators.key_changes import find_moves
-from keyferry.operators.merge import (
-    OBSOLETE_BEFORE,
-    batch_effects,
-    effect_images,
-    live_rows,
-    obsolete_rows,
-)
+from keyferry.operators.merge import OBSOLETE_BEFORE, live_rows, obsolete_rows
 
 
 def diff_copies(
@@ -140,9 +135,9 @@ def stale_keys(target: DataFrame, moves: DataFrame, key: TableKey) -> DataFrame:
     )
 
 
-def missed_changes(target: DataFrame, applied: DataFrame, key: TableKey) -> DataFrame:
-    """Keys whose final image among the supposedly applied changes never reached the target."""
-    expected = effect_images(batch_effects(applied, key)).where(none_null(key.columns))
+def missed_changes(target: DataFrame, effects: DataFrame, key: TableKey) -> DataFrame:
+    """Keys whose final image among the supposedly applied effects never reached the target."""
+    expected = effect_images(effects).where(none_null(key.columns))
     stored = target.groupBy(*key.columns).agg(F.max(change_time()).alias("ods_time"))
     stored_at = F.col("ods_time")
     finding = F.when(stored_at.isNull(), "absent").when(stored_at < change_time(), "outdated")

@@ -18,8 +18,8 @@ from keyferry.model import (
     TableKey,
     value_columns,
 )
-from keyferry.operators.batches import changes_before, changes_since, high_watermark, stamp
-from keyferry.operators.merge import OBSOLETE_BEFORE, batch_effects, effect_images
+from keyferry.operators.batches import high_watermark, stamp
+from keyferry.operators.merge import OBSOLETE_BEFORE
 from keyferry.operators.per_key import greatest_per_key, rows_with_keys
 from keyferry.operators.schema import conform
 
@@ -62,12 +62,6 @@ def is_expired_tombstone(retention_date: datetime) -> Column:
     return is_tombstone() & (change_time() < moment(retention_date)).eqNullSafe(True)
 
 
-def compact_log(changes: DataFrame, key: TableKey, cut_off: datetime) -> DataFrame:
-    """The log with all arrivals before the cut-off reduced to one final image per key."""
-    old_images = effect_images(batch_effects(changes_before(changes, cut_off), key))
-    return old_images.unionByName(changes_since(changes, cut_off))
-
-
 def resync_fixes(target: DataFrame, extract: DataFrame, key: TableKey) -> DataFrame:
     """The right row, with its `action`, for each key on which the target is wrong or repeated.
 

@@ -52,6 +52,12 @@ def evolve_schema(target: DataFrame, feed: DataFrame) -> StructType:
     return StructType([StructField(name, merged[name].dataType) for name in order])
 
 
+def retypes_columns(target: DataFrame, feed: DataFrame) -> bool:
+    """Whether `evolve_schema` gives any column of the target another type."""
+    evolved = evolve_schema(target, feed)
+    return any(evolved[column.name].dataType != column.dataType for column in target.schema)
+
+
 def conform(rows: DataFrame, schema: StructType) -> DataFrame:
     """Give rows exactly this layout. Columns that they lack are null."""
     present = {name.lower() for name in rows.columns}

@@ -14,7 +14,7 @@ import json
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from keyferry.functions.changes import none_null
@@ -23,6 +23,7 @@ MIN_SLICE_ROWS_SETTING = "spark.keyferry.minSliceRows"
 DEFAULT_MIN_SLICE_ROWS = 50_000
 
 _SLICES_PER_PARTITION = 4
+_SMALLEST_SLICES_PER_TASK = 8
 _SAMPLES_PER_SLICE = 32
 
 Aggregate = Callable[[Column], Column]
@@ -88,6 +89,15 @@ def later(aggregate: Aggregate, value: Column) -> Lookup:
     return Lookup(value, ahead=True, aggregate=aggregate)
 
 
+def fits_one_task(spark: SparkSession, row_count: int) -> bool:
+    """Whether one task can order so many rows faster than their hot keys could be looked for."""
+    return row_count <= _min_slice_rows(spark) * _SMALLEST_SLICES_PER_TASK
+
+
+def _min_slice_rows(spark: SparkSession) -> int:
+    return int(spark.conf.get(MIN_SLICE_ROWS_SETTING, str(DEFAULT_MIN_SLICE_ROWS)))
+
+
 @dataclass(frozen=True)
 class Timeline:
     """The order of rows within a key, and the places where hot keys are cut.
@@ -110,14 +120,13 @@ class Timeline:
         The rows need only be spread like those to be ordered, so pass the cheapest such frame:
         typically the stored change log rather than something derived from it.
         """
-        settings = rows.sparkSession.conf
-        slices = int(settings.get("spark.sql.shuffle.partitions")) * _SLICES_PER_PARTITION
-        least_rows = int(settings.get(MIN_SLICE_ROWS_SETTING, str(DEFAULT_MIN_SLICE_ROWS)))
+        spark = rows.sparkSession
         total_rows = rows.count()
-        slice_rows = max(least_rows, total_rows // slices)
-        if total_rows <= slice_rows:
+        if fits_one_task(spark, total_rows):
             return cls(tuple(keys), position)
 
+        slices = int(spark.conf.get("spark.sql.shuffle.partitions")) * _SLICES_PER_PARTITION
+        slice_rows = max(_min_slice_rows(spark), total_rows // slices)
         stride = min(_SAMPLES_PER_SLICE, slice_rows)
         sample = rows.select(F.xxhash64(*keys).alias("_hash"), position).sample(
             stride / slice_rows, seed=0

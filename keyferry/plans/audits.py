@@ -5,9 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from keyferry.jobs.maintenance import split_valid_changes
-from keyferry.model import HEADER_PREFIX
 from keyferry.operators import audits, column_changes
-from keyferry.plans.workspace import ACCOUNT, ACCOUNT_ORDINALS, POLICY, Workspace, small_frame
+from keyferry.plans.workspace import ACCOUNT, ACCOUNT_ORDINALS, POLICY, Workspace
 
 
 def validate_changes(
@@ -68,7 +67,5 @@ def column_change_log(
 def column_change_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often each column in the policy table's current manifest is updated."""
     workspace = Workspace(spark, data_dir)
-    entries = workspace.layout("policy").entries
-    source = [(name, ordinal) for name, ordinal in entries if not name.startswith(HEADER_PREFIX)]
-    columns = small_frame(spark, source, "column_name string, ordinal bigint")
-    return column_changes.count_column_updates(workspace.changes("policy"), columns)
+    ordinals = workspace.layout("policy").source_ordinals()
+    return column_changes.count_column_updates(workspace.changes("policy"), ordinals)

@@ -81,7 +81,8 @@ _COMPARED_COLUMNS = f"""
 halves AS (
     SELECT * FROM account_changes WHERE header__change_seq IS NOT NULL
     QUALIFY row_number() OVER (
-        PARTITION BY header__change_seq, header__change_oper ORDER BY {ACCOUNT.first_delivery}) = 1),
+        PARTITION BY header__change_seq, header__change_oper
+        ORDER BY {ACCOUNT.first_delivery}) = 1),
 compared AS ({_COLUMN_VALUES})"""
 
 COLUMN_CHANGE_LOG = f"""
@@ -103,7 +104,8 @@ WITH masks AS (
 bits AS (
     SELECT header__change_mask, sum(1::HUGEINT << (ordinal - 1))::VARCHAR AS number,
            string_agg(ordinal, ',' ORDER BY ordinal) AS marked
-    FROM (SELECT *, unnest(generate_series(1, 4 * length(header__change_mask))) AS ordinal FROM masks)
+    FROM (SELECT *, unnest(generate_series(1, 4 * length(header__change_mask))) AS ordinal
+          FROM masks)
     WHERE {marks("ordinal")} GROUP BY header__change_mask)
 SELECT masks.*, if(is_hex, coalesce(number, '0'), NULL) AS mask_value,
        if(is_hex, coalesce(marked, ''), NULL) AS ordinals

@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 
 from keyferry.functions.times import moment
 from keyferry.model import ARRIVED_AT
-from keyferry.operators import key_changes, merge, schema
-from keyferry.operators.batches import changes_since, high_watermark, locate_batch, stamp
+from keyferry.operators import effects, key_changes, schema
+from keyferry.operators.batches import changes_since, high_watermark, stamp
 from keyferry.operators.monitoring import summarize_pending
 from keyferry.plans.workspace import ACCOUNT, RUN_TIME, Workspace, for_each_feed
 
@@ -44,15 +44,14 @@ def changes_since_watermark(
     """
     workspace = Workspace(spark, data_dir)
     target = workspace.load("account_ods")
-    watermark = high_watermark(target, ARRIVED_AT)
-    batch, _ = locate_batch(changes_since(workspace.changes("account"), watermark))
+    batch = changes_since(workspace.changes("account"), high_watermark(target, ARRIVED_AT))
     is_skipped = F.col(ARRIVED_AT) < moment(high_watermark(target))
     return stamp(batch, run_time).withColumn("before_last_stamp", is_skipped.eqNullSafe(True))
 
 
 def latest_change_per_key(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole account log reduced to the newest image of every key, ready to merge anywhere."""
-    return merge.final_images(Workspace(spark, data_dir).changes("account"), ACCOUNT)
+    return effects.final_images(Workspace(spark, data_dir).changes("account"), ACCOUNT)
 
 
 def remove_changed_keys(spark: SparkSession, data_dir: str) -> DataFrame:

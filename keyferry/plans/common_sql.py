@@ -123,7 +123,8 @@ class Feed:
                       EXISTS (SELECT 1 FROM finals f WHERE {is_newer}) AS is_replaced
             FROM {ods} o),
         remaining AS (SELECT * FROM judged WHERE NOT is_deleted),
-        untouched AS (SELECT * EXCLUDE (is_deleted, is_replaced) FROM remaining WHERE NOT is_replaced),
+        untouched AS (
+            SELECT * EXCLUDE (is_deleted, is_replaced) FROM remaining WHERE NOT is_replaced),
         updated AS (SELECT f.* FROM remaining o JOIN finals f ON {is_newer}),
         inserted AS (
             SELECT * FROM finals f

@@ -11,7 +11,7 @@ from keyferry.functions.changes import change_time, is_image
 from keyferry.jobs.totals import GroupTotals
 from keyferry.model import SEQUENCE
 from keyferry.operators import history
-from keyferry.operators.batches import changes_since, locate_batch
+from keyferry.operators.batches import cut_batch
 from keyferry.plans.workspace import ACCOUNT, ACCOUNT_TOTAL_NAMES, Workspace
 
 LAST_RUN_DATE = datetime(2024, 3, 22)
@@ -38,8 +38,9 @@ def policy_changes_with_account(spark: SparkSession, data_dir: str) -> DataFrame
     workspace = Workspace(spark, data_dir)
     policies = workspace.changes("policy").where(is_image())
     timed = policies.select("policy_id", SEQUENCE, "account_id", change_time().alias("change_time"))
+    changes, full_load = _account_log(workspace)
     joined = history.with_state_as_of(
-        timed, "change_time", *_account_log(workspace), ACCOUNT, ["branch_code", "status", "balance"]
+        timed, "change_time", changes, full_load, ACCOUNT, ["branch_code", "status", "balance"]
     )
     is_live = F.col("state").isNotNull()
     return joined.select(*timed.columns, is_live.alias("account_live"), "state.*")
@@ -47,8 +48,8 @@ def policy_changes_with_account(spark: SparkSession, data_dir: str) -> DataFrame
 
 def net_changes(spark: SparkSession, data_dir: str, since: datetime = LAST_RUN_DATE) -> DataFrame:
     """One net insert, update or delete per account for the arrivals since a moment."""
-    batch, _ = locate_batch(changes_since(Workspace(spark, data_dir).changes("account"), since))
-    return history.net_changes(batch, ACCOUNT)
+    batch = cut_batch(Workspace(spark, data_dir).changes("account"), since)
+    return history.net_changes(batch.rows, ACCOUNT)
 
 
 def daily_closing_totals(
@@ -71,7 +72,7 @@ def branch_totals_refresh(
     output_dir: str | None = None,
     first_cut: datetime = LAST_RUN_DATE,
 ) -> DataFrame:
-    """Store accounts and balances per branch up to a cut, then refresh them with what came later."""
+    """Store accounts and balances per branch up to a cut, then refresh them with the rest."""
     workspace = Workspace(spark, data_dir, output_dir)
     changes, full_load = _account_log(workspace)
     totals = GroupTotals(workspace.table("totals/branch"), "branch_code", "balance")

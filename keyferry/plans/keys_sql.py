@@ -47,7 +47,8 @@ walks AS (
     UNION ALL
     SELECT start_seq, o.new_id, o.next_seq, o.deleted, hops + 1
     FROM walks w JOIN onward o ON o.seq = w.next_seq),
-ends AS (SELECT start_seq AS seq, new_id AS final_id, hops, deleted FROM walks WHERE next_seq IS NULL)"""
+ends AS (
+    SELECT start_seq AS seq, new_id AS final_id, hops, deleted FROM walks WHERE next_seq IS NULL)"""
 
 KEY_LINEAGE = f"""
 WITH RECURSIVE {_WALKS}
@@ -74,7 +75,8 @@ edges AS (SELECT old_id AS here, new_id AS there FROM links UNION SELECT new_id,
 reached AS (
     SELECT here AS account_id, here AS relative_id FROM edges
     UNION
-    SELECT there, relative_id FROM reached JOIN edges ON here = account_id WHERE relative_id < there),
+    SELECT there, relative_id FROM reached JOIN edges ON here = account_id
+    WHERE relative_id < there),
 families AS (SELECT account_id, min(relative_id) AS family_id FROM reached GROUP BY account_id)
 SELECT *, count(*) OVER (PARTITION BY family_id) AS family_size FROM families
 """

@@ -82,7 +82,7 @@ jobs AS (
         list_transform(string_split(lower(key_list), ','), lambda name: trim(name, ' ')),
         lambda name: name <> '') AS names
     FROM table_jobs LEFT JOIN current_manifests ON table_folder =
-        'landed/' || lower(produto) || '/' || lower(banco) || '/' || owner_name || '.' || table_name),
+        concat_ws('/', 'landed', lower(produto), lower(banco), owner_name || '.' || table_name)),
 matches AS (
     SELECT *, coalesce(list_contains(names, col_name), false) AS is_listed
     FROM jobs LEFT JOIN manifest_entries USING (manifest_path)),
@@ -93,7 +93,8 @@ resolved AS (
            bool_and(is_listed = coalesce(primary_key_pos > 0, false)) AS is_source_key
     FROM matches GROUP BY job_id, manifest_path, names)
 SELECT job_id,
-       if(manifest_path IS NULL, NULL, coalesce(array_to_string(ordinals, ','), '')) AS key_ordinals,
+       if(manifest_path IS NULL, NULL, coalesce(array_to_string(ordinals, ','), ''))
+           AS key_ordinals,
        if(manifest_path IS NULL, NULL, hex(coalesce(list_sum(
            list_transform(ordinals, lambda ordinal: 1::HUGEINT << (ordinal - 1))), 0))) AS key_mask,
        CASE WHEN manifest_path IS NULL THEN 'no_manifest' WHEN NOT all_known THEN 'unknown_key'
@@ -105,12 +106,14 @@ SCHEMA_DRIFT_HISTORY = f"""
 WITH {MANIFESTS},
 successions AS (
     SELECT manifest_path AS later_path,
-           lag(manifest_path) OVER (PARTITION BY table_folder ORDER BY manifest_path) AS earlier_path
+           lag(manifest_path) OVER (PARTITION BY table_folder ORDER BY manifest_path)
+               AS earlier_path
     FROM manifests WHERE day IS NOT NULL QUALIFY earlier_path IS NOT NULL),
 named AS (
     SELECT * FROM manifest_entries WHERE col_name IS NOT NULL
     QUALIFY row_number() OVER (
-        PARTITION BY manifest_path, col_name ORDER BY ordinal NULLS LAST, col_type NULLS FIRST) = 1),
+        PARTITION BY manifest_path, col_name
+        ORDER BY ordinal NULLS LAST, col_type NULLS FIRST) = 1),
 before AS (SELECT * FROM successions JOIN named ON manifest_path = earlier_path),
 after AS (SELECT * FROM successions JOIN named ON manifest_path = later_path)
 SELECT later_path AS manifest_path, col_name,

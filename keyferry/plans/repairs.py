@@ -9,8 +9,10 @@ from pyspark.sql import functions as F
 
 from keyferry.jobs import maintenance
 from keyferry.operators import reconcile
-from keyferry.operators.batches import changes_before, high_watermark
+from keyferry.operators.batches import changes_before, cut_batch, high_watermark
+from keyferry.operators.effects import stored_effects
 from keyferry.plans.workspace import ACCOUNT, ACCOUNT_ORDINALS, STOCK, Workspace
+from keyferry.sources.scratch import Scratch
 
 RETENTION_DATE = datetime(2024, 3, 15)
 
@@ -48,8 +50,9 @@ def missed_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Account changes behind the watermark that never reached the table and that no run reads."""
     workspace = Workspace(spark, data_dir)
     target = workspace.load("account_ods")
-    applied = changes_before(workspace.changes("account"), high_watermark(target))
-    return reconcile.missed_changes(target, applied, ACCOUNT)
+    applied = cut_batch(changes_before(workspace.changes("account"), high_watermark(target)))
+    effects = stored_effects(applied, ACCOUNT, Scratch(spark, "applied"))
+    return reconcile.missed_changes(target, effects, ACCOUNT)
 
 
 def stale_key_rows(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -42,8 +42,9 @@ FROM account_extract JOIN changed USING (account_id)
 RECONCILE_ROWS = f"""
 WITH compared AS (
     SELECT account_id, count(o.data_carga_utc) AS live_rows, count(e.account_id) AS source_rows,
-           max(concat_ws(',', {listed(ACCOUNT_VALUES, "if(o.{} IS DISTINCT FROM e.{}, '{}', NULL)")}))
-               AS differing
+           max(concat_ws(
+               ',', {listed(ACCOUNT_VALUES, "if(o.{} IS DISTINCT FROM e.{}, '{}', NULL)")}
+           )) AS differing
     FROM {_LIVE} o FULL JOIN account_extract e USING (account_id) GROUP BY account_id)
 SELECT account_id,
        CASE WHEN source_rows = 0 THEN 'extra' WHEN live_rows = 0 THEN 'missing'
@@ -85,7 +86,8 @@ WHERE {time_of("o")} < moved_at GROUP BY account_id, moved_at
 ODS_RESYNC_FROM_EXTRACT = f"""
 WITH newest AS (
     SELECT * FROM account_ods o WHERE account_id IS NOT NULL
-    QUALIFY row_number() OVER (PARTITION BY account_id ORDER BY {_newest_first(ACCOUNT.source)}) = 1),
+    QUALIFY row_number() OVER (
+        PARTITION BY account_id ORDER BY {_newest_first(ACCOUNT.source)}) = 1),
 actions AS (
     SELECT account_id, CASE
         WHEN {time_of("o")} > (SELECT max(data_carga_utc) FROM account_extract) THEN 'kept'

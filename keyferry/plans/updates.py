@@ -9,8 +9,9 @@ from datetime import datetime, timedelta
 from pyspark.sql import DataFrame, SparkSession
 
 from keyferry.jobs import routine, update
+from keyferry.jobs.change_feed import TABLE_VERSION, read_change_feed
 from keyferry.model import ARRIVED_AT, TableKey
-from keyferry.operators.batches import changes_since, high_watermark, locate_batch
+from keyferry.operators.batches import cut_batch, high_watermark
 from keyferry.operators.merge import count_outcomes
 from keyferry.plans.workspace import (
     ACCOUNT,
@@ -20,7 +21,6 @@ from keyferry.plans.workspace import (
     Workspace,
     small_frame,
 )
-from keyferry.sources.lake import read_jobs
 from keyferry.sources.tables import StoredTable
 
 _RUN_LOG_COLUMNS = (
@@ -83,7 +83,7 @@ def ods_first_load(
     table = workspace.table(f"{ODS_DATABASE}/account")
     key = workspace.layout("account").key(ACCOUNT.columns)
     full_load = workspace.load("account_full_load")
-    update.create_table(table, full_load, workspace.changes("account"), key, run_time)
+    update.create_table(table, full_load, cut_batch(workspace.changes("account")), key, run_time)
     return table.read()
 
 
@@ -97,7 +97,7 @@ def ods_run_all_tables(
     workspace = Workspace(spark, data_dir, output_dir)
     for feed in FEEDS:
         workspace.ods(feed)
-    lake, jobs = workspace.lake(), read_jobs(workspace.load("table_jobs"))
+    lake, jobs = workspace.lake(), workspace.jobs()
     log = [
         (job_id, run_no, report.outcome, report.watermark, report.batch_rows, report.table_rows)
         for run_no, run_time in enumerate(run_times, start=1)
@@ -161,15 +161,15 @@ def ods_change_feed(
     before = table.version().number
     options = update.UpdateOptions(publish_feed=True)
     update.update_table(table, workspace.changes("account"), ACCOUNT, run_time, options)
-    return update.read_change_feed(table, after_version=before).drop("table_version")
+    return read_change_feed(table, after_version=before).drop(TABLE_VERSION)
 
 
 def ods_update_dry_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Account for every row of the account table's pending batch, without writing anything."""
     workspace = Workspace(spark, data_dir)
     target = workspace.load("account_ods")
-    batch, _ = locate_batch(changes_since(workspace.changes("account"), high_watermark(target)))
-    return count_outcomes(target, batch, ACCOUNT)
+    batch = cut_batch(workspace.changes("account"), high_watermark(target))
+    return count_outcomes(target, batch.rows, ACCOUNT)
 
 
 def _run_configured_job(

@@ -1,7 +1,5 @@
 """The results of `updates` as DuckDB statements."""
 
-from datetime import date, timedelta
-
 from keyferry.plans.common_sql import ACCOUNT, IS_IMAGE, POLICY, RUN_TIME, STOCK, listed, watermark
 
 _PENDING = f"data_entrada_raw_utc >= {watermark('account_ods')}"
@@ -67,9 +65,3 @@ UNION ALL SELECT 'updated', updates FROM sizes
 UNION ALL SELECT 'not_newer', final_images - inserts - updates FROM sizes
 UNION ALL SELECT 'ods_deleted', count(*) FROM judged WHERE is_deleted
 """
-
-
-def after_daily_run(previous: str, day: date) -> str:
-    """The account table `previous` after the run for one arrival date."""
-    of_the_day = f"{_PENDING} AND data_entrada_raw_utc::DATE = DATE '{day}'"
-    return ACCOUNT.applied(previous, of_the_day, f"TIMESTAMP '{day + timedelta(days=1)}'")

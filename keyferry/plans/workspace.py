@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from datetime import datetime
 from functools import cached_property, reduce
 
@@ -13,8 +13,10 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import LongType, StringType, StructField, StructType, TimestampNTZType
 
 from keyferry.model import COMMITTED_AT, MASK, OPERATION, SEQUENCE, TableKey
-from keyferry.sources.lake import Lake, TableJob, read_jobs
-from keyferry.sources.manifests import Layout, read_layout
+from keyferry.sources import files
+from keyferry.sources.lake import JOB_LIST_SCHEMA, Lake, TableJob, read_jobs
+from keyferry.sources.landed import LINES_SCHEMA, LISTING_SCHEMA
+from keyferry.sources.manifests import Layout, read_layout, read_layouts
 from keyferry.sources.raw import with_typed_times
 from keyferry.sources.scratch import Scratch
 from keyferry.sources.tables import StoredTable
@@ -51,6 +53,13 @@ CARD_SCHEMA = StructType(
     ]
 )
 
+# The tables whose layout never changes, so that Spark need not look it up.
+_FIXED_SCHEMAS = {
+    "landed_files": LISTING_SCHEMA,
+    "landed_lines": LINES_SCHEMA,
+    "table_jobs": JOB_LIST_SCHEMA,
+}
+
 
 class Workspace:
     """An input folder with one `<name>.parquet` per table, and an output folder."""
@@ -71,7 +80,7 @@ class Workspace:
 
     def load(self, name: str) -> DataFrame:
         """An input table as it is stored."""
-        return self._spark.read.parquet(self.path(name))
+        return self._spark.read.load(self.path(name), "parquet", _FIXED_SCHEMAS.get(name))
 
     def changes(self, feed: str) -> DataFrame:
         """A feed's raw change table, with typed times."""
@@ -81,9 +90,13 @@ class Workspace:
         """A source table's current layout in the landed area."""
         return read_layout(self.load("landed_files"), table_name)
 
+    def jobs(self) -> dict[int, TableJob]:
+        """All configured jobs, by ascending id."""
+        return read_jobs(self.load("table_jobs"))
+
     def job(self, table_name: str, database: str = ODS_DATABASE) -> TableJob:
         """The first configured job for a table of a database."""
-        for job in read_jobs(self.load("table_jobs")).values():
+        for job in self.jobs().values():
             if job.target_folder == f"{database}/{table_name}".lower():
                 return job
         raise LookupError(f"no job is configured for {database}.{table_name}")
@@ -93,9 +106,12 @@ class Workspace:
         return StoredTable(self._spark, f"{self.output_dir}/{name}")
 
     def working_copy(self, name: str, source: str, schema: StructType | None = None) -> StoredTable:
-        """An output table that starts out as an input table, unless an earlier run has made it."""
+        """An output table that starts out as an input table, unless an earlier run has made it.
+
+        Without that input, the table is left to be created.
+        """
         table = self.table(name)
-        if not table.exists():
+        if not table.exists() and files.exists(self._spark, self.path(source)):
             table.adopt(self.path(source), schema)
         return table
 
@@ -111,14 +127,28 @@ class Workspace:
 
     def lake(self) -> Lake:
         """The workspace as the routine sees it."""
-        listing = self.load("landed_files")
-        return Lake(
-            self._spark,
-            warehouse=self.output_dir,
-            listing=lambda: listing,
-            raw_path=lambda job: self.path(f"{job.table_name.lower()}_changes"),
-            full_load_path=lambda job: self.path(f"{job.table_name.lower()}_full_load"),
-        )
+        return _WorkspaceLake(self._spark, self)
+
+
+class _WorkspaceLake(Lake):
+    """A lake whose raw tables go by table name alone, and whose landed area is a stored listing."""
+
+    def __init__(self, spark: SparkSession, workspace: Workspace) -> None:
+        super().__init__(spark, workspace.output_dir)
+        self._workspace = workspace
+
+    def raw_path(self, job: TableJob) -> str:
+        return self._workspace.path(f"{job.table_name.lower()}_changes")
+
+    def full_load_path(self, job: TableJob) -> str:
+        return self._workspace.path(f"{job.table_name.lower()}_full_load")
+
+    def table(self, job: TableJob) -> StoredTable:
+        return self._workspace.table(job.target_folder)
+
+    def layouts(self, jobs: Iterable[TableJob]) -> dict[str, Layout]:
+        listing = self._workspace.load("landed_files")
+        return read_layouts(listing, {job.table_folder for job in jobs})
 
 
 def for_each_feed(report: Callable[[str, TableKey], DataFrame]) -> DataFrame:

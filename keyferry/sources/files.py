@@ -4,8 +4,12 @@ from __future__ import annotations
 
 import uuid
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
+# Longer listings are fetched as a frame instead of entry by entry.
+_SHORT_LISTING = 200
+
 
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether there is a file or folder at the path."""
@@ -16,16 +20,22 @@ def exists(spark: SparkSession, path: str) -> bool:
 def list_files(spark: SparkSession, path: str) -> dict[str, int]:
     """Path and size of the visible files directly in a folder, or of the one file named."""
     file_system, location = _resolve(spark, path)
-    if not file_system.exists(location):
-        return {}
-    sizes = {
-        status.getPath().toString(): status.getLen()
-        for status in file_system.listStatus(location)
-        if status.isFile()
-    }
+    entries = file_system.listStatus(location) if file_system.exists(location) else []
+    if len(entries) > _SHORT_LISTING:
+        folder = qualified(spark, path)
+        found = spark.read.load(path, "binaryFile").select("path", "length").collect()
+        return {file: size for file, size in found if file == f"{folder}/{base_name(file)}"}
+    sizes = {entry.getPath().toString(): entry.getLen() for entry in entries if entry.isFile()}
     return {file: size for file, size in sizes.items() if base_name(file)[0] not in "._"}
 
 
+def last_numbered(spark: SparkSession, folder: str) -> str | None:
+    """The path of the last file or folder in a folder whose name starts with a digit."""
+    file_system, pattern = _resolve(spark, f"{folder}/[0-9]*")
+    in_order = file_system.globStatus(pattern)
+    return in_order[-1].getPath().toString() if in_order else None
+
+
 def qualified(spark: SparkSession, path: str) -> str:
     """The path as Spark reports it: absolute, with its scheme and without a closing slash."""
     file_system, location = _resolve(spark, path)
@@ -96,6 +106,6 @@ class OwnFolder:
         file_system.delete(location, True)
 
 
-def _resolve(spark: SparkSession, path: str):
+def _resolve(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location

@@ -2,18 +2,22 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable
+from collections.abc import Iterable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from keyferry.sources import files
-from keyferry.sources.manifests import Layout, read_layouts
+from keyferry.sources.manifests import Layout, read_folder_layouts
 from keyferry.sources.raw import read_changes
 from keyferry.sources.tables import StoredTable
 
-LANDED_PREFIX = "landed/"
+LANDED_AREA = "landed"
+
+JOB_LIST_SCHEMA = (
+    "job_id bigint, table_name string, key_list string, ods_database string,"
+    " owner_name string, produto string, banco string"
+)
 
 
 @dataclass(frozen=True)
@@ -43,9 +47,13 @@ class TableJob:
 
     @property
     def source_folder(self) -> str:
-        """The table's folder within the landed area."""
-        source = f"{self.product}/{self.source_database}".lower()
-        return f"{source}/{self.owner}.{self.table_name}"
+        """The source database's folder within each area of the lake."""
+        return f"{self.product}/{self.source_database}".lower()
+
+    @property
+    def table_folder(self) -> str:
+        """The source table's folder in the landed area."""
+        return f"{LANDED_AREA}/{self.source_folder}/{self.owner}.{self.table_name}"
 
     @property
     def target_folder(self) -> str:
@@ -60,30 +68,44 @@ def read_jobs(table_jobs: DataFrame) -> dict[int, TableJob]:
     return {job_id: TableJob(*values) for job_id, *values in rows}
 
 
-@dataclass(frozen=True)
 class Lake:
-    """Where a job finds its inputs and keeps its table.
+    """Where jobs find their inputs and keep their tables. Subclass it for another arrangement.
 
-    Attributes:
-        warehouse: The folder of the current-state tables, kept as `<database>/<table>`.
-        listing: Gives the listing of the landed area as it is now.
-        raw_path: The path of a job's raw change table, which need not exist.
-        full_load_path: The same for its full load, if the lake keeps full loads.
-        landed_prefix: What comes before a job's source folder in the listing's paths.
+    Below the root lie:
+
+    * `landed/<product>/<source database>/<owner>.<table>`, and the same with `__ct`;
+    * `raw/<product>/<source database>/<owner><table>`, the raw change table;
+    * `full_load/<product>/<source database>/<owner><table>`, if there is a full load;
+    * `warehouse/<ods database>/<table>`, the current-state table.
+
+    Args:
         file_format: The Spark format of raw tables and full loads.
     """
 
-    spark: SparkSession
-    warehouse: str
-    listing: Callable[[], DataFrame]
-    raw_path: Callable[[TableJob], str]
-    full_load_path: Callable[[TableJob], str] | None = None
-    landed_prefix: str = LANDED_PREFIX
-    file_format: str = "parquet"
+    def __init__(self, spark: SparkSession, root: str, file_format: str = "parquet") -> None:
+        self.spark = spark
+        self.root = root.rstrip("/")
+        self._file_format = file_format
+
+    def raw_path(self, job: TableJob) -> str:
+        """The path of the job's raw change table, which need not exist."""
+        return f"{self.root}/raw/{job.source_folder}/{job.owner}{job.table_name}"
+
+    def full_load_path(self, job: TableJob) -> str:
+        """The path of the job's full load, which need not exist."""
+        return f"{self.root}/full_load/{job.source_folder}/{job.owner}{job.table_name}"
 
     def table(self, job: TableJob) -> StoredTable:
         """The job's current-state table, which need not exist yet."""
-        return StoredTable(self.spark, f"{self.warehouse}/{job.target_folder}")
+        return StoredTable(self.spark, f"{self.root}/warehouse/{job.target_folder}")
+
+    def layouts(self, jobs: Iterable[TableJob]) -> dict[str, Layout]:
+        """The current layout of each job's source table, by table folder."""
+        return read_folder_layouts(self.spark, self.root, {job.table_folder for job in jobs})
+
+    def layout(self, job: TableJob) -> Layout:
+        """The current layout of one job's source table."""
+        return self.layouts([job])[job.table_folder]
 
     def changes(self, job: TableJob) -> DataFrame | None:
         """The job's raw change table, if there is one."""
@@ -91,15 +113,9 @@ class Lake:
 
     def full_load(self, job: TableJob) -> DataFrame | None:
         """The job's full load, if there is one."""
-        return self._read_if_present(self.full_load_path(job)) if self.full_load_path else None
-
-    def layouts(self, jobs: Iterable[TableJob]) -> dict[TableJob, Layout]:
-        """The current layout of each job's source table, from one pass over the listing."""
-        folders = {job: self.landed_prefix + job.source_folder for job in jobs}
-        found = read_layouts(self.listing(), F.col("table_folder").isin(list(folders.values())))
-        return {job: found.get(folder, Layout(folder)) for job, folder in folders.items()}
+        return self._read_if_present(self.full_load_path(job))
 
     def _read_if_present(self, path: str) -> DataFrame | None:
         if not files.exists(self.spark, path):
             return None
-        return read_changes(self.spark, path, self.file_format)
+        return read_changes(self.spark, path, self._file_format)

@@ -11,6 +11,7 @@ Jobs work from two frames, which can be kept as tables or read from the folders
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from functools import reduce
 from operator import and_
 
@@ -27,6 +28,9 @@ CHANGE_FOLDER_SUFFIX = "__ct"
 MANIFEST_SUFFIX = ".dfm"
 DATA_SUFFIX = ".json"
 
+LISTING_SCHEMA = "file_path string, modified_at timestamp_ntz, manifest_json string"
+LINES_SCHEMA = "line_id bigint, file_path string, line_text string"
+
 _CHANGE_FILE = rf"{CHANGE_FOLDER_SUFFIX}/(\d{{8}})/[^/]*\z"
 _FILE_NAME = r"/[^/]*\z"
 
@@ -42,22 +46,25 @@ def with_location(rows: DataFrame) -> DataFrame:
     )
 
 
-def read_listing(spark: SparkSession, root: str, pattern: str = "") -> DataFrame:
+def read_listing(spark: SparkSession, root: str, folders: Sequence[str] = ("",)) -> DataFrame:
     """List the non-empty files below `root`, with paths relative to it. Data files stay unread.
 
     Args:
-        pattern: A glob that picks the folders to list, relative to `root`.
+        folders: The folders to list, relative to `root`; by default all.
     """
-    found = spark.read.load(f"{root}/{pattern}", "binaryFile", recursiveFileLookup=True)
+    paths = [f"{root}/{folder}" for folder in folders]
+    found = spark.read.load(paths, "binaryFile", recursiveFileLookup=True)
     modified_at = F.convert_timezone(None, F.lit("UTC"), "modificationTime")
     listing = found.select(_relative_path(spark, root), modified_at.alias("modified_at"))
-    return listing.join(read_manifest_files(spark, root, pattern), "file_path", "left")
+    return listing.join(read_manifest_files(spark, root, folders), "file_path", "left")
 
 
-def read_manifest_files(spark: SparkSession, root: str, pattern: str = "") -> DataFrame:
-    """Each manifest file below `root` as one multi-line JSON document, yet to be parsed."""
+def read_manifest_files(
+    spark: SparkSession, root: str, folders: Sequence[str] = ("",)
+) -> DataFrame:
+    """Each manifest file in the folders as one multi-line JSON document, yet to be parsed."""
     documents = spark.read.text(
-        f"{root}/{pattern}",
+        [f"{root}/{folder}" for folder in folders],
         wholetext=True,
         recursiveFileLookup=True,
         pathGlobFilter=f"*{MANIFEST_SUFFIX}",

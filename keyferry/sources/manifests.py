@@ -2,16 +2,32 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-from dataclasses import dataclass
+from collections.abc import Collection, Sequence
+from dataclasses import dataclass, replace
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from keyferry.functions.names import format_name, formatted_name
 from keyferry.functions.strict_json import json_object
 from keyferry.model import HEADER_PREFIX, LayoutError, TableKey
-from keyferry.sources.landed import CHANGE_FOLDER_SUFFIX, MANIFEST_SUFFIX, with_location
+from keyferry.sources import files
+from keyferry.sources.landed import (
+    CHANGE_FOLDER_SUFFIX,
+    MANIFEST_SUFFIX,
+    read_manifest_files,
+    with_location,
+)
+
+# The column types that manifests name, each with a Spark type that holds it. Others become text.
+_SPARK_TYPES = {
+    "DATE": "date",
+    "DATETIME": "timestamp_ntz",
+    "INT4": "bigint",
+    "INT8": "bigint",
+    "NUMERIC": "decimal(38,12)",
+}
 
 _ENTRIES_TYPE = "array<struct<name:string,ordinal:bigint,type:string,primaryKeyPos:bigint>>"
 
@@ -87,6 +103,12 @@ class Layout:
     entries: tuple[tuple[str, int], ...] = ()
     has_partitions: bool = False
 
+    def source_ordinals(self) -> dict[str, int]:
+        """The ordinal of each column that is not a header. A missing manifest is refused."""
+        if not self.entries:
+            raise LayoutError(f"{self.table_folder} has no readable current manifest")
+        return {name: at for name, at in self.entries if not name.startswith(HEADER_PREFIX)}
+
     def key(self, names: Sequence[str]) -> TableKey:
         """Resolve key names, ignoring case. Names that the manifest lacks are refused.
 
@@ -95,33 +117,73 @@ class Layout:
         wanted = list(dict.fromkeys(name.lower() for name in names))
         if not wanted:
             raise LayoutError(f"no key is given for {self.table_folder}")
-        if not self.entries:
-            raise LayoutError(f"{self.table_folder} has no readable current manifest")
-        unknown = [name for name in wanted if name not in dict(self.entries)]
+        unknown = [name for name in wanted if name not in self.source_ordinals()]
         if unknown:
             raise LayoutError(f"the manifest of {self.table_folder} lacks {', '.join(unknown)}")
-        ordinals = sorted({ordinal for name, ordinal in self.entries if name in wanted})
+        ordinals = dict.fromkeys(
+            ordinal for name in wanted for entry, ordinal in self.entries if entry == name
+        )
         columns = tuple(format_name(name) for name in wanted)
         return TableKey(columns, tuple(ordinals) if self.has_partitions else ())
 
 
-def read_layouts(listing: DataFrame, wanted: Column) -> dict[str, Layout]:
-    """The layouts of the folders that meet a condition on `table_folder`: one row each."""
+def read_layouts(listing: DataFrame, table_folders: Collection[str]) -> dict[str, Layout]:
+    """The layouts of the given table folders, from one pass over a listing."""
+    found = _collect_layouts(listing, F.col("table_folder").isin(*table_folders))
+    return {folder: found.get(folder, Layout(folder)) for folder in table_folders}
+
+
+def read_folder_layouts(
+    spark: SparkSession, root: str, table_folders: Collection[str]
+) -> dict[str, Layout]:
+    """`read_layouts` from the files below `root`. Only a table's last partition is opened."""
+    last_partitions = {}
+    for folder in table_folders:
+        change_folder = folder + CHANGE_FOLDER_SUFFIX
+        if last := files.last_numbered(spark, f"{root}/{change_folder}"):
+            last_partitions[folder] = f"{change_folder}/{files.base_name(last)}"
+    full_loads = [folder for folder in table_folders if files.exists(spark, f"{root}/{folder}")]
+    places = [*last_partitions.values(), *full_loads]
+    if not places:
+        return {folder: Layout(folder) for folder in table_folders}
+    layouts = read_layouts(read_manifest_files(spark, root, places), table_folders)
     return {
-        row.table_folder: Layout(row.table_folder, named_ordinals(row.entries), row.has_partitions)
-        for row in current_manifests(listing).where(wanted).collect()
+        folder: replace(layout, has_partitions=folder in last_partitions)
+        for folder, layout in layouts.items()
     }
 
 
 def read_layout(listing: DataFrame, table_name: str) -> Layout:
     """The layout of the one landed table of this name, whatever its owner and source."""
     is_table = F.lower("table_folder").endswith(f".{table_name.lower()}")
-    layouts = list(read_layouts(listing, is_table).values())
+    layouts = list(_collect_layouts(listing, is_table).values())
     if len(layouts) > 1:
         raise LayoutError(f"several landed tables are named {table_name}")
     return layouts[0] if layouts else Layout(table_name)
 
 
+def read_line_schema(listing: DataFrame) -> StructType:
+    """A schema for one table's change files, with every column that any of its manifests names.
+
+    A column whose manifests disagree on its type becomes text.
+    """
+    types = F.create_map(*(F.lit(part) for pair in _SPARK_TYPES.items() for part in pair))
+    spark_type = F.coalesce(F.try_element_at(types, F.upper("type")), F.lit("string"))
+    agreed = F.when(F.min(spark_type) == F.max(spark_type), F.min(spark_type)).otherwise("string")
+    columns = (
+        change_manifests(listing)
+        .select(F.inline("entries"))
+        .dropna(subset="name")
+        .groupBy(formatted_name(F.col("name")).alias("name"))
+        .agg(agreed.alias("type"), F.min("ordinal").alias("ordinal"))
+        .orderBy("ordinal", "name")
+        .collect()
+    )
+    if not columns:
+        raise LayoutError("the table has no readable change manifest")
+    return StructType.fromDDL(", ".join(f"`{column.name}` {column.type}" for column in columns))
+
+
 def named_ordinals(entries: Sequence | None) -> tuple[tuple[str, int], ...]:
     """Lower-cased name and ordinal of those collected manifest entries that have both."""
     return tuple(
@@ -129,3 +191,11 @@ def named_ordinals(entries: Sequence | None) -> tuple[tuple[str, int], ...]:
         for entry in entries or ()
         if entry is not None and entry.name is not None and entry.ordinal is not None
     )
+
+
+def _collect_layouts(listing: DataFrame, wanted: Column) -> dict[str, Layout]:
+    """The layouts of the folders that meet a condition on `table_folder`: one row each."""
+    return {
+        row.table_folder: Layout(row.table_folder, named_ordinals(row.entries), row.has_partitions)
+        for row in current_manifests(listing).where(wanted).collect()
+    }

@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import itertools
 import tempfile
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -38,10 +39,10 @@ class Scratch(OwnFolder):
         super().__init__(spark, f"{shared_folder(spark)}/keyferry", label)
         self._numbers = itertools.count()
 
-    def materialize(self, rows: DataFrame) -> DataFrame:
+    def materialize(self, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
         """Compute the rows once and return a frame that reads them back."""
         path = f"{self.path}/step-{next(self._numbers)}"
-        rows.write.parquet(path)
+        rows.write.partitionBy(*partition_by).parquet(path)
         return self._spark.read.schema(rows.schema).parquet(path)
 
     def __enter__(self) -> Scratch:

@@ -19,7 +19,9 @@ from pyspark.sql.types import StructType
 
 from keyferry.sources import files
 
-TARGET_FILE_BYTES = 64 * 1024 * 1024
+_MEGABYTE = 1024 * 1024
+# The range within which a table's file size follows from its own size.
+_FILE_BYTES = (8 * _MEGABYTE, 256 * _MEGABYTE)
 
 RowFilter = Callable[[DataFrame], DataFrame]
 
@@ -33,6 +35,11 @@ class Version:
     files: dict[str, int] = field(default_factory=dict)
     notes: dict[str, Any] = field(default_factory=dict)
 
+    @property
+    def total_bytes(self) -> int:
+        """The size of all files together."""
+        return sum(self.files.values())
+
 
 @dataclass(frozen=True)
 class Part:
@@ -50,7 +57,8 @@ class StoredTable:
     rows and carried forward, which lets a job record how far the table has got.
 
     Args:
-        target_file_bytes: The file size that compaction aims for.
+        target_file_bytes: The file size that compaction aims for. By default it grows with the
+            table, so that every core of the cluster can have a file to work on.
         audit: Called with the rows of each new version after they are written and before they
             are published. By raising an error it keeps the table as it was.
     """
@@ -60,28 +68,35 @@ class StoredTable:
         spark: SparkSession,
         path: str,
         *,
-        target_file_bytes: int = TARGET_FILE_BYTES,
+        target_file_bytes: int | None = None,
         audit: Callable[[DataFrame], None] | None = None,
     ) -> None:
         self.spark = spark
         self.path = path.rstrip("/")
         self._target_file_bytes = target_file_bytes
-        self._small_file_bytes = target_file_bytes // 4
         self._audit = audit
         self._written: list[files.OwnFolder] = []
+        self._last_read = Version()
 
     def version(self) -> Version:
         """The published version; number 0 if there is none."""
-        records = files.list_files(self.spark, f"{self.path}/_versions")
-        if not records:
+        path = files.last_numbered(self.spark, f"{self.path}/_versions")
+        if path is None:
             return Version()
-        record = json.loads(files.read_text(self.spark, max(records)))
-        return Version(**{**record, "schema": StructType.fromJson(record["schema"])})
+        if files.base_name(path) != _record_name(self._last_read.number):
+            record = json.loads(files.read_text(self.spark, path))
+            self._last_read = Version(**{**record, "schema": StructType.fromJson(record["schema"])})
+        return self._last_read
 
     def exists(self) -> bool:
         """Whether a version has been published."""
         return self.version().number > 0
 
+    def is_small(self) -> bool:
+        """Whether the whole table would fit into one file."""
+        version = self.version()
+        return version.total_bytes <= self._file_bytes(version)
+
     def read(self) -> DataFrame:
         """The rows of the published version."""
         version = self._existing_version()
@@ -126,11 +141,11 @@ class StoredTable:
     def part_with(self, affected: RowFilter) -> Part:
         """The files that hold affected rows, so that a change can leave the others untouched.
 
-        Spark reads no more columns for this search than the filter uses. A table far below the
-        target file size is cheaper to rewrite than to search, and is returned whole.
+        Spark reads no more columns for this search than the filter uses. A small table is cheaper
+        to rewrite than to search, and is returned whole.
         """
         whole = self.whole()
-        if sum(whole.version.files.values()) <= self._small_file_bytes:
+        if len(whole.files) <= 1 or self.is_small():
             return whole
         found = affected(whole.rows.withColumn("_file", F.col("_metadata.file_name")))
         names = {name for (name,) in found.select("_file").distinct().collect()}
@@ -151,11 +166,11 @@ class StoredTable:
         Those of earlier runs stay, and `unused_files` lists them.
         """
         version = self._existing_version()
-        small = {f: size for f, size in version.files.items() if size < self._small_file_bytes}
+        file_bytes = self._file_bytes(version)
+        small = {file: size for file, size in version.files.items() if size < file_bytes / 4}
         if len(small) > tolerated_files:
             part = self._part(version, small)
-            wanted = math.ceil(sum(small.values()) / self._target_file_bytes)
-            self.replace_part(part, part.rows.coalesce(wanted))
+            self.replace_part(part, part.rows.coalesce(math.ceil(sum(small.values()) / file_bytes)))
         self._drop_superseded()
 
     def unused_files(self) -> list[str]:
@@ -177,6 +192,11 @@ class StoredTable:
             raise FileExistsError(f"there already is a table at {self.path}")
         return Version()
 
+    def _file_bytes(self, version: Version) -> int:
+        least, most = _FILE_BYTES
+        share = version.total_bytes // self.spark.sparkContext.defaultParallelism
+        return self._target_file_bytes or min(max(share, least), most)
+
     def _scan(self, schema: StructType, paths: Collection[str]) -> DataFrame:
         if not paths:
             nulls = [F.lit(None).cast(column.dataType).alias(column.name) for column in schema]
@@ -202,7 +222,7 @@ class StoredTable:
             "files": data,
             "notes": base.notes | notes,
         }
-        path = f"{self.path}/_versions/{number:012d}.json"
+        path = f"{self.path}/_versions/{_record_name(number)}"
         files.create_text(self.spark, path, json.dumps(record))
 
     def _drop_superseded(self) -> None:
@@ -215,3 +235,7 @@ class StoredTable:
             else:
                 for file in own - in_use:
                     folder.remove_file(file)
+
+
+def _record_name(number: int) -> str:
+    return f"{number:012d}.json"

@@ -6,15 +6,19 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from keyferry.functions.changes import is_before_image
+from keyferry.functions.changes import change_time, sequence_or_zero
 from keyferry.model import SEQUENCE, TableKey
-from keyferry.operators.key_changes import IS_MOVE, SUPERSEDED, flag_superseded
-from keyferry.operators.merge import RANK
-from keyferry.operators.per_key import greatest_per_key, rows_with_keys, rows_without_keys
+from keyferry.operators.effects import RANK
+from keyferry.operators.per_key import (
+    greatest_per_key,
+    join_per_key,
+    rows_with_keys,
+    rows_without_keys,
+)
 from keyferry.sources.scratch import Scratch
 from keyferry.sources.tables import StoredTable
-from keyferry.streaming.halves import images_and_moves
-from keyferry.streaming.increments import append_once, awaits, for_each_increment, tidy
+from keyferry.streaming.halves import completed_moves, keyed_images
+from keyferry.streaming.increments import awaits, for_each_increment, log_once, tidy
 
 
 class CurrentState:
@@ -34,7 +38,8 @@ class CurrentState:
         self._key = key
         self._checkpoint = f"{work_folder}/progress"
         self._halves = StoredTable(table.spark, f"{work_folder}/halves")
-        self._departed = StoredTable(table.spark, f"{work_folder}/departed")
+        self._moves = StoredTable(table.spark, f"{work_folder}/moves")
+        self._hidden = StoredTable(table.spark, f"{work_folder}/hidden")
 
     def writer(self, changes: DataFrame) -> DataStreamWriter:
         """The streaming job."""
@@ -45,31 +50,31 @@ class CurrentState:
         if not awaits(self._table, increment):
             return
         keys = self._key.columns
-        self._departed.create_if_missing(changes.schema)
+        self._hidden.create_if_missing(changes.schema)
         with Scratch(self._table.spark, "increment") as scratch:
-            news = images_and_moves(changes, increment, self._key, self._halves)
-            touched = news.select(*keys).distinct()
-            part = self._table.part_with(lambda rows: rows_with_keys(rows, touched, keys))
-            known = rows_with_keys(self._departed.read().unionByName(part.rows), touched, keys)
-            settled = scratch.materialize(self._settle(changes, news, known))
+            moves = completed_moves(changes, increment, self._key, self._halves, scratch)
+            bare_moves = moves.select(*keys, SEQUENCE, change_time().alias("moved_at"))
+            moved = log_once(self._moves, bare_moves, increment)
+            images = keyed_images(changes, self._key)
+            touched = images.select(*keys).union(moved.select(*keys)).distinct()
 
-            is_move, is_hidden = F.col(IS_MOVE), F.col(SUPERSEDED)
-            to_remember = settled.where(F.when(is_move, F.col("_is_new")).otherwise(is_hidden))
-            append_once(self._departed, to_remember.select(*changes.columns), increment)
+            part = self._table.part_with(lambda rows: rows_with_keys(rows, touched, keys))
+            known = part.rows.unionByName(self._hidden.read().select(*changes.columns))
+            contenders = images.unionByName(rows_with_keys(known, touched, keys))
+            leaders = scratch.materialize(greatest_per_key(contenders, keys, RANK))
+            hidden = log_once(self._hidden, self._superseded(leaders), increment)
 
-            leaders = settled.where(~is_move)
             others = rows_without_keys(part.rows, leaders, keys)
-            visible = leaders.where(~is_hidden).select(*others.columns)
-            self._table.replace_part(part, others.union(visible), increment=increment)
-        tidy(self._table, self._halves, self._departed)
+            visible = rows_without_keys(leaders, hidden, keys)
+            self._table.replace_part(part, others.unionByName(visible), increment=increment)
+        tidy(self._table, self._halves, self._moves, self._hidden)
 
-    def _settle(self, changes: DataFrame, news: DataFrame, known: DataFrame) -> DataFrame:
-        """The touched keys' moves, and their top-ranked rows flagged if a move supersedes them."""
+    def _superseded(self, leaders: DataFrame) -> DataFrame:
+        """The leaders whose key has a move with a greater sequence and no earlier time."""
         keys = self._key.columns
-        pool = news.withColumn("_is_new", F.lit(True)).unionByName(
-            known.withColumn("_is_new", F.lit(False))
+        places = leaders.select(
+            *keys, sequence_or_zero(leaders).alias("_sequence"), change_time().alias("_time")
         )
-        is_move = is_before_image().eqNullSafe(True)
-        leaders = greatest_per_key(pool.where(~is_move), keys, RANK)
-        spread = changes.unionByName(self._departed.read()).select(*keys, SEQUENCE)
-        return flag_superseded(leaders, pool.where(is_move), keys, spread)
+        supersedes = (F.col(SEQUENCE) > F.col("_sequence")) & (F.col("moved_at") >= F.col("_time"))
+        left = join_per_key(self._moves.read(), places, keys, "left_semi", supersedes)
+        return rows_with_keys(leaders, left.select(*keys).distinct(), keys)

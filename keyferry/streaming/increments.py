@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from keyferry.session import temporary_settings
@@ -19,6 +20,8 @@ LARGE_STATE_SETTINGS = {
     "spark.sql.streaming.join.stateFormatVersion": "3",
 }
 
+INCREMENT = "_increment"
+
 _TOLERATED_SMALL_FILES = 100
 
 
@@ -49,6 +52,12 @@ def append_once(table: StoredTable, rows: DataFrame, increment: int) -> None:
         table.append(rows, increment=increment)
 
 
+def log_once(log: StoredTable, rows: DataFrame, increment: int) -> DataFrame:
+    """`append_once` with the column `INCREMENT` added. Returns the increment's rows as stored."""
+    append_once(log, rows.withColumn(INCREMENT, F.lit(increment).cast("long")), increment)
+    return log.read().where(F.col(INCREMENT) == increment)
+
+
 def tidy(*tables: StoredTable) -> None:
     """Close an increment: drop superseded files, and merge small ones once they are many."""
     for table in tables:

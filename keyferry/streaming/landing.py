@@ -3,15 +3,14 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
-from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
-from keyferry.functions.times import moment
-from keyferry.model import ARRIVED_AT, CORRUPT_RECORD, SEQUENCE
+from keyferry.functions.times import moment, utc_now
+from keyferry.model import ARRIVED_AT, CORRUPT_RECORD, LINE_COLUMNS, SEQUENCE
 from keyferry.sources.landed import parse_lines
 from keyferry.sources.scratch import Scratch
 from keyferry.sources.tables import StoredTable
@@ -42,11 +41,11 @@ class RawLoader:
         """Store one increment, with the present time as the arrival of its rows."""
         if not awaits(self.ledger, increment):
             return
-        arrival = moment(datetime.now(UTC).replace(tzinfo=None)).alias(ARRIVED_AT)
+        arrival = moment(utc_now()).alias(ARRIVED_AT)
         with Scratch(self.raw.spark, "increment") as scratch:
             parsed = scratch.materialize(self._parse(lines))
-            accepted = parsed.where("fits").select("file_path", "line_id", *self.schema.names, arrival)
-            refused = parsed.where(~F.col("fits")).select("file_path", "line_id", CORRUPT_RECORD)
+            accepted = parsed.where("fits").select(*LINE_COLUMNS, *self.schema.names, arrival)
+            refused = parsed.where(~F.col("fits")).select(*LINE_COLUMNS, CORRUPT_RECORD)
             append_once(self.raw, accepted, increment)
             append_once(self.quarantine, refused, increment)
             entries = self.ledger.read().unionByName(_ledger_entries(parsed))

@@ -17,7 +17,9 @@ from keyferry.streaming.increments import for_each_increment, tidy
 VOLUME_COLUMNS = (OPERATION, COMMITTED_AT, LOADED_AT, ARRIVED_AT)
 
 
-def count_hourly_volume(changes: DataFrame, table: StoredTable, checkpoint: str) -> DataStreamWriter:
+def count_hourly_volume(
+    changes: DataFrame, table: StoredTable, checkpoint: str
+) -> DataStreamWriter:
     """Keep the rows per hour of source time and operation. Late rows correct their own hour."""
     operation = F.when(operation_is(*OPERATIONS), F.col(OPERATION)).otherwise("other")
     counts = changes.groupBy(
@@ -43,16 +45,15 @@ def detect_stalls(
     seconds = whole_seconds(moment(datetime.min), F.col(ARRIVED_AT))
     slot = seconds - seconds % (tolerated // timedelta(seconds=1))
     slots = arrivals.groupBy(feed_column, slot.alias("slot")).agg(
-        F.min(ARRIVED_AT).alias("first"), F.max(ARRIVED_AT).alias("last")
+        F.min(ARRIVED_AT).alias("resumed_at"), F.max(ARRIVED_AT).alias("last")
     )
 
     def stalls(filled: DataFrame) -> DataFrame:
         previous = F.lag("last").over(Window.partitionBy(feed_column).orderBy("slot"))
         stalled, resumed = F.col("stalled_at"), F.col("resumed_at")
-        return (
-            filled.select(feed_column, previous.alias("stalled_at"), F.col("first").alias("resumed_at"))
-            .where(resumed - stalled > F.lit(tolerated))
-            .withColumn("silent_seconds", whole_seconds(stalled, resumed))
+        gaps = filled.select(feed_column, previous.alias("stalled_at"), "resumed_at")
+        return gaps.where(resumed - stalled > F.lit(tolerated)).withColumn(
+            "silent_seconds", whole_seconds(stalled, resumed)
         )
 
     return _keep_in_table(slots, stalls, table, checkpoint)

@@ -9,9 +9,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from keyferry.jobs.routine import apply_batch
-from keyferry.jobs.update import DEFAULT_OPTIONS, UpdateOptions, pending_batch
-from keyferry.model import ARRIVED_AT
-from keyferry.operators.batches import changes_since, just_after
+from keyferry.jobs.update import DEFAULT_OPTIONS, UpdateOptions, table_watermark
+from keyferry.model import ARRIVAL_DATE, ARRIVED_AT
+from keyferry.operators.batches import Batch, changes_since, just_after
 from keyferry.sources.lake import Lake, TableJob
 from keyferry.sources.raw import normalize_columns, with_typed_times
 from keyferry.streaming.increments import awaits, for_each_increment
@@ -40,16 +40,16 @@ def follow_feed(
         if "stream_start" in notes:
             start = notes["stream_start"] and datetime.fromisoformat(notes["stream_start"])
         else:
-            start = pending_batch(table, rows, options).watermark
-        batch = changes_since(rows, start)
+            start = table_watermark(table, options)
+        batch = changes_since(rows, start).drop(ARRIVAL_DATE)
         batch_rows, newest = batch.agg(F.count("*"), F.max(ARRIVED_AT)).first()
         if not batch_rows:
             return
         apply_batch(
             lake,
             job,
-            lake.layouts([job])[job],
-            batch,
+            lake.layout(job),
+            Batch(batch, batch_rows, start),
             just_after(newest),
             options,
             increment=increment,

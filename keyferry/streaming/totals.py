@@ -7,13 +7,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from keyferry.jobs.totals import GroupTotals
-from keyferry.model import SEQUENCE, TableKey
+from keyferry.model import TableKey
 from keyferry.operators.history import last_steps, leaves_live
 from keyferry.operators.per_key import rows_with_keys, rows_without_keys
 from keyferry.operators.schema import conform
 from keyferry.sources.scratch import Scratch
 from keyferry.sources.tables import StoredTable
-from keyferry.streaming.halves import images_and_moves
+from keyferry.streaming.halves import new_steps
 from keyferry.streaming.increments import awaits, for_each_increment, tidy
 
 
@@ -47,12 +47,11 @@ class LiveTotals:
         if not awaits(self._last_steps, increment):
             return
         keys = self._key.columns
-        news = images_and_moves(changes, increment, self._key, self._halves)
-        news = news.where(F.col(SEQUENCE).isNotNull())
-        touched = news.select(*keys).distinct()
-        part = self._last_steps.part_with(lambda rows: rows_with_keys(rows, touched, keys))
         with Scratch(self._last_steps.spark, "increment") as scratch:
-            contenders = news.unionByName(rows_with_keys(part.rows, touched, keys))
+            arrived = new_steps(changes, increment, self._key, self._halves, scratch)
+            touched = arrived.select(*keys).distinct()
+            part = self._last_steps.part_with(lambda rows: rows_with_keys(rows, touched, keys))
+            contenders = arrived.unionByName(rows_with_keys(part.rows, touched, keys))
             after = scratch.materialize(last_steps(contenders, self._key))
             self._shift_totals(rows_with_keys(part.rows, after, keys), after, increment)
             others = rows_without_keys(part.rows, after, keys)
