@@ -31,8 +31,7 @@ def change_time(struct: str | None = None) -> Column:
     Args:
         struct: A column that holds the row in question, if it is not the row itself.
     """
-    prefix = f"{struct}." if struct else ""
-    return F.coalesce(prefix + COMMITTED_AT, prefix + LOADED_AT)
+    return F.coalesce(_field(struct, COMMITTED_AT), _field(struct, LOADED_AT))
 
 
 def operation_is(*operations: str) -> Column:
@@ -65,10 +64,21 @@ def none_null(columns: Iterable[str]) -> Column:
     return reduce(and_, (F.col(name).isNotNull() for name in columns))
 
 
-def sequence_or_zero(changes: DataFrame) -> Column:
+def sequence_or_zero(changes: DataFrame, struct: str | None = None) -> Column:
     """The sequence, in the feed's own type, with a missing one counting as zero."""
     zero = F.lit("0" * SEQUENCE_DIGITS).cast(changes.schema[SEQUENCE].dataType)
-    return F.coalesce(SEQUENCE, zero)
+    return F.coalesce(_field(struct, SEQUENCE), zero)
+
+
+def change_place(changes: DataFrame, struct: str | None = None) -> Column:
+    """Where a row stands in its key's history: a struct of its `sequence` and its `time`."""
+    sequence = sequence_or_zero(changes, struct)
+    return F.struct(sequence.alias("sequence"), change_time(struct).alias("time"))
+
+
+def supersedes(move: Column, change: Column) -> Column:
+    """Whether one place has a greater sequence and no earlier time than another. Never null."""
+    return ((move.sequence > change.sequence) & (move.time >= change.time)).eqNullSafe(True)
 
 
 def labels_where(conditions: Mapping[str, Column]) -> Column:
@@ -79,3 +89,7 @@ def labels_where(conditions: Mapping[str, Column]) -> Column:
 def exact_total(amount: Column) -> Column:
     """The sum of a money column with room for any number of rows; 0 if there is nothing to add."""
     return F.coalesce(F.sum(amount.cast("decimal(38,2)")), F.lit(0))
+
+
+def _field(struct: str | None, name: str) -> str:
+    return f"{struct}.{name}" if struct else name

@@ -7,6 +7,7 @@ formatted names, including those that only some of the files have.
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from datetime import datetime
 from functools import reduce
 from operator import or_
 
@@ -16,24 +17,59 @@ from pyspark.sql.types import StructField, StructType, TimestampNTZType
 
 from keyferry.functions.changes import changes_key
 from keyferry.functions.names import format_name
-from keyferry.model import CORRUPT_RECORD, LOADED_AT, TableKey, require_columns, value_columns
+from keyferry.functions.times import moment
+from keyferry.model import (
+    ARRIVED_AT,
+    CORRUPT_RECORD,
+    LINE_COLUMNS,
+    LOADED_AT,
+    TableKey,
+    require_columns,
+    value_columns,
+)
 from keyferry.operators.backlog import apply_batches
 from keyferry.operators.key_changes import before_images
 from keyferry.operators.layouts import with_manifest
 from keyferry.operators.per_key import join_per_key
-from keyferry.sources.landed import parse_lines, with_location
-from keyferry.sources.manifests import named_ordinals
+from keyferry.sources import files
+from keyferry.sources.lake import Lake, TableJob
+from keyferry.sources.landed import (
+    CHANGE_FOLDER_SUFFIX,
+    DATA_SUFFIX,
+    parse_lines,
+    read_lines,
+    read_listing,
+    with_location,
+)
+from keyferry.sources.manifests import named_ordinals, read_line_schema
 from keyferry.sources.scratch import Scratch
 from keyferry.sources.tables import StoredTable
 
 PARTITIONS_PER_PASS = 62
 
+# Data files and partition folders, which a `StoredTable` never has directly in its folder.
+_OTHER_WRITERS_FILES = "{*.parquet,*.orc,*=*}"
+
 # The formatted column names of a partition's manifest with their ordinals; empty without one.
 Ordinals = Mapping[str, int]
 
 
+def load_landed_files(lake: Lake, job: TableJob, arrived_at: datetime) -> int:
+    """Load the job's new data files into its full load and its raw table, and count the files.
+
+    This is for lakes in which nothing else fills those two. The manifests give the columns.
+    """
+    change_folder = job.table_folder + CHANGE_FOLDER_SUFFIX
+    full_load_files = _load_folder(lake, job.table_folder, lake.full_load_path(job), None)
+    return full_load_files + _load_folder(lake, change_folder, lake.raw_path(job), arrived_at)
+
+
 def load_raw_table(
-    raw: StoredTable, lines: DataFrame, listing: DataFrame, schema: StructType
+    raw: StoredTable,
+    lines: DataFrame,
+    listing: DataFrame,
+    schema: StructType,
+    arrived_at: datetime | None = None,
 ) -> None:
     """Append the lines that the raw table does not have yet, so loading again adds nothing.
 
@@ -47,13 +83,14 @@ def load_raw_table(
     dated = join_per_key(parse_lines(lines, schema), _load_times(listing), ["file_path"], "left")
     fits = F.col("fits")
     rows = dated.select(
-        "file_path",
-        "line_id",
+        *LINE_COLUMNS,
         *(F.when(fits, F.col(name)).alias(name) for name in schema.names),
         LOADED_AT,
         F.when(~fits, F.col("line_text")).alias(CORRUPT_RECORD),
     )
-    raw.append(rows)
+    if arrived_at:
+        rows = rows.withColumn(ARRIVED_AT, moment(arrived_at))
+    raw.append(rows, from_landed_lines=True)
 
 
 def apply_landed_partitions(
@@ -93,14 +130,31 @@ def apply_landed_partitions(
         table.create_if_missing(stored_schema)
 
 
+def _load_folder(lake: Lake, folder: str, table_path: str, arrived_at: datetime | None) -> int:
+    spark = lake.spark
+    if not files.exists(spark, f"{lake.root}/{folder}"):
+        return 0
+    if files.any_matches(spark, f"{table_path}/{_OTHER_WRITERS_FILES}"):
+        raise FileExistsError(f"another loader fills {table_path}")
+    table, listing = StoredTable(spark, table_path), read_listing(spark, lake.root, [folder])
+    unread = listing.select("file_path").where(F.col("file_path").endswith(DATA_SUFFIX))
+    if table.exists():
+        unread = unread.join(table.read().select("file_path").distinct(), "file_path", "left_anti")
+    paths = [path for (path,) in unread.collect()]
+    if paths:
+        lines = read_lines(spark, lake.root, paths)
+        load_raw_table(table, lines, listing, read_line_schema(listing), arrived_at)
+    return len(paths)
+
+
 def _load_times(listing: DataFrame) -> DataFrame:
     return listing.select("file_path", F.col("modified_at").alias(LOADED_AT))
 
 
 def _set_aside(corrupt: DataFrame, quarantine: StoredTable) -> None:
-    rows = corrupt.select("file_path", "line_id", F.col("line_text").alias(CORRUPT_RECORD))
+    rows = corrupt.select(*LINE_COLUMNS, F.col("line_text").alias(CORRUPT_RECORD))
     if quarantine.exists():
-        rows = rows.join(quarantine.read(), ["file_path", "line_id"], "left_anti")
+        rows = rows.join(quarantine.read(), list(LINE_COLUMNS), "left_anti")
     quarantine.append(rows)
 
 

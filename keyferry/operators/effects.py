@@ -13,11 +13,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from keyferry.functions.changes import (
+    change_place,
     change_time,
     is_before_image,
     is_image,
     none_null,
-    sequence_or_zero,
+    supersedes,
 )
 from keyferry.functions.times import moment
 from keyferry.model import (
@@ -37,8 +38,15 @@ from keyferry.operators.key_changes import (
     find_bare_moves,
     flag_superseded,
     key_changing_updates,
+    without_values,
+)
+from keyferry.operators.per_key import (
+    greatest_per_key,
+    join_per_key,
+    least_per_key,
+    ranked_row,
+    rows_with_keys,
 )
-from keyferry.operators.per_key import greatest_per_key, least_per_key, ranked_row, rows_with_keys
 from keyferry.operators.timeline import fits_one_task
 from keyferry.sources.scratch import Scratch
 
@@ -48,6 +56,7 @@ RANK = (COMMITTED_AT, SEQUENCE)
 LEFT_AT = "_left_at"
 
 _IS_CLEAR = "_is_clear"
+_LAST_MOVE = "_last_move"
 
 
 def final_images(changes: DataFrame, key: TableKey) -> DataFrame:
@@ -92,13 +101,21 @@ def stored_effects(batch: Batch, key: TableKey, scratch: Scratch) -> DataFrame:
     if fits_one_task(rows.sparkSession, batch.size):
         return scratch.materialize(ordered_effects(rows, find_bare_moves(rows, key), keys))
 
+    # Each small side is stored first, so that Spark knows its size when it plans the next join.
     updates = scratch.materialize(key_changing_updates(rows, key).select(SEQUENCE))
-    summaries = scratch.materialize(_effects_by_maxima(rows, before_images(rows, updates), keys))
-    # Stored on their own, the keys in doubt show Spark how few they are before it plans the join.
-    in_doubt = scratch.materialize(summaries.where(~F.col(_IS_CLEAR)).select(*keys))
-    tangled = scratch.materialize(rows_with_keys(rows, in_doubt, keys))
-    untangled = ordered_effects(tangled, before_images(tangled, updates), keys, spread=tangled)
-    return summaries.where(_IS_CLEAR).drop(_IS_CLEAR).union(scratch.materialize(untangled))
+    moves = scratch.materialize(before_images(without_values(rows, key), updates))
+    images = rows.where(is_image())
+    guesses = scratch.materialize(_effects_by_maxima(images, moves, keys))
+    clear = guesses.where(_IS_CLEAR).select(*rows.columns, LEFT_AT)
+    in_doubt = scratch.materialize(guesses.where(~F.col(_IS_CLEAR)).select(*keys, _LAST_MOVE))
+    if in_doubt.isEmpty():
+        return clear
+
+    may_stand = ~supersedes(F.col(_LAST_MOVE), change_place(rows))
+    tangled = scratch.materialize(join_per_key(images, in_doubt, keys, "left_semi", may_stand))
+    their_moves = rows_with_keys(moves, in_doubt, keys)
+    untangled = ordered_effects(tangled, their_moves, keys, spread=tangled.union(moves))
+    return clear.union(scratch.materialize(untangled))
 
 
 def ordered_effects(
@@ -129,34 +146,35 @@ def ordered_effects(
     return reduced.select(*_image_columns(batch, keys), left_at, *aggregates)
 
 
-def _effects_by_maxima(batch: DataFrame, moves: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """One effect per key, which is right if `_IS_CLEAR`."""
-    bare_moves = moves.where(none_null(keys)).select(*keys, *RANK, LOADED_AT)
-    both = batch.where(is_image()).unionByName(bare_moves, allowMissingColumns=True)
-    is_move = ~has_image()
-    place = F.struct(sequence_or_zero(batch).alias("sequence"), change_time().alias("time"))
-    top = F.struct(ranked_row(batch.columns, keys, RANK).alias("row"), place.alias("place"))
-    maxima = both.groupBy(*keys).agg(
-        F.max(F.when(~is_move, top)).alias("_top"),
-        F.max(F.when(~is_move, place.sequence)).alias("_image_sequence"),
-        F.max(F.when(~is_move, place.time)).alias("_image_time"),
-        F.max(F.when(is_move, place)).alias("_last_move"),
-        F.max(F.when(is_move, place.time)).alias("_move_time"),
-        F.min(F.when(is_move, place.time)).alias(LEFT_AT),
-        F.bool_or(is_move & F.col(COMMITTED_AT).isNull()).alias("_has_untimed_move"),
-    )
+def _effects_by_maxima(images: DataFrame, moves: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """One effect per key, which is right if `_IS_CLEAR`, and the place of the key's last move."""
+    is_move = is_before_image()
+    row, place = ranked_row(images.columns, keys, RANK), change_place(images)
+
+    def upper_bound(condition: Column) -> Column:
+        return F.struct(
+            F.max(F.when(condition, place.sequence)).alias("sequence"),
+            F.max(F.when(condition, place.time)).alias("time"),
+        )
 
-    top_place, last_move = F.col("_top.place"), F.col("_last_move")
-    top_may_fall = (
-        (top_place.sequence < last_move.sequence) & (top_place.time <= F.col("_move_time"))
-    ).eqNullSafe(True)
-    all_fall = (F.col("_image_sequence") < last_move.sequence) & (
-        F.col("_image_time") <= last_move.time
+    maxima = (
+        images.union(moves.where(none_null(keys)))
+        .groupBy(*keys)
+        .agg(
+            F.max(F.when(~is_move, row)).alias("_top"),
+            F.min(F.when(is_move, row)).alias("_first_move"),
+            F.max(F.when(is_move, place)).alias(_LAST_MOVE),
+            upper_bound(~is_move).alias("_all_images"),
+            upper_bound(is_move).alias("_all_moves"),
+        )
     )
-    # A move without a commit time ranks first, though it need not be the earliest.
-    is_clear = (~top_may_fall | all_fall) & ~F.col("_has_untimed_move")
-    return maxima.withColumn("_image", F.when(~top_may_fall, F.col("_top.row"))).select(
-        *_image_columns(batch, keys), LEFT_AT, is_clear.alias(_IS_CLEAR)
+    top_stands = ~supersedes(F.col("_all_moves"), change_place(images, "_top"))
+    all_fall = supersedes(F.col(_LAST_MOVE), F.col("_all_images"))
+    return maxima.withColumn("_image", F.when(top_stands, F.col("_top"))).select(
+        *_image_columns(images, keys),
+        change_time("_first_move").alias(LEFT_AT),
+        _LAST_MOVE,
+        (top_stands | all_fall).alias(_IS_CLEAR),
     )
 
 

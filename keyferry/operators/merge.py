@@ -26,6 +26,7 @@ from keyferry.operators.batches import stamp
 from keyferry.operators.effects import (
     LEFT_AT,
     batch_effects,
+    earliest_before_images,
     effect_images,
     has_image,
     ordered_effects,
@@ -166,32 +167,32 @@ def count_outcomes(target: DataFrame, batch: DataFrame, key: TableKey) -> DataFr
     final image), 'inserted', 'updated' or 'not_newer'. 'ods_deleted' counts rows of the target.
     """
     bare = without_values(batch, key)
+    moves = find_moves(bare, key)
     is_change, superseded = ~F.col(IS_MOVE), F.col(SUPERSEDED)
     effects = ordered_effects(
         bare,
-        find_moves(bare, key),
+        moves,
         key.columns,
         spread=batch,
         _superseded_images=F.count_if(is_change & superseded),
         _standing_images=F.count_if(is_change & ~superseded),
     )
+    left = earliest_before_images(moves, key).select(*key.columns, change_time().alias(LEFT_AT))
     stored = (
-        join_per_key(_stored_times(target, key), effects, key.columns)
+        join_per_key(_stored_times(target, key), left, key.columns, "left")
         .groupBy(*key.columns)
         .agg(
             F.count_if(_is_deleted()).alias("_deleted"),
-            F.count_if(~_is_deleted()).alias("_remaining"),
-            F.count_if(_is_replaced()).alias("_replaced"),
+            F.min(F.when(~_is_deleted(), F.col(_STORED_AT))).alias("_oldest"),
         )
     )
-    final = has_image().cast("long")
-    remaining, replaced = F.zeroifnull("_remaining"), F.zeroifnull("_replaced")
+    final, oldest = has_image().cast("long"), F.col("_oldest")
     per_key = {
         "superseded": F.col("_superseded_images"),
         "outranked": F.col("_standing_images") - final,
-        "inserted": F.when(remaining == 0, final),
-        "updated": F.when(replaced > 0, final),
-        "not_newer": F.when((remaining > 0) & (replaced == 0), final),
+        "inserted": F.when(oldest.isNull(), final),
+        "updated": F.when(oldest < change_time(), final),
+        "not_newer": F.when(oldest >= change_time(), final),
         "ods_deleted": F.col("_deleted"),
     }
     counted = effects.join(stored, list(key.columns), "left").select(

@@ -5,3 +5,33 @@ Plans that store tables put them under `output_dir`, by default a new folder in
 `spark.checkpoint.dir`. Beside each module, a `_sql` module states the same results as plain SQL
 for DuckDB, which the tests compare them with.
 """
+
+from __future__ import annotations
+
+import inspect
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame
+
+from keyferry.plans import (
+    audits,
+    batches,
+    history,
+    keys,
+    landed,
+    monitoring,
+    repairs,
+    streams,
+    updates,
+)
+
+
+def find_plans() -> dict[str, Callable[..., DataFrame]]:
+    """All plans by name."""
+    modules = (streams, updates, keys, batches, landed, repairs, audits, history, monitoring)
+    return {
+        name: function
+        for module in modules
+        for name, function in inspect.getmembers(module, inspect.isfunction)
+        if function.__module__ == module.__name__ and not name.startswith("_")
+    }

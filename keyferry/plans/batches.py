@@ -12,7 +12,7 @@ from keyferry.model import ARRIVED_AT
 from keyferry.operators import effects, key_changes, schema
 from keyferry.operators.batches import changes_since, high_watermark, stamp
 from keyferry.operators.monitoring import summarize_pending
-from keyferry.plans.workspace import ACCOUNT, RUN_TIME, Workspace, for_each_feed
+from keyferry.plans.workspace import ACCOUNT, POLICY, RUN_TIME, Workspace, for_each_feed
 
 
 def pending_batch_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -54,6 +54,19 @@ def latest_change_per_key(spark: SparkSession, data_dir: str) -> DataFrame:
     return effects.final_images(Workspace(spark, data_dir).changes("account"), ACCOUNT)
 
 
+def key_changing_updates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The policy updates whose mask marks the key, at its ordinal in the current manifest."""
+    workspace = Workspace(spark, data_dir)
+    key = workspace.layout("policy").key(POLICY.columns)
+    return key_changes.key_changing_updates(workspace.changes("policy"), key)
+
+
+def earliest_before_images(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per account id that was left, the first move away: stored rows older than it are obsolete."""
+    moves = key_changes.find_moves(Workspace(spark, data_dir).changes("account"), ACCOUNT)
+    return effects.earliest_before_images(moves, ACCOUNT)
+
+
 def remove_changed_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """The account log's moves ('before_image') and the rows that they leave ('retained')."""
     workspace = Workspace(spark, data_dir)

@@ -1,6 +1,6 @@
 """The results of `batches` as DuckDB statements."""
 
-from keyferry.plans.common_sql import ACCOUNT, FEEDS, IS_HEX, IS_IMAGE, RUN_TIME, watermark
+from keyferry.plans.common_sql import ACCOUNT, FEEDS, IS_HEX, IS_IMAGE, POLICY, RUN_TIME, watermark
 
 PENDING_BATCH_SUMMARY = " UNION ALL ".join(
     f"""
@@ -43,6 +43,10 @@ SELECT * FROM account_changes WHERE {IS_IMAGE}
 QUALIFY row_number() OVER (PARTITION BY account_id ORDER BY {ACCOUNT.rank("DESC NULLS LAST")}) = 1
 """
 
+KEY_CHANGING_UPDATES = f"SELECT * FROM policy_changes WHERE {POLICY.changes_key}"
+
+EARLIEST_BEFORE_IMAGES = f"WITH {ACCOUNT.reduction()} SELECT * FROM first_moves"
+
 REMOVE_CHANGED_KEYS = f"""
 WITH {ACCOUNT.reduction()}
 SELECT 'before_image' AS result_set, * FROM moves

@@ -17,6 +17,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
+def any_matches(spark: SparkSession, glob: str) -> bool:
+    """Whether any file or folder matches the glob."""
+    file_system, pattern = _resolve(spark, glob)
+    return bool(file_system.globStatus(pattern))
+
+
 def list_files(spark: SparkSession, path: str) -> dict[str, int]:
     """Path and size of the visible files directly in a folder, or of the one file named."""
     file_system, location = _resolve(spark, path)

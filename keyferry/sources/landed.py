@@ -72,13 +72,13 @@ def read_manifest_files(
     return documents.select(_relative_path(spark, root), F.col("value").alias("manifest_json"))
 
 
-def read_change_lines(spark: SparkSession, root: str, table_folder: str) -> DataFrame:
-    """The lines of one table's change files. `line_id` rises within a file.
+def read_lines(spark: SparkSession, root: str, file_paths: Sequence[str]) -> DataFrame:
+    """The lines of the given data files below `root`. `line_id` rises within a file.
 
     Large files are read in blocks. A line takes at least one byte, so its number within the
     block, added to the block's offset, keeps the lines in order without counting a whole file.
     """
-    lines = spark.read.text(f"{root}/{table_folder}{CHANGE_FOLDER_SUFFIX}/*/*{DATA_SUFFIX}").select(
+    lines = spark.read.text([f"{root}/{path}" for path in file_paths]).select(
         _relative_path(spark, root),
         F.col("_metadata.file_block_start").alias("block"),
         F.monotonically_increasing_id().alias("read_order"),

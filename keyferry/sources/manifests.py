@@ -163,7 +163,7 @@ def read_layout(listing: DataFrame, table_name: str) -> Layout:
 
 
 def read_line_schema(listing: DataFrame) -> StructType:
-    """A schema for one table's change files, with every column that any of its manifests names.
+    """A schema for the listed data files, with every column that any of their manifests names.
 
     A column whose manifests disagree on its type becomes text.
     """
@@ -171,8 +171,7 @@ def read_line_schema(listing: DataFrame) -> StructType:
     spark_type = F.coalesce(F.try_element_at(types, F.upper("type")), F.lit("string"))
     agreed = F.when(F.min(spark_type) == F.max(spark_type), F.min(spark_type)).otherwise("string")
     columns = (
-        change_manifests(listing)
-        .select(F.inline("entries"))
+        listing.select(F.inline(manifest_entries()))
         .dropna(subset="name")
         .groupBy(formatted_name(F.col("name")).alias("name"))
         .agg(agreed.alias("type"), F.min("ordinal").alias("ordinal"))
@@ -180,7 +179,7 @@ def read_line_schema(listing: DataFrame) -> StructType:
         .collect()
     )
     if not columns:
-        raise LayoutError("the table has no readable change manifest")
+        raise LayoutError("the landed files have no readable manifest")
     return StructType.fromDDL(", ".join(f"`{column.name}` {column.type}" for column in columns))
 
 

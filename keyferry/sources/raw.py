@@ -9,19 +9,32 @@ from pyspark.sql import functions as F
 
 from keyferry.functions.names import format_name
 from keyferry.functions.times import parse_timestamp
-from keyferry.model import ARRIVED_AT, COMMITTED_AT, LOADED_AT, LayoutError
+from keyferry.model import (
+    ARRIVED_AT,
+    COMMITTED_AT,
+    CORRUPT_RECORD,
+    LINE_COLUMNS,
+    LOADED_AT,
+    LayoutError,
+)
 from keyferry.sources.tables import StoredTable
 
 
 def read_raw(spark: SparkSession, path: str, file_format: str = "parquet") -> DataFrame:
     """A raw folder as one table with every column that any file has, under formatted names.
 
-    The path may also be a `StoredTable`, such as the ones that the landing jobs fill.
+    The path may also be a `StoredTable`. Of one that a landing job fills, only the changes are
+    returned: neither the corrupt lines nor where each line came from.
     """
     stored = StoredTable(spark, path)
-    if stored.exists():
-        return normalize_columns(stored.read())
-    return normalize_columns(spark.read.format(file_format).option("mergeSchema", True).load(path))
+    if not stored.exists():
+        return normalize_columns(spark.read.load(path, file_format, mergeSchema=True))
+    rows = normalize_columns(stored.read())
+    if not stored.version().notes.get("from_landed_lines"):
+        return rows
+    if CORRUPT_RECORD in rows.columns:
+        rows = rows.where(F.col(CORRUPT_RECORD).isNull())
+    return rows.drop(*LINE_COLUMNS, CORRUPT_RECORD)
 
 
 def read_changes(spark: SparkSession, path: str, file_format: str = "parquet") -> DataFrame:

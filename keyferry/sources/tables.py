@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from keyferry.model import LayoutError
 from keyferry.sources import files
 
 _MEGABYTE = 1024 * 1024
@@ -125,7 +126,10 @@ class StoredTable:
     def append(self, rows: DataFrame, **notes: Any) -> None:
         """Add rows, creating the table if need be. New columns read as null in older rows."""
         version = self.version()
-        added = [column for column in rows.schema if column.name not in version.schema.names]
+        stored = {column.name: column.dataType.simpleString() for column in version.schema}
+        if retyped := [name for name, kind in rows.dtypes if stored.get(name, kind) != kind]:
+            raise LayoutError(f"{self.path} holds {', '.join(retyped)} in another type")
+        added = [column for column in rows.schema if column.name not in stored]
         schema = StructType([*version.schema, *added])
         self._publish(version, schema, version.files | self._write(rows), notes)
 

@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from keyferry.functions.changes import change_time, sequence_or_zero
-from keyferry.model import SEQUENCE, TableKey
+from keyferry.functions.changes import change_place, supersedes
+from keyferry.model import TableKey
 from keyferry.operators.effects import RANK
 from keyferry.operators.per_key import (
     greatest_per_key,
@@ -53,7 +53,7 @@ class CurrentState:
         self._hidden.create_if_missing(changes.schema)
         with Scratch(self._table.spark, "increment") as scratch:
             moves = completed_moves(changes, increment, self._key, self._halves, scratch)
-            bare_moves = moves.select(*keys, SEQUENCE, change_time().alias("moved_at"))
+            bare_moves = moves.select(*keys, change_place(moves).alias("_move"))
             moved = log_once(self._moves, bare_moves, increment)
             images = keyed_images(changes, self._key)
             touched = images.select(*keys).union(moved.select(*keys)).distinct()
@@ -72,9 +72,7 @@ class CurrentState:
     def _superseded(self, leaders: DataFrame) -> DataFrame:
         """The leaders whose key has a move with a greater sequence and no earlier time."""
         keys = self._key.columns
-        places = leaders.select(
-            *keys, sequence_or_zero(leaders).alias("_sequence"), change_time().alias("_time")
-        )
-        supersedes = (F.col(SEQUENCE) > F.col("_sequence")) & (F.col("moved_at") >= F.col("_time"))
-        left = join_per_key(self._moves.read(), places, keys, "left_semi", supersedes)
+        places = leaders.select(*keys, change_place(leaders).alias("_leader"))
+        hides = supersedes(F.col("_move"), F.col("_leader"))
+        left = join_per_key(self._moves.read(), places, keys, "left_semi", hides)
         return rows_with_keys(leaders, left.select(*keys).distinct(), keys)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable
+from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -46,10 +47,10 @@ def awaits(table: StoredTable, increment: int) -> bool:
     return table.version().notes.get("increment", -1) < increment
 
 
-def append_once(table: StoredTable, rows: DataFrame, increment: int) -> None:
+def append_once(table: StoredTable, rows: DataFrame, increment: int, **notes: Any) -> None:
     """Append an increment's rows unless the table has them already."""
     if awaits(table, increment):
-        table.append(rows, increment=increment)
+        table.append(rows, increment=increment, **notes)
 
 
 def log_once(log: StoredTable, rows: DataFrame, increment: int) -> DataFrame:

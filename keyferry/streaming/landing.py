@@ -10,7 +10,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
 from keyferry.functions.times import moment, utc_now
-from keyferry.model import ARRIVED_AT, CORRUPT_RECORD, LINE_COLUMNS, SEQUENCE
+from keyferry.model import ARRIVED_AT, CORRUPT_RECORD, LINE_COLUMNS, LOADED_AT, SEQUENCE
 from keyferry.sources.landed import parse_lines
 from keyferry.sources.scratch import Scratch
 from keyferry.sources.tables import StoredTable
@@ -38,15 +38,15 @@ class RawLoader:
         return for_each_increment(lines, checkpoint, self.apply)
 
     def apply(self, lines: DataFrame, increment: int) -> None:
-        """Store one increment, with the present time as the arrival of its rows."""
+        """Store one increment, with the present time as the load and arrival time of its rows."""
         if not awaits(self.ledger, increment):
             return
-        arrival = moment(utc_now()).alias(ARRIVED_AT)
+        times = dict.fromkeys([LOADED_AT, ARRIVED_AT], moment(utc_now()))
         with Scratch(self.raw.spark, "increment") as scratch:
             parsed = scratch.materialize(self._parse(lines))
-            accepted = parsed.where("fits").select(*LINE_COLUMNS, *self.schema.names, arrival)
+            accepted = parsed.where("fits").select(*LINE_COLUMNS, *self.schema.names)
             refused = parsed.where(~F.col("fits")).select(*LINE_COLUMNS, CORRUPT_RECORD)
-            append_once(self.raw, accepted, increment)
+            append_once(self.raw, accepted.withColumns(times), increment, from_landed_lines=True)
             append_once(self.quarantine, refused, increment)
             entries = self.ledger.read().unionByName(_ledger_entries(parsed))
             self.ledger.replace(_per_file(entries), increment=increment)
