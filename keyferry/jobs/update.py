@@ -29,7 +29,13 @@ from keyferry.operators.batches import (
 )
 from keyferry.operators.effects import stored_effects
 from keyferry.operators.per_key import rows_with_keys
-from keyferry.operators.schema import dropped_columns, retypes_columns
+from keyferry.operators.schema import (
+    conform,
+    dropped_columns,
+    evolve_schema,
+    retypes_columns,
+    soft_drop_columns,
+)
 from keyferry.sources.scratch import Scratch
 from keyferry.sources.tables import RowFilter, StoredTable
 
@@ -54,7 +60,9 @@ class UpdateOptions:
 DEFAULT_OPTIONS = UpdateOptions()
 
 
-def table_watermark(table: StoredTable, options: UpdateOptions) -> datetime | None:
+def table_watermark(
+    table: StoredTable, options: UpdateOptions = DEFAULT_OPTIONS
+) -> datetime | None:
     """Where the table's next batch starts; None for a table that is empty or yet to be made."""
     return high_watermark(table.read(), options.watermark_column) if table.exists() else None
 
@@ -161,6 +169,23 @@ def catch_up(
     return list(sizes)
 
 
+def follow_layout(
+    table: StoredTable, changes: DataFrame, options: UpdateOptions = DEFAULT_OPTIONS
+) -> bool:
+    """Drop, add and widen columns as the next batch would, without applying any change.
+
+    Writes nothing and says False if the table is in line with the feed already.
+    """
+    target = table.read()
+    schema = evolve_schema(target, changes.drop(ARRIVAL_DATE))
+    dropped = dropped_columns(target.columns, changes.columns, options.protect)
+    evolved = conform(soft_drop_columns(target, dropped), schema)
+    if evolved.dtypes == target.dtypes and target.dropna(how="all", subset=dropped).isEmpty():
+        return False
+    table.replace(evolved)
+    return True
+
+
 def _effects(batch: Batch, key: TableKey, options: UpdateOptions, scratch: Scratch) -> DataFrame:
     effects = stored_effects(batch, key, scratch)
     return effects.where(none_null(key.columns)) if options.require_keys else effects

@@ -42,8 +42,26 @@ def ods_update(
 def ods_update_composite_key(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, run_time: datetime = RUN_TIME
 ) -> DataFrame:
-    """Update the stock table: a two-column key, and a dropped, an added and a widened column."""
-    return _run_configured_job(Workspace(spark, data_dir, output_dir), "stock", run_time)
+    """Update the stock table: a two-column key, and a dropped, an added and a widened column.
+
+    The table takes on the new layout even if no change is pending.
+    """
+    workspace = Workspace(spark, data_dir, output_dir)
+    table = workspace.ods("stock")
+    report = routine.run_job(workspace.lake(), workspace.job("stock"), run_time)
+    if report.outcome is routine.Outcome.NO_CHANGES:
+        update.follow_layout(table, workspace.changes("stock"))
+    return table.read()
+
+
+def ods_follow_layout(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Give the stock table its source's new layout, so that the next run need not rewrite it."""
+    workspace = Workspace(spark, data_dir, output_dir)
+    table = workspace.ods("stock")
+    update.follow_layout(table, workspace.changes("stock"))
+    return table.read()
 
 
 def ods_update_wide_table(

@@ -35,6 +35,12 @@ SELECT depot_code, sku_id, quantity, unit_cost, NULL::VARCHAR AS bin_label,
 FROM ({_STOCK_UPDATED})
 """
 
+ODS_FOLLOW_LAYOUT = """
+SELECT depot_code, sku_id, quantity::BIGINT AS quantity, unit_cost, NULL::VARCHAR AS bin_label,
+       NULL::DATE AS expires_on, * EXCLUDE (depot_code, sku_id, quantity, unit_cost, bin_label)
+FROM stock_ods
+"""
+
 ODS_FIRST_LOAD = ACCOUNT.applied(
     f"""(SELECT *, {RUN_TIME} AS data_entrada_silver_utc FROM account_full_load
          UNION ALL BY NAME SELECT * FROM account_changes WHERE false)"""

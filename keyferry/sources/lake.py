@@ -107,6 +107,10 @@ class Lake:
         """The current layout of one job's source table."""
         return self.layouts([job])[job.table_folder]
 
+    def has_changes(self, job: TableJob) -> bool:
+        """Whether the job has a raw change table."""
+        return files.exists(self.spark, self.raw_path(job))
+
     def changes(self, job: TableJob) -> DataFrame | None:
         """The job's raw change table, if there is one."""
         return self._read_if_present(self.raw_path(job))

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import logging
+from collections.abc import Mapping
 from datetime import datetime
 
 from pyspark.sql import DataFrame
@@ -10,12 +12,32 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from keyferry.jobs.routine import apply_batch
 from keyferry.jobs.update import DEFAULT_OPTIONS, UpdateOptions, table_watermark
-from keyferry.model import ARRIVAL_DATE, ARRIVED_AT
+from keyferry.model import ARRIVAL_DATE, ARRIVED_AT, LayoutError
 from keyferry.operators.batches import Batch, changes_since, just_after
 from keyferry.sources.lake import Lake, TableJob
 from keyferry.sources.raw import normalize_columns, with_typed_times
 from keyferry.streaming.increments import awaits, for_each_increment
 
+_log = logging.getLogger(__name__)
+
+
+def followable_jobs(lake: Lake, jobs: Mapping[int, TableJob]) -> dict[int, TableJob]:
+    """Per current-state table, its first job that has a raw table and a key that resolves.
+
+    A table has one writer, and a job that is bound to fail should not be started with the others.
+    """
+    listed = {job_id: job for job_id, job in sorted(jobs.items()) if lake.has_changes(job)}
+    layouts = lake.layouts(listed.values())
+    chosen: dict[str, int] = {}
+    for job_id, job in listed.items():
+        try:
+            layouts[job.table_folder].key(job.key_names)
+        except LayoutError as error:
+            _log.error("job %s is not followed: %s", job_id, error)
+        else:
+            chosen.setdefault(job.target_folder, job_id)
+    return {job_id: jobs[job_id] for job_id in chosen.values()}
+
 
 def follow_feed(
     lake: Lake,

@@ -4,12 +4,14 @@ from __future__ import annotations
 
 import os
 from collections.abc import Iterator
+from pathlib import Path
 
 import pytest
 from pyspark.sql import SparkSession
 
 from keyferry.operators.timeline import MIN_SLICE_ROWS_SETTING
 from keyferry.session import build_session, temporary_settings
+from keyferry.sources.tables import StoredTable
 from tests.support.odd_tables import write_odd_tables
 
 
@@ -35,6 +37,18 @@ def sliced(spark: SparkSession) -> Iterator[None]:
         yield
 
 
+@pytest.fixture
+def table(spark: SparkSession, tmp_path: Path) -> StoredTable:
+    """A stored table that is yet to be created."""
+    return StoredTable(spark, f"{tmp_path}/table")
+
+
+@pytest.fixture
+def searched(monkeypatch: pytest.MonkeyPatch) -> None:
+    """Makes even a tiny table count as large, so that changes rewrite only some of its files."""
+    monkeypatch.setattr(StoredTable, "is_small", lambda _table: False)
+
+
 @pytest.fixture(scope="session")
 def sample_dir() -> str:
     """The smallest set of sample tables."""

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 from datetime import datetime, timedelta
+from random import Random
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -40,7 +41,9 @@ def sequence(number: int | None) -> str | None:
     return None if number is None else f"{number:035d}"
 
 
-def change(operation: str | None, number: int, key: int | None, value: str = "", **other) -> dict:
+def change(
+    operation: str | None, number: int | None, key: int | None, value: str = "", **other
+) -> dict:
     """A change row that was committed, loaded and delivered in the minute of its sequence.
 
     The keywords `committed`, `loaded` and `arrived` set other minutes; any other sets a column.
@@ -64,6 +67,24 @@ def key_change(number: int, old: int | None, new: int | None, value: str = "", *
     return [change("B", number, old, value, **other), change("U", number, new, value, **other)]
 
 
+def dirty_changes(seed: int, count: int = 150, keys: int = 12) -> list[dict]:
+    """Changes whose sequences, times and arrivals disagree freely, a third of them on one key."""
+    random = Random(seed)
+    ids = [None, *range(keys), *[0] * (keys // 2)]
+    rows = []
+    for step in range(count):
+        headers = {
+            "committed": random.choice([step, step, step // 9 * 9, random.randrange(count), None]),
+            "mask": random.choice([KEY_MASK, KEY_MASK, VALUE_MASK, VALUE_MASK, None]),
+        }
+        number = random.choice([step] * 9 + [step // 2, None])
+        for operation in random.choice(["I", "D", "BU", "BU", "BBU", "BUU", "U", "B", "T"]):
+            delivery = {"loaded": random.randrange(count), "arrived": random.randrange(count)}
+            key, value = random.choice(ids), random.choice("ab")
+            rows += [change(operation, number, key, value, **headers, **delivery)] * (1 + step % 2)
+    return rows
+
+
 def frame(spark: SparkSession, rows: Iterable[dict | tuple], columns: str) -> DataFrame:
     """A frame of dictionaries or tuples."""
     schema = StructType.fromDDL(columns)

@@ -9,6 +9,7 @@ import pytest
 
 from keyferry.functions.names import format_name
 from keyferry.model import ARRIVED_AT, CORRUPT_RECORD, LOADED_AT, STAMPED_AT, TableKey
+from keyferry.operators.batches import just_after
 from keyferry.plans import common_sql, landed, landed_sql, streams, updates
 from keyferry.plans.workspace import ACCOUNT, FEEDS, RUN_TIME
 from keyferry.sources.tables import StoredTable
@@ -86,7 +87,8 @@ def test_all_jobs_run_twice_from_what_is_stored(spark, odd_dir, tmp_path):
         for job_id, (table, outcome) in outcomes.items():
             figures = dict.fromkeys(["watermark", "batch_rows", "ods_rows"])
             if (feed := table.split("/")[1]) in FEEDS:
-                watermark, batch = model.pending(tables.get(table, []), typed_changes(odd_dir, feed))
+                changes = typed_changes(odd_dir, feed)
+                watermark, batch = model.pending(tables.get(table, []), changes)
                 if outcome in ("created", "updated"):
                     before = tables.get(table, full_load)
                     tables[table] = model.apply_batch(before, batch, FEEDS[feed], RUN_TIME)
@@ -100,5 +102,20 @@ def test_all_jobs_run_twice_from_what_is_stored(spark, odd_dir, tmp_path):
 
 
 def test_streamed_routine_treats_each_increment_as_a_batch(spark, odd_dir, tmp_path):
+    expected = read_rows(odd_dir, "account_ods")
+    _, backlog = model.pending(expected, read_rows(odd_dir, "account_changes"))
+    first, last = (bound(row[ARRIVED_AT] for row in backlog) for bound in (min, max))
+    third = (last - first) / 3
+    for number in range(3):
+        batch = [row for row in backlog if min((row[ARRIVED_AT] - first) // third, 2) == number]
+        stamp = just_after(max(row[ARRIVED_AT] for row in batch))
+        expected = model.apply_batch(expected, batch, ACCOUNT, stamp)
+
     report = rows_of(streams.stream_routine_all_tables(spark, odd_dir, str(tmp_path)))
-    assert {row["ods_table"] for row in report} >= {f"ods/{feed}" for feed in FEEDS}
+    assert_same_rows(rows_of(StoredTable(spark, f"{tmp_path}/ods/account").read()), expected)
+    by_table = {row["ods_table"]: row for row in report}
+    assert by_table.keys() == {"ods/account", "ods/stock", "ods/policy", "trial/account"}
+    assert by_table["ods/account"]["batch_rows"] == len(backlog)
+    stock = StoredTable(spark, f"{tmp_path}/ods/stock").read()
+    assert "expires_on" in stock.columns
+    assert stock.dropna(subset="bin_label").isEmpty()

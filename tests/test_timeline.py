@@ -33,9 +33,8 @@ def test_lookups_reach_across_slices(spark, sliced, position_type):
         }
         for number in range(300)
     ]
-    shuffled = frame(
-        spark, random.sample(rows, 300), f"key string, position {position_type}, number int, rare int"
-    )
+    columns = f"key string, position {position_type}, number int, rare int"
+    shuffled = frame(spark, random.sample(rows, 300), columns)
     timeline = Timeline.measure(shuffled, ["key"], "position")
     assert len(timeline.cuts) > 10
 
@@ -77,8 +76,8 @@ def test_as_of_join_equals_pairing_every_row_with_every_fact(spark, sliced, look
 
     def found(key: str | None, position: int) -> int | None:
         distances = {number: there - position for other, there, number in facts if other == key}
-        sign = 1 if look is later else -1
-        seen = [n for n, distance in distances.items() if distance * sign >= (0 if inclusive else 1)]
+        sign, nearest = (1 if look is later else -1), (0 if inclusive else 1)
+        seen = [number for number, distance in distances.items() if distance * sign >= nearest]
         return max(seen, default=None) if key else None
 
     assert {row["number"]: row["found"] for row in rows_of(matched)} == {
