@@ -54,7 +54,10 @@ def _load(spark: SparkSession, parsed: argparse.Namespace) -> int:
 def _compact(spark: SparkSession, parsed: argparse.Namespace) -> int:
     """Merge a stored table's small files, and list the files that it no longer needs."""
     table = StoredTable(spark, parsed.path, target_file_bytes=parsed.target_file_bytes)
-    table.compact()
+    if parsed.cluster_by:
+        table.cluster(parsed.cluster_by)
+    else:
+        table.compact()
     print(*table.unused_files(), sep="\n")
     return 0
 
@@ -125,6 +128,7 @@ def _parser() -> argparse.ArgumentParser:
     compact = add("compact", _compact)
     compact.add_argument("path", help="the table's folder")
     compact.add_argument("--target-file-bytes", type=int, help="default: by the table's size")
+    compact.add_argument("--cluster-by", nargs="+", help="rewrite all files, sorted by columns")
 
     plan = add("plan", _plan)
     plan.add_argument("name", choices=find_plans(), metavar="name", help="one of: %(choices)s")

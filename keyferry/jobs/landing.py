@@ -39,6 +39,7 @@ from keyferry.sources.landed import (
     parse_lines,
     read_lines,
     read_listing,
+    spread_lines,
     with_location,
 )
 from keyferry.sources.manifests import named_ordinals, read_line_schema
@@ -76,6 +77,7 @@ def load_raw_table(
     A line that does not fit the schema is kept as `_corrupt_record`, with nulls for its values.
     The load time of a row is the time at which its file was last modified.
     """
+    lines = spread_lines(lines)
     if raw.exists():
         loaded = raw.read().groupBy("file_path").agg(F.max("line_id").alias("_last_line"))
         is_loaded = F.col("line_id") <= F.col("_last_line")
@@ -111,7 +113,7 @@ def apply_landed_partitions(
     applied_through = table.version().notes.get("last_partition", "")
     data_files = with_location(_load_times(listing)).where(F.col("partition") > applied_through)
     with Scratch(table.spark, "landed") as scratch:
-        parsed = parse_lines(join_per_key(lines, data_files, ["file_path"]), schema)
+        parsed = parse_lines(join_per_key(spread_lines(lines), data_files, ["file_path"]), schema)
         parsed = scratch.materialize(
             parsed.withColumn("line_text", F.when(~F.col("fits"), F.col("line_text")))
         )

@@ -13,7 +13,7 @@ from keyferry.model import TableKey
 from keyferry.operators import lineage, reconcile, repairs
 from keyferry.operators.audits import with_problems
 from keyferry.operators.batches import changes_before, changes_since, cut_batch, high_watermark
-from keyferry.operators.effects import effect_images, stored_effects
+from keyferry.operators.effects import batch_effects, effect_images
 from keyferry.operators.merge import delete_obsolete_keys, obsolete_rows
 from keyferry.operators.per_key import rows_with_keys, rows_without_keys
 from keyferry.sources.scratch import Scratch
@@ -83,7 +83,7 @@ def compact_raw_log(log: StoredTable, key: TableKey, cut_off: datetime) -> None:
     """Cut a stored change log's arrivals before the cut-off down to one image per key."""
     part = log.part_with(lambda rows: changes_before(rows, cut_off))
     with Scratch(log.spark, "old-history") as scratch:
-        effects = stored_effects(cut_batch(changes_before(part.rows, cut_off)), key, scratch)
+        effects = batch_effects(cut_batch(changes_before(part.rows, cut_off)), key, scratch)
         recent = changes_since(part.rows, cut_off)
         log.replace_part(part, effect_images(effects).unionByName(recent))
 

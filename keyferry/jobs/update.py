@@ -27,7 +27,7 @@ from keyferry.operators.batches import (
     high_watermark,
     with_arrival_date,
 )
-from keyferry.operators.effects import stored_effects
+from keyferry.operators.effects import batch_effects
 from keyferry.operators.per_key import rows_with_keys
 from keyferry.operators.schema import (
     conform,
@@ -187,7 +187,7 @@ def follow_layout(
 
 
 def _effects(batch: Batch, key: TableKey, options: UpdateOptions, scratch: Scratch) -> DataFrame:
-    effects = stored_effects(batch, key, scratch)
+    effects = batch_effects(batch, key, scratch)
     return effects.where(none_null(key.columns)) if options.require_keys else effects
 
 

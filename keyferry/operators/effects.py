@@ -79,25 +79,17 @@ def effect_images(effects: DataFrame) -> DataFrame:
     return effects.where(has_image()).drop(LEFT_AT)
 
 
-def batch_effects(batch: DataFrame, key: TableKey) -> DataFrame:
-    """The effects of a batch, without storing anything. Jobs use `stored_effects`."""
-    _require_feed_columns(batch, key)
-    if not key.ordinals:
-        return final_images(batch, key).withColumn(LEFT_AT, moment(None))
-    return ordered_effects(batch, find_bare_moves(batch, key), key.columns, spread=batch)
-
-
-def stored_effects(batch: Batch, key: TableKey, scratch: Scratch) -> DataFrame:
-    """The rows of `batch_effects`, computed once and with far less shuffling.
+def batch_effects(batch: Batch, key: TableKey, scratch: Scratch) -> DataFrame:
+    """The effects of a batch, computed once and kept in the scratch folder.
 
     For nearly every key, a few maxima show that its top-ranked image stands, or that all its
     images fall. Those are aggregated within each task, so one row per task and key is shuffled.
     Only the keys that the maxima leave in doubt have their changes put in order.
     """
     rows, keys = batch.rows, key.columns
-    _require_feed_columns(rows, key)
+    require_columns(rows.columns, [*keys, *HEADER_COLUMNS, LOADED_AT], "the batch")
     if not key.ordinals:
-        return scratch.materialize(batch_effects(rows, key))
+        return scratch.materialize(final_images(rows, key).withColumn(LEFT_AT, moment(None)))
     if fits_one_task(rows.sparkSession, batch.size):
         return scratch.materialize(ordered_effects(rows, find_bare_moves(rows, key), keys))
 
@@ -180,7 +172,3 @@ def _effects_by_maxima(images: DataFrame, moves: DataFrame, keys: Sequence[str])
 
 def _image_columns(batch: DataFrame, keys: Sequence[str]) -> list[str]:
     return [name if name in keys else f"_image.{name}" for name in batch.columns]
-
-
-def _require_feed_columns(batch: DataFrame, key: TableKey) -> None:
-    require_columns(batch.columns, [*key.columns, *HEADER_COLUMNS, LOADED_AT], "the batch")

@@ -12,7 +12,7 @@ from keyferry.model import MASK, OPERATION, SEQUENCE, UPDATE
 from keyferry.operators.per_key import join_per_key
 from keyferry.operators.timeline import Timeline, earlier, previous
 from keyferry.sources.lake import LANDED_AREA
-from keyferry.sources.landed import parse_lines, with_location
+from keyferry.sources.landed import parse_lines, spread_lines, with_location
 from keyferry.sources.manifests import change_manifests, current_manifests
 
 
@@ -119,7 +119,7 @@ def landed_key_changes(lines: DataFrame, listing: DataFrame, key: StructField) -
         F.col("manifest.file_path").alias("manifest_path"),
     )
     headers = [StructField(name, StringType()) for name in (SEQUENCE, OPERATION, MASK)]
-    parsed = parse_lines(lines, StructType([*headers, key]), strict_text=False)
+    parsed = parse_lines(spread_lines(lines), StructType([*headers, key]), strict_text=False)
     return (
         join_per_key(parsed.where(operation_is(UPDATE)), key_ordinals, ["file_path"])
         .where(marks_ordinal(F.col(MASK), F.col("key_ordinal")))

@@ -21,8 +21,8 @@ from pyspark.sql import functions as F
 
 from keyferry.functions.changes import change_time, is_image, is_tombstone
 from keyferry.functions.times import moment
-from keyferry.model import COMMITTED_AT, LOADED_AT, TableKey, require_columns
-from keyferry.operators.batches import stamp
+from keyferry.model import ARRIVAL_DATE, COMMITTED_AT, LOADED_AT, TableKey, require_columns
+from keyferry.operators.batches import cut_batch, stamp
 from keyferry.operators.effects import (
     LEFT_AT,
     batch_effects,
@@ -34,6 +34,7 @@ from keyferry.operators.effects import (
 from keyferry.operators.key_changes import IS_MOVE, SUPERSEDED, find_moves, without_values
 from keyferry.operators.per_key import join_per_key
 from keyferry.operators.schema import conform, dropped_columns, evolve_schema, soft_drop_columns
+from keyferry.sources.scratch import Scratch
 
 OBSOLETE_BEFORE = "_obsolete_before"
 CHANGE_TYPE = "change_type"
@@ -48,13 +49,16 @@ def apply_changes(
     run_time: datetime,
     protect: Collection[str] = (),
 ) -> DataFrame:
-    """The whole routine as one frame: the target as it stands after the batch.
+    """The whole routine on plain frames: the target as it stands after the batch.
+
+    The batch is reduced right away, into a scratch folder that the result reads from.
 
     Args:
         protect: Columns of the target that keep their values although the feed lacks them.
     """
     require_columns(target.columns, [*key.columns, COMMITTED_AT, LOADED_AT], "the target")
-    return apply_effects(target, batch_effects(batch, key), key, run_time, protect)
+    effects = batch_effects(cut_batch(batch), key, Scratch(batch.sparkSession, "effects"))
+    return apply_effects(target, effects, key, run_time, protect)
 
 
 def upsert_newer(
@@ -68,7 +72,8 @@ def bootstrap(
     full_load: DataFrame | None, changes: DataFrame, key: TableKey, run_time: datetime
 ) -> DataFrame:
     """A new current-state table as one frame: the full load, if any, after all changes."""
-    return apply_changes(initial_state(full_load, changes, run_time), changes, key, run_time)
+    initial = initial_state(full_load, changes.drop(ARRIVAL_DATE), run_time)
+    return apply_changes(initial, changes, key, run_time)
 
 
 def initial_state(full_load: DataFrame | None, changes: DataFrame, run_time: datetime) -> DataFrame:
@@ -123,7 +128,7 @@ def apply_effects(
     """The target after the deletes, updates and inserts, in the layout that holds both sides.
 
     The target's full rows meet only one time per key, which Spark can often broadcast. Updates
-    and inserts read just its key and time columns. Store the effects first: they are read thrice.
+    and inserts read just its key and time columns.
     """
     written = updated_rows(target, effects, key, protect).unionByName(
         inserted_rows(target, effects, key), allowMissingColumns=True

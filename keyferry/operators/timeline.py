@@ -117,6 +117,7 @@ class Timeline:
     def measure(cls, rows: DataFrame, keys: Sequence[str], position: str) -> Timeline:
         """Count and sample the key and position columns to find the cuts.
 
+        A key is hot if it has more rows than a shuffle partition's fair share.
         The rows need only be spread like those to be ordered, so pass the cheapest such frame:
         typically the stored change log rather than something derived from it.
         """
@@ -125,16 +126,22 @@ class Timeline:
         if fits_one_task(spark, total_rows):
             return cls(tuple(keys), position)
 
-        slices = int(spark.conf.get("spark.sql.shuffle.partitions")) * _SLICES_PER_PARTITION
-        slice_rows = max(_min_slice_rows(spark), total_rows // slices)
+        fair_share = total_rows // int(spark.conf.get("spark.sql.shuffle.partitions"))
+        slice_rows = max(_min_slice_rows(spark), fair_share // _SLICES_PER_PARTITION)
         stride = min(_SAMPLES_PER_SLICE, slice_rows)
         sample = rows.select(F.xxhash64(*keys).alias("_hash"), position).sample(
             stride / slice_rows, seed=0
         )
-        number = F.row_number().over(Window.partitionBy("_hash").orderBy(position))
+        by_key = Window.partitionBy("_hash")
+        numbered = sample.withColumns(
+            {
+                "_number": F.row_number().over(by_key.orderBy(position)),
+                "_key_rows": F.count("*").over(by_key) * slice_rows / stride,
+            }
+        )
         cuts = (
-            sample.select("_hash", number.alias("_number"), F.col(position).cast("string"))
-            .where(F.col("_number") % stride == 0)
+            numbered.where((F.col("_number") % stride == 0) & (F.col("_key_rows") > fair_share))
+            .select("_hash", "_number", F.col(position).cast("string"))
             .collect()
         )
         return cls(tuple(keys), position, tuple((hashed, at) for hashed, _, at in sorted(cuts)))

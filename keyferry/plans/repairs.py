@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from keyferry.jobs import maintenance
 from keyferry.operators import reconcile
 from keyferry.operators.batches import changes_before, cut_batch, high_watermark
-from keyferry.operators.effects import stored_effects
+from keyferry.operators.effects import batch_effects
 from keyferry.plans.workspace import ACCOUNT, ACCOUNT_ORDINALS, STOCK, Workspace
 from keyferry.sources.scratch import Scratch
 
@@ -51,7 +51,7 @@ def missed_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     workspace = Workspace(spark, data_dir)
     target = workspace.load("account_ods")
     applied = cut_batch(changes_before(workspace.changes("account"), high_watermark(target)))
-    effects = stored_effects(applied, ACCOUNT, Scratch(spark, "applied"))
+    effects = batch_effects(applied, ACCOUNT, Scratch(spark, "applied"))
     return reconcile.missed_changes(target, effects, ACCOUNT)
 
 

@@ -143,8 +143,8 @@ class _WorkspaceLake(Lake):
     def full_load_path(self, job: TableJob) -> str:
         return self._workspace.path(f"{job.table_name.lower()}_full_load")
 
-    def table(self, job: TableJob) -> StoredTable:
-        return self._workspace.table(job.target_folder)
+    def table_path(self, job: TableJob) -> str:
+        return f"{self.root}/{job.target_folder}"
 
     def layouts(self, jobs: Iterable[TableJob]) -> dict[str, Layout]:
         listing = self._workspace.load("landed_files")

@@ -86,6 +86,7 @@ class Lake:
         self.spark = spark
         self.root = root.rstrip("/")
         self._file_format = file_format
+        self._tables: dict[str, StoredTable] = {}
 
     def raw_path(self, job: TableJob) -> str:
         """The path of the job's raw change table, which need not exist."""
@@ -95,9 +96,17 @@ class Lake:
         """The path of the job's full load, which need not exist."""
         return f"{self.root}/full_load/{job.source_folder}/{job.owner}{job.table_name}"
 
+    def table_path(self, job: TableJob) -> str:
+        """The path of the job's current-state table."""
+        return f"{self.root}/warehouse/{job.target_folder}"
+
     def table(self, job: TableJob) -> StoredTable:
-        """The job's current-state table, which need not exist yet."""
-        return StoredTable(self.spark, f"{self.root}/warehouse/{job.target_folder}")
+        """The job's current-state table, which need not exist yet.
+
+        It is always the same object, which can therefore drop the files that it wrote earlier.
+        """
+        path = self.table_path(job)
+        return self._tables.setdefault(path, StoredTable(self.spark, path))
 
     def layouts(self, jobs: Iterable[TableJob]) -> dict[str, Layout]:
         """The current layout of each job's source table, by table folder."""

@@ -88,6 +88,12 @@ def read_lines(spark: SparkSession, root: str, file_paths: Sequence[str]) -> Dat
     return lines.select((F.col("block") + in_block).alias("line_id"), "file_path", "line_text")
 
 
+def spread_lines(lines: DataFrame) -> DataFrame:
+    """Give every core some of the stored lines. They take far longer to parse than to read."""
+    cores = lines.sparkSession.sparkContext.defaultParallelism
+    return lines.repartition(cores) if lines.rdd.getNumPartitions() < cores else lines
+
+
 def parse_lines(lines: DataFrame, schema: StructType, *, strict_text: bool = True) -> DataFrame:
     """Parse each `line_text` into the typed columns of `schema`, matching fields by formatted name.
 

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import json
 import math
-from collections.abc import Callable, Collection
+from collections.abc import Callable, Collection, Sequence
 from dataclasses import dataclass, field
 from typing import Any
 
@@ -76,7 +76,7 @@ class StoredTable:
         self.path = path.rstrip("/")
         self._target_file_bytes = target_file_bytes
         self._audit = audit
-        self._written: list[files.OwnFolder] = []
+        self._written: dict[files.OwnFolder, set[str]] = {}
         self._last_read = Version()
 
     def version(self) -> Version:
@@ -177,6 +177,17 @@ class StoredTable:
             self.replace_part(part, part.rows.coalesce(math.ceil(sum(small.values()) / file_bytes)))
         self._drop_superseded()
 
+    def cluster(self, columns: Sequence[str]) -> None:
+        """Rewrite the whole table so that each file holds one range of these columns.
+
+        Clustered by key, a table whose changes go to its newest keys has most files left alone.
+        """
+        whole = self.whole()
+        file_count = max(1, math.ceil(whole.version.total_bytes / self._file_bytes(whole.version)))
+        ranges = whole.rows.repartitionByRange(file_count, *columns)
+        self.replace_part(whole, ranges.sortWithinPartitions(*columns))
+        self._drop_superseded()
+
     def unused_files(self) -> list[str]:
         """Data files in the table's folder that the published version does not need."""
         version = self._existing_version()
@@ -212,9 +223,11 @@ class StoredTable:
 
     def _write(self, rows: DataFrame) -> dict[str, int]:
         folder = files.OwnFolder(self.spark, self.path, "data")
-        self._written.append(folder)
+        self._written[folder] = set()
         rows.write.parquet(folder.path)
-        return folder.files()
+        sizes = folder.files()
+        self._written[folder].update(sizes)
+        return sizes
 
     def _publish(self, base: Version, schema: StructType, data: dict, notes: dict) -> None:
         if self._audit:
@@ -230,15 +243,15 @@ class StoredTable:
         files.create_text(self.spark, path, json.dumps(record))
 
     def _drop_superseded(self) -> None:
-        in_use = self.version().files.keys()
-        for folder in list(self._written):
-            own = folder.files().keys()
+        in_use = set(self.version().files)
+        for folder, own in list(self._written.items()):
             if own.isdisjoint(in_use):
                 folder.remove()
-                self._written.remove(folder)
-            else:
-                for file in own - in_use:
-                    folder.remove_file(file)
+                del self._written[folder]
+                continue
+            for file in own - in_use:
+                folder.remove_file(file)
+                own.remove(file)
 
 
 def _record_name(number: int) -> str:

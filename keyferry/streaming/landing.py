@@ -11,7 +11,7 @@ from pyspark.sql.types import StructType
 
 from keyferry.functions.times import moment, utc_now
 from keyferry.model import ARRIVED_AT, CORRUPT_RECORD, LINE_COLUMNS, LOADED_AT, SEQUENCE
-from keyferry.sources.landed import parse_lines
+from keyferry.sources.landed import parse_lines, spread_lines
 from keyferry.sources.scratch import Scratch
 from keyferry.sources.tables import StoredTable
 from keyferry.streaming.increments import append_once, awaits, for_each_increment, tidy
@@ -43,7 +43,7 @@ class RawLoader:
             return
         times = dict.fromkeys([LOADED_AT, ARRIVED_AT], moment(utc_now()))
         with Scratch(self.raw.spark, "increment") as scratch:
-            parsed = scratch.materialize(self._parse(lines))
+            parsed = scratch.materialize(self._parse(spread_lines(lines)))
             accepted = parsed.where("fits").select(*LINE_COLUMNS, *self.schema.names)
             refused = parsed.where(~F.col("fits")).select(*LINE_COLUMNS, CORRUPT_RECORD)
             append_once(self.raw, accepted.withColumns(times), increment, from_landed_lines=True)

@@ -9,8 +9,8 @@ import pytest
 from keyferry import LayoutError, TableKey, apply_changes, bootstrap, live_rows, upsert_newer
 from keyferry.model import MASK, OPERATION, SEQUENCE, STAMPED_AT
 from keyferry.operators.batches import cut_batch
-from keyferry.operators.effects import batch_effects, stored_effects
-from keyferry.operators.key_changes import remove_changed_keys
+from keyferry.operators.effects import batch_effects, ordered_effects
+from keyferry.operators.key_changes import find_moves, remove_changed_keys
 from keyferry.sources.scratch import Scratch
 from tests.support import model
 from tests.support.compare import assert_same_rows, rows_of, tuples_of
@@ -155,8 +155,8 @@ def test_dirty_batches_agree_with_the_row_by_row_routine(spark, sliced, keys):
 def test_settling_keys_by_maxima_changes_no_effect(spark, sliced, keys):
     batch = log(spark, dirty_changes(seed=keys, count=2000, keys=keys))
     with Scratch(spark, "test") as scratch:
-        stored = rows_of(stored_effects(cut_batch(batch), KEY, scratch))
-    assert_same_rows(stored, rows_of(batch_effects(batch, KEY)))
+        settled = rows_of(batch_effects(cut_batch(batch), KEY, scratch))
+    assert_same_rows(settled, rows_of(ordered_effects(batch, find_moves(batch, KEY), KEY.columns)))
 
 
 def source_history(seed: int) -> tuple[list[dict], dict[int, str]]:

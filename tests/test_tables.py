@@ -89,6 +89,18 @@ def test_compaction_aims_for_the_given_size_and_leaves_large_files_alone(spark,
     assert 2 <= len(table.version().files) - len(large) <= 4
 
 
+def test_clustering_confines_a_range_of_keys_to_few_files(spark, tmp_path):
+    def newest(rows):
+        return rows.where("id >= 1950")
+
+    table = StoredTable(spark, str(tmp_path), target_file_bytes=2000)
+    table.create(numbers(spark, 0, 2000).repartition(6))
+    assert len(table.part_with(newest).files) == 6
+    table.cluster(["id"])
+    assert len(table.part_with(newest).files) == 1 < len(table.version().files)
+    assert ids(table) == list(range(2000))
+
+
 def test_a_stopped_compaction_leaves_the_table_whole(spark, table):
     def stop(_rows):
         raise InterruptedError
