@@ -13,20 +13,26 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from keyferry.functions.changes import (
+    change_place,
     change_time,
     changes_key,
     is_before_image,
     none_null,
     sequence_or_zero,
+    supersedes,
 )
 from keyferry.functions.masks import mask_bit
-from keyferry.model import COMMITTED_AT, MASK, SEQUENCE, TableKey, value_columns
-from keyferry.operators.per_key import rows_with_keys
+from keyferry.model import COMMITTED_AT, LOADED_AT, MASK, SEQUENCE, TableKey, value_columns
+from keyferry.operators.per_key import join_per_key, rows_with_keys
 from keyferry.operators.timeline import Timeline, later
+from keyferry.sources.scratch import Scratch
 
 IS_MOVE = "_is_move"
 SUPERSEDED = "_superseded"
 
+# Up to this many moves per key, comparing a change with each is cheaper than sorting the changes.
+_MOVES_TO_JOIN = 32
+
 
 def key_changing_updates(changes: DataFrame, key: TableKey) -> DataFrame:
     """The updates whose mask marks at least one key column."""
@@ -87,7 +93,7 @@ def flag_superseded(
             are known to be few.
     """
     both = changes.withColumn(IS_MOVE, F.lit(False)).unionByName(
-        moves.where(none_null(keys)).withColumn(IS_MOVE, F.lit(True))
+        moves.where(none_null(keys)).withColumn(IS_MOVE, F.lit(True)), allowMissingColumns=True
     )
     order = sequence_or_zero(changes)
     if spread is None:
@@ -104,16 +110,28 @@ def flag_superseded(
 
 
 def drop_superseded_keys(changes: DataFrame, moves: DataFrame, key: TableKey) -> DataFrame:
-    """The changes that no move supersedes, repeats included. Null keys always stay."""
-    flagged = flag_superseded(changes, moves, key.columns, spread=changes)
-    return flagged.where(~F.col(IS_MOVE) & ~F.col(SUPERSEDED)).select(*changes.columns)
+    """The changes that no move supersedes, repeats included. Null keys always stay.
+
+    Only the moves that no other move supersedes matter. Unless the source's clock ran backwards,
+    that is one per key, and a join does the rest without putting any change in order. Those moves
+    are worked out right away, into a scratch folder that the result reads from.
+    """
+    keys, scratch = key.columns, Scratch(changes.sparkSession, "moves")
+    bare = scratch.materialize(moves.select(*keys, SEQUENCE, COMMITTED_AT, LOADED_AT).distinct())
+    decisive = scratch.materialize(_not_superseded(bare, bare, keys).where(none_null(keys)))
+    if not decisive.groupBy(*keys).count().where(F.col("count") > _MOVES_TO_JOIN).isEmpty():
+        return _not_superseded(changes, decisive, keys)
+    places = decisive.select(*keys, change_place(decisive).alias("_move"))
+    is_superseded = supersedes(F.col("_move"), change_place(changes))
+    return join_per_key(changes, places, keys, "left_anti", is_superseded)
 
 
 def remove_changed_keys(batch: DataFrame, key: TableKey) -> tuple[DataFrame, DataFrame]:
     """A batch's moves, and the batch without its history under the keys that were left."""
     if not key.ordinals:
         return batch.limit(0), batch
-    return find_moves(batch, key), drop_superseded_keys(batch, find_bare_moves(batch, key), key)
+    moves = find_moves(batch, key)
+    return moves, drop_superseded_keys(batch, moves, key)
 
 
 def key_change_pairs(changes: DataFrame, key: TableKey) -> DataFrame:
@@ -134,3 +152,8 @@ def key_change_pairs(changes: DataFrame, key: TableKey) -> DataFrame:
         F.array_compact(F.array(*marked)).alias("marked"),
     )
     return old.distinct().join(new.distinct(), SEQUENCE)
+
+
+def _not_superseded(changes: DataFrame, moves: DataFrame, keys: Sequence[str]) -> DataFrame:
+    flagged = flag_superseded(changes, moves, keys, spread=changes)
+    return flagged.where(~F.col(IS_MOVE) & ~F.col(SUPERSEDED)).select(*changes.columns)

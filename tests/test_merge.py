@@ -143,6 +143,17 @@ def test_without_ordinals_key_changes_are_not_followed(spark):
     assert tuples_of(result, "id", "value") == [(1, "b"), (2, "c")]
 
 
+@pytest.mark.parametrize("move_count", [3, 100])
+def test_every_move_counts_if_the_clock_runs_backwards(spark, sliced, move_count):
+    batch = []
+    for number in range(10, 10 * move_count + 1, 10):
+        batch += key_change(number, 1, number, committed=-number)
+        batch += [change("I", number - 1, 1, "falls", committed=-number)]
+        batch += [change("I", number - 2, 1, "stands", committed=1 - number)]
+    _, retained = remove_changed_keys(log(spark, batch), KEY)
+    assert tuples_of(retained.where(f"{OPERATION} = 'I'"), "value") == [("stands",)] * move_count
+
+
 @pytest.mark.parametrize("keys", [4, 60])
 def test_dirty_batches_agree_with_the_row_by_row_routine(spark, sliced, keys):
     target = ods(spark, dirty_changes(seed=1, keys=keys)[::7])
