@@ -7,7 +7,7 @@ from keyferry.operators.effects import final_images
 from keyferry.operators.key_changes import remove_changed_keys
 from keyferry.operators.merge import apply_changes, bootstrap, live_rows, upsert_newer
 from keyferry.sources.lake import Lake, TableJob
-from keyferry.sources.raw import read_changes
+from keyferry.sources.raw import read_changes, standardize
 from keyferry.sources.tables import StoredTable
 
 __all__ = [
@@ -27,6 +27,7 @@ __all__ = [
     "remove_changed_keys",
     "run_job",
     "run_jobs",
+    "standardize",
     "update_table",
     "upsert_newer",
 ]

@@ -62,6 +62,8 @@ def cut_batch(changes: DataFrame, watermark: datetime | None = None) -> Batch:
     data by a zone-less timestamp. The pass that counts the batch finds its files instead.
     """
     rows = changes_since(changes, watermark).drop(ARRIVAL_DATE)
+    if watermark is None:
+        return Batch(rows, rows.count())
     try:
         file_name = rows.metadataColumn("_metadata").file_name
     except AnalysisException:

@@ -15,6 +15,7 @@ from keyferry.model import (
     CORRUPT_RECORD,
     LINE_COLUMNS,
     LOADED_AT,
+    STAMPED_AT,
     LayoutError,
 )
 from keyferry.sources.tables import StoredTable
@@ -42,6 +43,11 @@ def read_changes(spark: SparkSession, path: str, file_format: str = "parquet") -
     return with_typed_times(read_raw(spark, path, file_format))
 
 
+def standardize(rows: DataFrame) -> DataFrame:
+    """Changes or stored rows from anywhere else, with formatted names and typed times."""
+    return with_typed_times(normalize_columns(rows))
+
+
 def normalize_columns(rows: DataFrame) -> DataFrame:
     """Format all column names. Names that would become the same are refused."""
     names = [format_name(name) for name in rows.columns]
@@ -55,12 +61,11 @@ def with_typed_times(changes: DataFrame) -> DataFrame:
     """Turn time columns that are stored as text into timestamps.
 
     A commit time comes from the source and becomes null if it is malformed, so that the load
-    time stands in. The lake writes load and arrival times itself, so those are simply cast.
+    time stands in. The lake writes the other times itself, so those are simply cast.
     """
-    typed = {
-        COMMITTED_AT: parse_timestamp(F.col(COMMITTED_AT)),
-        LOADED_AT: F.col(LOADED_AT).cast("timestamp_ntz"),
-        ARRIVED_AT: F.col(ARRIVED_AT).cast("timestamp_ntz"),
-    }
     text_columns = {name for name, data_type in changes.dtypes if data_type == "string"}
-    return changes.withColumns({name: typed[name] for name in typed.keys() & text_columns})
+    lake_times = text_columns & {LOADED_AT, ARRIVED_AT, STAMPED_AT}
+    typed = {name: F.col(name).cast("timestamp_ntz") for name in lake_times}
+    if COMMITTED_AT in text_columns:
+        typed[COMMITTED_AT] = parse_timestamp(F.col(COMMITTED_AT))
+    return changes.withColumns(typed) if typed else changes

@@ -78,6 +78,7 @@ class StoredTable:
         self._audit = audit
         self._written: dict[files.OwnFolder, set[str]] = {}
         self._last_read = Version()
+        self._whole: Part | None = None
 
     def version(self) -> Version:
         """The published version; number 0 if there is none."""
@@ -100,8 +101,7 @@ class StoredTable:
 
     def read(self) -> DataFrame:
         """The rows of the published version."""
-        version = self._existing_version()
-        return self._scan(version.schema, version.files)
+        return self.whole().rows
 
     def create(self, rows: DataFrame, **notes: Any) -> None:
         """Store the first version. An existing table is never overwritten."""
@@ -138,9 +138,11 @@ class StoredTable:
         self._publish(self.version(), rows.schema, self._write(rows), notes)
 
     def whole(self) -> Part:
-        """All files of the table."""
+        """All files of the table. Spark looks them up once per version."""
         version = self._existing_version()
-        return self._part(version, version.files)
+        if self._whole is None or self._whole.version is not version:
+            self._whole = self._part(version, version.files)
+        return self._whole
 
     def part_with(self, affected: RowFilter) -> Part:
         """The files that hold affected rows, so that a change can leave the others untouched.

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterable, Mapping
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -21,6 +21,9 @@ LARGE_STATE_SETTINGS = {
     "spark.sql.streaming.join.stateFormatVersion": "3",
 }
 
+# Every state partition is committed with every increment, so small state should have few.
+SMALL_STATE_SETTINGS = {"spark.sql.shuffle.partitions": "4"}
+
 INCREMENT = "_increment"
 
 _TOLERATED_SMALL_FILES = 100
@@ -65,11 +68,13 @@ def tidy(*tables: StoredTable) -> None:
         table.compact(_TOLERATED_SMALL_FILES)
 
 
-def run_available(spark: SparkSession, *writers: DataStreamWriter) -> None:
+def run_available(
+    spark: SparkSession, writers: Iterable[DataStreamWriter], settings: Mapping[str, str]
+) -> None:
     """Resume the streams from their checkpoints, work off what has arrived, and stop them."""
     queries = []
     try:
-        with temporary_settings(spark, LARGE_STATE_SETTINGS):
+        with temporary_settings(spark, settings):
             for writer in writers:
                 queries.append(writer.trigger(availableNow=True).start())
         for query in queries:

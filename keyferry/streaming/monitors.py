@@ -1,4 +1,7 @@
-"""Monitors of the change stream. Their state grows with elapsed time, not with the rows."""
+"""Monitors of the change stream.
+
+Their state grows with elapsed time, not with the rows; start them with `SMALL_STATE_SETTINGS`.
+"""
 
 from __future__ import annotations
 

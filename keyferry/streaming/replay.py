@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -13,7 +14,7 @@ from keyferry.functions.times import moment, whole_seconds
 from keyferry.model import ARRIVED_AT
 from keyferry.sources import files
 from keyferry.sources.scratch import Scratch
-from keyferry.streaming.increments import run_available
+from keyferry.streaming.increments import LARGE_STATE_SETTINGS, run_available
 
 
 def stream_folder(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
@@ -43,14 +44,16 @@ class Replay(Scratch):
         files.make_folder(self._spark, f"{feed}/delivered")
         return stream_folder(self._spark, f"{feed}/delivered", rows.schema)
 
-    def run(self, *writers: DataStreamWriter) -> None:
-        """Deliver the increments one by one, and run the writers anew after each."""
+    def run(
+        self, *writers: DataStreamWriter, settings: Mapping[str, str] = LARGE_STATE_SETTINGS
+    ) -> None:
+        """Deliver the increments one by one, and start the writers anew after each."""
         for number in range(self._increments):
             for feed in self._feeds:
                 waiting = f"{feed}/waiting/replay_increment={number}"
                 if files.exists(self._spark, waiting):
                     files.move(self._spark, waiting, f"{feed}/delivered/{number}")
-            run_available(self._spark, *writers)
+            run_available(self._spark, writers, settings)
 
     def _increment_of(self, rows: DataFrame, order: str) -> Column:
         position = F.col(order)

@@ -15,7 +15,7 @@ from keyferry.jobs.update import DEFAULT_OPTIONS, UpdateOptions, table_watermark
 from keyferry.model import ARRIVAL_DATE, ARRIVED_AT, LayoutError
 from keyferry.operators.batches import Batch, changes_since, just_after
 from keyferry.sources.lake import Lake, TableJob
-from keyferry.sources.raw import normalize_columns, with_typed_times
+from keyferry.sources.raw import standardize
 from keyferry.streaming.increments import awaits, for_each_increment
 
 _log = logging.getLogger(__name__)
@@ -80,4 +80,4 @@ def follow_feed(
             streamed_rows=notes.get("streamed_rows", 0) + batch_rows,
         )
 
-    return for_each_increment(with_typed_times(normalize_columns(changes)), checkpoint, apply)
+    return for_each_increment(standardize(changes), checkpoint, apply)

@@ -5,10 +5,19 @@ from __future__ import annotations
 from random import Random
 
 import pytest
-
-from keyferry import LayoutError, TableKey, apply_changes, bootstrap, live_rows, upsert_newer
+from pyspark.sql import DataFrame
+
+from keyferry import (
+    LayoutError,
+    TableKey,
+    apply_changes,
+    bootstrap,
+    live_rows,
+    standardize,
+    upsert_newer,
+)
 from keyferry.model import MASK, OPERATION, SEQUENCE, STAMPED_AT
-from keyferry.operators.batches import cut_batch
+from keyferry.operators.batches import cut_batch, high_watermark
 from keyferry.operators.effects import batch_effects, ordered_effects
 from keyferry.operators.key_changes import find_moves, remove_changed_keys
 from keyferry.sources.scratch import Scratch
@@ -129,6 +138,19 @@ def test_columns_are_dropped_added_widened_and_protected(spark):
     ]
 
 
+@pytest.mark.parametrize("time_type", ["string", "timestamp_ltz"])
+def test_tables_from_elsewhere_need_only_be_standardized(spark, time_type):
+    def foreign(rows: DataFrame) -> DataFrame:
+        times = [name for name, kind in rows.dtypes if kind == "timestamp_ntz"]
+        retyped = rows.withColumns({name: rows[name].cast(time_type) for name in times})
+        return retyped.toDF(*map(str.upper, rows.columns))
+
+    target, batch = foreign(ods(spark, [FIRST])), foreign(log(spark, key_change(1, 1, 2, "b")))
+    result = apply_changes(standardize(target), standardize(batch), KEY, RUN_TIME)
+    assert tuples_of(result, "id", "value") == [(2, "b")]
+    assert high_watermark(result) == RUN_TIME
+
+
 @pytest.mark.parametrize("column", ["id", MASK])
 def test_a_batch_without_key_or_header_is_refused(spark, column):
     with pytest.raises(LayoutError, match=column):
