@@ -32,7 +32,7 @@ from keyferry.operators.effects import (
     ordered_effects,
 )
 from keyferry.operators.key_changes import IS_MOVE, SUPERSEDED, find_moves, without_values
-from keyferry.operators.per_key import join_per_key
+from keyferry.operators.per_key import join_per_key, rows_with_keys
 from keyferry.operators.schema import conform, dropped_columns, evolve_schema, soft_drop_columns
 from keyferry.sources.scratch import Scratch
 
@@ -110,9 +110,8 @@ def updated_rows(
 
 def inserted_rows(target: DataFrame, effects: DataFrame, key: TableKey) -> DataFrame:
     """The final images whose key has no row in the target, or none that outlives the deletes."""
-    newest = (
-        _stored_times(target, key).groupBy(*key.columns).agg(F.max(_STORED_AT).alias(_STORED_AT))
-    )
+    stored = rows_with_keys(_stored_times(target, key), effects, key.columns)
+    newest = stored.groupBy(*key.columns).agg(F.max(_STORED_AT).alias(_STORED_AT))
     is_vacant = F.col(_STORED_AT).isNull() | _is_deleted()
     absent = effects.join(newest, list(key.columns), "left").where(is_vacant)
     return effect_images(absent.select(*effects.columns))

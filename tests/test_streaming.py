@@ -9,21 +9,24 @@ import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from keyferry import read_changes
+from keyferry import Lake, Outcome, TableJob, read_changes, run_job
 from keyferry.jobs.totals import GroupTotals
 from keyferry.model import ARRIVED_AT, LOADED_AT
 from keyferry.operators.schema import conform, evolve_schema
-from keyferry.plans import streams_sql
+from keyferry.plans import streams, streams_sql
 from keyferry.plans.workspace import ACCOUNT, ACCOUNT_TOTAL_NAMES, CARD_SCHEMA, POLICY, Workspace
 from keyferry.streaming.current_state import CurrentState
 from keyferry.streaming.history import VersionHistory
+from keyferry.streaming.increments import run_available
 from keyferry.streaming.landing import RawLoader
 from keyferry.streaming.monitors import detect_stalls
 from keyferry.streaming.replay import Replay, stream_folder
+from keyferry.streaming.routine import follow_feed
 from keyferry.streaming.totals import LiveTotals
 from tests.support.compare import assert_same_rows, rows_of, run_sql, tuples_of
 from tests.support.faults import stop_before_each_publication
-from tests.support.rows import at, frame
+from tests.support.odd_tables import manifest
+from tests.support.rows import at, change, frame, key_change, log
 
 pytestmark = pytest.mark.usefixtures("searched", "sliced")
 
@@ -85,6 +88,36 @@ def test_raw_loader_stores_each_line_once(spark, workspace, odd_dir, as_stream):
     assert read_changes(spark, job.raw.path).columns == [*CARD_SCHEMA.names, LOADED_AT, ARRIVED_AT]
 
 
+def test_a_stream_takes_over_from_scheduled_runs_and_hands_back(spark, tmp_path):
+    lake, job = Lake(spark, str(tmp_path)), TableJob("ITEM", "id", "ods", "SHOP", "retail", "db")
+    partition = tmp_path / f"{job.table_folder}__ct/20240310"
+    partition.mkdir(parents=True)
+    (partition / "a.dfm").write_text(manifest("id", "value"))
+
+    def deliver(changes: DataFrame) -> DataFrame:
+        changes.write.parquet(lake.raw_path(job), mode="append")
+        return stream_folder(spark, lake.raw_path(job), changes.schema)
+
+    def follow(stream: DataFrame) -> None:
+        run_available(spark, [follow_feed(lake, job, stream, f"{tmp_path}/progress")], {})
+
+    deliver(log(spark, [change("I", 1, 1, "a"), change("I", 1, None, "applied once")]))
+    run_job(lake, job, at(2))
+    follow(deliver(log(spark, key_change(3, 1, 2, "b"))))
+    assert tuples_of(lake.table(job).read(), "id", "value") == [(None, "applied once"), (2, "b")]
+
+    follow(deliver(log(spark, [change("I", 4, 3, other=7)], "id bigint, other int")))
+    expected = [(None, None, None), (2, None, None), (3, None, 7)]
+    assert tuples_of(lake.table(job).read(), "id", "value", "other") == expected
+    assert run_job(lake, job, at(5)).outcome is Outcome.NO_CHANGES
+
+
+def test_a_replay_refuses_to_add_to_an_earlier_one(spark, odd_dir, tmp_path):
+    streams.stream_hourly_volume(spark, odd_dir, str(tmp_path))
+    with pytest.raises(FileExistsError):
+        streams.stream_hourly_volume(spark, odd_dir, str(tmp_path))
+
+
 def test_an_arrival_read_late_withdraws_a_stall(spark, table, tmp_path):
     readings = [("feed", at(minute), turn) for turn, minute in enumerate([0, 20, 30.5, 10])]
     arrivals = frame(spark, readings, f"feed string, {ARRIVED_AT} timestamp_ntz, turn int")
