@@ -6,6 +6,7 @@ import argparse
 import inspect
 import json
 import logging
+import sys
 from collections.abc import Callable, Sequence
 from dataclasses import fields
 from datetime import UTC, datetime
@@ -16,7 +17,7 @@ from keyferry.functions.times import utc_now
 from keyferry.jobs.landing import load_landed_files
 from keyferry.jobs.routine import Outcome, run_jobs
 from keyferry.jobs.update import UpdateOptions
-from keyferry.model import ARRIVED_AT, STAMPED_AT
+from keyferry.model import ARRIVED_AT, STAMPED_AT, LayoutError
 from keyferry.plans import find_plans
 from keyferry.session import build_session
 from keyferry.sources.lake import Lake, TableJob, read_jobs
@@ -28,10 +29,14 @@ Command = Callable[[SparkSession, argparse.Namespace], int]
 
 
 def main(arguments: Sequence[str] | None = None) -> int:
-    """Run one command and return the exit status: 1 if a job failed, else 0."""
+    """Run one command and return the exit status: 1 if it or any of its jobs failed, else 0."""
     parsed = _parser().parse_args(arguments)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
-    return parsed.command(SparkSession.getActiveSession() or build_session(), parsed)
+    try:
+        return parsed.command(SparkSession.getActiveSession() or build_session(), parsed)
+    except (LayoutError, FileExistsError, FileNotFoundError) as refusal:
+        print(f"keyferry: {refusal}", file=sys.stderr)
+        return 1
 
 
 def _update(spark: SparkSession, parsed: argparse.Namespace) -> int:
@@ -82,6 +87,7 @@ def _run_and_report(
         watermark_column=_WATERMARK_COLUMNS[parsed.watermark],
         protect=tuple(parsed.protect),
         require_keys=parsed.require_keys,
+        compare_keys=parsed.compare_keys,
         publish_feed=parsed.publish_feed,
     )
     lake = Lake(spark, parsed.lake, parsed.raw_format)
@@ -162,4 +168,7 @@ def _add_update_options(parser: argparse.ArgumentParser) -> None:
         "--protect", nargs="*", default=[], help="columns to keep although the feed lacks them"
     )
     parser.add_argument("--require-keys", action="store_true", help="skip changes without a key")
+    parser.add_argument(
+        "--compare-keys", action="store_true", help="tell key changes by values, not by masks"
+    )
     parser.add_argument("--publish-feed", action="store_true", help="store what the run did")

@@ -48,12 +48,14 @@ class UpdateOptions:
         watermark_column: The column of the table whose maximum starts the next batch.
         protect: Columns of the table that keep their values although the feed lacks them.
         require_keys: Skip changes with a null key part, which every run would insert anew.
+        compare_keys: Tell key changes by the keys of their two halves, and not by their masks.
         publish_feed: Also store what each run did, for `read_change_feed`.
     """
 
     watermark_column: str = STAMPED_AT
     protect: tuple[str, ...] = ()
     require_keys: bool = False
+    compare_keys: bool = False
     publish_feed: bool = False
 
 
@@ -187,7 +189,7 @@ def follow_layout(
 
 
 def _effects(batch: Batch, key: TableKey, options: UpdateOptions, scratch: Scratch) -> DataFrame:
-    effects = batch_effects(batch, key, scratch)
+    effects = batch_effects(batch, key, scratch, compare_keys=options.compare_keys)
     return effects.where(none_null(key.columns)) if options.require_keys else effects
 
 

@@ -35,9 +35,9 @@ from keyferry.operators.key_changes import (
     IS_MOVE,
     SUPERSEDED,
     before_images,
-    find_bare_moves,
     flag_superseded,
     key_changing_updates,
+    updates_with_other_key,
     without_values,
 )
 from keyferry.operators.per_key import (
@@ -79,35 +79,26 @@ def effect_images(effects: DataFrame) -> DataFrame:
     return effects.where(has_image()).drop(LEFT_AT)
 
 
-def batch_effects(batch: Batch, key: TableKey, scratch: Scratch) -> DataFrame:
+def batch_effects(
+    batch: Batch, key: TableKey, scratch: Scratch, *, compare_keys: bool = False
+) -> DataFrame:
     """The effects of a batch, computed once and kept in the scratch folder.
 
-    For nearly every key, a few maxima show that its top-ranked image stands, or that all its
-    images fall. Those are aggregated within each task, so one row per task and key is shuffled.
-    Only the keys that the maxima leave in doubt have their changes put in order.
+    Args:
+        compare_keys: Tell key changes by the keys of their two halves, and not by their masks.
     """
-    rows, keys = batch.rows, key.columns
-    require_columns(rows.columns, [*keys, *HEADER_COLUMNS, LOADED_AT], "the batch")
-    if not key.ordinals:
+    rows = batch.rows
+    require_columns(rows.columns, [*key.columns, *HEADER_COLUMNS, LOADED_AT], "the batch")
+    if not (key.ordinals or compare_keys):
         return scratch.materialize(final_images(rows, key).withColumn(LEFT_AT, moment(None)))
-    if fits_one_task(rows.sparkSession, batch.size):
-        return scratch.materialize(ordered_effects(rows, find_bare_moves(rows, key), keys))
 
+    find_updates = updates_with_other_key if compare_keys else key_changing_updates
+    updates, bare = find_updates(rows, key).select(SEQUENCE), without_values(rows, key)
+    if fits_one_task(rows.sparkSession, batch.size):
+        return scratch.materialize(ordered_effects(rows, before_images(bare, updates), key.columns))
     # Each small side is stored first, so that Spark knows its size when it plans the next join.
-    updates = scratch.materialize(key_changing_updates(rows, key).select(SEQUENCE))
-    moves = scratch.materialize(before_images(without_values(rows, key), updates))
-    images = rows.where(is_image())
-    guesses = scratch.materialize(_effects_by_maxima(images, moves, keys))
-    clear = guesses.where(_IS_CLEAR).select(*rows.columns, LEFT_AT)
-    in_doubt = scratch.materialize(guesses.where(~F.col(_IS_CLEAR)).select(*keys, _LAST_MOVE))
-    if in_doubt.isEmpty():
-        return clear
-
-    may_stand = ~supersedes(F.col(_LAST_MOVE), change_place(rows))
-    tangled = scratch.materialize(join_per_key(images, in_doubt, keys, "left_semi", may_stand))
-    their_moves = rows_with_keys(moves, in_doubt, keys)
-    untangled = ordered_effects(tangled, their_moves, keys, spread=tangled.union(moves))
-    return clear.union(scratch.materialize(untangled))
+    moves = scratch.materialize(before_images(bare, scratch.materialize(updates)))
+    return _large_batch_effects(rows.where(is_image()), moves, key.columns, scratch)
 
 
 def ordered_effects(
@@ -138,6 +129,28 @@ def ordered_effects(
     return reduced.select(*_image_columns(batch, keys), left_at, *aggregates)
 
 
+def _large_batch_effects(
+    images: DataFrame, moves: DataFrame, keys: Sequence[str], scratch: Scratch
+) -> DataFrame:
+    """The rows of `ordered_effects`, with far less shuffling.
+
+    For nearly every key, a few maxima show that its top-ranked image stands, or that all its
+    images fall. Those are aggregated within each task, so one row per task and key is shuffled.
+    Only the keys that the maxima leave in doubt have their changes put in order.
+    """
+    guesses = scratch.materialize(_effects_by_maxima(images, moves, keys))
+    clear = guesses.where(_IS_CLEAR).select(*images.columns, LEFT_AT)
+    in_doubt = scratch.materialize(guesses.where(~F.col(_IS_CLEAR)).select(*keys, _LAST_MOVE))
+    if in_doubt.isEmpty():
+        return clear
+
+    may_stand = ~supersedes(F.col(_LAST_MOVE), change_place(images))
+    tangled = scratch.materialize(join_per_key(images, in_doubt, keys, "left_semi", may_stand))
+    their_moves = rows_with_keys(moves, in_doubt, keys)
+    untangled = ordered_effects(tangled, their_moves, keys, spread=tangled.union(moves))
+    return clear.union(scratch.materialize(untangled))
+
+
 def _effects_by_maxima(images: DataFrame, moves: DataFrame, keys: Sequence[str]) -> DataFrame:
     """One effect per key, which is right if `_IS_CLEAR`, and the place of the key's last move."""
     is_move = is_before_image()

@@ -18,11 +18,21 @@ from keyferry.functions.changes import (
     changes_key,
     is_before_image,
     none_null,
+    operation_is,
     sequence_or_zero,
     supersedes,
 )
 from keyferry.functions.masks import mask_bit
-from keyferry.model import COMMITTED_AT, LOADED_AT, MASK, SEQUENCE, TableKey, value_columns
+from keyferry.model import (
+    BEFORE,
+    COMMITTED_AT,
+    LOADED_AT,
+    MASK,
+    SEQUENCE,
+    UPDATE,
+    TableKey,
+    value_columns,
+)
 from keyferry.operators.per_key import join_per_key, rows_with_keys
 from keyferry.operators.timeline import Timeline, later
 from keyferry.sources.scratch import Scratch
@@ -39,6 +49,21 @@ def key_changing_updates(changes: DataFrame, key: TableKey) -> DataFrame:
     return changes.where(changes_key(key))
 
 
+def updates_with_other_key(changes: DataFrame, key: TableKey) -> DataFrame:
+    """The sequences of the updates whose key differs from their before-image's.
+
+    This needs no mask, so it also holds where masks are wrong or the key's ordinal has shifted,
+    but it shuffles the keys of all updates. Where copies disagree, the least whole key counts.
+    """
+    whole_key = F.struct(*key.columns)
+    halves = changes.where(operation_is(UPDATE, BEFORE) & none_null([SEQUENCE, *key.columns]))
+    compared = halves.groupBy(SEQUENCE).agg(
+        F.min(F.when(is_before_image(), whole_key)).alias("old"),
+        F.min(F.when(~is_before_image(), whole_key)).alias("new"),
+    )
+    return compared.where(F.col("old") != F.col("new")).select(SEQUENCE)
+
+
 def before_images(changes: DataFrame, updates: DataFrame, within: Sequence[str] = ()) -> DataFrame:
     """The before-images that share a sequence with one of the updates, each stored row once.
 

@@ -83,6 +83,14 @@ def ods_update_by_arrival(
     return _run_configured_job(Workspace(spark, data_dir, output_dir), "account", run_time, options)
 
 
+def ods_update_compare_keys(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, run_time: datetime = RUN_TIME
+) -> DataFrame:
+    """Update the account table, also following key changes that a wrong or missing mask hides."""
+    options = update.UpdateOptions(compare_keys=True)
+    return _run_configured_job(Workspace(spark, data_dir, output_dir), "account", run_time, options)
+
+
 def ods_update_plain_upsert(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, run_time: datetime = RUN_TIME
 ) -> DataFrame:

@@ -1,6 +1,15 @@
 """The results of `updates` as DuckDB statements."""
 
-from keyferry.plans.common_sql import ACCOUNT, IS_IMAGE, POLICY, RUN_TIME, STOCK, listed, watermark
+from keyferry.plans.common_sql import (
+    ACCOUNT,
+    IS_IMAGE,
+    POLICY,
+    RUN_TIME,
+    STOCK,
+    Feed,
+    listed,
+    watermark,
+)
 
 _PENDING = f"data_entrada_raw_utc >= {watermark('account_ods')}"
 _STORED = listed(ACCOUNT.stored_columns)
@@ -25,6 +34,19 @@ SELECT * FROM ({_BY_ARRIVAL}) WHERE account_id IS NOT NULL
 UNION ALL SELECT * FROM account_ods WHERE account_id IS NULL
 """
 
+
+class _FeedWithoutMasks(Feed):
+    def moves(self, batch: str) -> str:
+        return f"""
+        SELECT * FROM {batch} WHERE header__change_seq IS NOT NULL
+        WINDOW halves AS (PARTITION BY header__change_seq)
+        QUALIFY header__change_oper = 'B'
+            AND min(account_id) FILTER (header__change_oper = 'B') OVER halves
+             <> min(account_id) FILTER (header__change_oper = 'U') OVER halves"""
+
+
+ODS_UPDATE_COMPARE_KEYS = _FeedWithoutMasks(**vars(ACCOUNT)).applied("account_ods", _PENDING)
+
 _STOCK_UPDATED = STOCK.applied(
     "(SELECT *, NULL::DATE AS expires_on FROM stock_ods)",
     f"data_entrada_raw_utc >= {watermark('stock_ods')}",

@@ -87,6 +87,16 @@ def test_landed_files_become_a_table_that_follows_its_source(lake, run):
     assert tuples_of(lake.table(JOB).read(), "id", "colour") == [("3", None), ("4", "red")]
 
 
+def test_comparing_keys_follows_them_through_a_shifted_ordinal(lake, run):
+    land(lake, "__ct/20240310/a.dfm", manifest("ID", "Item Name"))
+    changes = [change("I", 1, 1), *key_change(2, 1, 2, mask="10")]
+    land(lake, "__ct/20240310/a.json", as_lines(changes))
+    land(lake, "__ct/20240311/a.dfm", manifest("Item Name", "ID"))
+    run("load", *SOURCE)
+    run(*UPDATE, "--compare-keys")
+    assert tuples_of(lake.table(JOB).read(), "id") == [("2",)]
+
+
 def test_the_key_comes_from_the_last_partition_else_from_the_full_load(lake):
     with pytest.raises(LayoutError, match="no readable current manifest"):
         lake.layout(JOB).key(["id"])
@@ -125,8 +135,9 @@ def test_a_single_job_raises_and_writes_nothing_if_the_feed_lacks_the_key(spark,
 def test_loading_leaves_another_loaders_raw_table_alone(spark, lake, run):
     land(lake, "__ct/20240310/a.json", as_lines([change("I", 1, 1)]))
     log(spark, [change("I", 1, 1)]).write.parquet(lake.raw_path(JOB))
-    with pytest.raises(FileExistsError):
-        run("load", *SOURCE)
+    land(lake, "__ct/20240310/a.dfm", manifest("ID", "Item Name"))
+    assert run("load", *SOURCE, status=1) == []
+    assert not StoredTable(spark, lake.raw_path(JOB)).exists()
 
 
 def test_a_plan_stores_its_table_and_compaction_lists_the_leftovers(
