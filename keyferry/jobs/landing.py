@@ -59,6 +59,7 @@ def load_landed_files(lake: Lake, job: TableJob, arrived_at: datetime) -> int:
     """Load the job's new data files into its full load and its raw table, and count the files.
 
     This is for lakes in which nothing else fills those two. The manifests give the columns.
+    A file is read once, so it must be complete when it appears.
     """
     change_folder = job.table_folder + CHANGE_FOLDER_SUFFIX
     full_load_files = _load_folder(lake, job.table_folder, lake.full_load_path(job), None)

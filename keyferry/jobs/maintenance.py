@@ -9,10 +9,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from keyferry.functions.changes import none_null
-from keyferry.model import TableKey
+from keyferry.functions.times import moment
+from keyferry.model import ARRIVED_AT, TableKey
 from keyferry.operators import lineage, reconcile, repairs
 from keyferry.operators.audits import with_problems
-from keyferry.operators.batches import changes_before, changes_since, cut_batch, high_watermark
+from keyferry.operators.batches import Batch, changes_before, high_watermark
 from keyferry.operators.effects import batch_effects, effect_images
 from keyferry.operators.merge import delete_obsolete_keys, obsolete_rows
 from keyferry.operators.per_key import rows_with_keys, rows_without_keys
@@ -81,11 +82,12 @@ def resync_from_extract(table: StoredTable, extract: DataFrame, key: TableKey) -
 
 def compact_raw_log(log: StoredTable, key: TableKey, cut_off: datetime) -> None:
     """Cut a stored change log's arrivals before the cut-off down to one image per key."""
-    part = log.part_with(lambda rows: changes_before(rows, cut_off))
+    is_old = (F.col(ARRIVED_AT) < moment(cut_off)).eqNullSafe(True)
+    part = log.part_with(lambda rows: rows.where(is_old))
+    old = part.rows.where(is_old)
     with Scratch(log.spark, "old-history") as scratch:
-        effects = batch_effects(cut_batch(changes_before(part.rows, cut_off)), key, scratch)
-        recent = changes_since(part.rows, cut_off)
-        log.replace_part(part, effect_images(effects).unionByName(recent))
+        effects = batch_effects(Batch(old, old.count()), key, scratch)
+        log.replace_part(part, effect_images(effects).union(part.rows.where(~is_old)))
 
 
 def rekey_children(

@@ -154,7 +154,8 @@ def catch_up(
     """Work off a backlog as the daily runs would have, and return the arrival dates applied.
 
     Each run starts at the stored watermark, sees the arrivals of its own day and is stamped with
-    the midnight that ends it. The raw table is read once, to sort the backlog into days.
+    the midnight that ends it. So give it complete days only: what arrives later on the last one
+    would be behind the watermark. The raw table is read once, to sort the backlog into days.
     """
     pending = with_arrival_date(changes_since(changes, table_watermark(table, options)))
     with Scratch(table.spark, "backlog") as scratch:

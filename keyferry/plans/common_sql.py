@@ -103,10 +103,9 @@ class Feed:
         batch AS (SELECT * FROM {self.table} WHERE {condition}),
         moves AS ({self.moves("batch")}),
         retained AS (
-            SELECT * FROM batch c WHERE NOT EXISTS (
-                SELECT 1 FROM moves m
-                WHERE {self.same_key("m", "c")} AND {time_of("m")} >= {time_of("c")}
-                  AND m.header__change_seq::HUGEINT > coalesce(c.header__change_seq::HUGEINT, 0))),
+            SELECT c.* FROM batch c ANTI JOIN moves m
+            ON {self.same_key("m", "c")} AND {time_of("m")} >= {time_of("c")}
+               AND m.header__change_seq::HUGEINT > coalesce(c.header__change_seq::HUGEINT, 0)),
         finals AS (
             SELECT * FROM retained WHERE {IS_IMAGE}
             QUALIFY row_number() OVER ({by_key} ORDER BY {self.rank("DESC NULLS LAST")}) = 1),

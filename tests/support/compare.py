@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 from collections import Counter
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
+from importlib import import_module
 from pathlib import Path
 
 import duckdb
@@ -12,6 +13,11 @@ import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
 
 
+def statement_of(plan: Callable) -> str | None:
+    """The SQL statement that stands beside a plan, if there is one."""
+    return getattr(import_module(f"{plan.__module__}_sql"), plan.__name__.upper(), None)
+
+
 def run_sql(data_dir: str, statement: str) -> pa.Table:
     """The result of a statement that names the tables in a folder."""
     with duckdb.connect() as connection:

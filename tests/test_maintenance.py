@@ -10,7 +10,7 @@ from keyferry import LayoutError, StoredTable
 from keyferry.jobs import maintenance
 from keyferry.jobs.totals import GroupTotals
 from keyferry.model import LOADED_AT, OPERATION, SEQUENCE, STAMPED_AT
-from keyferry.operators.batches import high_watermark
+from keyferry.operators.batches import high_watermark, with_arrival_date
 from tests.support.compare import assert_same_rows, rows_of, tuples_of
 from tests.support.faults import stop_before_each_publication
 from tests.support.rows import KEY, at, change, dirty_changes, key_change, log, ods
@@ -85,6 +85,14 @@ def test_a_resync_fixes_wrong_rows_without_moving_the_watermark(spark, table):
     assert high_watermark(table.read()) == at(0.5)
 
 
+def test_log_compaction_thins_only_what_is_known_to_be_old(spark, table):
+    gone = [change("I", 1, 1), change("B", 2, 1)]
+    kept = [change("U", 2, 1), change("U", 3, 1, arrived=None), *[change("U", 5, 1)] * 2]
+    table.create(with_arrival_date(log(spark, gone + kept)).repartition(6))
+    maintenance.compact_raw_log(table, KEY, at(5))
+    assert_same_rows(rows_of(table.read()), rows_of(with_arrival_date(log(spark, kept))))
+
+
 def test_children_follow_the_parent_that_they_pointed_to(spark, table):
     children = [change("I", 0, 1, parent=10), change("I", 3, 2, parent=10), change("I", 0, 3)]
     table.create(ods(spark, children, "id bigint, value string, parent bigint").repartition(3))
