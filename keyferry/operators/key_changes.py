@@ -33,7 +33,7 @@ from keyferry.model import (
     TableKey,
     value_columns,
 )
-from keyferry.operators.per_key import join_per_key, rows_with_keys
+from keyferry.operators.per_key import rows_with_keys
 from keyferry.operators.timeline import Timeline, later
 from keyferry.sources.scratch import Scratch
 
@@ -148,7 +148,8 @@ def drop_superseded_keys(changes: DataFrame, moves: DataFrame, key: TableKey) ->
         return _not_superseded(changes, decisive, keys)
     places = decisive.select(*keys, change_place(decisive).alias("_move"))
     is_superseded = supersedes(F.col("_move"), change_place(changes))
-    return join_per_key(changes, places, keys, "left_anti", is_superseded)
+    timeline = Timeline.measure(changes, keys, SEQUENCE)
+    return timeline.join(changes, places, "left_anti", is_superseded)
 
 
 def remove_changed_keys(batch: DataFrame, key: TableKey) -> tuple[DataFrame, DataFrame]:

@@ -41,7 +41,7 @@ def join_per_key(
     how: str = "inner",
     where: Column | None = None,
 ) -> DataFrame:
-    """Join rows with a frame that has at most one row per key. Null keys never match.
+    """Join rows with a frame that has one row per key, or a few. Null keys never match.
 
     Spark broadcasts `per_key` if it finds it small. Otherwise adaptive execution splits the hot
     keys of `rows` over several tasks, but only in a join that shares its shuffle with no

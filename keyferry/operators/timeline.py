@@ -11,6 +11,7 @@ The sample only decides where to cut. Any cuts give the same, exact result.
 from __future__ import annotations
 
 import json
+from collections import Counter
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
@@ -18,6 +19,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from keyferry.functions.changes import none_null
+from keyferry.operators.per_key import join_per_key
 
 MIN_SLICE_ROWS_SETTING = "spark.keyferry.minSliceRows"
 DEFAULT_MIN_SLICE_ROWS = 50_000
@@ -117,9 +119,9 @@ class Timeline:
     def measure(cls, rows: DataFrame, keys: Sequence[str], position: str) -> Timeline:
         """Count and sample the key and position columns to find the cuts.
 
-        A key is hot if it has more rows than a shuffle partition's fair share.
-        The rows need only be spread like those to be ordered, so pass the cheapest such frame:
-        typically the stored change log rather than something derived from it.
+        A key is hot if it has more rows than a shuffle partition's fair share. The rows need only
+        be spread like those to be ordered, so pass the cheapest such frame: typically the stored
+        change log rather than something derived from it.
         """
         spark = rows.sparkSession
         total_rows = rows.count()
@@ -203,6 +205,18 @@ class Timeline:
         )
         return matched.where(~F.col("_is_fact")).select(*rows.columns, name)
 
+    def join(self, rows: DataFrame, per_key: DataFrame, how: str, where: Column) -> DataFrame:
+        """`join_per_key` with the hot keys salted, each in proportion to its number of rows."""
+        if not self.cuts:
+            return join_per_key(rows, per_key, self.keys, how, where)
+        cuts_per_hash = json.dumps(Counter(hashed for hashed, _ in self.cuts))
+        lookup = F.from_json(F.lit(cuts_per_hash), "map<string,int>").cast("map<bigint,int>")
+        last_salt = F.when(self._is_hot(), lookup[F.xxhash64(*self.keys)]).otherwise(0)
+        salt = F.pmod(F.hash(self.position, F.spark_partition_id()), last_salt + 1)
+        salted = rows.withColumn("_salt", salt)
+        repeated = per_key.withColumn("_salt", F.explode(F.sequence(F.lit(0), last_salt)))
+        return join_per_key(salted, repeated, [*self.keys, "_salt"], how, where).drop("_salt")
+
     @staticmethod
     def _windowed(
         rows: DataFrame, group: Sequence[str], order: Sequence[str], lookups: dict[str, Lookup]

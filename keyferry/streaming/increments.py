@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Mapping
+from contextlib import suppress
 from typing import Any
 
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
@@ -71,14 +73,21 @@ def tidy(*tables: StoredTable) -> None:
 def run_available(
     spark: SparkSession, writers: Iterable[DataStreamWriter], settings: Mapping[str, str]
 ) -> None:
-    """Resume the streams from their checkpoints, work off what has arrived, and stop them."""
+    """Resume the streams from their checkpoints, work off what has arrived, and stop them.
+
+    A stream that fails stops no other. Its error is raised once they have all ended.
+    """
     queries = []
     try:
         with temporary_settings(spark, settings):
             for writer in writers:
                 queries.append(writer.trigger(availableNow=True).start())
         for query in queries:
-            query.awaitTermination()
+            with suppress(StreamingQueryException):
+                query.awaitTermination()
     finally:
         for query in queries:
             query.stop()
+    for query in queries:
+        if error := query.exception():
+            raise error

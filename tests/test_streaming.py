@@ -4,8 +4,10 @@ from __future__ import annotations
 
 from collections.abc import Callable
 from datetime import timedelta
+from functools import partial
 
 import pytest
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -17,7 +19,7 @@ from keyferry.plans import streams, streams_sql
 from keyferry.plans.workspace import ACCOUNT, ACCOUNT_TOTAL_NAMES, CARD_SCHEMA, POLICY, Workspace
 from keyferry.streaming.current_state import CurrentState
 from keyferry.streaming.history import VersionHistory
-from keyferry.streaming.increments import run_available
+from keyferry.streaming.increments import append_once, for_each_increment, run_available
 from keyferry.streaming.landing import RawLoader
 from keyferry.streaming.monitors import detect_stalls
 from keyferry.streaming.replay import Replay, stream_folder
@@ -45,7 +47,7 @@ def deliver_roughly(rows: DataFrame, apply: Callable[[DataFrame, int], None]) ->
     """Scatter the rows over increments, stop each after every write, and then offer it again."""
     for increment in range(2):
         part = rows.where(F.pmod(F.hash("*"), F.lit(2)) == increment)
-        assert stop_before_each_publication(lambda: apply(part, increment))
+        assert stop_before_each_publication(partial(apply, part, increment))
         apply(part, increment)
 
 
@@ -112,6 +114,22 @@ def test_a_stream_takes_over_from_scheduled_runs_and_hands_back(spark, tmp_path)
     assert run_job(lake, job, at(5)).outcome is Outcome.NO_CHANGES
 
 
+def test_a_failed_stream_is_reported_after_the_others_have_finished(spark, table, tmp_path):
+    def fail(_rows: DataFrame, _increment: int) -> None:
+        raise ValueError("this stream is broken")
+
+    numbers = spark.range(3)
+    numbers.write.parquet(f"{tmp_path}/feed")
+    stream = stream_folder(spark, f"{tmp_path}/feed", numbers.schema)
+    writers = [
+        for_each_increment(stream, f"{tmp_path}/broken", fail),
+        for_each_increment(stream, f"{tmp_path}/sound", partial(append_once, table)),
+    ]
+    with pytest.raises(StreamingQueryException, match="this stream is broken"):
+        run_available(spark, writers, {})
+    assert table.read().count() == 3
+
+
 def test_a_replay_refuses_to_add_to_an_earlier_one(spark, odd_dir, tmp_path):
     streams.stream_hourly_volume(spark, odd_dir, str(tmp_path))
     with pytest.raises(FileExistsError):

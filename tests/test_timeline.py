@@ -6,6 +6,7 @@ from decimal import Decimal
 from random import Random
 
 import pytest
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from keyferry.operators.timeline import Timeline, earlier, following, later, previous
@@ -85,21 +86,32 @@ def test_as_of_join_equals_pairing_every_row_with_every_fact(spark, sliced, look
     }
 
 
+def running_maximum(timeline: Timeline, rows: DataFrame) -> DataFrame:
+    return timeline.annotate(rows, highest=earlier(F.max, F.col("position")))
+
+
+def joined_maximum(timeline: Timeline, rows: DataFrame) -> DataFrame:
+    per_key = rows.groupBy("key").agg(F.max("position").alias("highest"))
+    return timeline.join(rows, per_key, "inner", F.col("position") <= F.col("highest"))
+
+
+@pytest.mark.parametrize("work", [running_maximum, joined_maximum])
 @pytest.mark.parametrize("hot_position", ["id", "7"], ids=["long history", "copies of one row"])
-def test_no_task_gets_a_hot_key_whole(spark, sliced, hot_position):
+def test_no_task_gets_a_hot_key_whole(spark, sliced, hot_position, work):
     rows = spark.range(0, 60_000, numPartitions=32).selectExpr(
         "if(id % 3 = 0, -1, id) as key", f"if(id % 3 = 0, {hot_position}, id) as position"
     )
     settings = {
         "spark.sql.shuffle.partitions": "32",
         "spark.sql.adaptive.coalescePartitions.enabled": "false",
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
     }
     with temporary_settings(spark, settings):
-        placed = Timeline.measure(rows, ["key"], "position").annotate(
-            rows, highest=earlier(F.max, F.col("position"))
-        )
+        placed = work(Timeline.measure(rows, ["key"], "position"), rows)
         per_task = placed.groupBy(F.spark_partition_id()).agg(F.count("*"), F.max("highest"))
-        assert max(size for _, size, _ in per_task.collect()) < 60_000 / 10
+        sizes = [size for _, size, _ in per_task.collect()]
+    assert sum(sizes) == 60_000
+    assert max(sizes) < 60_000 / 10
 
 
 def test_small_inputs_are_not_cut(spark):
