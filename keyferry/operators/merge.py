@@ -102,7 +102,9 @@ def updated_rows(
     target: DataFrame, effects: DataFrame, key: TableKey, protect: Collection[str] = ()
 ) -> DataFrame:
     """The final image once for every row that it replaces, with that row's protected columns."""
-    carried = [name for name in protect if name not in effects.columns]
+    protected = {name.lower() for name in protect}
+    own_columns = dropped_columns(target.columns, effects.columns)
+    carried = [name for name in own_columns if name.lower() in protected]
     stored = _stored_times(target, key, carried)
     matches = join_per_key(stored, effects, key.columns, where=_is_replaced())
     return effect_images(matches.select(*effects.columns, *carried))

@@ -129,7 +129,7 @@ def test_columns_are_dropped_added_widened_and_protected(spark):
     changes = [change("U", 1, key, AMOUNT=2**40, fresh="y") for key in (2, 3)]
     batch = log(spark, changes, "id bigint, fresh string, AMOUNT bigint")
 
-    result = apply_changes(target, batch, KEY, RUN_TIME, protect=["audit"])
+    result = apply_changes(target, batch, KEY, RUN_TIME, protect=["AUDIT", "of_another_table"])
     assert result.columns[:5] == ["id", "amount", "Gone", "audit", "fresh"]
     assert tuples_of(result, *result.columns[:5]) == [
         (1, 1, None, "ours", None),
