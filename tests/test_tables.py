@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pathlib import Path
+from types import SimpleNamespace
 
 import pytest
 from pyspark.errors import PySparkException
@@ -10,7 +11,7 @@ from pyspark.sql import functions as F
 
 from keyferry import LayoutError, StoredTable
 from keyferry.sources import files
-from keyferry.sources.scratch import CHECKPOINT_SETTING, Scratch
+from keyferry.sources.scratch import CHECKPOINT_SETTING, Scratch, shared_folder
 from tests.support.compare import tuples_of
 
 
@@ -132,6 +133,12 @@ def test_adopted_data_is_only_read(spark, table, tmp_path, partition_columns):
     assert data_files(given) == before
 
 
+def test_a_cluster_must_name_its_shared_folder():
+    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+    with pytest.raises(RuntimeError, match=CHECKPOINT_SETTING):
+        shared_folder(SimpleNamespace(sparkContext=context, conf={}))
+
+
 def test_scratch_lies_in_the_shared_folder_for_the_length_of_its_block(spark):
     with Scratch(spark, "test") as scratch:
         assert scratch.materialize(numbers(spark, 0, 3)).count() == 3
