@@ -64,12 +64,17 @@ def read_text(spark: SparkSession, path: str) -> str:
 
 
 def create_text(spark: SparkSession, path: str, text: str) -> None:
-    """Create a small UTF-8 file that appears whole or not at all, and never replaces another."""
+    """Create a small UTF-8 file, as `create_bytes` does."""
+    create_bytes(spark, path, text.encode())
+
+
+def create_bytes(spark: SparkSession, path: str, content: bytes) -> None:
+    """Create a small file that appears whole or not at all, and never replaces another."""
     draft = f"{path.rsplit('/', 1)[0]}/.draft-{uuid.uuid4().hex}"
     file_system, location = _resolve(spark, draft)
     stream = file_system.create(location, False)
     try:
-        stream.write(text.encode())
+        stream.write(content)
     finally:
         stream.close()
     move(spark, draft, path)
