@@ -23,6 +23,11 @@ def mix(values: np.ndarray) -> np.ndarray:
     return mixed
 
 
+def sigmoid(margins: np.ndarray) -> np.ndarray:
+    """The logistic function, in a form that cannot overflow."""
+    return np.exp(-np.logaddexp(0, -margins))
+
+
 def offsets_of(lengths: np.ndarray) -> np.ndarray:
     """Where lists of these lengths start when laid end to end, and then where the last ends."""
     offsets = np.zeros(len(lengths) + 1, np.int64)
@@ -96,3 +101,8 @@ def binary_column(values: np.ndarray, offsets: np.ndarray) -> pa.Array:
 def list_column(values: np.ndarray | pa.Array, offsets: np.ndarray) -> pa.Array:
     """One Arrow list per list."""
     return pa.ListArray.from_arrays(offsets.astype(np.int32), values)
+
+
+def flat_lists(column: pa.Array) -> tuple[pa.Array, np.ndarray]:
+    """The elements of a list column and the length of each list. Null counts as empty."""
+    return column.flatten(), column.value_lengths().fill_null(0).to_numpy()

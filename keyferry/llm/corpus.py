@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# A table of this many ids takes some 40 MB in memory. Larger ones are joined through a shuffle.
-MOST_BROADCAST_IDS = 1_000_000
+# A table of this many ids takes under 50 MB in memory. Larger ones are joined through a shuffle.
+MOST_BROADCAST_IDS = 500_000
 
 
 def one_row_per_id(documents: DataFrame) -> DataFrame:
@@ -37,14 +37,14 @@ def texts_of(documents: DataFrame, **further: Column) -> DataFrame:
     )
 
 
-def with_ids(documents: DataFrame, ids: DataFrame) -> DataFrame:
-    """The documents whose `doc_id` is in `ids`."""
-    return _join_ids(documents, ids, "left_semi")
+def with_ids(documents: DataFrame, ids: DataFrame, key: str = "doc_id") -> DataFrame:
+    """The documents whose `key`, an id of fixed width, is in `ids`."""
+    return _join_ids(documents, ids, key, "left_semi")
 
 
 def without_ids(documents: DataFrame, ids: DataFrame) -> DataFrame:
     """The documents whose `doc_id` is not in `ids`."""
-    return _join_ids(documents, ids, "left_anti")
+    return _join_ids(documents, ids, "doc_id", "left_anti")
 
 
 def sample_ids(sizes: DataFrame, most_documents: int, most_bytes: int) -> list[int]:
@@ -77,8 +77,8 @@ def _text() -> Column:
     return F.coalesce(F.col("text").cast("string"), F.lit(""))
 
 
-def _join_ids(documents: DataFrame, ids: DataFrame, how: str) -> DataFrame:
-    wanted = ids.select(F.col("doc_id").alias("wanted_id"))
+def _join_ids(documents: DataFrame, ids: DataFrame, key: str, how: str) -> DataFrame:
+    wanted = ids.select(F.col(key).alias("wanted_id"))
     side = F.broadcast(wanted) if wanted.count() <= MOST_BROADCAST_IDS else wanted
-    matches = F.col("document.doc_id") == F.col("ids.wanted_id")
+    matches = F.col(f"document.{key}") == F.col("ids.wanted_id")
     return documents.alias("document").join(side.alias("ids"), matches, how)

@@ -87,6 +87,22 @@ def map_groups(
     )
 
 
+def sum_vectors(
+    rows: DataFrame, function: Callable[[pa.RecordBatch], np.ndarray], size: int
+) -> np.ndarray:
+    """The sum of the vectors of length `size` that a function makes of each batch of rows."""
+
+    def sum_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+        values = sum(map(function, batches), np.zeros(size))
+        yield {"slot": np.flatnonzero(values), "value": values[values != 0]}
+
+    sums = map_partitions(rows, sum_partition, "slot int, value double")
+    slots, values = sums.groupBy("slot").sum("value").toArrow().columns
+    total = np.zeros(size)
+    total[slots.to_numpy()] = values.to_numpy()
+    return total
+
+
 def text_slices(batches: Iterable[pa.RecordBatch], slice_bytes: int) -> Iterator[pa.RecordBatch]:
     """Cut batches between rows, so that a slice exceeds `slice_bytes` by one text at most."""
     for batch in batches:
