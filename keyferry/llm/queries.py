@@ -6,15 +6,25 @@ toxic) and `benchmark.parquet` (item_id, text). Every function takes `(spark, da
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from keyferry.llm.corpus import in_fold, with_ids
+from keyferry.llm.decontamination import flag_contaminated
+from keyferry.llm.lm_scoring import score_with_ngram_model
+from keyferry.llm.near_duplicates import find_near_duplicates
 from keyferry.llm.packing import pack_documents
+from keyferry.llm.paragraph_dedup import remove_repeated_paragraphs
+from keyferry.llm.quality_classifier import score_quality
+from keyferry.llm.quality_rules import apply_quality_rules
+from keyferry.llm.suffix_dedup import remove_repeated_passages
 from keyferry.llm.token_store import TokenStore, write_token_store
 from keyferry.llm.tokenizing import DocumentEncoder, tokenizer_file
+from keyferry.llm.toxicity import score_toxicity
 from keyferry.sources.scratch import Scratch
 
 SEQUENCE_LENGTH = 2048
+DECISION_THRESHOLD = 0.3
 
 
 def load(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
@@ -48,3 +58,60 @@ def stored_token_ids(spark: SparkSession, data_dir: str, path: str | None = None
     stored = TokenStore.open(written.path).read(spark)
     checksum = F.crc32("ids").alias("ids_crc32")
     return stored.select("doc_id", "start", "n_tokens", checksum, "n_bytes")
+
+
+def contaminated_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each document holds a benchmark item, and which one it matches best."""
+    return flag_contaminated(load(spark, data_dir, "documents"), load(spark, data_dir, "benchmark"))
+
+
+def without_repeated_paragraphs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document without the paragraphs that occur earlier, exactly or nearly."""
+    return remove_repeated_paragraphs(load(spark, data_dir, "documents"))
+
+
+def without_repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document without the passages of fifty words or more that occur earlier."""
+    return remove_repeated_passages(load(spark, data_dir, "documents"))
+
+
+def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's group of near copies, by shingles of four words."""
+    return find_near_duplicates(load(spark, data_dir, "documents"), shingle_words=4)
+
+
+def trusted_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The documents that are labelled as good."""
+    good = load(spark, data_dir, "labels").where("quality = 1")
+    return with_ids(load(spark, data_dir, "documents"), good)
+
+
+def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each document passes the quality rules, with the counts behind that."""
+    documents = load(spark, data_dir, "documents")
+    return apply_quality_rules(documents, trusted_documents(spark, data_dir))
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's learned quality. The labels of a fifth of the documents are held out."""
+    held_out = in_fold(5, 0)
+    trusted = load(spark, data_dir, "labels").where(~held_out & (F.col("quality") == 1))
+    return _with_decision(score_quality(load(spark, data_dir, "documents"), trusted), held_out)
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's learned toxicity. The labels of a quarter of the documents are held out."""
+    held_out = in_fold(4, 2)
+    labels = load(spark, data_dir, "labels").where(~held_out)
+    return _with_decision(score_toxicity(load(spark, data_dir, "documents"), labels), held_out)
+
+
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's probability under a trigram model of six sevenths of the documents."""
+    return score_with_ngram_model(load(spark, data_dir, "documents"), held_out=in_fold(7, 2))
+
+
+def _with_decision(scores: DataFrame, held_out: Column) -> DataFrame:
+    predicted = (F.col("score") >= DECISION_THRESHOLD).cast("int").alias("predicted")
+    others = [name for name in scores.columns if name not in ("doc_id", "score")]
+    return scores.select("doc_id", held_out.alias("held_out"), "score", predicted, *others)
