@@ -12,6 +12,7 @@ from __future__ import annotations
 import string
 from collections.abc import Callable
 from dataclasses import dataclass
+from functools import partial
 from typing import NamedTuple
 
 import numpy as np
@@ -38,12 +39,15 @@ class PuTraining:
     Attributes:
         prior: The share of good documents in the corpus. None estimates it.
         ridge: The penalty on the squared weights, against the loss of one trusted document.
+        steadiness: The same for the variance of the margin among trusted documents. They differ
+            from the other good ones by chance, which the model would otherwise learn.
         most_steps: The most passes over the features, for each of the two models.
         tolerance: Fitting ends when a step promises less than this gain in mean loss.
     """
 
     prior: float | None = None
-    ridge: float = 0.1
+    ridge: float = 0.01
+    steadiness: float = 50.0
     most_steps: int = 15
     tolerance: float = 5e-4
 
@@ -67,11 +71,10 @@ def score_quality(
         weights, prior = _fit(table, training)
 
         def score(batch: pa.RecordBatch) -> Columns:
-            scores = sigmoid(_matrix(batch) @ weights)
-            return {"doc_id": batch["doc_id"], "score": scores, "class_prior": 0 * scores + prior}
+            return {"doc_id": batch["doc_id"], "score": sigmoid(_matrix(batch) @ weights)}
 
-        schema = "doc_id long, score double, class_prior double"
-        return keep(map_partitions(table, lambda rows: map(score, rows), schema), "quality-scores")
+        scores = map_partitions(table, partial(map, score), "doc_id long, score double")
+        return keep(scores.withColumn("class_prior", F.lit(prior)), "quality-scores")
 
 
 def surface_features(texts: pa.Array) -> np.ndarray:
@@ -138,20 +141,39 @@ def _trusted_against_all(means: MeanLosses) -> tuple[Loss, Loss]:
 
 
 def _fit(table: DataFrame, training: PuTraining) -> tuple[np.ndarray, float]:
-    if table.where("trusted").isEmpty():
+    trusted = table.where("trusted")
+    if trusted.isEmpty():
         return np.zeros(N_FEATURES), 0.5
+    losses_at = partial(_mean_losses, table, _penalty_matrix(trusted, training))
     prior, weights = training.prior, np.zeros(N_FEATURES)
     if prior is None:
-        weights = _minimise(table, _trusted_against_all, weights, training)
+        weights = _minimise(losses_at, _trusted_against_all, weights, training)
         prior = _best_bin_estimate(table, weights)
-    return _minimise(table, non_negative_risk(prior), weights, training), prior
+    return _minimise(losses_at, non_negative_risk(prior), weights, training), prior
 
 
-def _minimise(table: DataFrame, risk: Risk, weights: np.ndarray, training: PuTraining) -> np.ndarray:
+def _penalty_matrix(trusted: DataFrame, training: PuTraining) -> np.ndarray:
+    def products(batch: pa.RecordBatch) -> np.ndarray:
+        rows = _matrix(batch)
+        return (rows.T @ rows).ravel()
+
+    # The first feature is 1, so the first row holds the number of documents and the plain sums.
+    sums = sum_vectors(trusted, products, N_FEATURES**2).reshape(N_FEATURES, N_FEATURES)
+    count, mean = sums[0, 0], sums[0] / sums[0, 0]
+    covariance = sums / count - np.outer(mean, mean)
+    return (training.ridge * np.eye(N_FEATURES) + training.steadiness * covariance) / count
+
+
+def _minimise(
+    losses_at: Callable[[np.ndarray], MeanLosses],
+    risk: Risk,
+    weights: np.ndarray,
+    training: PuTraining,
+) -> np.ndarray:
     """Newton's method with step halving. The risk is convex, as the greater of two convex sums."""
     best_value, move = np.inf, np.zeros(N_FEATURES)
     for _ in range(training.most_steps):
-        always, if_positive = risk(_mean_losses(table, weights + move, training.ridge))
+        always, if_positive = risk(losses_at(weights + move))
         value = always.value + max(if_positive.value, 0)
         if value >= best_value:
             move /= 2
@@ -165,12 +187,13 @@ def _minimise(table: DataFrame, risk: Risk, weights: np.ndarray, training: PuTra
     return weights
 
 
-def _mean_losses(table: DataFrame, weights: np.ndarray, ridge: float) -> MeanLosses:
+def _mean_losses(table: DataFrame, penalties: np.ndarray, weights: np.ndarray) -> MeanLosses:
     def sums(rows: np.ndarray) -> np.ndarray:
         margins = rows @ weights
         good = sigmoid(margins)
         hessian = (rows.T * good * (1 - good)) @ rows
-        return np.hstack([rows.sum(0), np.logaddexp(0, margins).sum(), good @ rows, hessian.ravel()])
+        loss = np.logaddexp(0, margins).sum()
+        return np.hstack([rows.sum(axis=0), loss, good @ rows, hessian.ravel()])
 
     def sum_both(batch: pa.RecordBatch) -> np.ndarray:
         rows = _matrix(batch)
@@ -183,10 +206,9 @@ def _mean_losses(table: DataFrame, weights: np.ndarray, ridge: float) -> MeanLos
 
     trusted, everyone = sum_vectors(table, sum_both, 2 * (N_FEATURES + 1) ** 2).reshape(2, -1)
     trusted_row, trusted_as_bad = means(trusted)
-    identity, strength = np.eye(N_FEATURES), ridge / trusted[0]
     # The logistic losses of the two labels differ by just the margin.
-    margin = Loss(trusted_row @ weights, trusted_row, 0 * identity)
-    penalty = Loss(strength * weights @ weights / 2, strength * weights, strength * identity)
+    margin = Loss(trusted_row @ weights, trusted_row, np.zeros_like(penalties))
+    penalty = Loss(weights @ penalties @ weights / 2, penalties @ weights, penalties)
     return MeanLosses(trusted_as_bad.plus(margin, -1), trusted_as_bad, means(everyone)[1], penalty)
 
 
