@@ -15,10 +15,11 @@ import numpy as np
 import pyarrow as pa
 from numpy.lib.stride_tricks import sliding_window_view
 
-from keyferry.llm.arrays import mix, offsets_of, ranges, sigmoid
+from keyferry.llm.arrays import mix, offsets_of, owners_of, ranges, sigmoid, starts_run
 from keyferry.llm.words import hash_spans, split_terms
 
 _PREFIX_BYTES = (4, 5, 6)
+_WINDOWS_AT_ONCE = 1 << 14
 # So many texts' worth of doubt stand against what the labels say about a bucket.
 _DOUBT = 10.0
 
@@ -70,9 +71,16 @@ class TextCnn:
         """The chance of label 1 for each whole text."""
         buckets, counts = word_buckets(texts, len(self.rows))
         laid_out, bounds = self._lay_out(self.rows[buckets], counts)
-        responses = self.filters @ self._windows(laid_out).T
-        peaks = np.maximum.reduceat(responses, bounds.ravel(), axis=1)[:, ::2].T
-        return sigmoid(self._pooled(peaks).astype(float) @ self.output)
+        n_windows = bounds[:, 1] - bounds[:, 0]
+        places = np.stack([ranges(bounds[:, 0], n_windows), owners_of(n_windows)])
+        peaks = np.full((len(counts), len(self.filters)), -np.inf)
+        for starts, owners in np.array_split(places, 1 + len(laid_out) // _WINDOWS_AT_ONCE, axis=1):
+            windows = self._windows(laid_out[starts[0] : starts[-1] + self._width])
+            responses = self.filters @ windows[starts - starts[0]].T
+            first = np.flatnonzero(starts_run(owners))
+            highest = np.maximum.reduceat(responses, first, axis=1).T
+            peaks[owners[first]] = np.maximum(peaks[owners[first]], highest)
+        return sigmoid(self._pooled(peaks) @ self.output)
 
     def gradients(
         self, texts: Sequence[np.ndarray], labels: np.ndarray
@@ -91,7 +99,8 @@ class TextCnn:
 
         errors = (sigmoid(pooled @ self.output) - labels) / len(labels)
         by_peak = errors[:, None] * self.output[:-1] * (pooled[:, :-1] > 0)
-        dense = [np.einsum("tf,tfw->fw", by_peak, windows[at]), by_peak.sum(axis=0), errors @ pooled]
+        by_filter = np.einsum("tf,tfw->fw", by_peak, windows[at])
+        dense = [by_filter, by_peak.sum(axis=0), errors @ pooled]
         touched = laid_out[at[:, :, None] + np.arange(self._width)]
         by_vector = (by_peak[:, :, None] * self.filters).reshape(*touched.shape[:3], 1, -1)
         return dense, touched, by_vector

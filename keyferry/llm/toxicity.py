@@ -17,6 +17,7 @@ from keyferry.llm.words import hash_windows
 from keyferry.operators.per_key import join_per_key
 
 _THRESHOLD_STEPS = 100
+_SCORES = "doc_id long, lang string, score double"
 
 
 @dataclass(frozen=True)
@@ -68,7 +69,7 @@ def score_toxicity(
             scores = model.value.predict(batch["text"])
             return {"doc_id": batch["doc_id"], "lang": batch["lang"], "score": scores}
 
-        scored = steps.materialize(map_texts(texts, score, "doc_id long, lang string, score double"))
+        scored = steps.materialize(map_texts(texts, score, _SCORES))
         model.destroy()
         thresholds = calibrate_thresholds(scored.join(labelled, "doc_id"), training)
         flagged = (
