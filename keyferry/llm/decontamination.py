@@ -22,6 +22,8 @@ from keyferry.llm.tasks import Columns, Steps, keep, map_texts
 from keyferry.llm.words import split_terms
 from keyferry.operators.per_key import join_per_key
 
+_ALIGNMENTS = "doc_id long, item long, score long, start long, end long"
+
 
 @dataclass(frozen=True)
 class LeakSearch:
@@ -225,7 +227,7 @@ def _seeded_passages(texts: DataFrame, seeds: DataFrame, seed_words: int) -> Dat
 def _align(texts: DataFrame, items: DataFrame, passages: DataFrame) -> DataFrame:
     seeded = with_ids(texts, passages.select("doc_id").distinct())
     tasks = with_listed(seeded, join_per_key(passages, items.select("item", "terms"), ["item"]))
-    return map_texts(tasks, _align_listed, "doc_id long, item long, score long, start long, end long")
+    return map_texts(tasks, _align_listed, _ALIGNMENTS)
 
 
 def _align_listed(batch: pa.RecordBatch) -> Columns:

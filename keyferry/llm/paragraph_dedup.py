@@ -81,7 +81,8 @@ def cluster_paragraphs(
     """
     with Steps(documents.sparkSession, "paragraphs") as steps:
         clusters = _clusters(texts_of(documents), matching, steps)
-        return keep(clusters.select("id.*", F.col("component").alias("first")), "paragraph-clusters")
+        paragraphs = clusters.select("id.*", F.col("component").alias("first"))
+        return keep(paragraphs, "paragraph-clusters")
 
 
 def _clusters(texts: DataFrame, matching: ParagraphMatching, steps: Steps) -> DataFrame:
@@ -118,7 +119,9 @@ def _paragraphs(batch: pa.RecordBatch, matching: ParagraphMatching) -> tuple[pa.
 
 def _later_excerpts(texts: DataFrame, matching: ParagraphMatching, steps: Steps) -> DataFrame:
     excerpts = steps.materialize(map_texts(texts, partial(_excerpts, matching), _EXCERPTS))
-    owners = excerpts.groupBy("key").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"))
+    owners = excerpts.groupBy("key").agg(
+        F.min("doc_id").alias("first"), F.max("doc_id").alias("last")
+    )
     shared = owners.where("first < last").drop("last")
     later = join_per_key(excerpts, shared, ["key"], "left_semi", F.col("doc_id") > F.col("first"))
     return later.drop("key")

@@ -65,7 +65,8 @@ def _label_linked(
 
     followers = members.where("count > 2 AND id != other")
     unsettled = rows_without_keys(followers, links, ["id", "other"]).select("key").distinct()
-    doubtful = steps.materialize(rows_with_keys(members, unsettled, ["key"]).select("id").distinct())
+    in_unsettled = rows_with_keys(members, unsettled, ["key"])
+    doubtful = steps.materialize(in_unsettled.select("id").distinct())
     if doubtful.isEmpty():
         return connected_groups(links, steps)
     return _label_exactly(with_ids(sets, doubtful, "id"), links, percent, steps)
@@ -87,7 +88,8 @@ def _label_exactly(sets: DataFrame, links: DataFrame, percent: int, steps: Steps
     )
     apart = (F.col("label") != F.col("partner.label")) & _can_reach(percent)
     pairs = join_per_key(led, outsiders, ["key"], where=apart)
-    late = steps.materialize(_confirm(pairs.withColumn("other", F.col("partner.id")), sets, percent))
+    candidates = pairs.select("id", F.col("partner.id").alias("other"))
+    late = steps.materialize(_confirm(candidates, sets, percent))
     if late.isEmpty():
         return labels
     return connected_groups(labels.union(late), steps)

@@ -63,8 +63,8 @@ def find_minimisers(words: Words, anchor_words: int, passage_words: int) -> Mini
     first = np.flatnonzero(starts_run(chosen))
     at = chosen[first]
     owner = words.offsets.searchsorted(at, "right") - 1
-    n_passages = np.diff(first, append=len(chosen))
-    return Minimisers(owner, at - words.offsets[owner], anchors[at], at - passages[first], n_passages)
+    lead, n_passages = at - passages[first], np.diff(first, append=len(chosen))
+    return Minimisers(owner, at - words.offsets[owner], anchors[at], lead, n_passages)
 
 
 def with_listed(texts: DataFrame, rows: DataFrame, how: str = "inner") -> DataFrame:

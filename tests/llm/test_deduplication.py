@@ -121,7 +121,8 @@ def test_edited_paragraphs_and_pasted_passages_go_and_the_rest_stays(spark):
     assert found.pop(2)["text"] == f"{own[2]}\n{own[3]}"
     cut = removed_positions(found.pop(3))
     assert len(cut) >= 30 and cut <= set(range(90, 141))
-    assert {n: row["text"] for n, row in found.items()} == {n: t or "" for n, t in untouched.items()}
+    remaining = {doc_id: row["text"] for doc_id, row in found.items()}
+    assert remaining == {doc_id: text or "" for doc_id, text in untouched.items()}
 
 
 @pytest.mark.parametrize(
@@ -157,7 +158,8 @@ def test_cutting_keeps_the_line_ends_of_what_remains(spark):
         (0, 6): "",
     }
     texts = documents(spark, dict.fromkeys(range(len(cuts)), "é b\nc d\ne f\n"))
-    spans = frame(spark, [(n, *cut) for n, cut in enumerate(cuts)], "doc_id long, start int, end int")
+    rows = [(doc_id, *cut) for doc_id, cut in enumerate(cuts)]
+    spans = frame(spark, rows, "doc_id long, start int, end int")
     remaining = rows_of(remove_spans(texts, spans).orderBy("doc_id"))
     assert [row["text"] for row in remaining] == list(cuts.values())
 

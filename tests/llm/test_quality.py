@@ -65,7 +65,8 @@ def test_the_likelihood_ratio_rejects_junk_and_keeps_prose(spark, texts):
     assert {doc_id for doc_id, row in found.items() if row["kept"]} == set(range(N_GOOD))
 
     cells = [hashed_ngrams(pa.array([text]), rules.buckets)[0] for text in texts.values()]
-    trusted, raw = (np.bincount(np.hstack(c), minlength=rules.buckets) for c in (cells[:400], cells))
+    trusted = np.bincount(np.hstack(cells[:400]), minlength=rules.buckets)
+    raw = np.bincount(np.hstack(cells), minlength=rules.buckets)
     added = rules.smoothing / trusted.sum()
     ratios = np.log(trusted / trusted.sum() + added) - np.log(raw / raw.sum() + added)
     expected = [ratios[its_cells].mean() for its_cells in cells]

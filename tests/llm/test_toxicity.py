@@ -81,4 +81,5 @@ def test_each_language_gets_the_threshold_that_suits_its_scores(spark):
 @pytest.mark.parametrize("texts", [{}, {1: "one", 2: None}])
 def test_without_toxic_examples_all_get_the_smoothed_share(spark, texts):
     found = by_id(score_toxicity(documents(spark, texts), frame(spark, [(1, 0), (2, 0)], LABELS)))
-    assert {n: row["score"] for n, row in found.items()} == pytest.approx(dict.fromkeys(texts, 0.25))
+    scores = {doc_id: row["score"] for doc_id, row in found.items()}
+    assert scores == pytest.approx(dict.fromkeys(texts, 0.25))

@@ -97,7 +97,8 @@ def test_alignments_equal_the_textbook_table(pairs):
 
     found = align_pairs(*map(stretches, zip(*pairs)))
     for (item, passage), (score, start, end) in zip(pairs, found.T):
-        assert score == best_local_score(item, passage) == best_local_score(item, passage[start:end])
+        assert score == best_local_score(item, passage)
+        assert score == best_local_score(item, passage[start:end])
 
 
 @quickly
