@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import re
 import uuid
 
 from py4j.java_gateway import JavaObject
-from pyspark.sql import SparkSession
+from pyspark.sql import Column, SparkSession
+from pyspark.sql import functions as F
 
 # Longer listings are fetched as a frame instead of entry by entry.
 _SHORT_LISTING = 200
@@ -23,21 +25,36 @@ def any_matches(spark: SparkSession, glob: str) -> bool:
     return bool(file_system.globStatus(pattern))
 
 
-def list_files(spark: SparkSession, path: str) -> dict[str, int]:
-    """Path and size of the visible files directly in a folder, or of the one file named."""
+def list_files(spark: SparkSession, path: str, subfolders: str | None = None) -> dict[str, int]:
+    """Path and size of the visible files directly in a folder, or of the one file named.
+
+    Args:
+        subfolders: A glob, to list the folders of such names within the folder instead.
+    """
+    glob = f"{literal(path)}/{subfolders}" if subfolders else literal(path)
     file_system, location = _resolve(spark, path)
-    entries = file_system.listStatus(location) if file_system.exists(location) else []
+    if subfolders:
+        entries = file_system.globStatus(_resolve(spark, f"{glob}/*")[1]) or []
+    else:
+        entries = file_system.listStatus(location) if file_system.exists(location) else []
     if len(entries) > _SHORT_LISTING:
-        folder = qualified(spark, path)
-        found = spark.read.load(path, "binaryFile").select("path", "length").collect()
-        return {file: size for file, size in found if file == f"{folder}/{base_name(file)}"}
+        depth = entries[0].getPath().toString().count("/")
+        found = spark.read.load(glob, "binaryFile").select("path", "length").collect()
+        return {file: size for file, size in found if file.count("/") == depth}
     sizes = {entry.getPath().toString(): entry.getLen() for entry in entries if entry.isFile()}
     return {file: size for file, size in sizes.items() if base_name(file)[0] not in "._"}
 
 
+def last_folder(spark: SparkSession, parent: str) -> str | None:
+    """The name of the last visible folder in a folder."""
+    file_system, pattern = _resolve(spark, f"{literal(parent)}/[^._]*")
+    last_first = reversed(file_system.globStatus(pattern) or [])
+    return next((entry.getPath().getName() for entry in last_first if entry.isDirectory()), None)
+
+
 def last_numbered(spark: SparkSession, folder: str) -> str | None:
     """The path of the last file or folder in a folder whose name starts with a digit."""
-    file_system, pattern = _resolve(spark, f"{folder}/[0-9]*")
+    file_system, pattern = _resolve(spark, f"{literal(folder)}/[0-9]*")
     in_order = file_system.globStatus(pattern)
     return in_order[-1].getPath().toString() if in_order else None
 
@@ -48,6 +65,16 @@ def qualified(spark: SparkSession, path: str) -> str:
     return file_system.makeQualified(location).toString()
 
 
+def literal(path: str) -> str:
+    """A glob that matches just this path. Spark's readers take every path as a glob."""
+    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
+
+
+def source_path() -> Column:
+    """The `qualified` path of the file that a row is read from. Spark gives it URL-encoded."""
+    return F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B")))
+
+
 def base_name(path: str) -> str:
     """The last part of a path."""
     return path.rsplit("/", 1)[-1]
@@ -102,13 +129,15 @@ class OwnFolder:
         self._spark = spark
         self.path = f"{parent}/{label}-{uuid.uuid4().hex}"
 
-    def files(self) -> dict[str, int]:
-        """Path and size of the visible files in the folder."""
-        return list_files(self._spark, self.path)
+    def files(self, subfolders: str | None = None) -> dict[str, int]:
+        """Path and size of the visible files in the folder, as `list_files` gives them."""
+        return list_files(self._spark, self.path, subfolders)
 
-    def remove_file(self, name: str) -> None:
-        """Remove one file of the folder."""
-        file_system, location = _resolve(self._spark, f"{self.path}/{base_name(name)}")
+    def remove_file(self, path: str) -> None:
+        """Remove one of the folder's `files`."""
+        if not path.startswith(f"{qualified(self._spark, self.path)}/"):
+            raise ValueError(f"{path} is not in {self.path}")
+        file_system, location = _resolve(self._spark, path)
         file_system.delete(location, False)
 
     def remove(self) -> None:

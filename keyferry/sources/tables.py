@@ -9,20 +9,30 @@ from __future__ import annotations
 
 import json
 import math
+from collections import Counter
 from collections.abc import Callable, Collection, Sequence
 from dataclasses import dataclass, field
+from functools import cached_property
 from typing import Any
+from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from keyferry.functions.types import reads_as
 from keyferry.model import LayoutError
 from keyferry.sources import files
+from keyferry.sources.scratch import Scratch
+
+# The path of the file that holds a row, while the files of a change are searched for.
+FILE = "_file"
 
 _MEGABYTE = 1024 * 1024
 # The range within which a table's file size follows from its own size.
 _FILE_BYTES = (8 * _MEGABYTE, 256 * _MEGABYTE)
+_PARTITION = "partition_value"
+_CLUSTERED_BY = "clustered_by"
 
 RowFilter = Callable[[DataFrame], DataFrame]
 
@@ -41,6 +51,21 @@ class Version:
         """The size of all files together."""
         return sum(self.files.values())
 
+    def to_json(self, folder: str) -> str:
+        """The record of this version. Paths within the folder are relative, so it can be copied."""
+        own = {file.replace(f"{folder}/", "./", 1): size for file, size in self.files.items()}
+        return json.dumps(vars(self) | {"schema": self.schema.jsonValue(), "files": own})
+
+    @classmethod
+    def from_json(cls, text: str, folder: str) -> Version:
+        """The version in a record of the given folder."""
+        record = json.loads(text)
+        sizes = {
+            folder + file[1:] if file.startswith("./") else file: size
+            for file, size in record["files"].items()
+        }
+        return cls(record["number"], StructType.fromJson(record["schema"]), sizes, record["notes"])
+
 
 @dataclass(frozen=True)
 class Part:
@@ -62,6 +87,8 @@ class StoredTable:
             table, so that every core of the cluster can have a file to work on.
         audit: Called with the rows of each new version after they are written and before they
             are published. By raising an error it keeps the table as it was.
+        partition_by: A plain value, such as a date, by which rows are written to separate folders,
+            so that `partitions` can pass over some.
     """
 
     def __init__(
@@ -71,9 +98,11 @@ class StoredTable:
         *,
         target_file_bytes: int | None = None,
         audit: Callable[[DataFrame], None] | None = None,
+        partition_by: Column | None = None,
     ) -> None:
         self.spark = spark
         self.path = path.rstrip("/")
+        self.partition_by = partition_by
         self._target_file_bytes = target_file_bytes
         self._audit = audit
         self._written: dict[files.OwnFolder, set[str]] = {}
@@ -86,8 +115,7 @@ class StoredTable:
         if path is None:
             return Version()
         if files.base_name(path) != _record_name(self._last_read.number):
-            record = json.loads(files.read_text(self.spark, path))
-            self._last_read = Version(**{**record, "schema": StructType.fromJson(record["schema"])})
+            self._last_read = Version.from_json(files.read_text(self.spark, path), self._root)
         return self._last_read
 
     def exists(self) -> bool:
@@ -99,6 +127,10 @@ class StoredTable:
         version = self.version()
         return version.total_bytes <= self._file_bytes(version)
 
+    def is_rewritten_whole(self) -> bool:
+        """Whether the table is cheaper to rewrite than to search for the files of a change."""
+        return len(self.version().files) <= 1 or self.is_small()
+
     def read(self) -> DataFrame:
         """The rows of the published version."""
         return self.whole().rows
@@ -119,23 +151,31 @@ class StoredTable:
         names and is copied instead. A given schema may add columns, which read as null.
         """
         reader = self.spark.read.schema(schema) if schema else self.spark.read
-        rows = reader.parquet(parquet_path)
+        rows = reader.parquet(files.literal(parquet_path))
         data = files.list_files(self.spark, parquet_path) or self._write(rows)
         self._publish(self._blank_version(), schema or rows.schema, data, {})
 
-    def append(self, rows: DataFrame, **notes: Any) -> None:
-        """Add rows, creating the table if need be. New columns read as null in older rows."""
+    def append(self, rows: DataFrame, **notes: Any) -> DataFrame:
+        """Add rows, creating the table if need be, and return them as they are stored.
+
+        They may add columns, which read as null in older rows, and may widen numeric ones.
+        """
         version = self.version()
-        stored = {column.name: column.dataType.simpleString() for column in version.schema}
-        if retyped := [name for name, kind in rows.dtypes if stored.get(name, kind) != kind]:
+        columns = {column.name: column for column in (*version.schema, *rows.schema)}
+        if retyped := [
+            stored.name
+            for stored in version.schema
+            if not reads_as(stored.dataType, columns[stored.name].dataType)
+        ]:
             raise LayoutError(f"{self.path} holds {', '.join(retyped)} in another type")
-        added = [column for column in rows.schema if column.name not in stored]
-        schema = StructType([*version.schema, *added])
-        self._publish(version, schema, version.files | self._write(rows), notes)
+        schema, added = StructType(list(columns.values())), self._write(rows)
+        self._publish(version, schema, version.files | added, notes)
+        return self._scan(schema, added)
 
     def replace(self, rows: DataFrame, **notes: Any) -> None:
         """Make these rows the whole table. They may be computed from the table itself."""
-        self._publish(self.version(), rows.schema, self._write(rows), notes)
+        version = self.version()
+        self._publish(version, rows.schema, self._rewrite(version, rows, notes), notes)
 
     def whole(self) -> Part:
         """All files of the table. Spark looks them up once per version."""
@@ -144,18 +184,32 @@ class StoredTable:
             self._whole = self._part(version, version.files)
         return self._whole
 
+    def read_with_files(self) -> DataFrame:
+        """The rows of the published version, each with its `FILE`."""
+        return self.read().withColumn(FILE, files.source_path())
+
     def part_with(self, affected: RowFilter) -> Part:
         """The files that hold affected rows, so that a change can leave the others untouched.
 
-        Spark reads no more columns for this search than the filter uses. A small table is cheaper
-        to rewrite than to search, and is returned whole.
+        Spark reads no more columns for this search than the filter uses.
         """
-        whole = self.whole()
-        if len(whole.files) <= 1 or self.is_small():
-            return whole
-        found = affected(whole.rows.withColumn("_file", F.col("_metadata.file_name")))
-        names = {name for (name,) in found.select("_file").distinct().collect()}
-        return self._part(whole.version, [f for f in whole.files if files.base_name(f) in names])
+        if self.is_rewritten_whole():
+            return self.whole()
+        return self.part_named(affected(self.read_with_files()))
+
+    def part_named(self, found: DataFrame) -> Part:
+        """The files in a frame's column `FILE`. A file that the table lacks is refused."""
+        version = self._existing_version()
+        paths = {path for (path,) in found.select(FILE).distinct().collect()}
+        if unknown := paths - version.files.keys():
+            raise FileNotFoundError(f"{min(unknown)} is not a file of {self.path}")
+        return self._part(version, paths)
+
+    def partitions(self, wanted: Callable[[str], bool]) -> Part:
+        """The files whose `partition_by` value is wanted, and those written without one."""
+        version = self._existing_version()
+        values = {file: _partition_of(file) for file in version.files}
+        return self._part(version, [f for f, value in values.items() if not value or wanted(value)])
 
     def replace_part(self, part: Part, rows: DataFrame, **notes: Any) -> None:
         """Put these rows in place of all rows of the part.
@@ -163,31 +217,36 @@ class StoredTable:
         They may add columns. They may change the types of columns only if the part is `whole`.
         """
         kept = {file: size for file, size in part.version.files.items() if file not in part.files}
-        self._publish(part.version, rows.schema, kept | self._write(rows), notes)
+        written = self._rewrite(part.version, rows, notes)
+        self._publish(part.version, rows.schema, kept | written, notes)
 
     def compact(self, tolerated_files: int = 1) -> None:
         """Merge the files far below the target size, then drop superseded files.
 
         Only files that this object wrote are dropped, once no published version needs them.
         Those of earlier runs stay, and `unused_files` lists them.
+
+        Args:
+            tolerated_files: So many small files of one partition are left as they are.
         """
         version = self._existing_version()
         file_bytes = self._file_bytes(version)
         small = {file: size for file, size in version.files.items() if size < file_bytes / 4}
-        if len(small) > tolerated_files:
-            part = self._part(version, small)
-            self.replace_part(part, part.rows.coalesce(math.ceil(sum(small.values()) / file_bytes)))
+        per_partition = Counter(map(_partition_of, small))
+        crowded = [file for file in small if per_partition[_partition_of(file)] > tolerated_files]
+        if crowded:
+            part = self._part(version, crowded)
+            file_count = math.ceil(sum(small[file] for file in crowded) / file_bytes)
+            self.replace_part(part, part.rows.coalesce(file_count))
         self._drop_superseded()
 
     def cluster(self, columns: Sequence[str]) -> None:
         """Rewrite the whole table so that each file holds one range of these columns.
 
         Clustered by key, a table whose changes go to its newest keys has most files left alone.
+        The files that later changes rewrite are cut into ranges too.
         """
-        whole = self.whole()
-        file_count = max(1, math.ceil(whole.version.total_bytes / self._file_bytes(whole.version)))
-        ranges = whole.rows.repartitionByRange(file_count, *columns)
-        self.replace_part(whole, ranges.sortWithinPartitions(*columns))
+        self.replace(self.read(), **{_CLUSTERED_BY: list(columns)})
         self._drop_superseded()
 
     def unused_files(self) -> list[str]:
@@ -195,9 +254,13 @@ class StoredTable:
         version = self._existing_version()
         in_use = {files.base_name(file) for file in version.files}
         reader = self.spark.read.schema(version.schema).option("recursiveFileLookup", True)
-        present = reader.parquet(self.path).inputFiles()
+        present = map(unquote, reader.parquet(files.literal(self.path)).inputFiles())
         return sorted(file for file in present if files.base_name(file) not in in_use)
 
+    @cached_property
+    def _root(self) -> str:
+        return files.qualified(self.spark, self.path)
+
     def _existing_version(self) -> Version:
         version = self.version()
         if not version.number:
@@ -218,31 +281,47 @@ class StoredTable:
         if not paths:
             nulls = [F.lit(None).cast(column.dataType).alias(column.name) for column in schema]
             return self.spark.range(1).select(*nulls).limit(0)
-        return self.spark.read.schema(schema).parquet(*paths)
+        return self.spark.read.schema(schema).parquet(*map(files.literal, paths))
 
     def _part(self, version: Version, paths: Collection[str]) -> Part:
         return Part(version, frozenset(paths), self._scan(version.schema, paths))
 
+    def _rewrite(self, base: Version, rows: DataFrame, notes: dict) -> dict[str, int]:
+        """Write rows that replace others, in ranges of the table's clustering if it has one."""
+        columns = (base.notes | notes).get(_CLUSTERED_BY)
+        if not columns:
+            return self._write(rows)
+        with Scratch(self.spark, "unsorted") as scratch:
+            unsorted = scratch.materialize(rows)
+            file_count = math.ceil(sum(scratch.files("*").values()) / self._file_bytes(base))
+            ranges = unsorted.repartitionByRange(file_count, *columns)
+            return self._write_as_it_is(ranges.sortWithinPartitions(*columns))
+
+    def _arranged(self, rows: DataFrame) -> DataFrame:
+        if self.partition_by is None:
+            return rows
+        return rows.withColumn(_PARTITION, self.partition_by).hint("rebalance", _PARTITION)
+
     def _write(self, rows: DataFrame) -> dict[str, int]:
+        return self._write_as_it_is(self._arranged(rows))
+
+    def _write_as_it_is(self, rows: DataFrame) -> dict[str, int]:
         folder = files.OwnFolder(self.spark, self.path, "data")
         self._written[folder] = set()
-        rows.write.parquet(folder.path)
-        sizes = folder.files()
+        is_partitioned = _PARTITION in rows.columns
+        rows.write.parquet(folder.path, partitionBy=_PARTITION if is_partitioned else None)
+        sizes = folder.files(f"{_PARTITION}=*" if is_partitioned else None)
         self._written[folder].update(sizes)
         return sizes
 
     def _publish(self, base: Version, schema: StructType, data: dict, notes: dict) -> None:
         if self._audit:
             self._audit(self._scan(schema, data))
-        number = base.number + 1
-        record = {
-            "number": number,
-            "schema": schema.jsonValue(),
-            "files": data,
-            "notes": base.notes | notes,
-        }
-        path = f"{self.path}/_versions/{_record_name(number)}"
-        files.create_text(self.spark, path, json.dumps(record))
+        self._record(Version(base.number + 1, schema, data, base.notes | notes))
+
+    def _record(self, version: Version) -> None:
+        path = f"{self.path}/_versions/{_record_name(version.number)}"
+        files.create_text(self.spark, path, version.to_json(self._root))
 
     def _drop_superseded(self) -> None:
         in_use = set(self.version().files)
@@ -258,3 +337,7 @@ class StoredTable:
 
 def _record_name(number: int) -> str:
     return f"{number:012d}.json"
+
+
+def _partition_of(file: str) -> str:
+    return file.split("/")[-2].partition(f"{_PARTITION}=")[2]

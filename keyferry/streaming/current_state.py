@@ -18,7 +18,8 @@ from keyferry.operators.per_key import (
 from keyferry.sources.scratch import Scratch
 from keyferry.sources.tables import StoredTable
 from keyferry.streaming.halves import completed_moves, keyed_images
-from keyferry.streaming.increments import awaits, for_each_increment, log_once, tidy
+from keyferry.streaming.increments import append_once, awaits, for_each_increment, log_once, tidy
+from keyferry.streaming.logs import KeyedLog, SequenceLog
 
 
 class CurrentState:
@@ -26,7 +27,8 @@ class CurrentState:
 
     Unlike the batch routine, the result does not depend on the order of the changes or on where
     increments are cut. For that, moves and the images that they hide are remembered beside the
-    table, where they go on outranking any older change that comes late.
+    table, where they go on outranking any older change that comes late. Each is logged once, and
+    an increment reads only the buckets of its own keys.
 
     Args:
         table: An existing table with the feed's columns, for example its full load.
@@ -37,9 +39,9 @@ class CurrentState:
         self._table = table
         self._key = key
         self._checkpoint = f"{work_folder}/progress"
-        self._halves = StoredTable(table.spark, f"{work_folder}/halves")
-        self._moves = StoredTable(table.spark, f"{work_folder}/moves")
-        self._hidden = StoredTable(table.spark, f"{work_folder}/hidden")
+        self._halves = SequenceLog(table.spark, f"{work_folder}/halves")
+        self._moves = KeyedLog(table.spark, f"{work_folder}/moves", key.columns)
+        self._hidden = KeyedLog(table.spark, f"{work_folder}/hidden", key.columns)
 
     def writer(self, changes: DataFrame) -> DataStreamWriter:
         """The streaming job."""
@@ -53,26 +55,35 @@ class CurrentState:
         self._hidden.create_if_missing(changes.schema)
         with Scratch(self._table.spark, "increment") as scratch:
             moves = completed_moves(changes, increment, self._key, self._halves, scratch)
-            bare_moves = moves.select(*keys, change_place(moves).alias("_move"))
-            moved = log_once(self._moves, bare_moves, increment)
+            moved = log_once(self._moves, self._decisive(moves), increment)
             images = keyed_images(changes, self._key)
             touched = images.select(*keys).union(moved.select(*keys)).distinct()
 
             part = self._table.part_with(lambda rows: rows_with_keys(rows, touched, keys))
-            known = part.rows.unionByName(self._hidden.read().select(*changes.columns))
-            contenders = images.unionByName(rows_with_keys(known, touched, keys))
-            leaders = scratch.materialize(greatest_per_key(contenders, keys, RANK))
-            hidden = log_once(self._hidden, self._superseded(leaders), increment)
+            hidden_before = self._hidden.near(touched).select(*changes.columns)
+            known = rows_with_keys(part.rows.unionByName(hidden_before), touched, keys)
+            leaders = scratch.materialize(greatest_per_key(images.unionByName(known), keys, RANK))
+            left = scratch.materialize(self._superseded_keys(leaders))
+            newly_hidden = rows_with_keys(leaders, left, keys).subtract(hidden_before)
+            append_once(self._hidden, newly_hidden, increment)
 
             others = rows_without_keys(part.rows, leaders, keys)
-            visible = rows_without_keys(leaders, hidden, keys)
+            visible = rows_without_keys(leaders, left, keys)
             self._table.replace_part(part, others.unionByName(visible), increment=increment)
         tidy(self._table, self._halves, self._moves, self._hidden)
 
-    def _superseded(self, leaders: DataFrame) -> DataFrame:
-        """The leaders whose key has a move with a greater sequence and no earlier time."""
+    def _decisive(self, moves: DataFrame) -> DataFrame:
+        """Key and place of each key's last move, and of any that the source's clock put later."""
+        keys = self._key.columns
+        places = moves.select(*keys, change_place(moves).alias("_move"))
+        last = places.groupBy(*keys).agg(F.max("_move").alias("_last"))
+        matters = (F.col("_move") == F.col("_last")) | (F.col("_move.time") > F.col("_last.time"))
+        return join_per_key(places, last, keys, "left_semi", matters)
+
+    def _superseded_keys(self, leaders: DataFrame) -> DataFrame:
+        """The keys whose leader is followed by a move: a greater sequence, and no earlier time."""
         keys = self._key.columns
         places = leaders.select(*keys, change_place(leaders).alias("_leader"))
         hides = supersedes(F.col("_move"), F.col("_leader"))
-        left = join_per_key(self._moves.read(), places, keys, "left_semi", hides)
-        return rows_with_keys(leaders, left.select(*keys).distinct(), keys)
+        left = join_per_key(self._moves.near(leaders), places, keys, "left_semi", hides)
+        return left.select(*keys).distinct()

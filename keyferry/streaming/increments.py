@@ -60,7 +60,9 @@ def append_once(table: StoredTable, rows: DataFrame, increment: int, **notes: An
 
 def log_once(log: StoredTable, rows: DataFrame, increment: int) -> DataFrame:
     """`append_once` with the column `INCREMENT` added. Returns the increment's rows as stored."""
-    append_once(log, rows.withColumn(INCREMENT, F.lit(increment).cast("long")), increment)
+    if awaits(log, increment):
+        numbered = rows.withColumn(INCREMENT, F.lit(increment).cast("long"))
+        return log.append(numbered, increment=increment)
     return log.read().where(F.col(INCREMENT) == increment)
 
 

@@ -15,6 +15,7 @@ from keyferry.sources.scratch import Scratch
 from keyferry.sources.tables import StoredTable
 from keyferry.streaming.halves import new_steps
 from keyferry.streaming.increments import awaits, for_each_increment, tidy
+from keyferry.streaming.logs import SequenceLog
 
 
 class LiveTotals:
@@ -31,7 +32,7 @@ class LiveTotals:
         self._totals = totals
         self._key = key
         self._checkpoint = f"{work_folder}/progress"
-        self._halves = StoredTable(totals.table.spark, f"{work_folder}/halves")
+        self._halves = SequenceLog(totals.table.spark, f"{work_folder}/halves")
         self._last_steps = StoredTable(totals.table.spark, f"{work_folder}/last_steps")
 
     def writer(self, changes: DataFrame, full_load: DataFrame) -> DataStreamWriter:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import shutil
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -12,6 +13,7 @@ from pyspark.sql import functions as F
 from keyferry import LayoutError, StoredTable
 from keyferry.sources import files
 from keyferry.sources.scratch import CHECKPOINT_SETTING, Scratch, shared_folder
+from keyferry.sources.tables import FILE
 from tests.support.compare import tuples_of
 
 
@@ -102,6 +104,28 @@ def test_clustering_confines_a_range_of_keys_to_few_files(spark, tmp_path):
     assert ids(table) == list(range(2000))
 
 
+def test_a_clustered_table_stays_clustered_when_it_is_rewritten(spark, tmp_path):
+    table = StoredTable(spark, str(tmp_path), target_file_bytes=2000)
+    table.create(numbers(spark, 0, 2000))
+    table.cluster(["id"])
+    table.replace_part(table.whole(), table.read().repartition(6))
+    assert len(table.part_with(lambda rows: rows.where("id >= 1950")).files) == 1
+    assert len(table.version().files) > 2
+
+
+def test_a_file_that_is_not_in_the_table_is_refused(spark, table):
+    table.create(numbers(spark, 0, 2))
+    with pytest.raises(FileNotFoundError, match="elsewhere"):
+        table.part_named(spark.range(1).select(F.lit("elsewhere").alias(FILE)))
+
+
+def test_a_copied_table_stands_on_its_own(spark, table, tmp_path):
+    table.create(numbers(spark, 0, 2))
+    copy = StoredTable(spark, str(shutil.copytree(table.path, tmp_path / "copy")))
+    assert ids(copy) == [0, 1]
+    assert all("/copy/" in file for file in copy.read().inputFiles())
+
+
 def test_a_stopped_compaction_leaves_the_table_whole(spark, table):
     def stop(_rows):
         raise InterruptedError
