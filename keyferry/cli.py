@@ -8,22 +8,22 @@ import json
 import logging
 import sys
 from collections.abc import Callable, Sequence
-from dataclasses import fields
+from dataclasses import fields, replace
 from datetime import UTC, datetime
 
 from pyspark.sql import SparkSession
 
 from keyferry.functions.times import utc_now
-from keyferry.jobs.landing import load_landed_files
+from keyferry.jobs.landing import load_and_update, load_landed_files
 from keyferry.jobs.routine import Outcome, run_jobs
 from keyferry.jobs.update import UpdateOptions
-from keyferry.model import ARRIVED_AT, STAMPED_AT, LayoutError
+from keyferry.model import ARRIVED_AT, STAMPED_AT, FeedFormat, LayoutError
 from keyferry.plans import find_plans
 from keyferry.session import build_session
 from keyferry.sources.lake import Lake, TableJob, read_jobs
 from keyferry.sources.tables import StoredTable
 
-_WATERMARK_COLUMNS = {"run-time": STAMPED_AT, "arrival": ARRIVED_AT}
+_WATERMARK_COLUMNS = {"run-time": STAMPED_AT, "arrival": ARRIVED_AT, "noted": None}
 
 Command = Callable[[SparkSession, argparse.Namespace], int]
 
@@ -52,10 +52,18 @@ def _update_all(spark: SparkSession, parsed: argparse.Namespace) -> int:
 def _load(spark: SparkSession, parsed: argparse.Namespace) -> int:
     """Load a source table's newly landed JSON files into its raw table and its full load."""
     lake, arrived_at = Lake(spark, parsed.lake), parsed.run_time or utc_now()
-    print(json.dumps({"loaded_files": load_landed_files(lake, _job(parsed), arrived_at)}))
+    print(json.dumps(vars(load_landed_files(lake, _job(parsed), arrived_at))))
     return 0
 
 
+def _sync(spark: SparkSession, parsed: argparse.Namespace) -> int:
+    """Load a source table's newly landed files, and apply every change not yet applied."""
+    lake, job = Lake(spark, parsed.lake, in_catalog=parsed.catalog), _job(parsed)
+    loaded, report = load_and_update(lake, job, parsed.run_time or utc_now(), _options(parsed))
+    print(json.dumps({"table": job.target_folder, **vars(loaded), **vars(report)}, default=str))
+    return int(report.outcome is Outcome.FAILED)
+
+
 def _compact(spark: SparkSession, parsed: argparse.Namespace) -> int:
     """Merge a stored table's small files, and list the files that it no longer needs."""
     table = StoredTable(spark, parsed.path, target_file_bytes=parsed.target_file_bytes)
@@ -83,22 +91,27 @@ def _plan(spark: SparkSession, parsed: argparse.Namespace) -> int:
 def _run_and_report(
     spark: SparkSession, jobs: dict[int, TableJob], parsed: argparse.Namespace
 ) -> int:
-    options = UpdateOptions(
-        watermark_column=_WATERMARK_COLUMNS[parsed.watermark],
+    options = replace(_options(parsed), watermark_column=_WATERMARK_COLUMNS[parsed.watermark])
+    lake = Lake(spark, parsed.lake, parsed.raw_format, parsed.catalog)
+    reports = run_jobs(lake, jobs, parsed.run_time or utc_now(), options)
+    for job_id, report in reports.items():
+        print(json.dumps({"table": jobs[job_id].target_folder, **vars(report)}, default=str))
+    return int(any(report.outcome is Outcome.FAILED for report in reports.values()))
+
+
+def _options(parsed: argparse.Namespace) -> UpdateOptions:
+    return UpdateOptions(
         protect=tuple(parsed.protect),
         require_keys=parsed.require_keys,
         compare_keys=parsed.compare_keys,
+        masks_by_file=parsed.masks_by_file,
         publish_feed=parsed.publish_feed,
     )
-    lake = Lake(spark, parsed.lake, parsed.raw_format)
-    reports = run_jobs(lake, jobs, parsed.run_time or utc_now(), options)
-    for job_id, report in reports.items():
-        print(json.dumps({"table": jobs[job_id].target_folder, **vars(report)}, default=str))
-    return int(any(report.outcome is Outcome.FAILED for report in reports.values()))
 
 
 def _job(parsed: argparse.Namespace) -> TableJob:
-    return TableJob(**{field.name: getattr(parsed, field.name, "") for field in fields(TableJob)})
+    job = TableJob(**{field.name: getattr(parsed, field.name, "") for field in fields(TableJob)})
+    return replace(job, feed_format=FeedFormat(parsed.iso_times, parsed.sized_integers))
 
 
 def _utc_time(text: str) -> datetime:
@@ -118,19 +131,26 @@ def _parser() -> argparse.ArgumentParser:
     update = add("update", _update)
     _add_lake(update)
     _add_source_table(update)
-    update.add_argument("--keys", dest="key_list", required=True, help="comma-separated columns")
-    update.add_argument("--ods-database", required=True, help="the database to keep the table in")
+    _add_target_table(update)
+    _add_raw_options(update)
     _add_update_options(update)
 
     update_all = add("update-all", _update_all)
     _add_lake(update_all)
     update_all.add_argument("--jobs", required=True, help="a parquet table with one row per job")
+    _add_raw_options(update_all)
     _add_update_options(update_all)
 
     load = add("load", _load)
     _add_lake(load)
     _add_source_table(load)
 
+    sync = add("sync", _sync)
+    _add_lake(sync)
+    _add_source_table(sync)
+    _add_target_table(sync)
+    _add_update_options(sync)
+
     compact = add("compact", _compact)
     compact.add_argument("path", help="the table's folder")
     compact.add_argument("--target-file-bytes", type=int, help="default: by the table's size")
@@ -154,15 +174,35 @@ def _add_source_table(parser: argparse.ArgumentParser) -> None:
     parser.add_argument("--source-database", required=True)
     parser.add_argument("--owner", required=True, help="the table's schema in the source")
     parser.add_argument("--table-name", required=True, help="as spelled in its landed folder")
+    parser.add_argument(
+        "--iso-times", action="store_true", help="read times with T, any decimals or a zone"
+    )
+    parser.add_argument(
+        "--sized-integers", action="store_true", help="keep the manifest's integer widths"
+    )
 
 
-def _add_update_options(parser: argparse.ArgumentParser) -> None:
+def _add_target_table(parser: argparse.ArgumentParser) -> None:
+    parser.add_argument("--keys", dest="key_list", required=True, help="comma-separated columns")
+    parser.add_argument("--ods-database", required=True, help="the database to keep the table in")
+
+
+def _add_raw_options(parser: argparse.ArgumentParser) -> None:
     parser.add_argument("--raw-format", default="parquet", help="a Spark format, such as orc")
     parser.add_argument(
         "--watermark",
         choices=_WATERMARK_COLUMNS,
         default="run-time",
-        help="start at the last run's time, or at the newest arrival that it applied",
+        help="start at the last run's time, its newest applied arrival, or the end of its batch",
+    )
+
+
+def _add_update_options(parser: argparse.ArgumentParser) -> None:
+    parser.add_argument(
+        "--catalog", action="store_true", help="keep the table in the session's catalog"
+    )
+    parser.add_argument(
+        "--masks-by-file", action="store_true", help="read masks by their own file's manifest"
     )
     parser.add_argument(
         "--protect", nargs="*", default=[], help="columns to keep although the feed lacks them"

@@ -8,8 +8,10 @@ from operator import and_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DecimalType, IntegralType
 
 from keyferry.functions.masks import marks_any
+from keyferry.functions.types import MOST_DECIMAL_DIGITS
 from keyferry.model import (
     BEFORE,
     COMMITTED_AT,
@@ -86,9 +88,12 @@ def labels_where(conditions: Mapping[str, Column]) -> Column:
     return F.concat_ws(",", *(F.when(holds, label) for label, holds in conditions.items()))
 
 
-def exact_total(amount: Column) -> Column:
-    """The sum of a money column with room for any number of rows; 0 if there is nothing to add."""
-    return F.coalesce(F.sum(amount.cast("decimal(38,2)")), F.lit(0))
+def exact_total(rows: DataFrame, amount: str, where: Column | None = None) -> Column:
+    """The sum of a column, with all its decimals and room for any number of rows; 0 for none."""
+    kind, value = rows.schema[amount].dataType, F.col(amount)
+    if isinstance(kind, DecimalType | IntegralType):
+        value = value.cast(DecimalType(MOST_DECIMAL_DIGITS, getattr(kind, "scale", 0)))
+    return F.coalesce(F.sum(value if where is None else F.when(where, value)), F.lit(0).cast(kind))
 
 
 def _field(struct: str | None, name: str) -> str:

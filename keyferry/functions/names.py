@@ -18,3 +18,8 @@ def format_name(name: str) -> str:
 def formatted_name(name: Column) -> Column:
     """`format_name` for names that are data, such as manifest entries and JSON fields."""
     return F.regexp_replace(F.lower(name), _UNSAFE_CHARACTER, "_")
+
+
+def quoted(name: str) -> str:
+    """A name as an SQL identifier."""
+    return "`" + name.replace("`", "``") + "`"

@@ -1,25 +1,50 @@
-"""Strict JSON parsing that keeps each value's own type."""
+"""Strict JSON parsing that keeps each value's own type, and converts no value with a loss."""
 
 from __future__ import annotations
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import DecimalType, IntegralType
 
-_END_MARK = "end of the text under test"
+_STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+
+# A number that is parsed as a double, although it has more digits than one holds.
+_ROUNDED_NUMBER = r":\s*-?(?:[\d.]{17,}[eE]|[\d.]{39,})"
 
 
 def json_object(text: Column) -> Column:
     """The fields of a text that is exactly one JSON object, as `map<string,variant>`; else null.
 
     Spark's parsers stop after the first value and ignore the rest, so two lines run together
-    would pass as the first one. The text is therefore parsed as the first element of an array
-    whose second element, a fixed mark, is reached only if nothing else follows the object.
+    would pass as the first one. The text is therefore parsed as the first element of a pair. The
+    second is reached only if nothing else follows the object, and since it holds a hash of the
+    text, no text can bring it along. A name that the object repeats is in the map repeatedly.
     """
+    mark = F.xxhash64(text).cast("string")
 
     def checked(pair: Column) -> Column:
-        complete = F.try_variant_get(pair, "$[1]", "string") == _END_MARK
-        return F.when(complete, F.try_variant_get(pair, "$[0]", "map<string,variant>"))
+        is_complete = (F.array_size(pair) == 2) & F.map_contains_key(F.get(pair, 1), mark)
+        return F.when(is_complete, F.get(pair, 0))
 
-    pair = F.try_parse_json(F.concat(F.lit("["), text, F.lit(f',"{_END_MARK}"]')))
+    paired = F.concat(F.lit("["), text, F.lit(',{"'), mark, F.lit('":0}]'))
+    pair = F.from_json(paired, "array<map<string,variant>>", _STANDARD_JSON)
     # Passing through a one-element array binds the parsed value, so it is parsed only once.
     return F.transform(F.array(pair), checked)[0]
+
+
+def has_json_type(value: Column, *names: str) -> Column:
+    """Whether a variant is of one of these types, such as STRING, BIGINT, DECIMAL or OBJECT."""
+    return F.regexp_extract(F.schema_of_variant(value), "^[A-Z]+", 0).isin(*names)
+
+
+def exact_number(value: Column, data_type: DecimalType | IntegralType, text: Column) -> Column:
+    """A variant from the JSON `text` in an exact type; null unless that holds it as it is."""
+    converted = value.try_cast(data_type)
+    decimals = F.regexp_extract(F.schema_of_variant(value), r"^DECIMAL\(\d+,(\d+)\)", 1)
+    is_same_double = converted.cast("double") == value.try_cast("double")
+    is_exact = (
+        has_json_type(value, "BIGINT")
+        | (decimals.try_cast("int") <= getattr(data_type, "scale", 0))
+        | (has_json_type(value, "DOUBLE") & is_same_double & ~text.rlike(_ROUNDED_NUMBER))
+    )
+    return F.when(is_exact, converted)

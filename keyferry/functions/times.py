@@ -7,8 +7,11 @@ from datetime import UTC, datetime
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# The replication tool's text form of a timestamp: yyyy-MM-dd HH:mm:ss.SSSSSS.
-_TIMESTAMP_TEXT = r"\A(?!0000)\d{4}-\d\d-\d\d \d\d:\d\d:\d\d\.\d{6}\z"
+_DATE_TEXT = r"(?!0000)\d{4}-\d\d-\d\d"
+# The replication tool's usual text form of a timestamp: yyyy-MM-dd HH:mm:ss.SSSSSS.
+_TIMESTAMP_TEXT = rf"\A{_DATE_TEXT} \d\d:\d\d:\d\d\.\d{{6}}\z"
+# The groups are the local time and its offset from UTC.
+_ISO_TEXT = rf"\A({_DATE_TEXT}[ T]\d\d:\d\d:\d\d(?:\.\d{{1,6}})?)(?:Z|([+-][01]\d:[0-5]\d))?\z"
 
 
 def utc_now() -> datetime:
@@ -26,6 +29,26 @@ def parse_timestamp(text: Column) -> Column:
     return F.when(text.rlike(_TIMESTAMP_TEXT), text.try_cast("timestamp_ntz"))
 
 
+def parse_iso_timestamp(text: Column) -> Column:
+    """The time in UTC that a text gives in one of the common ISO forms; null for any other text.
+
+    Those have a space or `T` after the date, up to six decimals, and no zone, `Z` or an offset.
+    """
+    local, offset = (F.regexp_extract(text, _ISO_TEXT, group) for group in (1, 2))
+    ahead = F.coalesce(F.nullif(offset, F.lit("")), F.lit("00:00")).cast("interval hour to minute")
+    return local.try_cast("timestamp_ntz") - ahead
+
+
+def parse_date(text: Column) -> Column:
+    """The date that the text spells as yyyy-MM-dd; null for any other text."""
+    return F.when(text.rlike(rf"\A{_DATE_TEXT}\z"), text.try_cast("date"))
+
+
+def in_utc(instant: Column) -> Column:
+    """A zoned timestamp as a zone-less one in UTC. A cast would use the session's zone."""
+    return F.timestamp_add("MICROSECOND", F.unix_micros(instant), moment(datetime(1970, 1, 1)))
+
+
 def whole_seconds(start: Column, end: Column) -> Column:
     """The floor of the seconds from `start` to `end`, negative if `end` is earlier."""
     return F.floor((end - start).cast("decimal(18,6)")).cast("long")

@@ -6,7 +6,9 @@ formatted names, including those that only some of the files have.
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Mapping, Sequence
+from dataclasses import dataclass, replace
 from datetime import datetime
 from functools import reduce
 from operator import or_
@@ -18,11 +20,17 @@ from pyspark.sql.types import StructField, StructType, TimestampNTZType
 from keyferry.functions.changes import changes_key
 from keyferry.functions.names import format_name
 from keyferry.functions.times import moment
+from keyferry.functions.types import reads_as
+from keyferry.jobs.routine import Outcome, RunReport, run_jobs
+from keyferry.jobs.update import DEFAULT_OPTIONS, UpdateOptions
 from keyferry.model import (
     ARRIVED_AT,
     CORRUPT_RECORD,
+    DEFAULT_FORMAT,
     LINE_COLUMNS,
     LOADED_AT,
+    FeedFormat,
+    LayoutError,
     TableKey,
     require_columns,
     value_columns,
@@ -31,21 +39,17 @@ from keyferry.operators.backlog import apply_batches
 from keyferry.operators.key_changes import before_images
 from keyferry.operators.layouts import with_manifest
 from keyferry.operators.per_key import join_per_key
+from keyferry.operators.schema import conform
 from keyferry.sources import files
 from keyferry.sources.lake import Lake, TableJob
-from keyferry.sources.landed import (
-    CHANGE_FOLDER_SUFFIX,
-    DATA_SUFFIX,
-    parse_lines,
-    read_lines,
-    read_listing,
-    spread_lines,
-    with_location,
-)
+from keyferry.sources.landed import DATA_SUFFIX, parse_lines, spread_lines, with_location
 from keyferry.sources.manifests import named_ordinals, read_line_schema
+from keyferry.sources.raw import raw_table
 from keyferry.sources.scratch import Scratch
 from keyferry.sources.tables import StoredTable
 
+_log = logging.getLogger(__name__)
+
 PARTITIONS_PER_PASS = 62
 
 # Data files and partition folders, which a `StoredTable` never has directly in its folder.
@@ -55,15 +59,66 @@ _OTHER_WRITERS_FILES = "{*.parquet,*.orc,*=*}"
 Ordinals = Mapping[str, int]
 
 
-def load_landed_files(lake: Lake, job: TableJob, arrived_at: datetime) -> int:
-    """Load the job's new data files into its full load and its raw table, and count the files.
+@dataclass(frozen=True)
+class LoadReport:
+    """What a load stored. Corrupt lines are among the lines, and no update will see them."""
+
+    loaded_files: int = 0
+    loaded_lines: int = 0
+    corrupt_lines: int = 0
+
+
+def load_landed_files(lake: Lake, job: TableJob, arrived_at: datetime) -> LoadReport:
+    """Load the job's new data files into its full load and its raw table.
 
-    This is for lakes in which nothing else fills those two. The manifests give the columns.
-    A file is read once, so it must be complete when it appears.
+    This is for lakes in which nothing else fills those two. The manifests give the columns, and
+    widen those that are retyped. A file is read once, so it must be complete when it appears.
     """
-    change_folder = job.table_folder + CHANGE_FOLDER_SUFFIX
-    full_load_files = _load_folder(lake, job.table_folder, lake.full_load_path(job), None)
-    return full_load_files + _load_folder(lake, change_folder, lake.raw_path(job), arrived_at)
+    spark, listing = lake.spark, lake.listing(job)
+    if listing is None:
+        return LoadReport()
+    full_load = StoredTable(spark, lake.full_load_path(job))
+    raw = raw_table(spark, lake.raw_path(job))
+    with Scratch(spark, "listing") as scratch:
+        listing = scratch.materialize(listing)
+        unread = _unread_files(listing, full_load, raw)
+        if not unread:
+            return LoadReport()
+        stored = [*full_load.version().schema, *raw.version().schema]
+        schema = read_line_schema(listing, job.feed_format, stored)
+
+        def load(table: StoredTable, paths: list[str], arrival: datetime | None) -> DataFrame:
+            if files.any_matches(spark, f"{files.literal(table.path)}/{_OTHER_WRITERS_FILES}"):
+                raise FileExistsError(f"another loader fills {table.path}")
+            lines = spread_lines(lake.lines(paths)) if paths else lake.lines(unread).limit(0)
+            added = _append_lines(table, lines, listing, schema, arrival, job.feed_format)
+            return added.select(CORRUPT_RECORD)
+
+        copies = [path for path in unread if path.startswith(f"{job.table_folder}/")]
+        changes = sorted(set(unread) - set(copies))
+        added = [load(full_load, copies, None)] if copies else []
+        # Even without changes there must be a raw table, or no run would apply the full load.
+        if changes or not lake.has_changes(job):
+            added.append(load(raw, changes, arrived_at))
+    counts = reduce(DataFrame.union, added).agg(F.count("*"), F.count(CORRUPT_RECORD)).first()
+    report = LoadReport(len(unread), *counts)
+    if report.corrupt_lines:
+        _log.warning("%s: %d new lines are corrupt", job.table_folder, report.corrupt_lines)
+    return report
+
+
+def load_and_update(
+    lake: Lake, job: TableJob, run_time: datetime, options: UpdateOptions = DEFAULT_OPTIONS
+) -> tuple[LoadReport, RunReport]:
+    """The whole scheduled job: load what has landed, then apply every change not yet applied.
+
+    A run that the manifests do not allow is reported as failed. Its changes wait for the next.
+    """
+    try:
+        loaded = load_landed_files(lake, job, run_time)
+    except LayoutError as error:
+        return LoadReport(), RunReport(Outcome.FAILED, error=error)
+    return loaded, run_jobs(lake, {1: job}, run_time, replace(options, watermark_column=None))[1]
 
 
 def load_raw_table(
@@ -72,6 +127,7 @@ def load_raw_table(
     listing: DataFrame,
     schema: StructType,
     arrived_at: datetime | None = None,
+    feed_format: FeedFormat = DEFAULT_FORMAT,
 ) -> None:
     """Append the lines that the raw table does not have yet, so loading again adds nothing.
 
@@ -83,17 +139,7 @@ def load_raw_table(
         loaded = raw.read().groupBy("file_path").agg(F.max("line_id").alias("_last_line"))
         is_loaded = F.col("line_id") <= F.col("_last_line")
         lines = join_per_key(lines, loaded, ["file_path"], "left_anti", is_loaded)
-    dated = join_per_key(parse_lines(lines, schema), _load_times(listing), ["file_path"], "left")
-    fits = F.col("fits")
-    rows = dated.select(
-        *LINE_COLUMNS,
-        *(F.when(fits, F.col(name)).alias(name) for name in schema.names),
-        LOADED_AT,
-        F.when(~fits, F.col("line_text")).alias(CORRUPT_RECORD),
-    )
-    if arrived_at:
-        rows = rows.withColumn(ARRIVED_AT, moment(arrived_at))
-    raw.append(rows, from_landed_lines=True)
+    _append_lines(raw, lines, listing, schema, arrived_at, feed_format)
 
 
 def apply_landed_partitions(
@@ -120,9 +166,8 @@ def apply_landed_partitions(
         )
         _set_aside(parsed.where(~F.col("fits")), quarantine)
 
-        usable = parsed.where("fits")
-        layouts = _partition_layouts(usable, listing)
-        changes = usable.select("partition", "line_id", *schema.names, LOADED_AT)
+        layouts = _partition_layouts(parsed, listing)
+        changes = parsed.where("fits").select("partition", "line_id", *schema.names, LOADED_AT)
         stored_schema = StructType([*schema, StructField(LOADED_AT, TimestampNTZType())])
         waiting = sorted(layouts)
         while waiting:
@@ -133,21 +178,42 @@ def apply_landed_partitions(
         table.create_if_missing(stored_schema)
 
 
-def _load_folder(lake: Lake, folder: str, table_path: str, arrived_at: datetime | None) -> int:
-    spark = lake.spark
-    if not files.exists(spark, f"{lake.root}/{folder}"):
-        return 0
-    if files.any_matches(spark, f"{table_path}/{_OTHER_WRITERS_FILES}"):
-        raise FileExistsError(f"another loader fills {table_path}")
-    table, listing = StoredTable(spark, table_path), read_listing(spark, lake.root, [folder])
+def _unread_files(listing: DataFrame, *tables: StoredTable) -> list[str]:
     unread = listing.select("file_path").where(F.col("file_path").endswith(DATA_SUFFIX))
-    if table.exists():
+    for table in filter(StoredTable.exists, tables):
         unread = unread.join(table.read().select("file_path").distinct(), "file_path", "left_anti")
-    paths = [path for (path,) in unread.collect()]
-    if paths:
-        lines = read_lines(spark, lake.root, paths)
-        load_raw_table(table, lines, listing, read_line_schema(listing), arrived_at)
-    return len(paths)
+    return sorted(path for (path,) in unread.collect())
+
+
+def _append_lines(
+    raw: StoredTable,
+    lines: DataFrame,
+    listing: DataFrame,
+    schema: StructType,
+    arrived_at: datetime | None,
+    feed_format: FeedFormat,
+) -> DataFrame:
+    parsed = parse_lines(lines, schema, feed_format)
+    dated = join_per_key(parsed, _load_times(listing), ["file_path"], "left")
+    fits = F.col("fits")
+    rows = dated.select(
+        *LINE_COLUMNS,
+        *(F.when(fits, F.col(name)).alias(name) for name in schema.names),
+        LOADED_AT,
+        F.when(~fits, F.col("line_text")).alias(CORRUPT_RECORD),
+    )
+    if arrived_at:
+        rows = rows.withColumn(ARRIVED_AT, moment(arrived_at))
+    _retype_stored_rows(raw, schema)
+    return raw.append(rows, from_landed_lines=True)
+
+
+def _retype_stored_rows(raw: StoredTable, schema: StructType) -> None:
+    """Rewrite the table if its files cannot be read in the new types. Most widenings can."""
+    stored = raw.version().schema
+    wanted = [schema[old.name] if old.name in schema.names else old for old in stored]
+    if not all(reads_as(old.dataType, new.dataType) for old, new in zip(stored, wanted)):
+        raw.replace(conform(raw.read(), StructType(wanted)))
 
 
 def _load_times(listing: DataFrame) -> DataFrame:
@@ -162,7 +228,7 @@ def _set_aside(corrupt: DataFrame, quarantine: StoredTable) -> None:
 
 
 def _partition_layouts(changes: DataFrame, listing: DataFrame) -> dict[str, Ordinals]:
-    """The manifest in force for each partition that has changes: one row per day."""
+    """The manifest in force for each partition that has lines."""
     partitions = changes.select("table_folder", "partition").distinct()
     in_force = with_manifest(partitions, listing, "partition")
     found = in_force.select(*partitions.columns, "manifest.entries").collect()

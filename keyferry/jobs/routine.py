@@ -18,11 +18,13 @@ from keyferry.jobs.update import (
     UpdateOptions,
     create_table,
     merge_batch,
-    pending_batch,
+    table_watermark,
 )
-from keyferry.operators.batches import Batch
+from keyferry.model import LANDED_ORDER
+from keyferry.operators.batches import Batch, cut_batch
+from keyferry.operators.layouts import key_updates_by_file
 from keyferry.sources.lake import Lake, TableJob
-from keyferry.sources.manifests import Layout
+from keyferry.sources.manifests import Layout, last_change_layout
 from keyferry.sources.tables import StoredTable
 
 _log = logging.getLogger(__name__)
@@ -132,13 +134,16 @@ def _attempt(
 ) -> RunReport:
     report = RunReport(Outcome.NOT_LISTED)
     try:
-        table, changes = lake.table(job), lake.changes(job)
-        if changes is None:
+        if not lake.has_changes(job):
             return report
-        batch = pending_batch(table, changes, options)
+        table = lake.table(job)
+        watermark = table_watermark(table, options)
+        batch = cut_batch(lake.changes(job, watermark), watermark)
         report = RunReport(Outcome.NO_CHANGES, batch.watermark, batch.size)
         if not batch.size and table.exists():
             return report
+        if LANDED_ORDER in batch.rows.columns:
+            layout, batch = _under_manifests(lake, job, layout, batch, options)
         outcome = apply_batch(lake, job, layout, batch, run_time, options)
         return replace(report, outcome=outcome)
     except Exception as error:
@@ -146,6 +151,19 @@ def _attempt(
         return replace(report, outcome=Outcome.FAILED, error=error)
 
 
+def _under_manifests(
+    lake: Lake, job: TableJob, layout: Layout, batch: Batch, options: UpdateOptions
+) -> tuple[Layout, Batch]:
+    """What manifests add to a batch of landed lines, whose raw table keeps every past column."""
+    listing = lake.listing(job) if options.masks_by_file else None
+    if listing is None:
+        return layout, batch.limited_to(layout.columns) if batch.size else batch
+    last = last_change_layout(listing)
+    updates = key_updates_by_file(batch.rows, listing, (last or layout).key(job.key_names))
+    batch = replace(batch, key_updates=updates)
+    return (last, batch.limited_to(last.columns)) if last else (layout, batch)
+
+
 def _with_table_rows(report: RunReport, table: StoredTable) -> RunReport:
     was_readable = report.batch_rows is not None and table.exists()
     return replace(report, table_rows=table.read().count()) if was_readable else report

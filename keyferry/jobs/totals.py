@@ -62,14 +62,13 @@ class GroupTotals:
 
     def shares(self, rows: DataFrame, sign: Column) -> DataFrame:
         """What each row adds to its group for a sign of 1, or takes away for -1."""
-        return rows.select(
-            self.group, sign.alias("live_keys"), (sign * F.col(self.amount)).alias("total")
-        )
+        # A product with the sign would cost a wide decimal some of its places.
+        amount = F.when(sign > 0, F.col(self.amount)).otherwise(-F.col(self.amount))
+        return rows.select(self.group, sign.alias("live_keys"), amount.alias("total"))
 
     def added_up(self, *shares: DataFrame) -> DataFrame:
         """The sums of stored totals and shares, per group."""
-        return (
-            reduce(DataFrame.unionByName, shares)
-            .groupBy(self.group)
-            .agg(F.sum("live_keys").alias("live_keys"), exact_total(F.col("total")).alias("total"))
+        rows = reduce(DataFrame.unionByName, shares)
+        return rows.groupBy(self.group).agg(
+            F.sum("live_keys").alias("live_keys"), exact_total(rows, "total").alias("total")
         )

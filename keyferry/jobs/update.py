@@ -8,12 +8,15 @@ from typing import Any
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from keyferry.functions.changes import none_null
 from keyferry.jobs.change_feed import store_change_feed
 from keyferry.model import (
     ARRIVAL_DATE,
+    ARRIVED_AT,
     COMMITTED_AT,
+    LANDED_ORDER,
     LOADED_AT,
     STAMPED_AT,
     TableKey,
@@ -25,19 +28,16 @@ from keyferry.operators.batches import (
     changes_since,
     cut_batch,
     high_watermark,
+    just_after,
     with_arrival_date,
 )
-from keyferry.operators.effects import batch_effects
-from keyferry.operators.per_key import rows_with_keys
-from keyferry.operators.schema import (
-    conform,
-    dropped_columns,
-    evolve_schema,
-    retypes_columns,
-    soft_drop_columns,
-)
+from keyferry.operators.effects import batch_effects, effect_images
+from keyferry.operators.schema import conform, dropped_columns, evolve_schema, soft_drop_columns
+from keyferry.sources.raw import with_typed_times
 from keyferry.sources.scratch import Scratch
-from keyferry.sources.tables import RowFilter, StoredTable
+from keyferry.sources.tables import FILE, Part, StoredTable
+
+_NEXT_ARRIVAL = "next_arrival"
 
 
 @dataclass(frozen=True)
@@ -45,17 +45,21 @@ class UpdateOptions:
     """Choices that stay the same from run to run.
 
     Attributes:
-        watermark_column: The column of the table whose maximum starts the next batch.
+        watermark_column: The column of the table whose maximum starts the next batch. With None,
+            the table notes where each batch ended, so that no change is in two batches.
         protect: Columns of the table that keep their values although the feed lacks them.
         require_keys: Skip changes with a null key part, which every run would insert anew.
         compare_keys: Tell key changes by the keys of their two halves, and not by their masks.
+        masks_by_file: In a raw table that is loaded from landed files, read each mask by the
+            manifest of its own file, and take the layout from the last readable change manifest.
         publish_feed: Also store what each run did, for `read_change_feed`.
     """
 
-    watermark_column: str = STAMPED_AT
+    watermark_column: str | None = STAMPED_AT
     protect: tuple[str, ...] = ()
     require_keys: bool = False
     compare_keys: bool = False
+    masks_by_file: bool = False
     publish_feed: bool = False
 
 
@@ -66,7 +70,11 @@ def table_watermark(
     table: StoredTable, options: UpdateOptions = DEFAULT_OPTIONS
 ) -> datetime | None:
     """Where the table's next batch starts; None for a table that is empty or yet to be made."""
-    return high_watermark(table.read(), options.watermark_column) if table.exists() else None
+    version = table.version()
+    if options.watermark_column is None and version.notes.get(_NEXT_ARRIVAL):
+        return datetime.fromisoformat(version.notes[_NEXT_ARRIVAL])
+    column = options.watermark_column or STAMPED_AT
+    return high_watermark(table.read(), column) if version.number else None
 
 
 def pending_batch(
@@ -88,10 +96,12 @@ def create_table(
     """The first load: store the full load, if there is one, with the batch applied to it."""
     if table.exists():
         raise FileExistsError(f"there already is a table at {table.path}")
-    initial = merge.initial_state(full_load, batch.rows, run_time)
     with Scratch(table.spark, "first-load") as scratch:
-        effects = _effects(batch, key, options, scratch)
-        table.create(merge.apply_effects(initial, effects, key, run_time, options.protect), **notes)
+        effects = _effects(batch, key, options, scratch).drop(*batch.dropped)
+        initial = merge.initial_state(full_load, batch.rows, key, run_time)
+        fates = merge.key_fates(initial, effects, key, options.protect)
+        rows = merge.apply_effects(initial, effects, fates, key, run_time)
+        table.create(rows, **notes, **_progress(batch, options))
 
 
 def merge_batch(
@@ -107,19 +117,18 @@ def merge_batch(
     The watermark is part of the rows, so it moves if and only if all of them are published.
     A run that stops can simply be started again.
     """
-    part = table.whole()
-    target = part.rows
-    require_columns(target.columns, [*key.columns, COMMITTED_AT, LOADED_AT], table.path)
+    require_columns(table.read().columns, [*key.columns, COMMITTED_AT, LOADED_AT], table.path)
     with Scratch(table.spark, "merge") as scratch:
         effects = _effects(batch, key, options, scratch)
-        if not retypes_columns(target, batch.rows):
-            dropped = dropped_columns(target.columns, batch.rows.columns, options.protect)
-            part = table.part_with(_affected_by(effects, key, dropped))
+        layout = evolve_schema(with_typed_times(table.read()), effect_images(effects))
+        effects = effects.drop(*batch.dropped)
+        part, fates = _locate(table, layout, effects, key, options, scratch)
+        target = conform(with_typed_times(part.rows), layout)
         if options.publish_feed:
-            feed = merge.change_feed(part.rows, effects, key, run_time, options.protect)
+            feed = merge.change_feed(target, effects, fates, key, run_time)
             notes |= store_change_feed(table, feed)
-        merged = merge.apply_effects(part.rows, effects, key, run_time, options.protect)
-        table.replace_part(part, merged, **notes)
+        merged = merge.apply_effects(target, effects, fates, key, run_time)
+        table.replace_part(part, merged, **notes, **_progress(batch, options))
 
 
 def update_table(
@@ -179,8 +188,8 @@ def follow_layout(
 
     Writes nothing and says False if the table is in line with the feed already.
     """
-    target = table.read()
-    schema = evolve_schema(target, changes.drop(ARRIVAL_DATE))
+    target = with_typed_times(table.read())
+    schema = evolve_schema(target, changes.drop(ARRIVAL_DATE, LANDED_ORDER))
     dropped = dropped_columns(target.columns, changes.columns, options.protect)
     evolved = conform(soft_drop_columns(target, dropped), schema)
     if evolved.dtypes == target.dtypes and target.dropna(how="all", subset=dropped).isEmpty():
@@ -204,11 +213,33 @@ def _merge_and_compact(
     return True
 
 
-def _affected_by(effects: DataFrame, key: TableKey, dropped: list[str]) -> RowFilter:
-    """Finds the rows of the batch's keys and those that still have a value in a dropped column."""
-
-    def affected(rows: DataFrame) -> DataFrame:
-        found = rows_with_keys(rows, effects, key.columns)
-        return found.union(rows.dropna(how="all", subset=dropped)) if dropped else found
+def _locate(
+    table: StoredTable,
+    layout: StructType,
+    effects: DataFrame,
+    key: TableKey,
+    options: UpdateOptions,
+    scratch: Scratch,
+) -> tuple[Part, DataFrame]:
+    """The files to rewrite and the fates of the batch's keys, from one narrow pass.
 
-    return affected
+    A file is rewritten if a row of it goes, or if it still has a value in a dropped column.
+    """
+    whole = table.whole()
+    is_retyped = any(layout[old.name].dataType != old.dataType for old in whole.rows.schema)
+    if is_retyped or table.is_rewritten_whole():
+        return whole, merge.key_fates(with_typed_times(whole.rows), effects, key, options.protect)
+    located = table.read_with_files()
+    fates = scratch.materialize(merge.key_fates(located, effects, key, options.protect, FILE))
+    changed = fates.select(F.explode(FILE).alias(FILE))
+    if dropped := dropped_columns(whole.rows.columns, effects.columns, options.protect):
+        changed = changed.union(located.dropna(how="all", subset=dropped).select(FILE))
+    return table.part_named(changed), fates.drop(FILE)
+
+
+def _progress(batch: Batch, options: UpdateOptions) -> dict[str, str | None]:
+    """The note of where the next batch starts. A run that goes by a column withdraws it."""
+    if options.watermark_column:
+        return {_NEXT_ARRIVAL: None}
+    next_arrival = just_after(high_watermark(batch.rows, ARRIVED_AT)) or batch.watermark
+    return {_NEXT_ARRIVAL: (next_arrival or datetime.min).isoformat()}

@@ -22,6 +22,9 @@ ARRIVAL_DATE = f"{ARRIVED_AT}_date"
 # Where a row stood in the landed area, as the landing jobs note it in their raw tables.
 LINE_COLUMNS = ("file_path", "line_id")
 
+# That place as one value, while changes are ranked. Of two that tie otherwise, the later wins.
+LANDED_ORDER = "_landed_order"
+
 # Operation codes. An update arrives as two rows with one sequence: BEFORE and UPDATE.
 INSERT = "I"
 UPDATE = "U"
@@ -55,6 +58,24 @@ class TableKey:
     ordinals: tuple[int, ...] = ()
 
 
+@dataclass(frozen=True)
+class FeedFormat:
+    """How a feed spells its values.
+
+    Attributes:
+        iso_times: Times come in any form that `parse_iso_timestamp` reads, and a landed commit
+            time in no such form counts as missing. By default they have one fixed form.
+        sized_integers: Integer columns have the width that the manifest names, and take any number
+            that they hold exactly. By default they have 64 bits, and take JSON integers only.
+    """
+
+    iso_times: bool = False
+    sized_integers: bool = False
+
+
+DEFAULT_FORMAT = FeedFormat()
+
+
 def source_columns(columns: Iterable[str]) -> list[str]:
     """The columns that come from the source table, in the given order."""
     return [name for name in columns if name not in REPLICATION_COLUMNS]

@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from collections.abc import Collection
+from dataclasses import dataclass, replace
 from datetime import datetime, timedelta
 
 from pyspark.errors import AnalysisException
@@ -10,18 +11,32 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from keyferry.functions.times import moment
-from keyferry.model import ARRIVAL_DATE, ARRIVED_AT, SEQUENCE, STAMPED_AT
+from keyferry.model import ARRIVAL_DATE, ARRIVED_AT, LANDED_ORDER, SEQUENCE, STAMPED_AT
 from keyferry.operators.per_key import rows_with_keys
+from keyferry.operators.schema import dropped_columns
+from keyferry.sources.raw import with_typed_times
 from keyferry.sources.scratch import Scratch
 
 
 @dataclass(frozen=True)
 class Batch:
-    """Changes that are applied together: their rows, how many they are and where they start."""
+    """Changes that are applied together: their rows, how many they are and where they start.
+
+    Attributes:
+        dropped: Columns that the rows still have, although the source has dropped them.
+        key_updates: The sequences of the key-changing updates, if one set of ordinals cannot tell.
+    """
 
     rows: DataFrame
     size: int
     watermark: datetime | None = None
+    dropped: tuple[str, ...] = ()
+    key_updates: DataFrame | None = None
+
+    def limited_to(self, columns: Collection[str]) -> Batch:
+        """This batch, for a source that has just these columns left."""
+        carried = self.rows.drop(LANDED_ORDER).columns
+        return replace(self, dropped=tuple(dropped_columns(carried, columns)))
 
 
 def high_watermark(target: DataFrame, column: str = STAMPED_AT) -> datetime | None:
@@ -30,7 +45,7 @@ def high_watermark(target: DataFrame, column: str = STAMPED_AT) -> datetime | No
     `STAMPED_AT` gives the time of the last run. `ARRIVED_AT` gives the newest arrival that was
     applied, which also catches rows that came in while that run was at work.
     """
-    return target.agg(F.max(column).cast("timestamp_ntz")).first()[0]
+    return with_typed_times(target).agg(F.max(column)).first()[0]
 
 
 def just_after(time: datetime | None) -> datetime | None:

@@ -24,6 +24,7 @@ from keyferry.functions.times import moment
 from keyferry.model import (
     COMMITTED_AT,
     HEADER_COLUMNS,
+    LANDED_ORDER,
     LOADED_AT,
     OPERATION,
     SEQUENCE,
@@ -87,18 +88,13 @@ def batch_effects(
     Args:
         compare_keys: Tell key changes by the keys of their two halves, and not by their masks.
     """
-    rows = batch.rows
-    require_columns(rows.columns, [*key.columns, *HEADER_COLUMNS, LOADED_AT], "the batch")
-    if not (key.ordinals or compare_keys):
-        return scratch.materialize(final_images(rows, key).withColumn(LEFT_AT, moment(None)))
-
-    find_updates = updates_with_other_key if compare_keys else key_changing_updates
-    updates, bare = find_updates(rows, key).select(SEQUENCE), without_values(rows, key)
-    if fits_one_task(rows.sparkSession, batch.size):
-        return scratch.materialize(ordered_effects(rows, before_images(bare, updates), key.columns))
-    # Each small side is stored first, so that Spark knows its size when it plans the next join.
-    moves = scratch.materialize(before_images(bare, scratch.materialize(updates)))
-    return _large_batch_effects(rows.where(is_image()), moves, key.columns, scratch)
+    require_columns(batch.rows.columns, [*key.columns, *HEADER_COLUMNS, LOADED_AT], "the batch")
+    updates = batch.key_updates
+    if compare_keys:
+        updates = updates_with_other_key(batch.rows, key)
+    elif updates is None and key.ordinals:
+        updates = key_changing_updates(batch.rows, key).select(SEQUENCE)
+    return _stored_effects(batch, updates, key, scratch).drop(LANDED_ORDER)
 
 
 def ordered_effects(
@@ -129,6 +125,20 @@ def ordered_effects(
     return reduced.select(*_image_columns(batch, keys), left_at, *aggregates)
 
 
+def _stored_effects(
+    batch: Batch, updates: DataFrame | None, key: TableKey, scratch: Scratch
+) -> DataFrame:
+    rows = batch.rows
+    if updates is None:
+        return scratch.materialize(final_images(rows, key).withColumn(LEFT_AT, moment(None)))
+    bare = without_values(rows, key)
+    if fits_one_task(rows.sparkSession, batch.size):
+        return scratch.materialize(ordered_effects(rows, before_images(bare, updates), key.columns))
+    # Each small side is stored first, so that Spark knows its size when it plans the next join.
+    moves = scratch.materialize(before_images(bare, scratch.materialize(updates)))
+    return _large_batch_effects(rows.where(is_image()), moves, key.columns, scratch)
+
+
 def _large_batch_effects(
     images: DataFrame, moves: DataFrame, keys: Sequence[str], scratch: Scratch
 ) -> DataFrame:

@@ -156,7 +156,7 @@ def remove_changed_keys(batch: DataFrame, key: TableKey) -> tuple[DataFrame, Dat
     """A batch's moves, and the batch without its history under the keys that were left."""
     if not key.ordinals:
         return batch.limit(0), batch
-    moves = find_moves(batch, key)
+    moves = Scratch(batch.sparkSession, "moves").materialize(find_moves(batch, key))
     return moves, drop_superseded_keys(batch, moves, key)
 
 

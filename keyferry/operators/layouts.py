@@ -8,7 +8,8 @@ from pyspark.sql.types import StringType, StructField, StructType
 
 from keyferry.functions.changes import operation_is
 from keyferry.functions.masks import marks_ordinal, mask_of
-from keyferry.model import MASK, OPERATION, SEQUENCE, UPDATE
+from keyferry.functions.names import formatted_name
+from keyferry.model import LANDED_ORDER, MASK, OPERATION, SEQUENCE, UPDATE, TableKey
 from keyferry.operators.per_key import join_per_key
 from keyferry.operators.timeline import Timeline, earlier, previous
 from keyferry.sources.lake import LANDED_AREA
@@ -104,6 +105,20 @@ def with_manifest(rows: DataFrame, listing: DataFrame, position: str) -> DataFra
     return timeline.match(rows, manifests, "manifest", last, inclusive=position == "partition")
 
 
+def key_updates_by_file(changes: DataFrame, listing: DataFrame, key: TableKey) -> DataFrame:
+    """The sequences of the landed updates whose mask marks the key by its own file's manifest."""
+    updates = changes.where(operation_is(UPDATE)).select(f"{LANDED_ORDER}.*", SEQUENCE, MASK)
+    key_entries = F.filter(
+        "manifest.entries", lambda entry: formatted_name(entry["name"]).isin(*key.columns)
+    )
+    data_files = with_location(listing.select("file_path")).where(F.col("partition").isNotNull())
+    ordinals = with_manifest(data_files, listing, "file_path").select(
+        "file_path", key_entries.ordinal.alias("ordinals")
+    )
+    marks_key = F.exists("ordinals", lambda ordinal: marks_ordinal(F.col(MASK), ordinal))
+    return join_per_key(updates, ordinals, ["file_path"]).where(marks_key).select(SEQUENCE)
+
+
 def landed_key_changes(lines: DataFrame, listing: DataFrame, key: StructField) -> DataFrame:
     """The landed updates that change a key column, each mask read by its own file's manifest.
 
@@ -119,7 +134,8 @@ def landed_key_changes(lines: DataFrame, listing: DataFrame, key: StructField) -
         F.col("manifest.file_path").alias("manifest_path"),
     )
     headers = [StructField(name, StringType()) for name in (SEQUENCE, OPERATION, MASK)]
-    parsed = parse_lines(spread_lines(lines), StructType([*headers, key]), strict_text=False)
+    fields = StructType([*headers, key])
+    parsed = parse_lines(spread_lines(lines), fields, strict_text=False, spellings={})
     return (
         join_per_key(parsed.where(operation_is(UPDATE)), key_ordinals, ["file_path"])
         .where(marks_ordinal(F.col(MASK), F.col("key_ordinal")))

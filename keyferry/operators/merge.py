@@ -9,37 +9,49 @@ ever, and its final image, if any. The effects are then applied to the target:
 
 A delete in the source is an image like any other and is stored as a tombstone. Null keys form
 one group in the batch but match nothing in the target, so their final image is always inserted.
+
+The target is read twice. A narrow pass over its keys and times finds the fates of the batch's
+keys, which give the updates, the inserts and the files to rewrite. A wide pass keeps the rest.
 """
 
 from __future__ import annotations
 
-from collections.abc import Collection, Sequence
+from collections.abc import Collection
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from keyferry.functions.changes import change_time, is_image, is_tombstone
+from keyferry.functions.changes import change_time, is_image, is_tombstone, none_null
 from keyferry.functions.times import moment
-from keyferry.model import ARRIVAL_DATE, COMMITTED_AT, LOADED_AT, TableKey, require_columns
+from keyferry.model import (
+    ARRIVAL_DATE,
+    COMMITTED_AT,
+    LANDED_ORDER,
+    LOADED_AT,
+    OPERATION,
+    TableKey,
+    require_columns,
+)
 from keyferry.operators.batches import cut_batch, stamp
 from keyferry.operators.effects import (
     LEFT_AT,
     batch_effects,
-    earliest_before_images,
     effect_images,
     has_image,
     ordered_effects,
 )
 from keyferry.operators.key_changes import IS_MOVE, SUPERSEDED, find_moves, without_values
-from keyferry.operators.per_key import join_per_key, rows_with_keys
+from keyferry.operators.per_key import greatest_per_key, join_per_key, repeat_rows
 from keyferry.operators.schema import conform, dropped_columns, evolve_schema, soft_drop_columns
+from keyferry.sources.raw import with_typed_times
 from keyferry.sources.scratch import Scratch
 
 OBSOLETE_BEFORE = "_obsolete_before"
 CHANGE_TYPE = "change_type"
 
 _STORED_AT = "_stored_at"
+_DELETED, _REPLACED, _REMAINING = "_deleted", "_replaced", "_remaining"
 
 
 def apply_changes(
@@ -57,8 +69,10 @@ def apply_changes(
         protect: Columns of the target that keep their values although the feed lacks them.
     """
     require_columns(target.columns, [*key.columns, COMMITTED_AT, LOADED_AT], "the target")
+    target, batch = with_typed_times(target), with_typed_times(batch)
     effects = batch_effects(cut_batch(batch), key, Scratch(batch.sparkSession, "effects"))
-    return apply_effects(target, effects, key, run_time, protect)
+    fates = key_fates(target, effects, key, protect)
+    return apply_effects(target, effects, fates, key, run_time)
 
 
 def upsert_newer(
@@ -72,15 +86,25 @@ def bootstrap(
     full_load: DataFrame | None, changes: DataFrame, key: TableKey, run_time: datetime
 ) -> DataFrame:
     """A new current-state table as one frame: the full load, if any, after all changes."""
-    initial = initial_state(full_load, changes.drop(ARRIVAL_DATE), run_time)
+    full_load, changes = full_load and with_typed_times(full_load), with_typed_times(changes)
+    initial = initial_state(full_load, changes.drop(ARRIVAL_DATE), key, run_time)
     return apply_changes(initial, changes, key, run_time)
 
 
-def initial_state(full_load: DataFrame | None, changes: DataFrame, run_time: datetime) -> DataFrame:
-    """A new current-state table before any change: the full load, if any, with empty headers."""
-    loaded = changes.limit(0) if full_load is None else full_load
-    stamped = stamp(loaded, run_time)
-    return conform(stamped, evolve_schema(stamped, changes))
+def initial_state(
+    full_load: DataFrame | None, changes: DataFrame, key: TableKey, run_time: datetime
+) -> DataFrame:
+    """A new current-state table before any change: the full load, if any, with empty headers.
+
+    A full load that comes from landed files gives each whole key the last of its lines.
+    """
+    if full_load is None:
+        full_load = changes.limit(0)
+    elif LANDED_ORDER in full_load.columns:
+        keyed = full_load.where(none_null(key.columns))
+        full_load = greatest_per_key(keyed, key.columns, [LANDED_ORDER])
+    stamped = stamp(full_load, run_time)
+    return conform(stamped, evolve_schema(stamped, changes)).drop(LANDED_ORDER)
 
 
 def live_rows(target: DataFrame) -> DataFrame:
@@ -98,55 +122,55 @@ def obsolete_rows(target: DataFrame, limits: DataFrame, key: TableKey) -> DataFr
     return join_per_key(target, limits, key.columns, "inner", _is_obsolete())
 
 
-def updated_rows(
-    target: DataFrame, effects: DataFrame, key: TableKey, protect: Collection[str] = ()
+def key_fates(
+    target: DataFrame,
+    effects: DataFrame,
+    key: TableKey,
+    protect: Collection[str] = (),
+    origin: str | None = None,
 ) -> DataFrame:
-    """The final image once for every row that it replaces, with that row's protected columns."""
+    """Per key that both sides have, how many of its rows are deleted, replaced and remaining.
+
+    Args:
+        protect: Columns of the target that an image takes over from the row that it replaces.
+        origin: A column of the target, whose values in the rows that go are listed under its name.
+    """
     protected = {name.lower() for name in protect}
     own_columns = dropped_columns(target.columns, effects.columns)
     carried = [name for name in own_columns if name.lower() in protected]
-    stored = _stored_times(target, key, carried)
-    matches = join_per_key(stored, effects, key.columns, where=_is_replaced())
-    return effect_images(matches.select(*effects.columns, *carried))
-
-
-def inserted_rows(target: DataFrame, effects: DataFrame, key: TableKey) -> DataFrame:
-    """The final images whose key has no row in the target, or none that outlives the deletes."""
-    stored = rows_with_keys(_stored_times(target, key), effects, key.columns)
-    newest = stored.groupBy(*key.columns).agg(F.max(_STORED_AT).alias(_STORED_AT))
-    is_vacant = F.col(_STORED_AT).isNull() | _is_deleted()
-    absent = effects.join(newest, list(key.columns), "left").where(is_vacant)
-    return effect_images(absent.select(*effects.columns))
+    # A stored row without any time is never older than a change.
+    stored = target.withColumn(_STORED_AT, F.coalesce(change_time(), moment(datetime.max)))
+    is_deleted = (F.col(_STORED_AT) < F.col(LEFT_AT)).eqNullSafe(True)
+    goes = F.col(_STORED_AT) < F.col(OBSOLETE_BEFORE)
+    return (
+        join_per_key(stored, _limits(effects, key), key.columns)
+        .groupBy(*key.columns, *carried)
+        .agg(
+            F.count_if(is_deleted).alias(_DELETED),
+            F.count_if(goes & ~is_deleted).alias(_REPLACED),
+            F.count_if(~is_deleted).alias(_REMAINING),
+            *([F.collect_set(F.when(goes, F.col(origin))).alias(origin)] if origin else []),
+        )
+    )
 
 
 def apply_effects(
-    target: DataFrame,
-    effects: DataFrame,
-    key: TableKey,
-    run_time: datetime,
-    protect: Collection[str] = (),
+    target: DataFrame, effects: DataFrame, fates: DataFrame, key: TableKey, run_time: datetime
 ) -> DataFrame:
     """The target after the deletes, updates and inserts, in the layout that holds both sides.
 
-    The target's full rows meet only one time per key, which Spark can often broadcast. Updates
-    and inserts read just its key and time columns.
+    The target's full rows meet only one time per key, which Spark can often broadcast. It may be
+    any part of the table that holds all rows which go by their `key_fates`.
     """
-    written = updated_rows(target, effects, key, protect).unionByName(
-        inserted_rows(target, effects, key), allowMissingColumns=True
-    )
-    written = stamp(written, run_time)
+    written = _written_rows(effects, fates, key, run_time).drop(CHANGE_TYPE)
     untouched = delete_obsolete_keys(target, _limits(effects, key), key)
-    dropped = dropped_columns(target.columns, written.columns, protect)
+    dropped = dropped_columns(target.columns, written.columns)
     schema = evolve_schema(target, written)
     return conform(soft_drop_columns(untouched, dropped), schema).union(conform(written, schema))
 
 
 def change_feed(
-    target: DataFrame,
-    effects: DataFrame,
-    key: TableKey,
-    run_time: datetime,
-    protect: Collection[str] = (),
+    target: DataFrame, effects: DataFrame, fates: DataFrame, key: TableKey, run_time: datetime
 ) -> DataFrame:
     """What the effects do to the target, row by row.
 
@@ -157,11 +181,7 @@ def change_feed(
     gone = obsolete_rows(target, _limits(effects, key), key).select(
         F.when(was_left, "delete").otherwise("update_before").alias(CHANGE_TYPE), *target.columns
     )
-    updated = updated_rows(target, effects, key, protect).withColumn(
-        CHANGE_TYPE, F.lit("update_after")
-    )
-    inserted = inserted_rows(target, effects, key).withColumn(CHANGE_TYPE, F.lit("insert"))
-    written = stamp(updated.unionByName(inserted, allowMissingColumns=True), run_time)
+    written = _written_rows(effects, fates, key, run_time)
     schema = evolve_schema(gone, written)
     return conform(gone, schema).union(conform(written, schema))
 
@@ -173,35 +193,25 @@ def count_outcomes(target: DataFrame, batch: DataFrame, key: TableKey) -> DataFr
     final image), 'inserted', 'updated' or 'not_newer'. 'ods_deleted' counts rows of the target.
     """
     bare = without_values(batch, key)
-    moves = find_moves(bare, key)
     is_change, superseded = ~F.col(IS_MOVE), F.col(SUPERSEDED)
-    effects = ordered_effects(
-        bare,
-        moves,
-        key.columns,
-        spread=batch,
-        _superseded_images=F.count_if(is_change & superseded),
-        _standing_images=F.count_if(is_change & ~superseded),
-    )
-    left = earliest_before_images(moves, key).select(*key.columns, change_time().alias(LEFT_AT))
-    stored = (
-        join_per_key(_stored_times(target, key), left, key.columns, "left")
-        .groupBy(*key.columns)
-        .agg(
-            F.count_if(_is_deleted()).alias("_deleted"),
-            F.min(F.when(~_is_deleted(), F.col(_STORED_AT))).alias("_oldest"),
-        )
+    images = {
+        "_superseded_images": F.count_if(is_change & superseded),
+        "_standing_images": F.count_if(is_change & ~superseded),
+    }
+    effects = ordered_effects(bare, find_moves(bare, key), key.columns, spread=batch, **images)
+    effects = Scratch(batch.sparkSession, "dry-run").materialize(
+        effects.select(*key.columns, OPERATION, COMMITTED_AT, LOADED_AT, LEFT_AT, *images)
     )
-    final, oldest = has_image().cast("long"), F.col("_oldest")
+    final = has_image().cast("long")
     per_key = {
         "superseded": F.col("_superseded_images"),
         "outranked": F.col("_standing_images") - final,
-        "inserted": F.when(oldest.isNull(), final),
-        "updated": F.when(oldest < change_time(), final),
-        "not_newer": F.when(oldest >= change_time(), final),
-        "ods_deleted": F.col("_deleted"),
+        "inserted": F.when(_is_vacant(), final),
+        "updated": F.when(F.col(_REPLACED) > 0, final),
+        "not_newer": F.when(~_is_vacant() & (F.col(_REPLACED) == 0), final),
+        "ods_deleted": F.col(_DELETED),
     }
-    counted = effects.join(stored, list(key.columns), "left").select(
+    counted = effects.join(key_fates(target, effects, key), list(key.columns), "left").select(
         *(count.alias(outcome) for outcome, count in per_key.items())
     )
     ignored = batch.agg(F.count_if(~is_image().eqNullSafe(True)).alias("ignored"))
@@ -217,19 +227,22 @@ def _limits(effects: DataFrame, key: TableKey) -> DataFrame:
     return effects.select(*key.columns, LEFT_AT, limit.alias(OBSOLETE_BEFORE))
 
 
-def _stored_times(target: DataFrame, key: TableKey, carried: Sequence[str] = ()) -> DataFrame:
-    # A stored row without any time is never older than a change.
-    stored_at = F.coalesce(change_time(), moment(datetime.max))
-    return target.select(*key.columns, *carried, stored_at.alias(_STORED_AT))
+def _written_rows(
+    effects: DataFrame, fates: DataFrame, key: TableKey, run_time: datetime
+) -> DataFrame:
+    """Each final image once if its key is vacant, else once for every row that it replaces."""
+    outcome = {
+        CHANGE_TYPE: F.when(_is_vacant(), "insert").otherwise("update_after"),
+        "_copies": F.when(_is_vacant(), 1).otherwise(F.col(_REPLACED)),
+    }
+    images = effect_images(effects).join(fates, list(key.columns), "left").withColumns(outcome)
+    images = images.drop(_DELETED, _REPLACED, _REMAINING)
+    return stamp(repeat_rows(images, "_copies", key.columns), run_time)
 
 
 def _is_obsolete() -> Column:
     return change_time() < F.col(OBSOLETE_BEFORE)
 
 
-def _is_deleted() -> Column:
-    return (F.col(_STORED_AT) < F.col(LEFT_AT)).eqNullSafe(True)
-
-
-def _is_replaced() -> Column:
-    return ~_is_deleted() & (F.col(_STORED_AT) < change_time())
+def _is_vacant() -> Column:
+    return F.zeroifnull(_REMAINING) == 0

@@ -7,6 +7,8 @@ from collections.abc import Callable, Iterable, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+_COPIES_PER_TASK = 100_000
+
 
 def ranked_row(columns: Iterable[str], keys: Sequence[str], order: Sequence[str]) -> Column:
     """A struct of a row's non-key columns that sorts by `order`, then by the rest in turn.
@@ -67,6 +69,20 @@ def rows_without_keys(rows: DataFrame, per_key: DataFrame, keys: Sequence[str])
     return join_per_key(rows, per_key.select(*keys), keys, "left_anti")
 
 
+def repeat_rows(rows: DataFrame, times: str, keys: Sequence[str]) -> DataFrame:
+    """Each row as often as its column `times` says. Many copies are made by many tasks."""
+    copies = F.col(times)
+    batches = rows.where(copies > 0).withColumn(
+        "_made", F.explode(F.sequence(F.lit(0), copies - 1, F.lit(_COPIES_PER_TASK)))
+    )
+    to_make = F.least(copies - F.col("_made"), F.lit(_COPIES_PER_TASK))
+    return (
+        batches.repartition(*keys, "_made")
+        .withColumn("_copy", F.explode(F.sequence(F.lit(1), to_make)))
+        .drop(times, "_made", "_copy")
+    )
+
+
 def _one_per_key(
     pick: Callable[[Column], Column],
     rows: DataFrame,

@@ -7,7 +7,14 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from keyferry.functions.changes import change_time, exact_total, labels_where, none_null
+from keyferry.functions.changes import (
+    change_time,
+    exact_total,
+    is_image,
+    labels_where,
+    none_null,
+    operation_is,
+)
 from keyferry.functions.masks import mask_where
 from keyferry.model import (
     BEFORE,
@@ -88,6 +95,37 @@ def reconcile_rows(target: DataFrame, extract: DataFrame, key: TableKey) -> Data
     )
 
 
+def orphan_references(
+    children: DataFrame, parents: DataFrame, parent_changes: DataFrame, key: TableKey, amount: str
+) -> DataFrame:
+    """The parent keys that live child rows refer to, although no live parent row has them.
+
+    The key's last step in the parent's feed gives the `cause`: 'not_applied' for an insert or
+    update, 'deleted', 'key_changed' for a move, or 'unknown' without any. Also returns that
+    step's `last_seq`, the `child_rows` and their `total` amount.
+    """
+    keys, live = list(key.columns), live_rows(children).where(none_null(key.columns))
+    referred = live.groupBy(*keys).agg(
+        F.count("*").alias("child_rows"), exact_total(live, amount).alias("total")
+    )
+    orphans = referred.join(live_rows(parents).select(*keys).distinct(), keys, "left_anti")
+
+    steps = parent_changes.where(is_image()).unionByName(find_moves(parent_changes, key))
+    writes, deletes = operation_is(INSERT, UPDATE), operation_is(DELETE)
+    step = F.struct(SEQUENCE, writes.alias("writes"), deletes.alias("deletes"))
+    last_steps = steps.where(none_null([SEQUENCE])).groupBy(*keys).agg(F.max(step).alias("_last"))
+    last = F.col("_last")
+    cause = (
+        F.when(last.isNull(), "unknown")
+        .when(last.writes, "not_applied")
+        .when(last.deletes, "deleted")
+        .otherwise("key_changed")
+    )
+    return orphans.join(last_steps, keys, "left").select(
+        *keys, cause.alias("cause"), last[SEQUENCE].alias("last_seq"), "child_rows", "total"
+    )
+
+
 def reconcile_totals(target: DataFrame, extract: DataFrame, group: str, amount: str) -> DataFrame:
     """Row counts and exact totals of both sides per group, and once overall (`is_overall`)."""
     sides = extract.select(group, amount, F.lit(True).alias("_in_source")).union(
@@ -97,8 +135,8 @@ def reconcile_totals(target: DataFrame, extract: DataFrame, group: str, amount:
     per_group = sides.groupBy(group).agg(
         F.count_if(in_source).alias("source_rows"),
         F.count_if(~in_source).alias("ods_rows"),
-        exact_total(F.when(in_source, F.col(amount))).alias("source_total"),
-        exact_total(F.when(~in_source, F.col(amount))).alias("ods_total"),
+        exact_total(sides, amount, in_source).alias("source_total"),
+        exact_total(sides, amount, ~in_source).alias("ods_total"),
     )
     # Unlike a rollup, this gives the overall row also when both sides are empty.
     figures = [name for name in per_group.columns if name != group]

@@ -20,11 +20,9 @@ from keyferry.model import (
 )
 from keyferry.operators.batches import high_watermark, stamp
 from keyferry.operators.merge import OBSOLETE_BEFORE
-from keyferry.operators.per_key import greatest_per_key, rows_with_keys
+from keyferry.operators.per_key import greatest_per_key, repeat_rows, rows_with_keys
 from keyferry.operators.schema import conform
 
-_COPIES_PER_TASK = 100_000
-
 
 def newest_rows(target: DataFrame, key: TableKey) -> DataFrame:
     """The newest row of each whole key, with `removed_rows`, the number of its other rows."""
@@ -46,9 +44,9 @@ def surplus_rows(target: DataFrame, survivors: DataFrame, key: TableKey) -> Data
         survivors.select(*target.columns).withColumn("_copies", F.lit(-1))
     )
     losers = tally.groupBy(*target.columns).agg(F.sum("_copies").alias("_copies"))
-    repeated = _expand_copies(losers).withColumn("reason", F.lit("repeated_key"))
+    repeated = repeat_rows(losers, "_copies", target.columns)
     keyless = target.where(~none_null(key.columns)).withColumn("reason", F.lit("null_key"))
-    return repeated.union(keyless)
+    return repeated.withColumn("reason", F.lit("repeated_key")).union(keyless)
 
 
 def expired_tombstones(target: DataFrame, key: TableKey, retention_date: datetime) -> DataFrame:
@@ -95,17 +93,3 @@ def resync_fixes(target: DataFrame, extract: DataFrame, key: TableKey) -> DataFr
         .where((action != "kept") | (F.col("removed_rows") > 0))
         .select(F.inline(F.array(row)), action.alias("action"))
     )
-
-
-def _expand_copies(rows: DataFrame) -> DataFrame:
-    """Each row `_copies` times. Many copies of one row are made by many tasks."""
-    copies = F.col("_copies")
-    batches = rows.where(copies > 0).withColumn(
-        "_made", F.explode(F.sequence(F.lit(0), copies - 1, F.lit(_COPIES_PER_TASK)))
-    )
-    to_make = F.least(copies - F.col("_made"), F.lit(_COPIES_PER_TASK))
-    return (
-        batches.repartition(*batches.columns)
-        .withColumn("_copy", F.explode(F.sequence(F.lit(1), to_make)))
-        .drop("_copies", "_made", "_copy")
-    )

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
+from keyferry.functions.names import quoted
 from keyferry.model import REPLICATION_COLUMNS, STAMPED_AT, source_columns
 
 
@@ -52,20 +53,13 @@ def evolve_schema(target: DataFrame, feed: DataFrame) -> StructType:
     return StructType([StructField(name, merged[name].dataType) for name in order])
 
 
-def retypes_columns(target: DataFrame, feed: DataFrame) -> bool:
-    """Whether `evolve_schema` gives any column of the target another type."""
-    evolved = evolve_schema(target, feed)
-    return any(evolved[column.name].dataType != column.dataType for column in target.schema)
-
-
 def conform(rows: DataFrame, schema: StructType) -> DataFrame:
     """Give rows exactly this layout. Columns that they lack are null."""
     present = {name.lower() for name in rows.columns}
 
     def cast(column: StructField) -> str:
-        quoted = "`" + column.name.replace("`", "``") + "`"
-        value = quoted if column.name.lower() in present else "null"
-        return f"cast({value} as {column.dataType.simpleString()}) as {quoted}"
+        value = quoted(column.name) if column.name.lower() in present else "null"
+        return f"cast({value} as {column.dataType.simpleString()}) as {quoted(column.name)}"
 
     return rows.selectExpr(*map(cast, schema))
 

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from keyferry.functions.times import moment
-from keyferry.model import ARRIVED_AT
+from keyferry.model import ARRIVED_AT, TableKey
 from keyferry.operators import effects, key_changes, schema
 from keyferry.operators.batches import changes_since, high_watermark, stamp
 from keyferry.operators.monitoring import summarize_pending
@@ -70,7 +70,8 @@ def earliest_before_images(spark: SparkSession, data_dir: str) -> DataFrame:
 def remove_changed_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """The account log's moves ('before_image') and the rows that they leave ('retained')."""
     workspace = Workspace(spark, data_dir)
-    key = workspace.layout("account").key(ACCOUNT.columns)
+    layout = workspace.layout("account")
+    key = layout.key(ACCOUNT.columns) if layout.has_partitions else TableKey(ACCOUNT.columns)
     moves, retained = key_changes.remove_changed_keys(workspace.changes("account"), key)
     return moves.select(F.lit("before_image").alias("result_set"), "*").union(
         retained.select(F.lit("retained"), "*")

@@ -176,8 +176,8 @@ ACCOUNT_STEPS = ACCOUNT.steps(full_load="account_full_load")
 
 MANIFESTS = r"""
 located AS (
-    SELECT *, nullif(regexp_extract(file_path, '__ct/(\d{8})/[^/]*$', 1), '') AS day,
-              regexp_extract(file_path, '^(.*?)(__ct/\d{8})?/[^/]*$', 1) AS table_folder
+    SELECT *, nullif(regexp_extract(file_path, '__ct/([^/._][^/]*)/[^/]*$', 1), '') AS day,
+              regexp_extract(file_path, '^(.*?)(__ct/[^/._][^/]*)?/[^/]*$', 1) AS table_folder
     FROM landed_files),
 documents_read AS (
     SELECT table_folder, day, file_path AS manifest_path,

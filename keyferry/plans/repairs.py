@@ -46,6 +46,15 @@ def reconcile_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def orphan_references(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The accounts that live policies refer to but that are not live, and why they are not."""
+    workspace = Workspace(spark, data_dir)
+    policies, accounts = workspace.load("policy_ods"), workspace.load("account_ods")
+    changes = workspace.changes("account")
+    orphans = reconcile.orphan_references(policies, accounts, changes, ACCOUNT, "premium")
+    return orphans.withColumnsRenamed({"child_rows": "policy_rows", "total": "premium_total"})
+
+
 def missed_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Account changes behind the watermark that never reached the table and that no run reads."""
     workspace = Workspace(spark, data_dir)

@@ -5,6 +5,7 @@ from keyferry.plans.common_sql import (
     ACCOUNT_VALUES,
     DELIVERY,
     HEADERS,
+    IS_IMAGE,
     listed,
     time_of,
     watermark,
@@ -127,3 +128,25 @@ WITH {ACCOUNT.reduction(f"data_entrada_raw_utc < {_CUT_OFF}")}
 SELECT * FROM finals
 UNION ALL SELECT * FROM account_changes WHERE data_entrada_raw_utc >= {_CUT_OFF}
 """
+
+ORPHAN_REFERENCES = f"""
+WITH steps AS (
+    SELECT * FROM account_changes WHERE {IS_IMAGE} UNION ALL {ACCOUNT.moves("account_changes")}),
+last_steps AS (
+    SELECT account_id, header__change_seq AS last_seq, list(header__change_oper) AS operations
+    FROM steps s
+    WHERE header__change_seq = (
+        SELECT max(header__change_seq) FROM steps WHERE account_id = s.account_id)
+    GROUP BY ALL)
+SELECT account_id,
+       CASE WHEN last_seq IS NULL THEN 'unknown'
+            WHEN list_has_any(operations, ['I', 'U']) THEN 'not_applied'
+            WHEN list_contains(operations, 'D') THEN 'deleted'
+            ELSE 'key_changed' END AS cause,
+       last_seq, count(*) AS policy_rows, sum(coalesce(premium, 0)) AS premium_total
+FROM policy_ods p LEFT JOIN last_steps USING (account_id)
+WHERE header__change_oper IS DISTINCT FROM 'D' AND account_id IS NOT NULL AND NOT EXISTS (
+    SELECT 1 FROM account_ods a
+    WHERE a.account_id = p.account_id AND a.header__change_oper IS DISTINCT FROM 'D')
+GROUP BY ALL
+"""

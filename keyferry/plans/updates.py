@@ -13,6 +13,7 @@ from keyferry.jobs.change_feed import TABLE_VERSION, read_change_feed
 from keyferry.model import ARRIVED_AT, TableKey
 from keyferry.operators.batches import cut_batch, high_watermark
 from keyferry.operators.merge import count_outcomes
+from keyferry.operators.schema import conform, evolve_schema
 from keyferry.plans.workspace import (
     ACCOUNT,
     FEEDS,
@@ -44,14 +45,12 @@ def ods_update_composite_key(
 ) -> DataFrame:
     """Update the stock table: a two-column key, and a dropped, an added and a widened column.
 
-    The table takes on the new layout even if no change is pending.
+    If no change is pending, nothing is written, and the rows are only shown in the new layout.
     """
     workspace = Workspace(spark, data_dir, output_dir)
     table = workspace.ods("stock")
-    report = routine.run_job(workspace.lake(), workspace.job("stock"), run_time)
-    if report.outcome is routine.Outcome.NO_CHANGES:
-        update.follow_layout(table, workspace.changes("stock"))
-    return table.read()
+    routine.run_job(workspace.lake(), workspace.job("stock"), run_time)
+    return conform(table.read(), evolve_schema(table.read(), workspace.changes("stock")))
 
 
 def ods_follow_layout(
@@ -191,7 +190,7 @@ def ods_change_feed(
 
 
 def ods_update_dry_run(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Account for every row of the account table's pending batch, without writing anything."""
+    """Account for every row of the account table's pending batch, without changing a table."""
     workspace = Workspace(spark, data_dir)
     target = workspace.load("account_ods")
     batch = cut_batch(workspace.changes("account"), high_watermark(target))

@@ -52,11 +52,19 @@ CARD_SCHEMA = StructType(
         StructField("tier", StringType()),
     ]
 )
+CARD_SPELLINGS = {
+    "legacy_ref": "Legacy Ref",
+    "holder_name": "Holder Name",
+    "credit_limit": "Credit-Limit",
+}
 
 # The tables whose layout never changes, so that Spark need not look it up.
 _FIXED_SCHEMAS = {
     "landed_files": LISTING_SCHEMA,
     "landed_lines": LINES_SCHEMA,
+    "landed_load_lines": LINES_SCHEMA,
+    "loan_files": LISTING_SCHEMA,
+    "loan_lines": LINES_SCHEMA,
     "table_jobs": JOB_LIST_SCHEMA,
 }
 
@@ -127,14 +135,14 @@ class Workspace:
 
     def lake(self) -> Lake:
         """The workspace as the routine sees it."""
-        return _WorkspaceLake(self._spark, self)
+        return WorkspaceLake(self._spark, self)
 
 
-class _WorkspaceLake(Lake):
+class WorkspaceLake(Lake):
     """A lake whose raw tables go by table name alone, and whose landed area is a stored listing."""
 
-    def __init__(self, spark: SparkSession, workspace: Workspace) -> None:
-        super().__init__(spark, workspace.output_dir)
+    def __init__(self, spark: SparkSession, workspace: Workspace, in_catalog: bool = False) -> None:
+        super().__init__(spark, workspace.output_dir, in_catalog=in_catalog)
         self._workspace = workspace
 
     def raw_path(self, job: TableJob) -> str:

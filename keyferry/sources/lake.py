@@ -2,14 +2,18 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
-from dataclasses import dataclass
+from collections.abc import Iterable, Sequence
+from dataclasses import dataclass, fields
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
+from keyferry.model import DEFAULT_FORMAT, LINE_COLUMNS, FeedFormat
 from keyferry.sources import files
+from keyferry.sources.catalog import CatalogTable
+from keyferry.sources.landed import CHANGE_FOLDER_SUFFIX, read_lines, read_listing
 from keyferry.sources.manifests import Layout, read_folder_layouts
-from keyferry.sources.raw import read_changes
+from keyferry.sources.raw import read_raw, with_typed_times
 from keyferry.sources.tables import StoredTable
 
 LANDED_AREA = "landed"
@@ -31,6 +35,7 @@ class TableJob:
         owner: The table's schema in the source.
         product: The product that the source database belongs to.
         source_database: The source database.
+        feed_format: How the table's feed spells its values.
     """
 
     table_name: str
@@ -39,6 +44,7 @@ class TableJob:
     owner: str
     product: str
     source_database: str
+    feed_format: FeedFormat = DEFAULT_FORMAT
 
     @property
     def key_names(self) -> list[str]:
@@ -62,10 +68,20 @@ class TableJob:
 
 
 def read_jobs(table_jobs: DataFrame) -> dict[int, TableJob]:
-    """The job list, one row per configured table, by ascending `job_id`."""
+    """The job list, one row per configured table, by ascending `job_id`.
+
+    It may have boolean columns that are named like the fields of `FeedFormat`.
+    """
     parameters = ["table_name", "key_list", "ods_database", "owner_name", "produto", "banco"]
-    rows = sorted(table_jobs.select("job_id", *parameters).collect())
-    return {job_id: TableJob(*values) for job_id, *values in rows}
+    choices = [field.name for field in fields(FeedFormat) if field.name in table_jobs.columns]
+    rows = table_jobs.select("job_id", *parameters, *choices).collect()
+    return {
+        row.job_id: TableJob(
+            *(row[name] for name in parameters),
+            FeedFormat(**{name: bool(row[name]) for name in choices}),
+        )
+        for row in sorted(rows, key=lambda row: row.job_id)
+    }
 
 
 class Lake:
@@ -80,12 +96,20 @@ class Lake:
 
     Args:
         file_format: The Spark format of raw tables and full loads.
+        in_catalog: Whether current-state tables are found and kept in the session's catalog, as
+            `<ods database>.<table>`.
     """
 
-    def __init__(self, spark: SparkSession, root: str, file_format: str = "parquet") -> None:
+    # The columns by which a table's landed lines follow each other.
+    line_order: Sequence[str] = LINE_COLUMNS
+
+    def __init__(
+        self, spark: SparkSession, root: str, file_format: str = "parquet", in_catalog: bool = False
+    ) -> None:
         self.spark = spark
         self.root = root.rstrip("/")
         self._file_format = file_format
+        self._in_catalog = in_catalog
         self._tables: dict[str, StoredTable] = {}
 
     def raw_path(self, job: TableJob) -> str:
@@ -106,7 +130,21 @@ class Lake:
         It is always the same object, which can therefore drop the files that it wrote earlier.
         """
         path = self.table_path(job)
-        return self._tables.setdefault(path, StoredTable(self.spark, path))
+        if self._in_catalog:
+            table = CatalogTable(self.spark, job.ods_database, job.table_name, path)
+        else:
+            table = StoredTable(self.spark, path)
+        return self._tables.setdefault(path, table)
+
+    def listing(self, job: TableJob) -> DataFrame | None:
+        """The landed files of the job's source table, if it has a folder in the landed area."""
+        folders = [job.table_folder, job.table_folder + CHANGE_FOLDER_SUFFIX]
+        present = [name for name in folders if files.exists(self.spark, f"{self.root}/{name}")]
+        return read_listing(self.spark, self.root, present) if present else None
+
+    def lines(self, file_paths: Sequence[str]) -> DataFrame:
+        """The lines of some listed data files."""
+        return read_lines(self.spark, self.root, file_paths)
 
     def layouts(self, jobs: Iterable[TableJob]) -> dict[str, Layout]:
         """The current layout of each job's source table, by table folder."""
@@ -120,15 +158,18 @@ class Lake:
         """Whether the job has a raw change table."""
         return files.exists(self.spark, self.raw_path(job))
 
-    def changes(self, job: TableJob) -> DataFrame | None:
-        """The job's raw change table, if there is one."""
-        return self._read_if_present(self.raw_path(job))
+    def changes(self, job: TableJob, since: datetime | None = None) -> DataFrame | None:
+        """The job's raw change table, if there is one. Arrivals before `since` may be missing."""
+        return self._read_if_present(job, self.raw_path(job), since)
 
     def full_load(self, job: TableJob) -> DataFrame | None:
         """The job's full load, if there is one."""
-        return self._read_if_present(self.full_load_path(job))
+        return self._read_if_present(job, self.full_load_path(job), None)
 
-    def _read_if_present(self, path: str) -> DataFrame | None:
+    def _read_if_present(
+        self, job: TableJob, path: str, since: datetime | None
+    ) -> DataFrame | None:
         if not files.exists(self.spark, path):
             return None
-        return read_changes(self.spark, path, self._file_format)
+        rows = read_raw(self.spark, path, self._file_format, since, self.line_order)
+        return with_typed_times(rows, job.feed_format)

@@ -1,7 +1,8 @@
 """The landed area, where the replication tool drops its files.
 
 A source table has a table folder. Its full load lies directly in it, and its change files lie
-in daily partitions, `<table folder>__ct/<yyyyMMdd>/`. Beside each data file is a manifest.
+in partitions, `<table folder>__ct/<partition>/`, whose names sort by time: `20240301`, or
+`20240301T000000_20240301T120000`. Beside each data file is a manifest.
 
 Jobs work from two frames, which can be kept as tables or read from the folders themselves:
 
@@ -11,17 +12,21 @@ Jobs work from two frames, which can be kept as tables or read from the folders
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from functools import reduce
 from operator import and_
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, IntegralType, StringType, StructType, TimestampNTZType
+from pyspark.sql import types as T
 
 from keyferry.functions.names import formatted_name
-from keyferry.functions.strict_json import json_object
-from keyferry.functions.times import parse_timestamp
+from keyferry.functions.strict_json import exact_number, has_json_type, json_object
+from keyferry.functions.times import in_utc, parse_date, parse_iso_timestamp, parse_timestamp
+from keyferry.model import COMMITTED_AT, DEFAULT_FORMAT, FeedFormat
 from keyferry.sources import files
 
 CHANGE_FOLDER_SUFFIX = "__ct"
@@ -31,7 +36,10 @@ DATA_SUFFIX = ".json"
 LISTING_SCHEMA = "file_path string, modified_at timestamp_ntz, manifest_json string"
 LINES_SCHEMA = "line_id bigint, file_path string, line_text string"
 
-_CHANGE_FILE = rf"{CHANGE_FOLDER_SUFFIX}/(\d{{8}})/[^/]*\z"
+# The metadata of a text column that stands in for another type, and so takes numbers too.
+TAKES_ANY_SCALAR = {"takes_any_scalar": True}
+
+_CHANGE_FILE = rf"{CHANGE_FOLDER_SUFFIX}/([^/._][^/]*)/[^/]*\z"
 _FILE_NAME = r"/[^/]*\z"
 
 
@@ -52,9 +60,9 @@ def read_listing(spark: SparkSession, root: str, folders: Sequence[str] = ("",))
     Args:
         folders: The folders to list, relative to `root`; by default all.
     """
-    paths = [f"{root}/{folder}" for folder in folders]
+    paths = [files.literal(f"{root}/{folder}") for folder in folders]
     found = spark.read.load(paths, "binaryFile", recursiveFileLookup=True)
-    modified_at = F.convert_timezone(None, F.lit("UTC"), "modificationTime")
+    modified_at = in_utc(F.col("modificationTime"))
     listing = found.select(_relative_path(spark, root), modified_at.alias("modified_at"))
     return listing.join(read_manifest_files(spark, root, folders), "file_path", "left")
 
@@ -64,7 +72,7 @@ def read_manifest_files(
 ) -> DataFrame:
     """Each manifest file in the folders as one multi-line JSON document, yet to be parsed."""
     documents = spark.read.text(
-        [f"{root}/{folder}" for folder in folders],
+        [files.literal(f"{root}/{folder}") for folder in folders],
         wholetext=True,
         recursiveFileLookup=True,
         pathGlobFilter=f"*{MANIFEST_SUFFIX}",
@@ -78,14 +86,25 @@ def read_lines(spark: SparkSession, root: str, file_paths: Sequence[str]) -> Dat
     Large files are read in blocks. A line takes at least one byte, so its number within the
     block, added to the block's offset, keeps the lines in order without counting a whole file.
     """
-    lines = spark.read.text([f"{root}/{path}" for path in file_paths]).select(
+
+    def number(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        last_ids: dict[tuple, int] = {}
+        for batch in batches:
+            runs = (pc.run_end_encode(batch[name]).run_ends for name in ("file_path", "line_id"))
+            start = 0
+            for end in np.union1d(*runs):
+                lines, start = batch[start:end], end
+                block = lines["file_path"][0].as_py(), lines["line_id"][0].as_py()
+                ids = last_ids.get(block, block[1]) + 1 + np.arange(len(lines))
+                last_ids[block] = ids[-1]
+                yield lines.set_column(0, "line_id", pa.array(ids))
+
+    lines = spark.read.text([files.literal(f"{root}/{path}") for path in file_paths]).select(
+        F.col("_metadata.file_block_start").alias("line_id"),
         _relative_path(spark, root),
-        F.col("_metadata.file_block_start").alias("block"),
-        F.monotonically_increasing_id().alias("read_order"),
         F.col("value").alias("line_text"),
     )
-    in_block = F.row_number().over(Window.partitionBy("file_path", "block").orderBy("read_order"))
-    return lines.select((F.col("block") + in_block).alias("line_id"), "file_path", "line_text")
+    return lines.mapInArrow(number, LINES_SCHEMA)
 
 
 def spread_lines(lines: DataFrame) -> DataFrame:
@@ -94,50 +113,79 @@ def spread_lines(lines: DataFrame) -> DataFrame:
     return lines.repartition(cores) if lines.rdd.getNumPartitions() < cores else lines
 
 
-def parse_lines(lines: DataFrame, schema: StructType, *, strict_text: bool = True) -> DataFrame:
-    """Parse each `line_text` into the typed columns of `schema`, matching fields by formatted name.
+def parse_lines(
+    lines: DataFrame,
+    schema: T.StructType,
+    feed_format: FeedFormat = DEFAULT_FORMAT,
+    *,
+    strict_text: bool = True,
+    spellings: Mapping[str, str] | None = None,
+) -> DataFrame:
+    """Parse each `line_text` into the typed columns of `schema`.
 
     Absent fields and values that do not fit their column give null; unknown fields are ignored.
-    The added column `fits` says whether the line is one JSON object all of whose values fit.
+    No number is rounded to fit. The added column `fits` says whether the line is one JSON object
+    all of whose values fit.
 
     Args:
         strict_text: Whether text columns take JSON strings only. If not, they take any value
             in its JSON spelling.
+        spellings: The fields of the columns that are not named like them. If given, fields match
+            ignoring case only. By default they match by formatted name.
     """
-    fields = json_object(F.col("line_text"))
+    as_compared = formatted_name if spellings is None else lambda name: F.lower(name)
+    fields = {name: (spellings or {}).get(name, name).lower() for name in schema.names}
     found = (
-        lines.withColumn("_fields", fields)
-        .withColumn("_names", F.transform(F.map_keys("_fields"), formatted_name))
-        .withColumns({f"_value_{name}": _field_value(name) for name in schema.names})
+        lines.withColumn("_fields", json_object(F.col("line_text")))
+        .withColumn("_last_name_first", F.reverse(F.transform(F.map_keys("_fields"), as_compared)))
+        .withColumns({f"_value_{name}": _field_value(field) for name, field in fields.items()})
     )
 
     typed, checks = [], [F.col("_fields").isNotNull()]
     for column in schema:
         value = F.col(f"_value_{column.name}")
-        converted = _convert(value, column.dataType, strict_text)
-        typed.append(converted.alias(column.name))
-        checks.append(value.isNull() | F.is_variant_null(value) | F.col(column.name).isNotNull())
+        typed.append(_convert(value, column, feed_format, strict_text).alias(column.name))
+        fits = value.isNull() | F.is_variant_null(value) | F.col(column.name).isNotNull()
+        may_be_garbled = column.name == COMMITTED_AT and feed_format.iso_times
+        checks.append(fits | has_json_type(value, "STRING") if may_be_garbled else fits)
     parsed = F.struct(*schema.names, reduce(and_, checks).alias("fits"))
     # A generator keeps later filters from being pushed below it, where each would parse again.
     return found.select("*", *typed).select(*lines.columns, F.inline(F.array(parsed)))
 
 
 def _field_value(name: str) -> Column:
-    return F.get(F.map_values("_fields"), (F.array_position("_names", name) - 1).cast("int"))
-
-
-def _convert(value: Column, data_type: DataType, strict_text: bool) -> Column:
-    json_type = F.schema_of_variant(value)
-    if isinstance(data_type, IntegralType):
-        return F.when(json_type == "BIGINT", value.try_cast(data_type))
-    if isinstance(data_type, TimestampNTZType):
-        return parse_timestamp(value.try_cast("string"))
-    if isinstance(data_type, StringType) and strict_text:
-        return F.when(json_type == "STRING", value.try_cast("string"))
-    return value.try_cast(data_type)
+    """The value of the line's last field of this name."""
+    from_end = F.nullifzero(F.array_position("_last_name_first", name).cast("int"))
+    return F.element_at(F.map_values("_fields"), -from_end)
+
+
+def _convert(
+    value: Column, column: T.StructField, feed_format: FeedFormat, strict_text: bool
+) -> Column:
+    def only(*json_types: str) -> Column:
+        return F.when(has_json_type(value, *json_types), value.try_cast(column.dataType))
+
+    text, numbers = value.try_cast("string"), ("BIGINT", "DECIMAL", "DOUBLE")
+    match column.dataType:
+        case T.IntegralType() if not feed_format.sized_integers:
+            return only("BIGINT")
+        case T.IntegralType() | T.DecimalType():
+            return exact_number(value, column.dataType, F.col("line_text"))
+        case T.FractionalType():
+            return only(*numbers)
+        case T.BooleanType():
+            return only("BOOLEAN")
+        case T.DateType():
+            return parse_date(text)
+        case T.TimestampNTZType():
+            return parse_iso_timestamp(text) if feed_format.iso_times else parse_timestamp(text)
+        case T.StringType() if column.metadata == TAKES_ANY_SCALAR:
+            return only("STRING", "BOOLEAN", *numbers)
+        case T.StringType() if strict_text:
+            return only("STRING")
+    return value.try_cast(column.dataType)
 
 
 def _relative_path(spark: SparkSession, root: str) -> Column:
-    escaped = F.col("_metadata.file_path")
-    absolute = F.url_decode(F.replace(escaped, F.lit("+"), F.lit("%2B")))
-    return F.substr(absolute, F.lit(len(files.qualified(spark, root)) + 2)).alias("file_path")
+    below_root = F.lit(len(files.qualified(spark, root)) + 2)
+    return F.substr(files.source_path(), below_root).alias("file_path")

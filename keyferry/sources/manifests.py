@@ -2,43 +2,58 @@
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Collection, Sequence
 from dataclasses import dataclass, replace
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql import types as T
 
 from keyferry.functions.names import format_name, formatted_name
 from keyferry.functions.strict_json import json_object
-from keyferry.model import HEADER_PREFIX, LayoutError, TableKey
+from keyferry.functions.types import MOST_DECIMAL_DIGITS, narrowest_common_type
+from keyferry.model import DEFAULT_FORMAT, HEADER_PREFIX, FeedFormat, LayoutError, TableKey
 from keyferry.sources import files
 from keyferry.sources.landed import (
     CHANGE_FOLDER_SUFFIX,
     MANIFEST_SUFFIX,
+    TAKES_ANY_SCALAR,
     read_manifest_files,
     with_location,
 )
 
-# The column types that manifests name, each with a Spark type that holds it. Others become text.
+# The column types that manifests name, each with the narrowest Spark type that holds it.
 _SPARK_TYPES = {
-    "DATE": "date",
-    "DATETIME": "timestamp_ntz",
-    "INT4": "bigint",
-    "INT8": "bigint",
-    "NUMERIC": "decimal(38,12)",
+    "BOOLEAN": T.BooleanType(),
+    "DATE": T.DateType(),
+    "DATETIME": T.TimestampNTZType(),
+    "INT1": T.ByteType(),
+    "INT2": T.ShortType(),
+    "INT4": T.IntegerType(),
+    "INT8": T.LongType(),
+    "REAL4": T.DoubleType(),
+    "REAL8": T.DoubleType(),
+    "STRING": T.StringType(),
+    "UINT1": T.ShortType(),
+    "UINT2": T.IntegerType(),
+    "UINT4": T.LongType(),
+    "UINT8": T.DecimalType(20),
 }
+# For a NUMERIC without a precision. A line with more digits than this is kept as a corrupt one.
+_UNSIZED_NUMERIC = T.DecimalType(MOST_DECIMAL_DIGITS, 12)
 
 _ENTRIES_TYPE = "array<struct<name:string,ordinal:bigint,type:string,primaryKeyPos:bigint>>"
+_SIZED_ENTRIES_TYPE = "array<struct<name:string,ordinal:int,type:string,precision:int,scale:int>>"
 
 
-def manifest_entries() -> Column:
+def manifest_entries(entries_type: str = _ENTRIES_TYPE) -> Column:
     """The column entries of a listed file; null unless the file is a readable manifest.
 
     Readable means valid JSON with a non-empty `dataInfo.columns` list.
     """
     data_info = json_object(F.col("manifest_json"))["dataInfo"]
-    entries = F.try_variant_get(data_info, "$.columns", _ENTRIES_TYPE)
+    entries = F.try_variant_get(data_info, "$.columns", entries_type)
     non_empty = F.get(F.filter(F.array(entries), lambda found: F.array_size(found) > 0), 0)
     return F.when(F.col("file_path").endswith(MANIFEST_SUFFIX), non_empty)
 
@@ -97,11 +112,18 @@ class Layout:
     Attributes:
         entries: Lower-cased name and ordinal of each column in the table's manifest.
         has_partitions: Whether any change partition has landed.
+        is_from_changes: Whether the manifest is that of a change file, and not of the full load.
     """
 
     table_folder: str
     entries: tuple[tuple[str, int], ...] = ()
     has_partitions: bool = False
+    is_from_changes: bool = False
+
+    @property
+    def columns(self) -> list[str]:
+        """The formatted names of the manifest's columns."""
+        return [format_name(name) for name, _ in self.entries]
 
     def source_ordinals(self) -> dict[str, int]:
         """The ordinal of each column that is not a header. A missing manifest is refused."""
@@ -140,8 +162,8 @@ def read_folder_layouts(
     last_partitions = {}
     for folder in table_folders:
         change_folder = folder + CHANGE_FOLDER_SUFFIX
-        if last := files.last_numbered(spark, f"{root}/{change_folder}"):
-            last_partitions[folder] = f"{change_folder}/{files.base_name(last)}"
+        if last := files.last_folder(spark, f"{root}/{change_folder}"):
+            last_partitions[folder] = f"{change_folder}/{last}"
     full_loads = [folder for folder in table_folders if files.exists(spark, f"{root}/{folder}")]
     places = [*last_partitions.values(), *full_loads]
     if not places:
@@ -162,25 +184,37 @@ def read_layout(listing: DataFrame, table_name: str) -> Layout:
     return layouts[0] if layouts else Layout(table_name)
 
 
-def read_line_schema(listing: DataFrame) -> StructType:
+def last_change_layout(listing: DataFrame) -> Layout | None:
+    """The layout in one table's last readable change manifest, whichever partition that is in."""
+    last = change_manifests(listing).orderBy(F.desc("file_path")).first()
+    return last and Layout(last.table_folder, named_ordinals(last.entries), True, True)
+
+
+def read_line_schema(
+    listing: DataFrame,
+    feed_format: FeedFormat = DEFAULT_FORMAT,
+    stored: Sequence[T.StructField] = (),
+) -> T.StructType:
     """A schema for the listed data files, with every column that any of their manifests names.
 
-    A column whose manifests disagree on its type becomes text.
+    A column gets the narrowest type that holds all those that it has had, in the manifests and
+    among the `stored` columns. If there is none, or a type is unknown, it becomes text that also
+    takes numbers and booleans.
     """
-    types = F.create_map(*(F.lit(part) for pair in _SPARK_TYPES.items() for part in pair))
-    spark_type = F.coalesce(F.try_element_at(types, F.upper("type")), F.lit("string"))
-    agreed = F.when(F.min(spark_type) == F.max(spark_type), F.min(spark_type)).otherwise("string")
-    columns = (
-        listing.select(F.inline(manifest_entries()))
-        .dropna(subset="name")
-        .groupBy(formatted_name(F.col("name")).alias("name"))
-        .agg(agreed.alias("type"), F.min("ordinal").alias("ordinal"))
-        .orderBy("ordinal", "name")
-        .collect()
-    )
-    if not columns:
+    entries = listing.select(F.inline(manifest_entries(_SIZED_ENTRIES_TYPE))).dropna(subset="name")
+    declared = defaultdict(list)
+    for entry in sorted(entries.distinct().collect(), key=lambda e: (e.ordinal or 0, e.name)):
+        declared[format_name(entry.name)].append(_spark_type(entry, feed_format))
+    if not declared:
         raise LayoutError("the landed files have no readable manifest")
-    return StructType.fromDDL(", ".join(f"`{column.name}` {column.type}" for column in columns))
+
+    schema = T.StructType()
+    for name, types in declared.items():
+        earlier = [column.dataType for column in stored if column.name == name]
+        common = T.StringType() if None in types else narrowest_common_type(types + earlier)
+        stands_in = common == T.StringType() and set(types) != {common}
+        schema.add(name, common, metadata=TAKES_ANY_SCALAR if stands_in else None)
+    return schema
 
 
 def named_ordinals(entries: Sequence | None) -> tuple[tuple[str, int], ...]:
@@ -192,9 +226,25 @@ def named_ordinals(entries: Sequence | None) -> tuple[tuple[str, int], ...]:
     )
 
 
+def _spark_type(entry: Row, feed_format: FeedFormat) -> T.DataType | None:
+    name, scale = (entry.type or "").upper(), entry.scale or 0
+    if name == "NUMERIC" and not entry.precision:
+        return _UNSIZED_NUMERIC
+    if name == "NUMERIC" and 0 <= scale <= entry.precision <= MOST_DECIMAL_DIGITS:
+        return T.DecimalType(entry.precision, scale)
+    kind = _SPARK_TYPES.get(name)
+    is_widened = isinstance(kind, T.IntegralType) and not feed_format.sized_integers
+    return T.LongType() if is_widened else kind
+
+
 def _collect_layouts(listing: DataFrame, wanted: Column) -> dict[str, Layout]:
     """The layouts of the folders that meet a condition on `table_folder`: one row each."""
     return {
-        row.table_folder: Layout(row.table_folder, named_ordinals(row.entries), row.has_partitions)
+        row.table_folder: Layout(
+            row.table_folder,
+            named_ordinals(row.entries),
+            row.has_partitions,
+            (row.manifest_path or "").startswith(row.table_folder + CHANGE_FOLDER_SUFFIX),
+        )
         for row in current_manifests(listing).where(wanted).collect()
     }

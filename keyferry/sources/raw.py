@@ -3,49 +3,79 @@
 from __future__ import annotations
 
 from collections import Counter
+from collections.abc import Sequence
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from keyferry.functions.names import format_name
-from keyferry.functions.times import parse_timestamp
+from keyferry.functions.times import in_utc, parse_iso_timestamp, parse_timestamp
 from keyferry.model import (
     ARRIVED_AT,
     COMMITTED_AT,
     CORRUPT_RECORD,
+    DEFAULT_FORMAT,
+    LANDED_ORDER,
     LINE_COLUMNS,
     LOADED_AT,
     STAMPED_AT,
+    FeedFormat,
     LayoutError,
 )
 from keyferry.sources.tables import StoredTable
 
+_TIME_COLUMNS = (COMMITTED_AT, LOADED_AT, ARRIVED_AT, STAMPED_AT)
 
-def read_raw(spark: SparkSession, path: str, file_format: str = "parquet") -> DataFrame:
+
+def raw_table(spark: SparkSession, path: str) -> StoredTable:
+    """A stored table for a loader to fill, with one partition per date of arrival."""
+    return StoredTable(spark, path, partition_by=F.col(ARRIVED_AT).cast("date"))
+
+
+def read_raw(
+    spark: SparkSession,
+    path: str,
+    file_format: str = "parquet",
+    since: datetime | None = None,
+    line_order: Sequence[str] = (),
+) -> DataFrame:
     """A raw folder as one table with every column that any file has, under formatted names.
 
     The path may also be a `StoredTable`. Of one that a landing job fills, only the changes are
     returned: neither the corrupt lines nor where each line came from.
+
+    Args:
+        since: Earlier arrivals are not needed, so a `raw_table`'s earlier dates stay unopened.
+        line_order: The columns that give landed lines a `LANDED_ORDER`, if one is wanted.
     """
     stored = StoredTable(spark, path)
     if not stored.exists():
         return normalize_columns(spark.read.load(path, file_format, mergeSchema=True))
-    rows = normalize_columns(stored.read())
     if not stored.version().notes.get("from_landed_lines"):
-        return rows
+        return normalize_columns(stored.read())
+    first_day = (since or datetime.min).date().isoformat()
+    rows = stored.partitions(lambda day: day >= first_day).rows
     if CORRUPT_RECORD in rows.columns:
         rows = rows.where(F.col(CORRUPT_RECORD).isNull())
+    if line_order:
+        rows = rows.select(F.struct(*line_order).alias(LANDED_ORDER), "*")
     return rows.drop(*LINE_COLUMNS, CORRUPT_RECORD)
 
 
-def read_changes(spark: SparkSession, path: str, file_format: str = "parquet") -> DataFrame:
+def read_changes(
+    spark: SparkSession,
+    path: str,
+    file_format: str = "parquet",
+    feed_format: FeedFormat = DEFAULT_FORMAT,
+) -> DataFrame:
     """A raw change table in the form that the operators expect: `read_raw` with typed times."""
-    return with_typed_times(read_raw(spark, path, file_format))
+    return with_typed_times(read_raw(spark, path, file_format), feed_format)
 
 
-def standardize(rows: DataFrame) -> DataFrame:
+def standardize(rows: DataFrame, feed_format: FeedFormat = DEFAULT_FORMAT) -> DataFrame:
     """Changes or stored rows from anywhere else, with formatted names and typed times."""
-    return with_typed_times(normalize_columns(rows))
+    return with_typed_times(normalize_columns(rows), feed_format)
 
 
 def normalize_columns(rows: DataFrame) -> DataFrame:
@@ -57,15 +87,20 @@ def normalize_columns(rows: DataFrame) -> DataFrame:
     return rows if names == rows.columns else rows.toDF(*names)
 
 
-def with_typed_times(changes: DataFrame) -> DataFrame:
-    """Turn time columns that are stored as text into timestamps.
+def with_typed_times(rows: DataFrame, feed_format: FeedFormat = DEFAULT_FORMAT) -> DataFrame:
+    """Turn the replication times into zone-less UTC timestamps, if they are text or zoned.
 
     A commit time comes from the source and becomes null if it is malformed, so that the load
-    time stands in. The lake writes the other times itself, so those are simply cast.
+    time stands in. The lake writes the other times itself, so those must be readable.
     """
-    text_columns = {name for name, data_type in changes.dtypes if data_type == "string"}
-    lake_times = text_columns & {LOADED_AT, ARRIVED_AT, STAMPED_AT}
-    typed = {name: F.col(name).cast("timestamp_ntz") for name in lake_times}
-    if COMMITTED_AT in text_columns:
-        typed[COMMITTED_AT] = parse_timestamp(F.col(COMMITTED_AT))
-    return changes.withColumns(typed) if typed else changes
+    parse_commit_time = parse_iso_timestamp if feed_format.iso_times else parse_timestamp
+    kinds, typed = dict(rows.dtypes), {}
+    for name in _TIME_COLUMNS:
+        time = F.col(name)
+        if kinds.get(name) == "timestamp":
+            typed[name] = in_utc(time)
+        elif kinds.get(name) == "string" and name == COMMITTED_AT:
+            typed[name] = parse_commit_time(time)
+        elif kinds.get(name) == "string":
+            typed[name] = F.coalesce(parse_iso_timestamp(time), time.cast("timestamp_ntz"))
+    return rows.withColumns(typed) if typed else rows

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -22,15 +23,18 @@ class RawLoader:
     """Stores each landed line exactly once: typed in the raw table, or as text in a quarantine.
 
     Attributes:
+        raw: Best a `raw_table`, so that runs open only the arrival dates that they need.
         ledger: Per file, its accepted and quarantined lines and the range of its sequences. It is
             written last, so it never counts a line that is not stored.
         schema: The header and source columns under their formatted names.
+        spellings: As for `parse_lines`.
     """
 
     raw: StoredTable
     quarantine: StoredTable
     ledger: StoredTable
     schema: StructType
+    spellings: Mapping[str, str] | None = None
 
     def writer(self, lines: DataFrame, checkpoint: str) -> DataStreamWriter:
         """The streaming job."""
@@ -53,7 +57,7 @@ class RawLoader:
         tidy(self.raw, self.quarantine, self.ledger)
 
     def _parse(self, lines: DataFrame) -> DataFrame:
-        parsed = parse_lines(lines, self.schema, strict_text=False)
+        parsed = parse_lines(lines, self.schema, strict_text=False, spellings=self.spellings)
         refused_text = F.when(~F.col("fits"), F.col("line_text"))
         return parsed.withColumn(CORRUPT_RECORD, refused_text).drop("line_text")
 

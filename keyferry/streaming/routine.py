@@ -2,41 +2,47 @@
 
 from __future__ import annotations
 
-import logging
 from collections.abc import Mapping
+from dataclasses import replace
 from datetime import datetime
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from keyferry.jobs.routine import apply_batch
+from keyferry.jobs.routine import Outcome, RunReport, apply_batch
 from keyferry.jobs.update import DEFAULT_OPTIONS, UpdateOptions, table_watermark
-from keyferry.model import ARRIVAL_DATE, ARRIVED_AT, LayoutError
+from keyferry.model import ARRIVAL_DATE, ARRIVED_AT, LayoutError, require_columns, source_columns
 from keyferry.operators.batches import Batch, changes_since, just_after
+from keyferry.sources import files
 from keyferry.sources.lake import Lake, TableJob
+from keyferry.sources.manifests import Layout
 from keyferry.sources.raw import standardize
+from keyferry.sources.tables import FILE, StoredTable
 from keyferry.streaming.increments import awaits, for_each_increment
 
-_log = logging.getLogger(__name__)
 
+def unfollowable_jobs(lake: Lake, jobs: Mapping[int, TableJob]) -> dict[int, RunReport]:
+    """The jobs that should not be started as streams, each with the reason.
 
-def followable_jobs(lake: Lake, jobs: Mapping[int, TableJob]) -> dict[int, TableJob]:
-    """Per current-state table, its first job that has a raw table and a key that resolves.
-
-    A table has one writer, and a job that is bound to fail should not be started with the others.
+    A job needs a raw table and a key that resolves. And since a table has one writer, only the
+    first such job of each table is followed.
     """
-    listed = {job_id: job for job_id, job in sorted(jobs.items()) if lake.has_changes(job)}
-    layouts = lake.layouts(listed.values())
-    chosen: dict[str, int] = {}
-    for job_id, job in listed.items():
+    layouts = lake.layouts(jobs.values())
+    refused, writers = {}, {}
+    for job_id, job in sorted(jobs.items()):
+        if not lake.has_changes(job):
+            refused[job_id] = RunReport(Outcome.NOT_LISTED)
+            continue
         try:
             layouts[job.table_folder].key(job.key_names)
         except LayoutError as error:
-            _log.error("job %s is not followed: %s", job_id, error)
-        else:
-            chosen.setdefault(job.target_folder, job_id)
-    return {job_id: jobs[job_id] for job_id in chosen.values()}
+            refused[job_id] = RunReport(Outcome.FAILED, error=error)
+            continue
+        if writers.setdefault(job.target_folder, job_id) != job_id:
+            refused[job_id] = RunReport(Outcome.NO_CHANGES)
+    return refused
 
 
 def follow_feed(
@@ -52,7 +58,15 @@ def follow_feed(
     the table if need be. Changes from before the watermark at which the stream took over are
     skipped. Rows are stamped just after the increment's newest arrival, so scheduled runs can
     take over again without a gap. The table's notes count `streamed_batches` and `streamed_rows`.
+
+    A stream's schema is fixed when it starts. So of a stream of parquet files only the file names
+    are used, and each increment is read in the layout that its files have. Any other stream stops
+    before it commits if the manifest names a column that it lacks, to be resumed with that column.
     """
+    try:
+        source = changes.select(files.source_path().alias(FILE))
+    except AnalysisException:
+        source = changes
 
     def apply(rows: DataFrame, increment: int) -> None:
         table = lake.table(job)
@@ -63,15 +77,23 @@ def follow_feed(
             start = notes["stream_start"] and datetime.fromisoformat(notes["stream_start"])
         else:
             start = table_watermark(table, options)
-        batch = changes_since(rows, start).drop(ARRIVAL_DATE)
-        batch_rows, newest = batch.agg(F.count("*"), F.max(ARRIVED_AT)).first()
+        if source is not changes:
+            paths = [files.literal(path) for (path,) in rows.distinct().collect()]
+            if not paths:
+                return
+            rows = lake.spark.read.parquet(*paths, mergeSchema=True)
+        rows = changes_since(standardize(rows, job.feed_format), start).drop(ARRIVAL_DATE)
+        batch_rows, newest = rows.agg(F.count("*"), F.max(ARRIVED_AT)).first()
         if not batch_rows:
             return
+        layout = lake.layout(job)
+        if source is changes and layout.is_from_changes:
+            require_columns(rows.columns, source_columns(layout.columns), "the stream")
         apply_batch(
             lake,
             job,
-            lake.layout(job),
-            Batch(batch, batch_rows, start),
+            layout,
+            _under_manifest(Batch(rows, batch_rows, start), layout, table),
             just_after(newest),
             options,
             increment=increment,
@@ -80,4 +102,16 @@ def follow_feed(
             streamed_rows=notes.get("streamed_rows", 0) + batch_rows,
         )
 
-    return for_each_increment(standardize(changes), checkpoint, apply)
+    return for_each_increment(source, checkpoint, apply)
+
+
+def _under_manifest(batch: Batch, layout: Layout, table: StoredTable) -> Batch:
+    """Let a change manifest alone decide what is dropped, so that a late file wipes nothing."""
+    if not layout.is_from_changes:
+        return batch
+    absent = {
+        column.name: F.lit(None).cast(column.dataType)
+        for column in table.version().schema
+        if column.name in layout.columns and column.name not in batch.rows.columns
+    }
+    return replace(batch, rows=batch.rows.withColumns(absent)).limited_to(layout.columns)

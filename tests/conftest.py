@@ -52,13 +52,19 @@ def searched(monkeypatch: pytest.MonkeyPatch) -> None:
 @pytest.fixture(scope="session")
 def sample_dir() -> str:
     """The smallest set of sample tables."""
-    return f"{os.environ['TEST_DATA_DIR']}/sf0.001"
+    return _sample_folder("sf0.001")
 
 
 @pytest.fixture(scope="session")
 def large_sample_dir() -> str:
     """The largest set of sample tables."""
-    return f"{os.environ['TEST_DATA_DIR']}/sf0.1"
+    return _sample_folder("sf0.1")
+
+
+@pytest.fixture(scope="session")
+def dirty_sample_dir() -> str:
+    """The sample tables with nulls and repeats added, or without those the middle-sized set."""
+    return _sample_folder("odd" if Path(_sample_folder("odd")).is_dir() else "sf0.01")
 
 
 @pytest.fixture(scope="session")
@@ -67,3 +73,9 @@ def odd_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
     folder = tmp_path_factory.mktemp("odd")
     write_odd_tables(folder, seed=1)
     return str(folder)
+
+
+def _sample_folder(name: str) -> str:
+    if not os.environ.get("TEST_DATA_DIR"):
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", False)
+    return f"{os.environ['TEST_DATA_DIR']}/{name}"

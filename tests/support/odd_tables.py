@@ -97,6 +97,15 @@ def manifest(*source_columns: str, key: tuple[str, ...] = ()) -> str:
     return json.dumps({"dataInfo": {"columns": entries[::-1]}}, indent=1)
 
 
+def typed_manifest(**types: str) -> str:
+    """Like `manifest`, for columns with types such as "INT4" or "NUMERIC 9 3"."""
+    document = json.loads(manifest(*types))
+    for entry in document["dataInfo"]["columns"]:
+        kind, *sizes = types.get(entry["name"], "STRING").split()
+        entry |= {"type": kind, **dict(zip(["precision", "scale"], map(int, sizes)))}
+    return json.dumps(document)
+
+
 def _values(random: Random, source: dict) -> dict:
     return {name: random.choice(values) for name, (_, values) in source.items()}
 

@@ -4,17 +4,19 @@ from __future__ import annotations
 
 import json
 import os
+from datetime import datetime
+from decimal import Decimal
 from pathlib import Path
 
 import pytest
 
-from keyferry import Lake, LayoutError, TableJob, TableKey, run_job
+from keyferry import Lake, LayoutError, LoadReport, TableJob, TableKey, run_job
 from keyferry.cli import main
 from keyferry.model import COMMITTED_AT, CORRUPT_RECORD, HEADER_COLUMNS
 from keyferry.sources.lake import JOB_LIST_SCHEMA
 from keyferry.sources.tables import StoredTable
 from tests.support.compare import tuples_of
-from tests.support.odd_tables import manifest
+from tests.support.odd_tables import manifest, typed_manifest
 from tests.support.rows import RUN_TIME, change, frame, key_change, log
 
 JOB = TableJob("ITEM", " Id ,", "ODS", "SHOP", "Retail", "MAINDB")
@@ -62,18 +64,18 @@ def test_landed_files_become_a_table_that_follows_its_source(lake, run):
     land(lake, "__ct/20240310/a.dfm", manifest("ID", "Item Name"))
     # The cut-off line is made up for the test.
     land(lake, "__ct/20240310/a.json", as_lines(key_change(1, 1, 3, "c", mask="10")) + '{"ID": ')
-    assert run("load", *SOURCE) == [{"loaded_files": 2}]
+    assert run("load", *SOURCE) == [{"loaded_files": 2, "loaded_lines": 5, "corrupt_lines": 1}]
     assert run(*UPDATE, day=2)[0]["outcome"] == "created"
     assert tuples_of(lake.table(JOB).read(), "id", "item_name") == [("2", "b"), ("3", "c")]
     raw = StoredTable(lake.spark, lake.raw_path(JOB)).read()
     assert tuples_of(raw, "line_id", CORRUPT_RECORD) == [(1, None), (2, None), (3, '{"ID": ')]
 
-    assert run("load", *SOURCE, day=3) == [{"loaded_files": 0}]
+    assert run("load", *SOURCE, day=3) == [vars(LoadReport())]
     assert run(*UPDATE, day=3)[0]["outcome"] == "no_changes"
 
     land(lake, "__ct/20240311/a.dfm", manifest("Colour", "ID", "Item Name"))
     land(lake, "__ct/20240311/a.json", as_lines(key_change(2, 2, 4, "d", mask="20"), Colour="red"))
-    assert run("load", *SOURCE, day=4) == [{"loaded_files": 1}]
+    assert run("load", *SOURCE, day=4) == [vars(LoadReport(1, 2, 0))]
     assert run(*UPDATE, day=5) == [
         {
             "table": "ods/item",
@@ -87,13 +89,46 @@ def test_landed_files_become_a_table_that_follows_its_source(lake, run):
     assert tuples_of(lake.table(JOB).read(), "id", "colour") == [("3", None), ("4", "red")]
 
 
-def test_comparing_keys_follows_them_through_a_shifted_ordinal(lake, run):
+def test_columns_are_retyped_added_and_dropped_between_runs(lake, run):
+    def sync(day: int, types: dict, **values: object) -> None:
+        partition = f"__ct/2024040{day}T000000_2024040{day}T120000"
+        land(lake, f"{partition}/a.dfm", typed_manifest(ID="STRING", **types))
+        land(lake, f"{partition}/a.json", as_lines([change("I", day, day)], **values))
+        (report,) = run("sync", *UPDATE[1:], "--sized-integers", day=day)
+        assert (report["corrupt_lines"], report["batch_rows"]) == (0, 1)
+
+    sync(1, {"Fee": "INT4", "Code": "INT8", "Old": "REAL8"}, Fee=1, Code=7, Old=0.5)
+    assert tuples_of(lake.table(JOB).read(), "fee", "code", "old") == [(1, 7, 0.5)]
+    retyped = {"Fee": "NUMERIC 9 3", "Code": "STRING", "New": "BOOLEAN"}
+    sync(2, retyped, Fee=2.125, Code="x", New=True)
+    assert tuples_of(lake.table(JOB).read(), "fee", "code", "old", "new") == [
+        (Decimal(1), "7", None, None),
+        (Decimal("2.125"), "x", None, True),
+    ]
+    assert tuples_of(lake.changes(JOB), "fee", "old") == [(1, 0.5), (Decimal("2.125"), None)]
+    recent_files = lake.changes(JOB, since=datetime(2024, 4, 2)).inputFiles()
+    assert [file.split("/")[-2][-10:] for file in recent_files] == ["2024-04-02"]
+
+
+def test_changes_that_a_run_may_not_apply_wait_for_the_next(lake, run):
+    land(lake, "/LOAD1.dfm", manifest("ID"))
+    land(lake, "/LOAD1.json", '{"ID": "1"}\n{"ID": "1"}\n{}\n')
+    assert run("sync", *UPDATE[1:])[0]["table_rows"] == 1
+    land(lake, "__ct/20240310/a.dfm", manifest("Item Name"))
+    land(lake, "__ct/20240310/a.json", as_lines([change("I", 1, 2)]))
+    assert run("sync", *UPDATE[1:], day=2, status=1)[0]["outcome"] == "failed"
+    land(lake, "__ct/20240311/a.dfm", manifest("ID"))
+    assert run("sync", *UPDATE[1:], day=3)[0]["table_rows"] == 2
+
+
+@pytest.mark.parametrize("option", ["--compare-keys", "--masks-by-file"])
+def test_keys_can_be_followed_through_a_shifted_ordinal(lake, run, option):
     land(lake, "__ct/20240310/a.dfm", manifest("ID", "Item Name"))
     changes = [change("I", 1, 1), *key_change(2, 1, 2, mask="10")]
     land(lake, "__ct/20240310/a.json", as_lines(changes))
     land(lake, "__ct/20240311/a.dfm", manifest("Item Name", "ID"))
     run("load", *SOURCE)
-    run(*UPDATE, "--compare-keys")
+    run(*UPDATE, option)
     assert tuples_of(lake.table(JOB).read(), "id") == [("2",)]
 
 
@@ -102,7 +137,7 @@ def test_the_key_comes_from_the_last_partition_else_from_the_full_load(lake):
         lake.layout(JOB).key(["id"])
     land(lake, "/LOAD1.dfm", manifest("ID"))
     assert lake.layout(JOB).key(["id"]) == TableKey(("id",), ())
-    first = land(lake, "__ct/20240310/a.dfm", manifest("other", "ID"))
+    first = land(lake, "__ct/20240310T000000/a.dfm", manifest("other", "ID"))
     assert lake.layout(JOB).key(["id", "OTHER"]) == TableKey(("id", "other"), (6, 5))
     (first.parents[1] / "20240311").mkdir()
     assert lake.layout(JOB).key(["id"]) == TableKey(("id",), (5,))

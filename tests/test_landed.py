@@ -3,22 +3,24 @@
 from __future__ import annotations
 
 import json
-from datetime import date
+from datetime import date, timedelta
 from decimal import Decimal
 
 import pytest
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from keyferry import LayoutError, StoredTable, read_changes
+from keyferry import FeedFormat, LayoutError, StoredTable, read_changes
 from keyferry.jobs import landing
 from keyferry.model import COMMITTED_AT
-from keyferry.plans.workspace import CARD_SCHEMA, Workspace
+from keyferry.plans import batches
+from keyferry.plans.workspace import CARD_SCHEMA, CARD_SPELLINGS, Workspace
 from keyferry.session import temporary_settings
-from keyferry.sources.landed import parse_lines, read_lines
-from keyferry.sources.manifests import read_line_schema
+from keyferry.sources.landed import LINES_SCHEMA, LISTING_SCHEMA, parse_lines, read_lines
+from keyferry.sources.manifests import current_manifests, manifest_columns, read_line_schema
 from keyferry.sources.raw import normalize_columns
 from tests.support.compare import assert_same_rows, rows_of, tuples_of
+from tests.support.odd_tables import manifest, typed_manifest
 from tests.support.rows import at, frame
 
 # All lines, the broken ones included, are made up for the test.
@@ -27,11 +29,12 @@ FITTING_LINES = {
     ' {"id": -9223372036854775808, "unknown": [{}]} ': (-(2**63), None),
     '{"id": null, "full-name": ""}': (None, ""),
     "{}": (None, None),
+    '{"id": 2, "unknown": 1, "unknown": 2}': (2, None),
 }
 CORRUPT_LINES = [
     *["", "null", "7", "not json", "[{}]", "{'id': 1}", '{"id": 1', '{"id": 1}{"id": 2}', "{},{}"],
     *[f'{{"id": {value}}}' for value in ('"1"', "1.0", "1e3", "true", 2**63)],
-    '{"full_name": 5}',
+    *['{"full_name": 5}', '{"id": NaN}', '{},{"1":0}]', '{},"end of the text under test"'],
 ]
 
 
@@ -43,7 +46,7 @@ def test_only_whole_objects_with_fitting_values_parse(spark):
 
 
 def test_manifests_give_the_types_of_the_lines(spark):
-    def manifest(**types: str) -> str:
+    def declared(**types: str) -> str:
         entries = [
             {"name": name, "ordinal": ordinal, "type": types[name]}
             for ordinal, name in enumerate(types, start=1)
@@ -51,8 +54,8 @@ def test_manifests_give_the_types_of_the_lines(spark):
         return json.dumps({"dataInfo": {"columns": entries}})
 
     listing = [
-        ("a.dfm", manifest(ID="INT4", Code="INT8", Price="NUMERIC")),
-        ("b.dfm", manifest(Id="INT8", Code="STRING", Price="NUMERIC", Due="DATE")),
+        ("a.dfm", declared(ID="INT4", Code="INT8", Price="NUMERIC")),
+        ("b.dfm", declared(Id="INT8", Code="STRING", Price="NUMERIC", Due="DATE")),
     ]
     schema = read_line_schema(frame(spark, listing, "file_path string, manifest_json string"))
     line = '{"ID": 1, "Code": "x", "Price": 0.10, "Due": "2024-03-10"}'
@@ -60,6 +63,85 @@ def test_manifests_give_the_types_of_the_lines(spark):
     assert tuples_of(parsed) == [(line, 1, "x", Decimal("0.1"), date(2024, 3, 10), True)]
 
 
+def test_no_value_is_rounded_or_guessed(spark):
+    fitting = {
+        '"n": 12.0': 12,
+        '"n": 1e3': 1000,
+        '"d": 1.000000000000000001': Decimal("1.000000000000000001"),
+        '"d": 0.00100000000000000000000': Decimal("0.001"),
+        '"d": 5e-6': Decimal("0.000005"),
+        '"r": 3': 3.0,
+        '"b": false': False,
+        '"t": "2024-03-10T02:30:00.5Z"': at(30) + timedelta(seconds=0.5),
+        '"t": "2024-03-09 23:00:00-03:30"': at(30),
+        '"other": 1.5': "1.5",
+        f'"{COMMITTED_AT}": "unknown"': None,
+    }
+    refused = [
+        *['"n": 12.5', '"n": 3000000000', '"n": "1"', '"d": 100', '"d": 1.0000000000000000005'],
+        *[f'"d": 1.{"0" * 40}1', '"d": 1e-19', '"r": "1"', '"b": "true"', '"b": 1', '"other": []'],
+        *['"day": "2024-02-30"', '"day": "2024-3-1"', '"t": "2024-03-10"', f'"{COMMITTED_AT}": 1'],
+    ]
+    types = {"n": "INT4", "d": "NUMERIC 20 18", "r": "REAL8", "b": "BOOLEAN", "other": "XML"}
+    text = typed_manifest(**types, day="DATE", t="DATETIME", header__timestamp="DATETIME")
+    listing = frame(spark, [("a.dfm", text)], "file_path string, manifest_json string")
+    feed_format = FeedFormat(iso_times=True, sized_integers=True)
+    lines = frame(spark, [(f"{{{field}}}",) for field in (*fitting, *refused)], "line_text string")
+    parsed = parse_lines(lines, read_line_schema(listing, feed_format), feed_format)
+    assert fitting == {
+        line[1:-1]: next((value for value in values if value is not None), None)
+        for line, *values, fits in tuples_of(parsed)
+        if fits is not False
+    }
+
+
+def test_given_spellings_match_by_case_alone(spark):
+    texts = ['{"credit limit": "n/a"}', '{"CREDIT-limit": 5}']
+    lines = frame(spark, zip(texts), "line_text string")
+    parsed = parse_lines(lines, CARD_SCHEMA, spellings=CARD_SPELLINGS)
+    assert tuples_of(parsed, "credit_limit", "fits") == [(None, True), (5, True)]
+
+
+def test_a_partition_of_only_corrupt_lines_still_drops_its_columns(spark, table, tmp_path):
+    first = json.dumps({"header__change_oper": "I", "CARD_ID": 1, "Legacy Ref": "a"})
+    lines = [(1, "t__ct/20240301/a.json", first), (2, "t__ct/20240302/a.json", first[:9])]
+    listing = [
+        *((path, at(0), None) for _, path, _ in lines),
+        ("t__ct/20240301/a.dfm", at(0), manifest("CARD_ID", "Legacy Ref")),
+        ("t__ct/20240302/a.dfm", at(0), manifest("CARD_ID")),
+    ]
+    landed = frame(spark, lines, LINES_SCHEMA), frame(spark, listing, LISTING_SCHEMA)
+    quarantine = StoredTable(spark, f"{tmp_path}/quarantine")
+    landing.apply_landed_partitions(table, quarantine, *landed, CARD_SCHEMA, ["card_id"])
+    assert tuples_of(table.read(), "card_id", "legacy_ref") == [(1, None)]
+
+
+def test_the_current_manifest_is_listed_column_by_column(spark):
+    listing = [
+        ("a/LOAD1.dfm", manifest("Old")),
+        ("a__ct/20240301/x.dfm", manifest("Card-ID", key=("Card-ID",))),
+        ("a__ct/20240301/y.dfm", manifest("Cut off")[:50]),
+        ("b/LOAD1.dfm", manifest("Name")),
+        ("b__ct/20240301/x.dfm", manifest("Earlier")),
+        ("b__ct/20240302/x.json", None),
+    ]
+    rows = frame(spark, listing, "file_path string, manifest_json string")
+    columns = manifest_columns(current_manifests(rows))
+    assert columns.where("is_header").count() == 8
+    assert tuples_of(columns.where("NOT is_header")) == [
+        ("a", "a__ct/20240301/x.dfm", "card-id", "card_id", 5, 1, False),
+        ("b", "b/LOAD1.dfm", "name", "name", 5, 0, False),
+    ]
+
+
+def test_without_partitions_or_manifests_every_change_is_retained(spark, odd_dir, tmp_path):
+    changes = Workspace(spark, odd_dir).load("account_changes")
+    changes.write.parquet(f"{tmp_path}/account_changes.parquet")
+    frame(spark, [], LISTING_SCHEMA).write.parquet(f"{tmp_path}/landed_files.parquet")
+    sets = batches.remove_changed_keys(spark, str(tmp_path)).groupBy("result_set").count()
+    assert tuples_of(sets) == [("retained", changes.count())]
+
+
 def test_line_numbers_rise_through_a_file_that_is_read_in_blocks(spark, tmp_path):
     texts = [str(number) * (number % 4) for number in range(500)]
     (tmp_path / "a.json").write_text("\n".join(texts))

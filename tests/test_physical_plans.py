@@ -4,17 +4,22 @@ from __future__ import annotations
 
 import re
 from collections.abc import Callable, Iterator
+from unittest.mock import Mock, patch
 
 import pytest
 from pyspark.sql import DataFrame
+from pyspark.sql import DataFrameWriter as Writer
 from pyspark.sql import functions as F
 
 from keyferry import apply_changes, final_images
+from keyferry.jobs.update import merge_batch
+from keyferry.operators.batches import cut_batch
 from keyferry.operators.key_changes import find_moves, remove_changed_keys
 from keyferry.operators.per_key import join_per_key
 from keyferry.plans import audits, history, repairs, updates
 from keyferry.plans.workspace import ACCOUNT, POLICY, RUN_TIME, Workspace
 from keyferry.session import temporary_settings
+from keyferry.sources.scratch import Scratch
 
 UNSCALABLE_STEPS = "CartesianProduct|NestedLoopJoin|EvalPython|collect_list"
 
@@ -54,14 +59,34 @@ def test_reports_neither_pair_rows_nor_force_broadcasts(spark, sample_dir, expla
     assert not re.search(f"{UNSCALABLE_STEPS}|Broadcast", explained(plan(spark, sample_dir)))
 
 
-def test_a_merge_reads_the_values_of_the_target_once(workspace, explained):
+def test_a_merge_makes_one_narrow_and_one_wide_pass_over_the_target(workspace, explained):
     target, batch = workspace.load("account_ods"), workspace.changes("account")
     plan = explained(apply_changes(target, batch, ACCOUNT, RUN_TIME))
     read_schemas = re.findall(r"account_ods.*?ReadSchema: (\S+)", plan, re.DOTALL)
-    assert sum("holder_name" in schema for schema in read_schemas) == 1
+    assert sorted(schema.count(":") for schema in read_schemas) == [3, len(target.columns)]
     assert not re.search(UNSCALABLE_STEPS, plan)
 
 
+def test_the_narrow_pass_also_finds_the_files_to_rewrite(workspace, table, searched, explained):
+    def passes_in(write: Mock) -> list[int]:
+        plans = "".join(explained(call.args[0]._df) for call in write.call_args_list)
+        scans = re.findall(r"Location: .*/table/data-.*\n(?:Pushed.*\n)?ReadSchema: (\S+)", plans)
+        return sorted(schema.count(":") for schema in scans)
+
+    table.create(workspace.load("account_ods").repartition(3))
+    batch = cut_batch(workspace.changes("account"))
+    with patch.object(Writer, "parquet", autospec=True, side_effect=Writer.parquet) as write:
+        with patch.object(Scratch, "remove"):
+            merge_batch(table, batch, ACCOUNT, RUN_TIME)
+    assert passes_in(write) == [3, len(table.read().columns)]
+
+
+def test_a_dry_run_reduces_its_batch_once(spark, sample_dir, explained):
+    plan = explained(updates.ods_update_dry_run(spark, sample_dir))
+    scanned = re.findall(r"Location: .*/(account_\w+)", plan)
+    assert sorted(scanned) == ["account_changes", "account_ods"]
+
+
 def test_superseded_changes_are_dropped_by_one_anti_join(workspace, explained):
     plan = explained(remove_changed_keys(workspace.changes("account"), ACCOUNT)[1])
     assert re.findall(r"Join type: (\w+)", plan) == ["LeftAnti"]

@@ -113,7 +113,11 @@ def test_streamed_routine_treats_each_increment_as_a_batch(spark, odd_dir, tmp_p
 
     report = rows_of(streams.stream_routine_all_tables(spark, odd_dir, str(tmp_path)))
     assert_same_rows(rows_of(StoredTable(spark, f"{tmp_path}/ods/account").read()), expected)
-    by_table = {row["ods_table"]: row for row in report}
+    assert [row["outcome"] for row in sorted(report, key=lambda row: row["job_id"])] == [
+        *["updated"] * 3,
+        *["not_listed", "failed", "created", "no_changes", "failed"],
+    ]
+    by_table = {row["ods_table"]: row for row in report if row["batches"]}
     assert by_table.keys() == {"ods/account", "ods/stock", "ods/policy", "trial/account"}
     assert by_table["ods/account"]["batch_rows"] == len(backlog)
     stock = StoredTable(spark, f"{tmp_path}/ods/stock").read()

@@ -13,10 +13,13 @@ from pyspark.sql import functions as F
 
 from keyferry import Lake, Outcome, TableJob, read_changes, run_job
 from keyferry.jobs.totals import GroupTotals
-from keyferry.model import ARRIVED_AT, LOADED_AT
+from keyferry.model import ARRIVED_AT, LOADED_AT, SEQUENCE
 from keyferry.operators.schema import conform, evolve_schema
 from keyferry.plans import streams, streams_sql
 from keyferry.plans.workspace import ACCOUNT, ACCOUNT_TOTAL_NAMES, CARD_SCHEMA, POLICY, Workspace
+from keyferry.sources.files import base_name
+from keyferry.sources.tables import Part, StoredTable
+from keyferry.streaming import logs
 from keyferry.streaming.current_state import CurrentState
 from keyferry.streaming.history import VersionHistory
 from keyferry.streaming.increments import append_once, for_each_increment, run_available
@@ -28,11 +31,17 @@ from keyferry.streaming.totals import LiveTotals
 from tests.support.compare import assert_same_rows, rows_of, run_sql, tuples_of
 from tests.support.faults import stop_before_each_publication
 from tests.support.odd_tables import manifest
-from tests.support.rows import at, change, frame, key_change, log
+from tests.support.rows import KEY, at, change, frame, key_change, log
 
 pytestmark = pytest.mark.usefixtures("searched", "sliced")
 
 
+@pytest.fixture(autouse=True)
+def finely_partitioned_logs(monkeypatch: pytest.MonkeyPatch) -> None:
+    monkeypatch.setattr(logs, "BUCKET_BYTES", 300)
+    monkeypatch.setattr(logs, "RANGE_DIGITS", 33)
+
+
 @pytest.fixture
 def workspace(spark, odd_dir, tmp_path) -> Workspace:
     return Workspace(spark, odd_dir, str(tmp_path))
@@ -90,7 +99,7 @@ def test_raw_loader_stores_each_line_once(spark, workspace, odd_dir, as_stream):
     assert read_changes(spark, job.raw.path).columns == [*CARD_SCHEMA.names, LOADED_AT, ARRIVED_AT]
 
 
-def test_a_stream_takes_over_from_scheduled_runs_and_hands_back(spark, tmp_path):
+def test_a_stream_takes_over_follows_the_layout_and_hands_back(spark, tmp_path):
     lake, job = Lake(spark, str(tmp_path)), TableJob("ITEM", "id", "ods", "SHOP", "retail", "db")
     partition = tmp_path / f"{job.table_folder}__ct/20240310"
     partition.mkdir(parents=True)
@@ -98,7 +107,7 @@ def test_a_stream_takes_over_from_scheduled_runs_and_hands_back(spark, tmp_path)
 
     def deliver(changes: DataFrame) -> DataFrame:
         changes.write.parquet(lake.raw_path(job), mode="append")
-        return stream_folder(spark, lake.raw_path(job), changes.schema)
+        return stream_folder(spark, lake.raw_path(job), log(spark, []).schema)
 
     def follow(stream: DataFrame) -> None:
         run_available(spark, [follow_feed(lake, job, stream, f"{tmp_path}/progress")], {})
@@ -108,10 +117,47 @@ def test_a_stream_takes_over_from_scheduled_runs_and_hands_back(spark, tmp_path)
     follow(deliver(log(spark, key_change(3, 1, 2, "b"))))
     assert tuples_of(lake.table(job).read(), "id", "value") == [(None, "applied once"), (2, "b")]
 
+    (partition / "b.dfm").write_text(manifest("id", "other"))
     follow(deliver(log(spark, [change("I", 4, 3, other=7)], "id bigint, other int")))
     expected = [(None, None, None), (2, None, None), (3, None, 7)]
     assert tuples_of(lake.table(job).read(), "id", "value", "other") == expected
-    assert run_job(lake, job, at(5)).outcome is Outcome.NO_CHANGES
+
+    follow(deliver(log(spark, [change("I", 5, 4, "late, in the old layout")])))
+    assert tuples_of(lake.table(job).read(), "id", "value", "other") == [*expected, (4, None, None)]
+    assert run_job(lake, job, at(6)).outcome is Outcome.NO_CHANGES
+
+
+@pytest.mark.parametrize("keeps_history", [False, True])
+def test_a_small_increment_reads_little_of_a_long_history(
+    spark, table, tmp_path, as_stream, monkeypatch, keeps_history
+):
+    history = [row for n in range(1, 600) for row in key_change(n, n, n + 1000)]
+    late = history.pop(7)
+    if keeps_history:
+        job = VersionHistory(table, KEY, ["value"], str(tmp_path))
+        job.writer(as_stream(log(spark, [])))
+    else:
+        job = CurrentState(table, KEY, str(tmp_path))
+        table.create(log(spark, [change("I", 0, n) for n in range(1, 600)]))
+    job.apply(log(spark, history[:39]), 0)
+    job.apply(log(spark, history[39:]), 1)
+
+    shares, partitions = {}, StoredTable.partitions
+
+    def measured(logged: StoredTable, wanted: Callable[[str], bool]) -> Part:
+        part = partitions(logged, wanted)
+        shares[base_name(logged.path)] = part.rows.count() / logged.whole().rows.count()
+        return part
+
+    monkeypatch.setattr(StoredTable, "partitions", measured)
+    for kind in (logs.KeyedLog, logs.SequenceLog):
+        monkeypatch.setattr(kind, "read", lambda logged: pytest.fail(f"read all of {logged.path}"))
+    job.apply(log(spark, [late, change("U", 700, 1004, "new")]), 2)
+    assert shares.keys() == {"halves", *(["steps"] if keeps_history else ["hidden", "moves"])}
+    assert max(shares.values()) < 0.4
+    current = table.read().where("id IN (4, 1004)").orderBy(F.desc(SEQUENCE))
+    newest = current.limit(1) if keeps_history else current
+    assert tuples_of(newest, "id", "value") == [(1004, "new")]
 
 
 def test_a_failed_stream_is_reported_after_the_others_have_finished(spark, table, tmp_path):

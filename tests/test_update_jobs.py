@@ -4,15 +4,22 @@ from __future__ import annotations
 
 from collections import Counter
 from datetime import date
+from decimal import Decimal
 
+import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from keyferry import UpdateOptions, read_changes, update_table
-from keyferry.jobs import update
+from keyferry import StoredTable, UpdateOptions, read_changes, update_table
+from keyferry.jobs import maintenance, update
 from keyferry.jobs.change_feed import TABLE_VERSION, read_change_feed
+from keyferry.jobs.totals import GroupTotals
 from keyferry.model import ARRIVAL_DATE, ARRIVED_AT, STAMPED_AT
 from keyferry.operators.batches import cut_batch, with_arrival_date
 from keyferry.operators.merge import CHANGE_TYPE
+from keyferry.plans.workspace import ACCOUNT, Workspace
+from keyferry.session import temporary_settings
 from tests.support import model
 from tests.support.compare import assert_same_rows, rows_of, tuples_of
 from tests.support.rows import KEY, RUN_TIME, at, change, dirty_changes, key_change, log, ods
@@ -123,3 +130,51 @@ def test_change_feeds_turn_an_old_version_into_the_present_one(spark, table, sea
     latest = read_change_feed(table, after_version=2)
     assert latest.columns[0] == CHANGE_TYPE
     assert set(tuples_of(latest, TABLE_VERSION)) == {(3,)}
+
+
+def test_files_with_odd_names_are_updated_and_purged_at_any_table_size(spark, sample_dir, tmp_path):
+    given = pq.read_table(f"{sample_dir}/account_ods.parquet")
+    names = ["part 0", "100% + more", "conta-ç[1]"]
+    (tmp_path / "a folder").mkdir()
+    for number, name in enumerate(names):
+        pq.write_table(given[number :: len(names)], tmp_path / f"a folder/{name}.parquet")
+    changes = Workspace(spark, sample_dir).changes("account")
+    jobs = {
+        "update": lambda table: update.update_table(table, changes, ACCOUNT, RUN_TIME),
+        "purge": lambda table: maintenance.purge_tombstones(table, ACCOUNT, RUN_TIME),
+    }
+    for name, job in jobs.items():
+        small = StoredTable(spark, f"{tmp_path}/{name}-small")
+        large = StoredTable(spark, f"{tmp_path}/{name}-large", target_file_bytes=100)
+        for table in (small, large):
+            table.adopt(f"{tmp_path}/a folder")
+            job(table)
+        assert small.read().count() != len(given)
+        assert_same_rows(rows_of(large.read()), rows_of(small.read()))
+
+
+@pytest.mark.parametrize("zone", ["UTC", "America/Sao_Paulo", "Asia/Tokyo"])
+def test_zoned_times_mean_the_same_instants_in_every_session(spark, table, tmp_path, zone):
+    def stored_zoned(rows: DataFrame, name: str) -> str:
+        times = [column for column, kind in rows.dtypes if kind == "timestamp_ntz"]
+        as_instants = {time: F.expr(f"timestamp(string({time}) || 'Z')") for time in times}
+        rows.withColumns(as_instants).write.parquet(f"{tmp_path}/{name}", mode="append")
+        return f"{tmp_path}/{name}"
+
+    with temporary_settings(spark, {"spark.sql.session.timeZone": zone}):
+        table.adopt(stored_zoned(ods(spark, [change("I", 0, 1)]), "given"))
+        for minute, key in [(10, None), (80, 3)]:
+            raw = stored_zoned(log(spark, [change("I", minute, key)]), "raw")
+            update.update_table(table, read_changes(spark, raw), KEY, at(minute + 10))
+    expected = [(None, at(10), at(20)), (1, at(0), at(0.5)), (3, at(80), at(90))]
+    assert tuples_of(table.read(), "id", ARRIVED_AT, STAMPED_AT) == expected
+
+
+def test_totals_keep_every_decimal_of_their_amounts(spark, table):
+    tiny = Decimal("0.000000000001")
+    totals = GroupTotals(table, "value", "amount")
+    rows = [change("I", n, n, "a", amount=tiny) for n in (1, 2)]
+    changes = log(spark, rows, "id bigint, value string, amount decimal(38,12)")
+    totals.start_from(changes)
+    totals.refresh(changes)
+    assert tuples_of(table.read()) == [("a", 4, 4 * tiny)]
