@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import io
+import threading
 import zipfile
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from itertools import pairwise
@@ -29,6 +30,8 @@ SLICE_BYTES = 1 << 20
 _ARCHIVE = "keyferry-sources.zip"
 _DROP_SHUFFLE_FILES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
+_shipping = threading.Lock()
+
 
 class Steps(Scratch):
     """Scratch storage that frees the shuffle files of each step as soon as it is written."""
@@ -140,12 +143,16 @@ def _as_array(values: Any, kind: pa.DataType) -> pa.Array:
 
 def _ship_package(spark: SparkSession) -> None:
     """Make this package importable on executors where it is not installed, once per context."""
-    if any(path.endswith(_ARCHIVE) for path in spark.sparkContext.listFiles):
-        return
+    with _shipping:
+        if not any(path.endswith(_ARCHIVE) for path in spark.sparkContext.listFiles):
+            path = f"{Scratch(spark, 'code').path}/{_ARCHIVE}"
+            files.create_bytes(spark, path, _zipped_package())
+            spark.sparkContext.addPyFile(files.qualified(spark, path))
+
+
+def _zipped_package() -> bytes:
     package, content = Path(__file__).parents[1], io.BytesIO()
     with zipfile.ZipFile(content, "w") as archive:
         for source in package.rglob("*.py"):
             archive.writestr(source.relative_to(package.parent).as_posix(), source.read_bytes())
-    path = f"{Scratch(spark, 'code').path}/{_ARCHIVE}"
-    files.create_bytes(spark, path, content.getvalue())
-    spark.sparkContext.addPyFile(files.qualified(spark, path))
+    return content.getvalue()
