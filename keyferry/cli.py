@@ -21,6 +21,7 @@ from keyferry.model import ARRIVED_AT, STAMPED_AT, FeedFormat, LayoutError
 from keyferry.plans import find_plans
 from keyferry.session import build_session
 from keyferry.sources.lake import Lake, TableJob, read_jobs
+from keyferry.sources.raw import is_raw_table, raw_table
 from keyferry.sources.tables import StoredTable
 
 _WATERMARK_COLUMNS = {"run-time": STAMPED_AT, "arrival": ARRIVED_AT, "noted": None}
@@ -67,6 +68,8 @@ def _sync(spark: SparkSession, parsed: argparse.Namespace) -> int:
 def _compact(spark: SparkSession, parsed: argparse.Namespace) -> int:
     """Merge a stored table's small files, and list the files that it no longer needs."""
     table = StoredTable(spark, parsed.path, target_file_bytes=parsed.target_file_bytes)
+    if is_raw_table(table):
+        table.partition_by = raw_table(spark, parsed.path).partition_by
     if parsed.cluster_by:
         table.cluster(parsed.cluster_by)
     else:

@@ -33,6 +33,12 @@ def raw_table(spark: SparkSession, path: str) -> StoredTable:
     return StoredTable(spark, path, partition_by=F.col(ARRIVED_AT).cast("date"))
 
 
+def is_raw_table(table: StoredTable) -> bool:
+    """Whether a loader has filled the table with changes."""
+    version = table.version()
+    return "from_landed_lines" in version.notes and ARRIVED_AT in version.schema.names
+
+
 def read_raw(
     spark: SparkSession,
     path: str,

@@ -27,11 +27,12 @@ from keyferry.sources.scratch import Scratch
 
 # The path of the file that holds a row, while the files of a change are searched for.
 FILE = "_file"
+# A row's partition, while it is written. It ends up in the name of the folder only.
+PARTITION = "partition_value"
 
 _MEGABYTE = 1024 * 1024
 # The range within which a table's file size follows from its own size.
 _FILE_BYTES = (8 * _MEGABYTE, 256 * _MEGABYTE)
-_PARTITION = "partition_value"
 _CLUSTERED_BY = "clustered_by"
 
 RowFilter = Callable[[DataFrame], DataFrame]
@@ -252,10 +253,10 @@ class StoredTable:
     def unused_files(self) -> list[str]:
         """Data files in the table's folder that the published version does not need."""
         version = self._existing_version()
-        in_use = {files.base_name(file) for file in version.files}
+        in_use = {_below(self._root, file) for file in version.files}
         reader = self.spark.read.schema(version.schema).option("recursiveFileLookup", True)
         present = map(unquote, reader.parquet(files.literal(self.path)).inputFiles())
-        return sorted(file for file in present if files.base_name(file) not in in_use)
+        return sorted(file for file in present if _below(self._root, file) not in in_use)
 
     @cached_property
     def _root(self) -> str:
@@ -298,9 +299,8 @@ class StoredTable:
             return self._write_as_it_is(ranges.sortWithinPartitions(*columns))
 
     def _arranged(self, rows: DataFrame) -> DataFrame:
-        if self.partition_by is None:
-            return rows
-        return rows.withColumn(_PARTITION, self.partition_by).hint("rebalance", _PARTITION)
+        """The rows as they are handed to the writer."""
+        return rows if self.partition_by is None else rows.withColumn(PARTITION, self.partition_by)
 
     def _write(self, rows: DataFrame) -> dict[str, int]:
         return self._write_as_it_is(self._arranged(rows))
@@ -308,9 +308,9 @@ class StoredTable:
     def _write_as_it_is(self, rows: DataFrame) -> dict[str, int]:
         folder = files.OwnFolder(self.spark, self.path, "data")
         self._written[folder] = set()
-        is_partitioned = _PARTITION in rows.columns
-        rows.write.parquet(folder.path, partitionBy=_PARTITION if is_partitioned else None)
-        sizes = folder.files(f"{_PARTITION}=*" if is_partitioned else None)
+        is_partitioned = PARTITION in rows.columns
+        rows.write.parquet(folder.path, partitionBy=PARTITION if is_partitioned else None)
+        sizes = folder.files(f"{PARTITION}=*" if is_partitioned else None)
         self._written[folder].update(sizes)
         return sizes
 
@@ -339,5 +339,10 @@ def _record_name(number: int) -> str:
     return f"{number:012d}.json"
 
 
+def _below(folder: str, file: str) -> str:
+    """A file's path within a folder, however the two spell their scheme."""
+    return file.rpartition(f"/{files.base_name(folder)}/")[2]
+
+
 def _partition_of(file: str) -> str:
-    return file.split("/")[-2].partition(f"{_PARTITION}=")[2]
+    return file.split("/")[-2].partition(f"{PARTITION}=")[2]

@@ -37,12 +37,16 @@ class Replay(Scratch):
 
     def stream(self, rows: DataFrame, order: str = ARRIVED_AT) -> DataFrame:
         """A stream that will bring these rows, cut into equal ranges of a time or number column."""
+        return stream_folder(self._spark, self.folder(rows, order), rows.schema)
+
+    def folder(self, rows: DataFrame, order: str = ARRIVED_AT) -> str:
+        """Like `stream`, but gives the folder below which the rows will appear."""
         feed = f"{self.path}/feed-{len(self._feeds)}"
         self._feeds.append(feed)
         numbered = rows.withColumn("replay_increment", self._increment_of(rows, order))
         numbered.write.partitionBy("replay_increment").parquet(f"{feed}/waiting")
         files.make_folder(self._spark, f"{feed}/delivered")
-        return stream_folder(self._spark, f"{feed}/delivered", rows.schema)
+        return f"{feed}/delivered"
 
     def run(
         self, *writers: DataStreamWriter, settings: Mapping[str, str] = LARGE_STATE_SETTINGS

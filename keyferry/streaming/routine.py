@@ -2,11 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from dataclasses import replace
 from datetime import datetime
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
@@ -19,9 +18,11 @@ from keyferry.sources import files
 from keyferry.sources.lake import Lake, TableJob
 from keyferry.sources.manifests import Layout
 from keyferry.sources.raw import standardize
-from keyferry.sources.tables import FILE, StoredTable
+from keyferry.sources.tables import StoredTable
 from keyferry.streaming.increments import awaits, for_each_increment
 
+_FILE_SCHEMA = "path string, modificationTime timestamp, length long, content binary"
+
 
 def unfollowable_jobs(lake: Lake, jobs: Mapping[int, TableJob]) -> dict[int, RunReport]:
     """The jobs that should not be started as streams, each with the reason.
@@ -45,50 +46,75 @@ def unfollowable_jobs(lake: Lake, jobs: Mapping[int, TableJob]) -> dict[int, Run
     return refused
 
 
-def follow_feed(
+def follow_folder(
     lake: Lake,
     job: TableJob,
-    changes: DataFrame,
+    folder: str,
     checkpoint: str,
     options: UpdateOptions = DEFAULT_OPTIONS,
 ) -> DataStreamWriter:
-    """Treat each increment of a job's raw table as one batch of the routine.
+    """Treat the parquet files that appear below a folder as successive batches of the routine.
 
     Every increment gets the current manifest, soft drops and new columns, and the first creates
     the table if need be. Changes from before the watermark at which the stream took over are
     skipped. Rows are stamped just after the increment's newest arrival, so scheduled runs can
     take over again without a gap. The table's notes count `streamed_batches` and `streamed_rows`.
 
-    A stream's schema is fixed when it starts. So of a stream of parquet files only the file names
-    are used, and each increment is read in the layout that its files have. Any other stream stops
-    before it commits if the manifest names a column that it lacks, to be resumed with that column.
+    A stream's schema is fixed when it starts. So only the names of the files are streamed, and
+    each increment is read in the layout that its files have.
     """
-    try:
-        source = changes.select(files.source_path().alias(FILE))
-    except AnalysisException:
-        source = changes
 
-    def apply(rows: DataFrame, increment: int) -> None:
+    def read(listed: DataFrame, _layout: Layout) -> DataFrame:
+        paths = [files.literal(path) for (path,) in listed.collect()]
+        return standardize(lake.spark.read.parquet(*paths, mergeSchema=True), job.feed_format)
+
+    reader = lake.spark.readStream.schema(_FILE_SCHEMA).option("recursiveFileLookup", True)
+    names = reader.load(files.literal(folder), "binaryFile").select("path")
+    return for_each_increment(names, checkpoint, _applier(lake, job, read, options))
+
+
+def follow_feed(
+    lake: Lake,
+    job: TableJob,
+    changes: DataFrame,
+    checkpoint: str,
+    options: UpdateOptions = DEFAULT_OPTIONS,
+) -> DataStreamWriter:
+    """Like `follow_folder`, for any stream of changes.
+
+    Its columns cannot change. If the manifest names one that it lacks, the job stops before it
+    commits the increment, and loses nothing when it is resumed with that column.
+    """
+
+    def checked(rows: DataFrame, layout: Layout) -> DataFrame:
+        if layout.is_from_changes:
+            require_columns(rows.columns, source_columns(layout.columns), "the stream")
+        return rows
+
+    stream = standardize(changes, job.feed_format)
+    return for_each_increment(stream, checkpoint, _applier(lake, job, checked, options))
+
+
+def _applier(
+    lake: Lake,
+    job: TableJob,
+    changes_of: Callable[[DataFrame, Layout], DataFrame],
+    options: UpdateOptions,
+) -> Callable[[DataFrame, int], None]:
+    def apply(streamed: DataFrame, increment: int) -> None:
         table = lake.table(job)
-        if not awaits(table, increment):
+        if not awaits(table, increment) or streamed.isEmpty():
             return
         notes = table.version().notes
         if "stream_start" in notes:
             start = notes["stream_start"] and datetime.fromisoformat(notes["stream_start"])
         else:
             start = table_watermark(table, options)
-        if source is not changes:
-            paths = [files.literal(path) for (path,) in rows.distinct().collect()]
-            if not paths:
-                return
-            rows = lake.spark.read.parquet(*paths, mergeSchema=True)
-        rows = changes_since(standardize(rows, job.feed_format), start).drop(ARRIVAL_DATE)
+        layout = lake.layout(job)
+        rows = changes_since(changes_of(streamed, layout), start).drop(ARRIVAL_DATE)
         batch_rows, newest = rows.agg(F.count("*"), F.max(ARRIVED_AT)).first()
         if not batch_rows:
             return
-        layout = lake.layout(job)
-        if source is changes and layout.is_from_changes:
-            require_columns(rows.columns, source_columns(layout.columns), "the stream")
         apply_batch(
             lake,
             job,
@@ -102,7 +128,7 @@ def follow_feed(
             streamed_rows=notes.get("streamed_rows", 0) + batch_rows,
         )
 
-    return for_each_increment(source, checkpoint, apply)
+    return apply
 
 
 def _under_manifest(batch: Batch, layout: Layout, table: StoredTable) -> Batch:

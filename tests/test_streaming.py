@@ -5,11 +5,13 @@ from __future__ import annotations
 from collections.abc import Callable
 from datetime import timedelta
 from functools import partial
+from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from keyferry import Lake, Outcome, TableJob, read_changes, run_job
 from keyferry.jobs.totals import GroupTotals
@@ -26,7 +28,7 @@ from keyferry.streaming.increments import append_once, for_each_increment, run_a
 from keyferry.streaming.landing import RawLoader
 from keyferry.streaming.monitors import detect_stalls
 from keyferry.streaming.replay import Replay, stream_folder
-from keyferry.streaming.routine import follow_feed
+from keyferry.streaming.routine import follow_feed, follow_folder
 from keyferry.streaming.totals import LiveTotals
 from tests.support.compare import assert_same_rows, rows_of, run_sql, tuples_of
 from tests.support.faults import stop_before_each_publication
@@ -35,10 +37,13 @@ from tests.support.rows import KEY, at, change, frame, key_change, log
 
 pytestmark = pytest.mark.usefixtures("searched", "sliced")
 
+JOB = TableJob("ITEM", "id", "ods", "SHOP", "retail", "db")
+
 
 @pytest.fixture(autouse=True)
 def finely_partitioned_logs(monkeypatch: pytest.MonkeyPatch) -> None:
     monkeypatch.setattr(logs, "BUCKET_BYTES", 300)
+    monkeypatch.setattr(logs, "MOST_BUCKETS", 16)
     monkeypatch.setattr(logs, "RANGE_DIGITS", 33)
 
 
@@ -99,18 +104,39 @@ def test_raw_loader_stores_each_line_once(spark, workspace, odd_dir, as_stream):
     assert read_changes(spark, job.raw.path).columns == [*CARD_SCHEMA.names, LOADED_AT, ARRIVED_AT]
 
 
-def test_a_stream_takes_over_follows_the_layout_and_hands_back(spark, tmp_path):
-    lake, job = Lake(spark, str(tmp_path)), TableJob("ITEM", "id", "ods", "SHOP", "retail", "db")
-    partition = tmp_path / f"{job.table_folder}__ct/20240310"
-    partition.mkdir(parents=True)
-    (partition / "a.dfm").write_text(manifest("id", "value"))
+@pytest.fixture
+def partition(tmp_path) -> Path:
+    """The job's last landed partition, whose manifest has the columns id and value."""
+    folder = tmp_path / f"{JOB.table_folder}__ct/20240310"
+    folder.mkdir(parents=True)
+    (folder / "a.dfm").write_text(manifest("id", "value"))
+    return folder
+
+
+def test_a_stream_that_lacks_a_new_column_stops_and_loses_nothing(spark, tmp_path, partition):
+    def follow(schema: StructType) -> None:
+        stream = stream_folder(spark, lake.raw_path(JOB), schema)
+        run_available(spark, [follow_feed(lake, JOB, stream, f"{tmp_path}/progress")], {})
+
+    lake = Lake(spark, str(tmp_path))
+    (partition / "b.dfm").write_text(manifest("id", "other"))
+    changes = log(spark, [change("I", 1, 1, other=7)], "id bigint, other int")
+    changes.write.parquet(lake.raw_path(JOB))
+    with pytest.raises(StreamingQueryException, match="the stream lacks other"):
+        follow(log(spark, []).schema)
+    follow(changes.schema)
+    assert tuples_of(lake.table(JOB).read(), "id", "other") == [(1, 7)]
+
+
+def test_a_stream_takes_over_follows_the_layout_and_hands_back(spark, tmp_path, partition):
+    lake, job = Lake(spark, str(tmp_path)), JOB
 
-    def deliver(changes: DataFrame) -> DataFrame:
+    def deliver(changes: DataFrame) -> str:
         changes.write.parquet(lake.raw_path(job), mode="append")
-        return stream_folder(spark, lake.raw_path(job), log(spark, []).schema)
+        return lake.raw_path(job)
 
-    def follow(stream: DataFrame) -> None:
-        run_available(spark, [follow_feed(lake, job, stream, f"{tmp_path}/progress")], {})
+    def follow(folder: str) -> None:
+        run_available(spark, [follow_folder(lake, job, folder, f"{tmp_path}/progress")], {})
 
     deliver(log(spark, [change("I", 1, 1, "a"), change("I", 1, None, "applied once")]))
     run_job(lake, job, at(2))
@@ -139,8 +165,7 @@ def test_a_small_increment_reads_little_of_a_long_history(
     else:
         job = CurrentState(table, KEY, str(tmp_path))
         table.create(log(spark, [change("I", 0, n) for n in range(1, 600)]))
-    job.apply(log(spark, history[:39]), 0)
-    job.apply(log(spark, history[39:]), 1)
+    job.apply(log(spark, history), 0)
 
     shares, partitions = {}, StoredTable.partitions
 
@@ -152,7 +177,7 @@ def test_a_small_increment_reads_little_of_a_long_history(
     monkeypatch.setattr(StoredTable, "partitions", measured)
     for kind in (logs.KeyedLog, logs.SequenceLog):
         monkeypatch.setattr(kind, "read", lambda logged: pytest.fail(f"read all of {logged.path}"))
-    job.apply(log(spark, [late, change("U", 700, 1004, "new")]), 2)
+    job.apply(log(spark, [late, change("U", 700, 1004, "new")]), 1)
     assert shares.keys() == {"halves", *(["steps"] if keeps_history else ["hidden", "moves"])}
     assert max(shares.values()) < 0.4
     current = table.read().where("id IN (4, 1004)").orderBy(F.desc(SEQUENCE))
