@@ -48,8 +48,8 @@ class Sharding:
         most_fan_out: The most messages that a block or relay sends.
     """
 
-    block_bytes: int = 5 << 20
-    keys_per_group: int = 4_000_000
+    block_bytes: int = 4 << 20
+    keys_per_group: int = 1_500_000
     most_fan_out: int = 1024
 
 
@@ -79,12 +79,13 @@ def score_with_ngram_model(
             total or 0 for total in blocks.agg(F.sum("n_tokens"), F.sum("train_tokens")).first()
         )
         unigram_mass = train_tokens + _count_trained_words(blocks) + 1
-        routing = totals.Routing.for_keys(
-            n_tokens * smoothing.order, sharding.keys_per_group, sharding.most_fan_out
-        )
-        questions = map_partitions(blocks, partial(_ask, routing, smoothing), totals.QUESTIONS)
-        answers = totals.answer(questions, routing, steps)
-        answered = blocks.unionByName(answers, allowMissingColumns=True)
+        routing = totals.Routing.for_keys(n_tokens, sharding.keys_per_group, sharding.most_fan_out)
+        answered = blocks
+        # One length at a time, so that only its shuffle files are on disk.
+        for length in range(1, smoothing.order + 1):
+            questions = map_partitions(blocks, partial(_ask, routing, length), totals.QUESTIONS)
+            answers = totals.answer(questions, routing, steps).withColumn("length", F.lit(length))
+            answered = answered.unionByName(answers, allowMissingColumns=True)
         score = partial(_score_block, smoothing, train_tokens, unigram_mass)
         return keep(map_groups(answered, "asker", score, _SCORES), "language-model-scores")
 
@@ -120,7 +121,11 @@ class _Block:
         self.lengths = np.diff(np.flatnonzero(self.tokens == END), prepend=-1)
         word_keys = np.frombuffer(row["word_keys"][0].as_py(), np.uint64)
         self.ngrams = Ngrams(self.tokens, np.repeat(~self.held_out, self.lengths), word_keys, order)
-        self.by_key = np.argsort(self.ngrams.key)
+
+    def by_key(self, length: int) -> np.ndarray:
+        """The numbers of the n-grams of one length, in the order of their keys."""
+        level = self.ngrams.levels[length - 1]
+        return level.start + np.argsort(self.ngrams.key[level])
 
 
 def _count_trained_words(blocks: DataFrame) -> int:
@@ -134,21 +139,23 @@ def _count_trained_words(blocks: DataFrame) -> int:
 
 
 def _ask(
-    routing: totals.Routing, smoothing: Smoothing, batches: Iterator[pa.RecordBatch]
+    routing: totals.Routing, length: int, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[Columns]:
     for batch in batches:
         for number, asker in enumerate(batch["asker"].to_pylist()):
-            block = _Block(batch.slice(number, 1), smoothing.order)
-            keys, counts = block.ngrams.key[block.by_key], block.ngrams.counts[block.by_key]
-            yield routing.questions(asker, keys, counts)
+            block = _Block(batch.slice(number, 1), length)
+            asked = block.by_key(length)
+            yield routing.questions(asker, block.ngrams.key[asked], block.ngrams.counts[asked])
 
 
 def _score_block(
     smoothing: Smoothing, train_tokens: int, unigram_mass: int, rows: pa.Table
 ) -> Columns:
     block = _Block(rows.filter(pc.is_valid(rows["tokens"])), smoothing.order)
-    counts = np.empty(len(block.by_key), np.int64)
-    counts[block.by_key] = totals.read_totals(rows)
+    counts = np.zeros(len(block.ngrams.key), np.int64)
+    for length in range(1, smoothing.order + 1):
+        answers = rows.filter(pc.equal(rows["length"], length))
+        counts[block.by_key(length)] = totals.read_totals(answers)
     automaton = BackoffAutomaton(block.ngrams, counts, unigram_mass, smoothing)
 
     offsets = offsets_of(block.lengths)

@@ -21,7 +21,7 @@ import pyarrow.compute as pc
 import zstandard
 from pyspark.sql import DataFrame
 
-from keyferry.llm.arrays import mix, offsets_of
+from keyferry.llm.arrays import mix, offsets_of, starts_run
 from keyferry.llm.tasks import Columns, Steps, map_groups
 
 QUESTIONS = "asker long, group long, keys binary, counts binary"
@@ -64,13 +64,14 @@ class Routing:
         """The `QUESTIONS` rows for ascending distinct uint64 keys and the asker's counts."""
         n_ranges, relays = self.fan_out**self.hop, self.fan_out ** (self.hops - self.hop)
         key_range = ((keys >> 32) * np.uint64(n_ranges) >> 32).view(np.int64)
-        cuts = np.flatnonzero(np.diff(key_range)) + 1
+        starts = np.flatnonzero(starts_run(key_range))
         relay = int(mix(np.array([asker]))[0]) % relays
+        gaps = (np.diff(part, prepend=np.uint64(0)) for part in np.split(keys, starts)[1:])
         return {
-            "asker": np.full(len(cuts) + 1, asker),
-            "group": key_range[[0, *cuts]] * relays + relay,
-            "keys": [pack(np.diff(part, prepend=np.uint64(0))) for part in np.split(keys, cuts)],
-            "counts": [pack(part) for part in np.split(counts, cuts)],
+            "asker": np.full(len(starts), asker),
+            "group": key_range[starts] * relays + relay,
+            "keys": list(map(pack, gaps)),
+            "counts": list(map(pack, np.split(counts, starts)[1:])),
         }
 
 
@@ -88,7 +89,7 @@ def answer(questions: DataFrame, routing: Routing, steps: Steps) -> DataFrame:
 def read_totals(rows: pa.Table) -> np.ndarray:
     """The total of each key that an asker sent, in the same order. Other rows are skipped."""
     answers = rows.select(["part", "totals"]).drop_null().sort_by("part")
-    return np.concatenate([unpack(totals) for totals in answers["totals"].to_pylist()])
+    return np.concatenate([np.zeros(0, np.int64), *map(unpack, answers["totals"].to_pylist())])
 
 
 def _merge(questions: pa.Table) -> tuple[np.ndarray, np.ndarray, list[np.ndarray]]:

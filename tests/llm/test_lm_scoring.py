@@ -14,7 +14,7 @@ from keyferry.llm.lm_scoring import Sharding, score_with_ngram_model
 from tests.llm.corpora import by_id, documents, odd_texts, prose, untidy_documents, words_of
 
 BEGIN, END = "\tbegin", "\tend"
-IN_TINY_PIECES = Sharding(block_bytes=900, keys_per_group=4000, most_fan_out=3)
+IN_TINY_PIECES = Sharding(block_bytes=900, keys_per_group=1300, most_fan_out=3)
 
 
 class PlainModel:
