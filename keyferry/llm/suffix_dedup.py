@@ -33,6 +33,8 @@ from keyferry.llm.tasks import Columns, Steps, keep, map_groups, map_texts
 from keyferry.llm.words import split_words
 from keyferry.operators.per_key import join_per_key
 
+_SUFFIXES_PER_SORT = 4096
+
 _SAMPLED = "key long, doc_id long, position int, lead int, n_passages int"
 _SUFFIXES = "bucket long, is_split boolean, doc_id long, position int, lead int, words binary"
 _MATCHES = "doc_id long, start int, end int, undecided long"
@@ -51,7 +53,7 @@ class SuffixSampling:
 
     passage_words: int = 50
     anchor_words: int = 20
-    bucket_suffixes: int = 4096
+    bucket_suffixes: int = 512
 
 
 def remove_repeated_passages(
@@ -75,7 +77,7 @@ def remove_repeated_passages(
         shared = steps.materialize(_into_buckets(sampled, sampling.bucket_suffixes))
         suffixes = map_texts(with_listed(texts, shared), partial(_read_words, sampling), _SUFFIXES)
         compare = partial(_compare_neighbours, sampling)
-        matches = map_groups(suffixes, "bucket", compare, _MATCHES, sampling.bucket_suffixes)
+        matches = map_groups(suffixes, "bucket", compare, _MATCHES, _SUFFIXES_PER_SORT)
         spans = keep(_decide_split_anchors(steps.materialize(matches)), "repeated-passages")
     return remove_spans(texts, spans)
 
