@@ -8,6 +8,7 @@ spread over tasks by anchor, and each suffix carries just the words that its pas
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
 
@@ -29,7 +30,16 @@ from keyferry.llm.arrays import (
 from keyferry.llm.corpus import texts_of
 from keyferry.llm.minhash import with_shared_key
 from keyferry.llm.spans import find_minimisers, remove_spans, with_listed
-from keyferry.llm.tasks import Columns, Steps, keep, map_groups, map_texts
+from keyferry.llm.tasks import (
+    SLICE_BYTES,
+    Columns,
+    Steps,
+    keep,
+    map_groups,
+    map_partitions,
+    map_texts,
+    text_slices,
+)
 from keyferry.llm.words import split_words
 from keyferry.operators.per_key import join_per_key
 
@@ -75,8 +85,8 @@ def remove_repeated_passages(
     with Steps(documents.sparkSession, "suffixes") as steps:
         sampled = steps.materialize(map_texts(texts, partial(_sample, sampling), _SAMPLED))
         shared = steps.materialize(_into_buckets(sampled, sampling.bucket_suffixes))
-        suffixes = map_texts(with_listed(texts, shared), partial(_read_words, sampling), _SUFFIXES)
-        compare = partial(_compare_neighbours, sampling)
+        read, compare = partial(_read_words, sampling), partial(_compare_neighbours, sampling)
+        suffixes = map_partitions(with_listed(texts, shared), read, _SUFFIXES)
         matches = map_groups(suffixes, "bucket", compare, _MATCHES, _SUFFIXES_PER_SORT)
         spans = keep(_decide_split_anchors(steps.materialize(matches)), "repeated-passages")
     return remove_spans(texts, spans)
@@ -97,17 +107,23 @@ def _into_buckets(sampled: DataFrame, bucket_suffixes: int) -> DataFrame:
     return bucketed.drop("key", "count")
 
 
-def _read_words(sampling: SuffixSampling, batch: pa.RecordBatch) -> Columns:
+def _read_words(sampling: SuffixSampling, batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
     """Each listed suffix with a 32-bit hash of every word in the passages that chose it."""
-    words = split_words(batch["text"])
-    listed, counts = flat_lists(batch["listed"])
-    suffixes = {field.name: listed.field(field.name) for field in listed.type}
-    owner = owners_of(counts)
-    first = words.offsets[owner] + suffixes["position"].to_numpy() - suffixes["lead"].to_numpy()
-    lengths = suffixes["n_passages"].to_numpy() + sampling.passage_words - 1
-    covered = words.hashes.astype(np.uint32)[ranges(first, lengths)]
-    doc_id = batch["doc_id"].take(owner)
-    return {**suffixes, "doc_id": doc_id, "words": binary_column(covered, offsets_of(lengths))}
+    for batch in text_slices(batches, SLICE_BYTES):
+        words = split_words(batch["text"])
+        listed, counts = flat_lists(batch["listed"])
+        table = pa.Table.from_struct_array(listed).append_column("owner", [owners_of(counts)])
+        # A text that repeats one word has a suffix at every position, so they are taken in turns.
+        for suffixes in table.to_batches(_SUFFIXES_PER_SORT):
+            owner, position, lead, n_passages = (
+                suffixes[name].to_numpy() for name in ("owner", "position", "lead", "n_passages")
+            )
+            lengths = n_passages + sampling.passage_words - 1
+            covered = words.hashes[ranges(words.offsets[owner] + position - lead, lengths)]
+            yield dict(zip(suffixes.column_names, suffixes.columns)) | {
+                "doc_id": batch["doc_id"].take(owner),
+                "words": binary_column(covered.astype(np.uint32), offsets_of(lengths)),
+            }
 
 
 class _SortedRows:
