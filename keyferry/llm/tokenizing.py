@@ -19,9 +19,9 @@ from keyferry.llm.arrays import binary_column, flat_bytes, list_column, offsets_
 TOKENIZER_DIR_VARIABLE = "TOKENIZER_DIR"
 
 # Each slice is looked up among all remembered chunks, so slices should be much larger than those.
-TOKENIZING_SLICE_BYTES = 6 << 20
+TOKENIZING_SLICE_BYTES = 4 << 20
 
-_MOST_CHUNKS = 500_000
+_MOST_CHUNKS = 350_000
 _CHUNKS_PER_CALL = 1_000
 _PROBE = "It's  a probe,\tof 12345 cuts... naïve Σ text; (see x.y!) \n end  "
 
