@@ -51,10 +51,13 @@ _STOCK_UPDATED = STOCK.applied(
     "(SELECT *, NULL::DATE AS expires_on FROM stock_ods)",
     f"data_entrada_raw_utc >= {watermark('stock_ods')}",
 )
+_STOCK_BATCH = f"FROM stock_changes WHERE data_entrada_raw_utc >= {watermark('stock_ods')}"
 ODS_UPDATE_COMPOSITE_KEY = f"""
 SELECT depot_code, sku_id, quantity, unit_cost, NULL::VARCHAR AS bin_label,
        * EXCLUDE (depot_code, sku_id, quantity, unit_cost)
-FROM ({_STOCK_UPDATED})
+FROM ({_STOCK_UPDATED}) WHERE EXISTS ({_STOCK_BATCH})
+UNION ALL BY NAME
+SELECT * FROM stock_ods WHERE NOT EXISTS ({_STOCK_BATCH})
 """
 
 ODS_FOLLOW_LAYOUT = """
