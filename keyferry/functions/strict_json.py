@@ -33,8 +33,8 @@ def json_object(text: Column) -> Column:
 
 
 def has_json_type(value: Column, *names: str) -> Column:
-    """Whether a variant is of one of these types, such as STRING, BIGINT, DECIMAL or OBJECT."""
-    return F.regexp_extract(F.schema_of_variant(value), "^[A-Z]+", 0).isin(*names)
+    """Whether a variant is of one of these scalar types, such as STRING, BIGINT or DECIMAL."""
+    return F.substring_index(F.schema_of_variant(value), "(", 1).isin(*names)
 
 
 def exact_number(value: Column, data_type: DecimalType | IntegralType, text: Column) -> Column:

@@ -18,9 +18,11 @@ from keyferry.operators.per_key import (
 from keyferry.sources.scratch import Scratch
 from keyferry.sources.tables import StoredTable
 from keyferry.streaming.halves import completed_moves, keyed_images
-from keyferry.streaming.increments import append_once, awaits, for_each_increment, log_once, tidy
+from keyferry.streaming.increments import awaits, for_each_increment, log_once, tidy
 from keyferry.streaming.logs import KeyedLog, SequenceLog
 
+_HIDDEN = "_hidden"
+
 
 class CurrentState:
     """Keeps each key's top-ranked image in a table, unless a move supersedes that image.
@@ -60,15 +62,18 @@ class CurrentState:
             touched = images.select(*keys).union(moved.select(*keys)).distinct()
 
             part = self._table.part_with(lambda rows: rows_with_keys(rows, touched, keys))
-            hidden_before = self._hidden.near(touched).select(*changes.columns)
-            known = rows_with_keys(part.rows.unionByName(hidden_before), touched, keys)
-            leaders = scratch.materialize(greatest_per_key(images.unionByName(known), keys, RANK))
-            left = scratch.materialize(self._superseded_keys(leaders))
-            newly_hidden = rows_with_keys(leaders, left, keys).subtract(hidden_before)
-            append_once(self._hidden, newly_hidden, increment)
+            hidden = self._hidden.near(touched).select(*changes.columns, F.lit(True).alias(_HIDDEN))
+            known = part.rows.unionByName(hidden, allowMissingColumns=True)
+            contenders = images.unionByName(
+                rows_with_keys(known, touched, keys), allowMissingColumns=True
+            )
+            leaders = scratch.materialize(greatest_per_key(contenders, keys, RANK))
+            # Moves are never taken back, so a leader that is hidden stays hidden.
+            unhidden = leaders.where(F.col(_HIDDEN).isNull()).drop(_HIDDEN)
+            newly_hidden = log_once(self._hidden, self._superseded(unhidden), increment)
 
             others = rows_without_keys(part.rows, leaders, keys)
-            visible = rows_without_keys(leaders, left, keys)
+            visible = rows_without_keys(unhidden, newly_hidden, keys)
             self._table.replace_part(part, others.unionByName(visible), increment=increment)
         tidy(self._table, self._halves, self._moves, self._hidden)
 
@@ -80,10 +85,10 @@ class CurrentState:
         matters = (F.col("_move") == F.col("_last")) | (F.col("_move.time") > F.col("_last.time"))
         return join_per_key(places, last, keys, "left_semi", matters)
 
-    def _superseded_keys(self, leaders: DataFrame) -> DataFrame:
-        """The keys whose leader is followed by a move: a greater sequence, and no earlier time."""
+    def _superseded(self, leaders: DataFrame) -> DataFrame:
+        """The leaders whose key has a move with a greater sequence and no earlier time."""
         keys = self._key.columns
         places = leaders.select(*keys, change_place(leaders).alias("_leader"))
         hides = supersedes(F.col("_move"), F.col("_leader"))
         left = join_per_key(self._moves.near(leaders), places, keys, "left_semi", hides)
-        return left.select(*keys).distinct()
+        return rows_with_keys(leaders, left.select(*keys).distinct(), keys)
