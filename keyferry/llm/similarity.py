@@ -83,16 +83,28 @@ def _label_exactly(sets: DataFrame, links: DataFrame, percent: int, steps: Steps
 
     led = _with_label(_with_label(led, labels, "id", "label"), labels, "other", "leading_label")
     led = steps.materialize(led.drop("partner", "other"))
+    late = steps.materialize(_confirm(_open_pairs(led, percent), sets, percent))
+    if late.isEmpty():
+        return labels
+    return connected_groups(labels.union(late), steps)
+
+
+def _open_pairs(led: DataFrame, percent: int) -> DataFrame:
+    """`id` and `other` of the entries of one key that are apart, but can reach the threshold.
+
+    One of the two must lie outside the leader's component. Such an outsider first meets one row
+    per set size, with the best `rest` of that size, and then only the sizes that it can reach. So
+    a large family of texts that all fall short of each other, such as a form filled in by many
+    people, costs time in proportion to its size and not to its square.
+    """
     outsiders = led.where("label != leading_label").select(
         "key", F.struct("id", "size", "rest", "label").alias("partner")
     )
+    sizes = led.groupBy("key", "size").agg(F.max("rest").alias("rest"))
+    hopeful = join_per_key(outsiders, sizes, ["key"], where=_can_reach(percent)).drop("rest")
     apart = (F.col("label") != F.col("partner.label")) & _can_reach(percent)
-    pairs = join_per_key(led, outsiders, ["key"], where=apart)
-    candidates = pairs.select("id", F.col("partner.id").alias("other"))
-    late = steps.materialize(_confirm(candidates, sets, percent))
-    if late.isEmpty():
-        return labels
-    return connected_groups(labels.union(late), steps)
+    pairs = join_per_key(led, hopeful, ["key", "size"], where=apart)
+    return pairs.select("id", F.col("partner.id").alias("other"))
 
 
 def _prefix_entries(sets: DataFrame, percent: int) -> DataFrame:

@@ -89,6 +89,18 @@ def test_no_link_is_lost_in_a_bucket_that_holds_everything(spark):
         assert dict(tuples_of(found, "id", "component")) == least_reachable(sets)
 
 
+def test_links_are_found_within_a_large_family_that_mostly_falls_short(spark):
+    form = " ".join(f"form{at}" for at in range(172))
+
+    def filled_in(person: int, n_words: int) -> str:
+        return " ".join([form, *(f"answer{person}x{at}" for at in range(n_words))])
+
+    texts = {n: filled_in(n, 24 + n % 6) for n in range(2000)}
+    texts |= {2000 + n: filled_in(n, 33) for n in (7, 500, 1999)}
+    dropped = find_near_duplicates(documents(spark, texts)).where("NOT kept")
+    assert tuples_of(dropped, "doc_id", "component_id") == [(2007, 7), (2500, 500), (3999, 1999)]
+
+
 def test_paragraph_clusters_equal_the_components_of_all_pairs(spark):
     lines = list(tangled_texts(5).values())
     texts = {n: "\n\n".join(lines[n::40]) for n in range(40)}
