@@ -12,17 +12,18 @@ MOST_BROADCAST_IDS = 500_000
 def one_row_per_id(documents: DataFrame) -> DataFrame:
     """Drop rows without a `doc_id`; of rows that share one, keep that with the greatest text.
 
-    All columns stay. Only ids are shuffled, unless some id does repeat.
+    Among equal texts the row that is greatest when written out wins, so a task that is run again
+    makes the same choice. All columns stay. Only ids are shuffled, unless some id does repeat.
     """
     identified = documents.where(F.col("doc_id").isNotNull())
     repeated = identified.groupBy("doc_id").count().where("count > 1")
     if repeated.isEmpty():
         return identified
-    chosen = (
-        with_ids(identified, repeated)
-        .groupBy("doc_id")
-        .agg(F.max_by(F.struct("*"), _text()).alias("row"))
+    rivals = with_ids(identified, repeated).select(
+        F.struct("*").alias("row"), _text().alias("text")
     )
+    rank = F.struct("text", F.col("row").cast("string"))
+    chosen = rivals.groupBy("row.doc_id").agg(F.max_by("row", rank).alias("row"))
     return without_ids(identified, repeated).unionByName(chosen.select("row.*"))
 
 
