@@ -1,8 +1,10 @@
 """From raw documents to packed training sequences, in five stages.
 
 Each stage takes `(spark, docs, sf_dir)`, where `sf_dir` is the folder with the tables `documents`,
-`labels` and `benchmark`. All but the last return the columns of `docs`. Every stage leaves out
-rows without a `doc_id`, and keeps one of the rows that share one.
+`labels` and `benchmark`. All but the last return the columns of `docs`: further columns pass
+through whatever their names, nulls included. Every stage reads texts whole, however long, and
+makes an empty table of an empty one. It leaves out rows without a `doc_id`, and of rows that share
+one it keeps that with the greatest text, as `one_row_per_id` describes.
 """
 
 from __future__ import annotations
@@ -21,19 +23,27 @@ from keyferry.llm.tasks import Steps, keep
 
 
 def drop_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that the quality rules reject."""
+    """Drop the documents that the quality rules reject. Null and empty texts are too short."""
     verdicts = apply_quality_rules(docs, trusted_documents(spark, sf_dir))
     rejected = keep(verdicts.where("NOT kept").select("doc_id"), "rejected")
     return without_ids(one_row_per_id(docs), rejected)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep, of each group of near copies, the document with the least id."""
+    """Keep, of each group of near copies, the document with the least id.
+
+    Copies share at least 80% of their five-word shingles. Null and empty texts are copies of
+    nothing, and stay.
+    """
     return without_ids(one_row_per_id(docs), find_near_duplicates(docs).where("NOT kept"))
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut out later copies of passages, and drop the documents of which that leaves nothing."""
+    """Cut out later copies of passages, and drop the documents of which that leaves nothing.
+
+    A passage has fifty words or more, and stays in the document with the least id. `n_chars`, if
+    present, follows a text that was cut. Null and empty texts stay as they are.
+    """
     cuts = remove_repeated_passages(docs).where("removed_words > 0").alias("cut")
     rows = one_row_per_id(docs).select(F.struct("*").alias("row"))
     text = F.coalesce("cut.text", "row.text")
@@ -50,12 +60,15 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that hold an item of the benchmark."""
+    """Drop the documents that hold an item of the benchmark. Null and empty texts stay."""
     return without_ids(one_row_per_id(docs), find_leaks(docs, load(spark, sf_dir, "benchmark")))
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Tokenize the documents, and cut them into the pieces of full training sequences."""
+    """Tokenize the documents, and cut them into the pieces of full training sequences.
+
+    A null or empty text is one piece, which holds just the end id.
+    """
     return pack_documents(docs, packing_encoder(spark), SEQUENCE_LENGTH)
 
 
