@@ -35,8 +35,10 @@ class LeakSearch:
         seed_words: The words of a seed.
         max_chance: A seed is rare if the corpus's word frequencies give it at most this chance.
             Its own frequency is not used, since an item that leaks often makes it high.
-        max_items: A seed is not rare if it occurs more often than this in the benchmark.
-        min_seeds: So many of an item's rarest n-grams are seeds in any case.
+        max_items: An n-gram that occurs more often than this in the benchmark is crowded, as in a
+            template. It can be a seed like any other.
+        min_seeds: So many of an item's rarest n-grams are seeds in any case, and so many of its
+            rarest uncrowded ones, so that a template leaves seeds for the item's own text.
         min_words: A leak is worth at least this many words, so shorter items never leak.
         min_similarity: It is worth at least this share of the item's words,
         enough_words: or at least this many words, as a part of a long item.
@@ -118,6 +120,7 @@ def _leaks(texts: DataFrame, benchmark: DataFrame, search: LeakSearch) -> DataFr
         items = steps.materialize(_distinct_items(benchmark, search))
         counts = steps.materialize(_count_item_words(texts, items))
         seeds = steps.materialize(_rare_seeds(items, counts, search))
+        seeds = steps.materialize(_in_families(seeds))
         passages = steps.materialize(_seeded_passages(texts, seeds, search.seed_words))
 
         best = F.max(F.struct("score", "start", "end")).alias("best")
@@ -185,8 +188,11 @@ def _rare_seeds(items: DataFrame, counts: DataFrame, search: LeakSearch) -> Data
         .where("seed IS NOT NULL")
     )
     crowding = words.groupBy("seed").agg((F.count("*") > search.max_items).alias("is_crowded"))
-    rarity = F.row_number().over(in_item.orderBy("is_crowded", "chance", "item_position"))
-    is_rare = ~F.col("is_crowded") & (F.col("chance") <= search.max_chance)
+    rarity = F.least(
+        F.row_number().over(in_item.orderBy("chance", "item_position")),
+        F.row_number().over(in_item.orderBy("is_crowded", "chance", "item_position")),
+    )
+    is_rare = F.col("chance") <= search.max_chance
     return (
         join_per_key(ngrams, crowding, ["seed"])
         .withColumn("rarity", rarity)
@@ -195,6 +201,19 @@ def _rare_seeds(items: DataFrame, counts: DataFrame, search: LeakSearch) -> Data
     )
 
 
+def _in_families(seeds: DataFrame) -> DataFrame:
+    """Give one `family` to the seeds that the same items hold, at the same `shift` from a `base`.
+
+    The seeds of a shared passage are one family, so a copy of the passage meets each of its items
+    once, and not once per word.
+    """
+    bases = seeds.groupBy("seed").agg(F.min("item_position").alias("base"))
+    shift = F.col("item_position") - F.col("base")
+    shifted = join_per_key(seeds, bases, ["seed"]).withColumn("shift", shift)
+    families = shifted.groupBy("seed").agg(F.bit_xor(F.xxhash64("item", "shift")).alias("family"))
+    return join_per_key(shifted, families, ["seed"]).drop("item_position")
+
+
 def _seeded_passages(texts: DataFrame, seeds: DataFrame, seed_words: int) -> DataFrame:
     """`doc_id`, `item`, and the `start` and `end` of a passage around the seeds that they share."""
     sieve = _Sieve(seeds.select("seed"))
@@ -211,10 +230,16 @@ def _seeded_passages(texts: DataFrame, seeds: DataFrame, seed_words: int) -> Dat
         }
 
     probes = map_texts(texts, probe, "seed long, doc_id long, position int")
-    item_start, size = F.col("position") - F.col("item_position"), F.col("item_words")
+    hits = (
+        join_per_key(probes, seeds.select("seed", "family", "base").distinct(), ["seed"])
+        .select("doc_id", "family", (F.col("position") - F.col("base")).alias("origin"))
+        .distinct()
+    )
+    holders = seeds.select("family", "item", "item_words", "shift").distinct()
+    item_start, size = F.col("origin") - F.col("shift"), F.col("item_words")
     room_for_insertions = F.ceil(size / 2)
     return (
-        join_per_key(probes, seeds, ["seed"])
+        join_per_key(hits, holders, ["family"])
         .groupBy("doc_id", "item", F.floor(item_start / size))
         .agg(
             F.min(item_start - room_for_insertions).alias("start"),

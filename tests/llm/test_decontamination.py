@@ -48,6 +48,31 @@ def test_a_leak_says_where_the_item_lies(spark):
     assert found == [(1, "quiz-1", 1.0, 500, 520), (2, "quiz-1", 1.0, 0, 20)]
 
 
+def test_a_passage_or_template_that_many_items_share_is_found(spark):
+    random = Random(10)
+    passage, template = prose(random, 200), [prose(random, 12) for _ in range(4)]
+
+    def with_question(n: int) -> str:
+        question = [f"question{n}x{at}" for at in range(10)]
+        return " ".join([*question[: n % 7], passage, *question[n % 7 :]])
+
+    def filled_in(n: int) -> str:
+        return " ".join(f"{part} {10 * n + at}" for at, part in enumerate(template))
+
+    items = {n: with_question(n) for n in range(30)} | {n: filled_in(n) for n in range(30, 60)}
+    clean = {n: prose(random, 300) for n in range(10, 100)}
+    hosts = {1: f"{prose(random, 70)} {passage} {prose(random, 9)}", 2: filled_in(99), 3: items[17]}
+    benchmark = frame(spark, items.items(), BENCHMARK)
+
+    found = by_id(flag_contaminated(documents(spark, clean | hosts), benchmark))
+    assert {n: found.pop(n) for n in clean} == dict.fromkeys(clean, CLEAN)
+    assert {n: (row["n_items"], row["item_id"], row["similarity"]) for n, row in found.items()} == {
+        1: (30, 0, 200 / 210),
+        2: (30, 30, 46.5 / 52),
+        3: (30, 17, 1.0),
+    }
+
+
 @pytest.mark.parametrize("texts, items", [({}, [(1, "word " * 20)]), ({1: "word " * 20}, [])])
 def test_an_empty_side_flags_nothing(spark, texts, items):
     found = flag_contaminated(documents(spark, texts), frame(spark, items, BENCHMARK))
