@@ -3,9 +3,7 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
-from functools import partial
 
-import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -13,13 +11,12 @@ from pyspark.sql import functions as F
 from keyferry.llm.corpus import texts_of, with_ids
 from keyferry.llm.minhash import SIGNATURE, Banding, ShingleSets
 from keyferry.llm.similarity import similarity_components
-from keyferry.llm.spans import find_minimisers, remove_spans
+from keyferry.llm.spans import remove_spans
+from keyferry.llm.suffix_dedup import SuffixSampling, repeated_spans
 from keyferry.llm.tasks import Columns, Steps, keep, map_texts
 from keyferry.llm.words import split_lines, split_words
-from keyferry.operators.per_key import join_per_key
 
 _ID = "id struct<doc_id: long, start: int, end: int>"
-_EXCERPTS = "key long, doc_id long, start int, end int"
 
 
 @dataclass(frozen=True)
@@ -32,8 +29,8 @@ class ParagraphMatching:
         percent: The least Jaccard similarity of linked paragraphs.
         miss_rate: How often the bands may overlook a pair right at that similarity.
         band_rows: The minhashes of a band.
-        pasted_words: A passage of this many words is found wherever it was pasted, also within or
-            across paragraphs. None compares whole paragraphs only.
+        pasted_words: A passage of this many words or more is cut whole wherever it was pasted,
+            also within or across paragraphs. None compares whole paragraphs only.
     """
 
     min_words: int = 30
@@ -41,7 +38,7 @@ class ParagraphMatching:
     percent: int = 80
     miss_rate: float = 1e-3
     band_rows: int = 4
-    pasted_words: int | None = 50
+    pasted_words: int | None = 30
 
 
 def remove_repeated_paragraphs(
@@ -49,9 +46,9 @@ def remove_repeated_paragraphs(
 ) -> DataFrame:
     """Keep the first paragraph of each cluster of `cluster_paragraphs`, and cut out the others.
 
-    A passage pasted into a longer paragraph leaves the whole paragraphs dissimilar. So excerpts
-    of `min_words` words, placed by content, are compared as well, and those that an earlier
-    document has word for word are cut too. They cover such a passage but for its very ends.
+    A passage pasted into a longer paragraph leaves the whole paragraphs dissimilar. So every run
+    of `pasted_words` words is cut too if it starts earlier, word for word, in the same text or in
+    a document with a lesser `doc_id`. The first copy stays, but for where it overlaps its repeat.
 
     A null text comes back empty, and a text without repeats comes back unchanged. Long texts are
     searched whole. Rows without a `doc_id` are left out, and a repeated one counts once.
@@ -61,10 +58,12 @@ def remove_repeated_paragraphs(
     """
     texts = texts_of(documents)
     with Steps(documents.sparkSession, "paragraphs") as steps:
-        spans = _clusters(texts, matching, steps).where("id != component").select("id.*")
-        if matching.pasted_words is not None:
-            spans = steps.materialize(spans).union(_later_excerpts(texts, matching, steps))
-        return remove_spans(texts, keep(spans, "repeated-paragraphs"))
+        later = _clusters(texts, matching, steps).where("id != component").select("id.*")
+        spans = keep(later, "repeated-paragraphs")
+    if (size := matching.pasted_words) is not None:
+        sampling = SuffixSampling(size, anchor_words=max(size // 3, 1), lower_ascii=True)
+        spans = spans.unionByName(repeated_spans(texts, sampling))
+    return remove_spans(texts, spans)
 
 
 def cluster_paragraphs(
@@ -115,24 +114,3 @@ def _paragraphs(batch: pa.RecordBatch, matching: ParagraphMatching) -> tuple[pa.
         [batch["doc_id"].take(owner), start, start + counts], ["doc_id", "start", "end"]
     )
     return ids, ShingleSets.of(words, first, counts, matching.shingle_words)
-
-
-def _later_excerpts(texts: DataFrame, matching: ParagraphMatching, steps: Steps) -> DataFrame:
-    excerpts = steps.materialize(map_texts(texts, partial(_excerpts, matching), _EXCERPTS))
-    owners = excerpts.groupBy("key").agg(
-        F.min("doc_id").alias("first"), F.max("doc_id").alias("last")
-    )
-    shared = owners.where("first < last").drop("last")
-    later = join_per_key(excerpts, shared, ["key"], "left_semi", F.col("doc_id") > F.col("first"))
-    return later.drop("key")
-
-
-def _excerpts(matching: ParagraphMatching, batch: pa.RecordBatch) -> Columns:
-    words = split_words(batch["text"], lower_ascii=True)
-    found = find_minimisers(words, matching.min_words, matching.pasted_words)
-    return {
-        "key": found.anchor.view(np.int64),
-        "doc_id": batch["doc_id"].take(found.owner),
-        "start": found.position,
-        "end": found.position + matching.min_words,
-    }

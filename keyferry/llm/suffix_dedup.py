@@ -59,11 +59,13 @@ class SuffixSampling:
         anchor_words: The words that a minimiser is chosen by. Fewer make the array sparser, but
             let more suffixes meet by chance. The result is the same.
         bucket_suffixes: An anchor with more suffixes is spread over several tasks.
+        lower_ascii: Whether A-Z count as a-z.
     """
 
     passage_words: int = 50
     anchor_words: int = 20
     bucket_suffixes: int = 512
+    lower_ascii: bool = False
 
 
 def remove_repeated_passages(
@@ -82,18 +84,22 @@ def remove_repeated_passages(
         One row per document, as `remove_spans` describes.
     """
     texts = texts_of(documents)
-    with Steps(documents.sparkSession, "suffixes") as steps:
+    return remove_spans(texts, repeated_spans(texts, sampling))
+
+
+def repeated_spans(texts: DataFrame, sampling: SuffixSampling) -> DataFrame:
+    """`doc_id`, `start` and `end` of spans that cover just the passages that occurred before."""
+    with Steps(texts.sparkSession, "suffixes") as steps:
         sampled = steps.materialize(map_texts(texts, partial(_sample, sampling), _SAMPLED))
         shared = steps.materialize(_into_buckets(sampled, sampling.bucket_suffixes))
         read, compare = partial(_read_words, sampling), partial(_compare_neighbours, sampling)
         suffixes = map_partitions(with_listed(texts, shared), read, _SUFFIXES)
         matches = map_groups(suffixes, "bucket", compare, _MATCHES, _SUFFIXES_PER_SORT)
-        spans = keep(_decide_split_anchors(steps.materialize(matches)), "repeated-passages")
-    return remove_spans(texts, spans)
+        return keep(_decide_split_anchors(steps.materialize(matches)), "repeated-passages")
 
 
 def _sample(sampling: SuffixSampling, batch: pa.RecordBatch) -> Columns:
-    words = split_words(batch["text"])
+    words = split_words(batch["text"], sampling.lower_ascii)
     found = find_minimisers(words, sampling.anchor_words, sampling.passage_words)
     doc_id = batch["doc_id"].take(found.owner)
     return {**found._asdict(), "key": found.anchor.view(np.int64), "doc_id": doc_id}
@@ -110,7 +116,7 @@ def _into_buckets(sampled: DataFrame, bucket_suffixes: int) -> DataFrame:
 def _read_words(sampling: SuffixSampling, batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
     """Each listed suffix with a 32-bit hash of every word in the passages that chose it."""
     for batch in text_slices(batches, SLICE_BYTES):
-        words = split_words(batch["text"])
+        words = split_words(batch["text"], sampling.lower_ascii)
         listed, counts = flat_lists(batch["listed"])
         table = pa.Table.from_struct_array(listed).append_column("owner", [owners_of(counts)])
         # A text that repeats one word has a suffix at every position, so they are taken in turns.

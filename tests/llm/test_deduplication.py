@@ -121,7 +121,7 @@ def test_edited_paragraphs_and_pasted_passages_go_and_the_rest_stays(spark):
     random = Random(6)
     paragraph, passage, notice = prose(random, 150), prose(random, 51), prose(random, 12)
     own = [prose(random, 90) for _ in range(7)]
-    untouched = odd_texts() | {
+    others = odd_texts() | {
         1: f"{own[0]}\n{paragraph}\n{own[1]} {passage}\n{notice}",
         4: f"{notice}\n{own[6]}",
     }
@@ -129,12 +129,30 @@ def test_edited_paragraphs_and_pasted_passages_go_and_the_rest_stays(spark):
         2: f"{own[2]}\n{edited(random, paragraph, 2)}\n{own[3]}",
         3: f"{own[4]} {passage} {own[5]}",
     }
-    found = by_id(remove_repeated_paragraphs(untidy_documents(spark, untouched | copying)))
+    found = by_id(remove_repeated_paragraphs(untidy_documents(spark, others | copying)))
     assert found.pop(2)["text"] == f"{own[2]}\n{own[3]}"
     cut = removed_positions(found.pop(3))
-    assert len(cut) >= 30 and cut <= set(range(90, 141))
+    assert cut == set(range(90, 141))
     remaining = {doc_id: row["text"] for doc_id, row in found.items()}
-    assert remaining == {doc_id: text or "" for doc_id, text in untouched.items()}
+    shortened = {-2: "again "}
+    assert remaining == {doc_id: text or "" for doc_id, text in others.items()} | shortened
+
+
+def test_a_pasted_passage_goes_whole_also_within_one_document(spark):
+    random = Random(11)
+    passage, refrain, own = prose(random, 60), prose(random, 55), prose(random, 90)
+    first_half, middle = " ".join(passage.split()[:30]), " ".join(passage.split()[10:47])
+    texts = {
+        1: f"a1 {middle} b1",
+        2: f"a2 {first_half} b2",
+        3: f"a3 {passage} b3",
+        4: f"{own} {passage.replace('k', 'K')} b4",
+        5: f"a5 {refrain} b5 {refrain} c5",
+    }
+    found = by_id(remove_repeated_paragraphs(documents(spark, texts)))
+    removed = {doc_id: row["removed_words"] for doc_id, row in found.items()}
+    assert removed == {1: 0, 2: 0, 3: 47, 4: 60, 5: 55}
+    assert (found[4]["text"], found[5]["text"]) == (f"{own} b4", f"a5 {refrain} b5 c5")
 
 
 @pytest.mark.parametrize(
