@@ -24,7 +24,8 @@ class ParagraphMatching:
     """When paragraphs count as copies.
 
     Attributes:
-        min_words: Shorter paragraphs, such as headings and notices, are never removed.
+        min_words: Shorter paragraphs are not compared. By default every line with a word is;
+            raise it to spare repeated headings and notices.
         shingle_words: The words of a shingle.
         percent: The least Jaccard similarity of linked paragraphs.
         miss_rate: How often the bands may overlook a pair right at that similarity.
@@ -33,7 +34,7 @@ class ParagraphMatching:
             also within or across paragraphs. None compares whole paragraphs only.
     """
 
-    min_words: int = 30
+    min_words: int = 1
     shingle_words: int = 5
     percent: int = 80
     miss_rate: float = 1e-3

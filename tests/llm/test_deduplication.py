@@ -109,7 +109,7 @@ def test_paragraph_clusters_equal_the_components_of_all_pairs(spark):
         end = 0
         for line in text.split("\n"):
             start, end = end, end + len(words_of(line))
-            if end - start >= 30:
+            if end > start:
                 sets[doc_id, start, end] = shingles(line, 5)
 
     clusters = cluster_paragraphs(documents(spark, texts), ParagraphMatching(miss_rate=1e-6))
@@ -134,10 +134,21 @@ def test_edited_paragraphs_and_pasted_passages_go_and_the_rest_stays(spark):
     cut = removed_positions(found.pop(3))
     assert cut == set(range(90, 141))
     remaining = {doc_id: row["text"] for doc_id, row in found.items()}
-    shortened = {-2: "again "}
+    shortened = {-4: "", -2: "again ", 4: own[6]}
     assert remaining == {doc_id: text or "" for doc_id, text in others.items()} | shortened
 
 
+def test_repeated_lines_go_however_short(spark):
+    random = Random(12)
+    lines = [prose(random, n_words) for n_words in (21, 16, 10, 4, 1)]
+    texts = {0: "\n".join(lines), 1: f"{lines[1]}\n{lines[0]}", 2: f"{lines[0]} more\nend"}
+    texts |= {10 + n: f"above{n}\n{line}\nbelow{n}" for n, line in enumerate(lines)}
+    found = by_id(remove_repeated_paragraphs(documents(spark, texts)))
+    assert [found[doc_id]["removed_words"] for doc_id in texts] == [0, 37, 22, 21, 16, 10, 4, 1]
+    remaining = [found[doc_id]["text"] for doc_id in texts]
+    assert remaining == [texts[0], "", "end", *(f"above{n}\nbelow{n}" for n in range(5))]
+
+
 def test_a_pasted_passage_goes_whole_also_within_one_document(spark):
     random = Random(11)
     passage, refrain, own = prose(random, 60), prose(random, 55), prose(random, 90)
