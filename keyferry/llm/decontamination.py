@@ -19,7 +19,7 @@ from keyferry.llm.arrays import flat_lists, list_column, offsets_of, owners_of
 from keyferry.llm.corpus import texts_of, with_ids
 from keyferry.llm.spans import with_listed
 from keyferry.llm.tasks import Columns, Steps, keep, map_texts
-from keyferry.llm.words import split_terms
+from keyferry.llm.words import Words, split_terms
 from keyferry.operators.per_key import join_per_key
 
 _ALIGNMENTS = "doc_id long, item long, score long, start long, end long"
@@ -39,8 +39,9 @@ class LeakSearch:
             template. It can be a seed like any other.
         min_seeds: So many of an item's rarest n-grams are seeds in any case, and so many of its
             rarest uncrowded ones, so that a template leaves seeds for the item's own text.
-        min_words: A leak is worth at least this many words, so shorter items never leak.
-        min_similarity: It is worth at least this share of the item's words,
+        min_words: A leak is worth at least this many words. A shorter item leaks if it occurs
+            whole, and all its words together have at most `max_chance`.
+        min_similarity: A leak is worth at least this share of the item's words,
         enough_words: or at least this many words, as a part of a long item.
     """
 
@@ -117,7 +118,7 @@ class _Sieve:
 
 def _leaks(texts: DataFrame, benchmark: DataFrame, search: LeakSearch) -> DataFrame:
     with Steps(texts.sparkSession, "decontamination") as steps:
-        items = steps.materialize(_distinct_items(benchmark, search))
+        items = steps.materialize(_distinct_items(benchmark, search.seed_words))
         counts = steps.materialize(_count_item_words(texts, items))
         seeds = steps.materialize(_rare_seeds(items, counts, search))
         seeds = steps.materialize(_in_families(seeds))
@@ -130,18 +131,18 @@ def _leaks(texts: DataFrame, benchmark: DataFrame, search: LeakSearch) -> DataFr
         is_enough = (similarity >= search.min_similarity) | (worth >= search.enough_words)
         leaks = (
             join_per_key(aligned, items.select("item", "item_id", "item_words"), ["item"])
-            .where(is_enough & (worth >= search.min_words))
+            .where(is_enough & (worth >= F.least(F.lit(search.min_words), "item_words")))
             .select("doc_id", "item_id", similarity.alias("similarity"), "best.start", "best.end")
         )
         return keep(leaks, "leaks")
 
 
-def _distinct_items(benchmark: DataFrame, search: LeakSearch) -> DataFrame:
+def _distinct_items(benchmark: DataFrame, seed_words: int) -> DataFrame:
     """Per distinct word sequence: a hash as `item`, `item_id`, `item_words`, `terms`, `ngrams`."""
 
     def split(batch: pa.RecordBatch) -> Columns:
         terms = split_terms(batch["text"])
-        ngrams, first = terms.ngrams(search.seed_words)
+        ngrams, first = _item_ngrams(terms, seed_words)
         return {
             "item_id": batch["item_id"],
             "terms": list_column(terms.hashes.view(np.int64), terms.offsets),
@@ -152,13 +153,25 @@ def _distinct_items(benchmark: DataFrame, search: LeakSearch) -> DataFrame:
     schema = f"item_id {id_type}, terms array<long>, ngrams array<long>"
     return (
         map_texts(benchmark.select("item_id", "text"), split, schema)
-        .where(F.size("terms") >= search.min_words)
+        .where(F.size("terms") > 0)
         .groupBy("terms", "ngrams")
         .agg(F.min("item_id").alias("item_id"))
         .withColumns({"item": F.xxhash64("terms"), "item_words": F.size("terms")})
     )
 
 
+def _item_ngrams(terms: Words, seed_words: int) -> tuple[np.ndarray, np.ndarray]:
+    """Like `Words.ngrams`, but an item with fewer words is one n-gram."""
+    found = []
+    for size in range(1, seed_words + 1):
+        ngrams, first = terms.ngrams(size)
+        fits = np.minimum(terms.counts, seed_words)[terms.owners[first]] == size
+        found.append((ngrams[fits], first[fits]))
+    ngrams, first = map(np.concatenate, zip(*found))
+    order = np.argsort(first)
+    return ngrams[order], first[order]
+
+
 def _count_item_words(texts: DataFrame, items: DataFrame) -> DataFrame:
     """The `uses` in the corpus of each `term` of the items. Term 0 stands for all other words."""
     sieve = _Sieve(items.select(F.explode("terms")))
@@ -182,10 +195,12 @@ def _rare_seeds(items: DataFrame, counts: DataFrame, search: LeakSearch) -> Data
     log_frequency = F.log((F.coalesce("uses", F.lit(0)) + 1) / (corpus_words + 1))
     in_item = Window.partitionBy("item")
     in_seed = in_item.orderBy("item_position").rowsBetween(0, search.seed_words - 1)
+    is_long = F.col("item_words") >= search.min_words
     ngrams = (
         join_per_key(words, counts, ["term"], "left")
         .withColumn("chance", F.exp(F.sum(log_frequency).over(in_seed)))
-        .where("seed IS NOT NULL")
+        .withColumn("item_chance", F.exp(F.sum(log_frequency).over(in_item)))
+        .where(F.col("seed").isNotNull() & (is_long | (F.col("item_chance") <= search.max_chance)))
     )
     crowding = words.groupBy("seed").agg((F.count("*") > search.max_items).alias("is_crowded"))
     rarity = F.least(
@@ -217,10 +232,12 @@ def _in_families(seeds: DataFrame) -> DataFrame:
 def _seeded_passages(texts: DataFrame, seeds: DataFrame, seed_words: int) -> DataFrame:
     """`doc_id`, `item`, and the `start` and `end` of a passage around the seeds that they share."""
     sieve = _Sieve(seeds.select("seed"))
+    shorter = seeds.where(F.col("item_words") < seed_words).select("item_words").distinct()
+    sizes = [seed_words, *(size for (size,) in shorter.collect())]
 
     def probe(batch: pa.RecordBatch) -> Columns:
         terms = split_terms(batch["text"])
-        ngrams, first = terms.ngrams(seed_words)
+        ngrams, first = map(np.concatenate, zip(*map(terms.ngrams, sizes)))
         passed = sieve.passing(ngrams)
         owner = terms.offsets.searchsorted(first[passed], "right") - 1
         return {

@@ -26,10 +26,11 @@ def test_copies_edits_and_excerpts_are_flagged_and_nothing_else(spark):
         3: (2, edited(random, items[2], 9)),
         4: (3, " ".join(items[3].split()[100:125])),
         5: (4, f"{items[5]} {items[4]} {items[4]}"),
+        6: (6, items[6]),
         **dict.fromkeys(range(200, 300), (1, items[1])),
     }
     clean = odd_texts() | {n: prose(random, 300) for n in range(10, 200)}
-    clean |= {6: items[6], 7: " ".join(items[3].split()[:7]), 8: " ".join(items[2].split()[::-1])}
+    clean |= {7: " ".join(items[3].split()[:7]), 8: " ".join(items[2].split()[::-1])}
     hosts = {n: f"{prose(random, n)} {leak} {prose(random, 50)}" for n, (_, leak) in leaks.items()}
 
     found = by_id(flag_contaminated(untidy_documents(spark, clean | hosts), benchmark))
@@ -73,6 +74,17 @@ def test_a_passage_or_template_that_many_items_share_is_found(spark):
     }
 
 
+def test_a_short_item_leaks_if_it_is_whole_and_distinctive(spark):
+    random = Random(13)
+    # The items are made up for the test. The last consists of the corpus's commonest words.
+    items = {1: "which moon of quorn hides seven geysers", 2: "zebulon quixotry", 3: "ka lo mi"}
+    clean = {n: prose(random, 300) for n in range(10, 200)}
+    clean |= {3: items[3], 4: items[1].replace("seven", "nine"), 5: items[1].removeprefix("which")}
+    hosts = {n: f"{prose(random, 40)} {items[n].title()}? {prose(random, 40)}" for n in (1, 2)}
+    found = find_leaks(documents(spark, clean | hosts), frame(spark, items.items(), BENCHMARK))
+    assert tuples_of(found) == [(1, 1, 1.0, 40, 47), (2, 2, 1.0, 40, 42)]
+
+
 @pytest.mark.parametrize("texts, items", [({}, [(1, "word " * 20)]), ({1: "word " * 20}, [])])
 def test_an_empty_side_flags_nothing(spark, texts, items):
     found = flag_contaminated(documents(spark, texts), frame(spark, items, BENCHMARK))
