@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 from itertools import count
 
@@ -9,10 +10,12 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_type
 
 from keyferry.llm.arrays import (
     GOLDEN,
     binary_column,
+    flat_lists,
     list_column,
     mix,
     offsets_of,
@@ -21,10 +24,21 @@ from keyferry.llm.arrays import (
     reduce_lists,
     starts_run,
 )
+from keyferry.llm.bundles import (
+    BUNDLES,
+    Bundling,
+    columns_of,
+    in_runs,
+    map_buckets,
+    record_kind,
+    records_of,
+    unpacked,
+)
+from keyferry.llm.tasks import Columns, map_partitions
 from keyferry.llm.words import Words, hash_windows
 from keyferry.operators.per_key import join_per_key
 
-SIGNATURE = "size long, fingerprint binary, bands array<long>"
+SIGNATURE = "size long, fingerprint binary, bands binary"
 
 
 @dataclass(frozen=True)
@@ -72,7 +86,7 @@ class ShingleSets:
         return {
             "size": np.diff(self.offsets),
             "fingerprint": binary_column(np.stack(sums, axis=1).ravel(), 2 * each_set),
-            "bands": list_column(bands.view(np.int64).ravel(), banding.bands * each_set),
+            "bands": binary_column(bands.ravel(), banding.bands * each_set),
         }
 
 
@@ -96,8 +110,20 @@ class Banding:
         return (1 - similarity**self.rows) ** self.bands
 
     def collisions(self, signatures: DataFrame) -> DataFrame:
-        """`id`, table `key` and the key's `count`, for all keys that several sets have."""
-        return with_shared_key(signatures.select("id", F.explode("bands").alias("key")))
+        """`id` and table `key`, for all keys that several of the stored signatures have.
+
+        Their `bands` are arrays of integers, or the bytes of such arrays of 64-bit integers.
+        """
+        id_kind = record_kind(to_arrow_type(signatures.schema["id"].dataType))
+        kind = np.dtype([("id", id_kind), ("key", np.int64)])
+        bundling = Bundling.sized_for(signatures.count() * self.bands)
+
+        def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+            return bundling.by_frequent("key", (_entries(batch, kind) for batch in batches))
+
+        bundles = map_partitions(signatures.select("id", "bands"), deal, BUNDLES)
+        schema = f"{signatures.select('id').schema.toDDL()}, key long"
+        return map_buckets(bundles, kind, _colliding, schema)
 
 
 class TensoredBanding(Banding):
@@ -113,7 +139,7 @@ class TensoredBanding(Banding):
         return (1 - agree) ** (self.bands - 1) * (1 - agree + self.bands * agree)
 
     def collisions(self, signatures: DataFrame) -> DataFrame:
-        """`id`, table `key` and the key's `count`, for all keys that several sets have.
+        """`id` and table `key`, for all keys that several of the stored signatures have.
 
         A key can be shared only if both its bands are, so no other key is ever formed.
         """
@@ -121,9 +147,23 @@ class TensoredBanding(Banding):
         first = shared.select("id", "b", F.explode("b").alias("first"))
         later_bands = F.filter("b", lambda band: band > F.col("first"))
         pairs = first.select("id", "first", F.explode(later_bands).alias("second"))
-        return with_shared_key(pairs.select("id", F.xxhash64("first", "second").alias("key")))
+        keys = pairs.select("id", F.xxhash64("first", "second").alias("key"))
+        return with_shared_key(keys).drop("count")
 
 
 def with_shared_key(rows: DataFrame) -> DataFrame:
     """The rows whose `key` is not theirs alone, with the `count` of rows that have it."""
     return join_per_key(rows, rows.groupBy("key").count().where("count > 1"), ["key"])
+
+
+def _entries(signatures: pa.RecordBatch, kind: np.dtype) -> np.ndarray:
+    bands = signatures["bands"]
+    is_listed = pa.types.is_nested(bands.type)
+    keys, counts = flat_lists(bands) if is_listed else unpacked(bands, kind["key"])
+    return records_of(kind, {"id": signatures["id"].take(owners_of(counts)), "key": keys})
+
+
+def _colliding(slices: Iterator[np.ndarray]) -> Iterator[Columns]:
+    for entries in slices:
+        entries, counts = in_runs(entries, "key")
+        yield columns_of(entries[np.repeat(counts > 1, counts)])

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 import pyarrow as pa
@@ -10,7 +11,7 @@ from pyspark.sql import functions as F
 
 from keyferry.llm.corpus import texts_of, with_ids
 from keyferry.llm.minhash import SIGNATURE, Banding, ShingleSets
-from keyferry.llm.similarity import similarity_components
+from keyferry.llm.similarity import later_members, similarity_components
 from keyferry.llm.spans import remove_spans
 from keyferry.llm.suffix_dedup import SuffixSampling, repeated_spans
 from keyferry.llm.tasks import Columns, Steps, keep, map_texts
@@ -59,7 +60,7 @@ def remove_repeated_paragraphs(
     """
     texts = texts_of(documents)
     with Steps(documents.sparkSession, "paragraphs") as steps:
-        later = _clusters(texts, matching, steps).where("id != component").select("id.*")
+        later = _clusters(texts, matching, steps, later_members).select("id.*")
         spans = keep(later, "repeated-paragraphs")
     if (size := matching.pasted_words) is not None:
         sampling = SuffixSampling(size, anchor_words=max(size // 3, 1), lower_ascii=True)
@@ -80,12 +81,14 @@ def cluster_paragraphs(
         of the earliest paragraph of its cluster.
     """
     with Steps(documents.sparkSession, "paragraphs") as steps:
-        clusters = _clusters(texts_of(documents), matching, steps)
+        clusters = _clusters(texts_of(documents), matching, steps, similarity_components)
         paragraphs = clusters.select("id.*", F.col("component").alias("first"))
         return keep(paragraphs, "paragraph-clusters")
 
 
-def _clusters(texts: DataFrame, matching: ParagraphMatching, steps: Steps) -> DataFrame:
+def _clusters(
+    texts: DataFrame, matching: ParagraphMatching, steps: Steps, search: Callable[..., DataFrame]
+) -> DataFrame:
     banding = Banding.tuned(matching.band_rows, matching.percent / 100, matching.miss_rate)
 
     def sign(batch: pa.RecordBatch) -> Columns:
@@ -101,7 +104,7 @@ def _clusters(texts: DataFrame, matching: ParagraphMatching, steps: Steps) -> Da
         return with_ids(map_texts(their_texts, shingle, f"{_ID}, shingles array<long>"), ids, "id")
 
     signatures = steps.materialize(map_texts(texts, sign, f"{_ID}, {SIGNATURE}"))
-    return similarity_components(signatures, banding, load_sets, matching.percent, steps)
+    return search(signatures, banding, load_sets, matching.percent, steps)
 
 
 def _paragraphs(batch: pa.RecordBatch, matching: ParagraphMatching) -> tuple[pa.Array, ShingleSets]:

@@ -35,22 +35,41 @@ def similarity_components(
     """Give each set the least id that it reaches by links of at least `percent` similarity.
 
     Args:
-        signatures: A stored table of a unique `id` of any ordered type, and the columns of
-            `ShingleSets.signatures`.
+        signatures: A stored table of a unique `id`, which is a number or a struct of numbers, and
+            the columns of `ShingleSets.signatures`.
         banding: What the signatures were made for.
         load_sets: Gives `id` and `shingles` for a frame of ids. Only candidates are asked for.
 
     Returns:
         `id`, `size` and `component` of every set. An empty set is linked with nothing.
     """
+    later = later_members(signatures, banding, load_sets, percent, steps)
+    return _with_label(signatures.select("id", "size"), later, "id", "component")
+
+
+def later_members(
+    signatures: DataFrame,
+    banding: Banding,
+    load_sets: Callable[[DataFrame], DataFrame],
+    percent: int,
+    steps: Steps,
+) -> DataFrame:
+    """`id` and `component` as in `similarity_components`, for the sets where the two differ.
+
+    Most sets have neither a copy nor a link, and are spared the joins that hand out labels.
+    """
     filled = signatures.where("size > 0")
     distinct = steps.materialize(
-        filled.groupBy("fingerprint").agg(F.min("id").alias("id"), F.first("bands").alias("bands"))
+        filled.groupBy("fingerprint").agg(
+            F.min("id").alias("id"), F.first("bands").alias("bands"), F.count("*").alias("copies")
+        )
     )
-    labels = _label_linked(banding.collisions(distinct), load_sets, percent, steps)
-    components = _with_label(distinct, labels, "id", "component").select("fingerprint", "component")
-    labelled = join_per_key(filled, components, ["fingerprint"]).select("id", "size", "component")
-    return labelled.union(signatures.where("size = 0").select("id", "size", "id"))
+    linked = _label_linked(banding.collisions(distinct), load_sets, percent, steps)
+    labels = steps.materialize(linked.where("node != label"))
+    originals = distinct.where("copies > 1").select("fingerprint", F.col("id").alias("original"))
+    copies = join_per_key(filled, originals, ["fingerprint"]).where("id != original")
+    labelled = _with_label(copies, labels, "original", "component")
+    return labelled.select("id", "component").union(labels)
 
 
 def _label_linked(
@@ -59,7 +78,7 @@ def _label_linked(
     """`node` and `label` of the distinct sets that have a link."""
     members = steps.materialize(collisions)
     sets = steps.materialize(load_sets(members.select("id").distinct()))
-    leaders = members.groupBy("key").agg(F.min("id").alias("other"))
+    leaders = members.groupBy("key").agg(F.min("id").alias("other"), F.count("*").alias("count"))
     members = steps.materialize(join_per_key(members, leaders, ["key"]))
     links = steps.materialize(_confirm(members, sets, percent))
 
@@ -69,7 +88,7 @@ def _label_linked(
     doubtful = steps.materialize(in_unsettled.select("id").distinct())
     if doubtful.isEmpty():
         return connected_groups(links, steps)
-    return _label_exactly(with_ids(sets, doubtful, "id"), links, percent, steps)
+    return _label_exactly(steps.materialize(with_ids(sets, doubtful, "id")), links, percent, steps)
 
 
 def _label_exactly(sets: DataFrame, links: DataFrame, percent: int, steps: Steps) -> DataFrame:

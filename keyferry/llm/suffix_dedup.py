@@ -21,22 +21,32 @@ from keyferry.llm.arrays import (
     GOLDEN,
     binary_column,
     flat_bytes,
-    flat_lists,
+    merge_intervals,
     mix,
     offsets_of,
     owners_of,
     ranges,
+    reduce_lists,
 )
-from keyferry.llm.corpus import texts_of
-from keyferry.llm.minhash import with_shared_key
-from keyferry.llm.spans import find_minimisers, remove_spans, with_listed
+from keyferry.llm.bundles import (
+    BUNDLES,
+    Bundling,
+    columns_of,
+    in_runs,
+    map_buckets,
+    packed_by,
+    records_of,
+    unpacked,
+)
+from keyferry.llm.corpus import text_sizes, texts_of
+from keyferry.llm.spans import find_minimisers, remove_spans
 from keyferry.llm.tasks import (
     SLICE_BYTES,
     Columns,
     Steps,
     keep,
-    map_groups,
     map_partitions,
+    map_sorted_groups,
     map_texts,
     text_slices,
 )
@@ -45,7 +55,26 @@ from keyferry.operators.per_key import join_per_key
 
 _SUFFIXES_PER_SORT = 4096
 
-_SAMPLED = "key long, doc_id long, position int, lead int, n_passages int"
+# A suffix's bucket is the hash of its anchor, until `_into_buckets` salts it.
+_SAMPLED = np.dtype(
+    [
+        ("bucket", np.int64),
+        ("doc_id", np.int64),
+        ("position", np.int32),
+        ("lead", np.int32),
+        ("n_passages", np.int32),
+        ("is_split", bool),
+    ]
+)
+_MATCH = np.dtype(
+    [
+        ("doc_id", np.int64),
+        ("start", np.int32),
+        ("end", np.int32),
+        ("undecided", np.int64),
+        ("is_repeat", bool),
+    ]
+)
 _SUFFIXES = "bucket long, is_split boolean, doc_id long, position int, lead int, words binary"
 _MATCHES = "doc_id long, start int, end int, undecided long"
 
@@ -89,47 +118,80 @@ def remove_repeated_passages(
 
 def repeated_spans(texts: DataFrame, sampling: SuffixSampling) -> DataFrame:
     """`doc_id`, `start` and `end` of spans that cover just the passages that occurred before."""
+    # A word takes two bytes at least, and about two anchors are chosen per window of anchors.
+    n_bytes = text_sizes(texts).agg(F.sum("size")).first()[0] or 0
+    window = max(sampling.passage_words - sampling.anchor_words, 0) + 1
+    bundling = Bundling.sized_for(n_bytes // (window + 1))
+
+    def compare(buckets: Iterator[pa.Table]) -> Iterator[Columns]:
+        return bundling.by("doc_id", map(partial(_compare_neighbours, sampling), buckets))
+
     with Steps(texts.sparkSession, "suffixes") as steps:
-        sampled = steps.materialize(map_texts(texts, partial(_sample, sampling), _SAMPLED))
-        shared = steps.materialize(_into_buckets(sampled, sampling.bucket_suffixes))
-        read, compare = partial(_read_words, sampling), partial(_compare_neighbours, sampling)
-        suffixes = map_partitions(with_listed(texts, shared), read, _SUFFIXES)
-        matches = map_groups(suffixes, "bucket", compare, _MATCHES, _SUFFIXES_PER_SORT)
+        listed = texts.join(_shared_suffixes(texts, sampling, bundling, steps), "doc_id")
+        suffixes = map_partitions(listed, partial(_read_words, sampling), _SUFFIXES)
+        found = map_sorted_groups(suffixes, "bucket", compare, BUNDLES, _SUFFIXES_PER_SORT)
+        matches = map_buckets(found, _MATCH, _merge_repeats, _MATCHES)
         return keep(_decide_split_anchors(steps.materialize(matches)), "repeated-passages")
 
 
-def _sample(sampling: SuffixSampling, batch: pa.RecordBatch) -> Columns:
+def _shared_suffixes(
+    texts: DataFrame, sampling: SuffixSampling, bundling: Bundling, steps: Steps
+) -> DataFrame:
+    """`doc_id` and, `listed` as bytes, its suffixes that are not alone with their anchor."""
+
+    def sample(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+        sampled = map(partial(_sample, sampling), text_slices(batches, SLICE_BYTES))
+        return bundling.by_frequent("bucket", sampled, mark="is_split")
+
+    def choose(slices: Iterator[np.ndarray]) -> Iterator[Columns]:
+        return bundling.by("doc_id", map(partial(_into_buckets, sampling.bucket_suffixes), slices))
+
+    def list_by_document(slices: Iterator[np.ndarray]) -> Iterator[Columns]:
+        for suffixes in slices:
+            doc_id, listed = packed_by(suffixes["doc_id"], suffixes)
+            yield {"doc_id": doc_id, "listed": listed}
+
+    with Steps(texts.sparkSession, "anchors") as anchors:
+        sampled = anchors.materialize(map_partitions(texts, sample, BUNDLES))
+        shared = map_buckets(sampled, _SAMPLED, choose, BUNDLES)
+        lists = map_buckets(shared, _SAMPLED, list_by_document, "doc_id long, listed binary")
+        return steps.materialize(lists)
+
+
+def _sample(sampling: SuffixSampling, batch: pa.RecordBatch) -> np.ndarray:
     words = split_words(batch["text"], sampling.lower_ascii)
     found = find_minimisers(words, sampling.anchor_words, sampling.passage_words)
-    doc_id = batch["doc_id"].take(found.owner)
-    return {**found._asdict(), "key": found.anchor.view(np.int64), "doc_id": doc_id}
+    placed = {"bucket": found.anchor.view(np.int64), "doc_id": batch["doc_id"].take(found.owner)}
+    return records_of(_SAMPLED, found._asdict() | placed)
 
 
-def _into_buckets(sampled: DataFrame, bucket_suffixes: int) -> DataFrame:
+def _into_buckets(bucket_suffixes: int, sampled: np.ndarray) -> np.ndarray:
     """Drop the suffixes that are alone with their anchor, and salt those of frequent anchors."""
-    n_buckets = F.ceil(F.col("count") / bucket_suffixes)
-    bucket = F.xxhash64("key", F.pmod(F.xxhash64("doc_id", "position"), n_buckets))
-    bucketed = with_shared_key(sampled).withColumns({"bucket": bucket, "is_split": n_buckets > 1})
-    return bucketed.drop("key", "count")
+    suffixes, counts = in_runs(sampled, "bucket")
+    was_dealt_out = np.logical_or.reduceat(suffixes["is_split"], offsets_of(counts)[:-1])
+    suffixes["is_split"] = np.repeat(was_dealt_out | (counts > bucket_suffixes), counts)
+
+    shared, counts = suffixes.compress(np.repeat(counts > 1, counts)), counts[counts > 1]
+    n_buckets = np.repeat(-(-counts // bucket_suffixes), counts)
+    places = mix(mix(shared["doc_id"]).view(np.int64) + shared["position"]).view(np.int64)
+    # The least place tells apart the shares of an anchor that was dealt out.
+    shares = np.repeat(reduce_lists(np.minimum, places, offsets_of(counts)), counts)
+    shared["bucket"] += shares + places % n_buckets
+    return shared
 
 
 def _read_words(sampling: SuffixSampling, batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
     """Each listed suffix with a 32-bit hash of every word in the passages that chose it."""
     for batch in text_slices(batches, SLICE_BYTES):
         words = split_words(batch["text"], sampling.lower_ascii)
-        listed, counts = flat_lists(batch["listed"])
-        table = pa.Table.from_struct_array(listed).append_column("owner", [owners_of(counts)])
+        listed, counts = unpacked(batch["listed"], _SAMPLED)
+        first_words = words.offsets[owners_of(counts)] + listed["position"] - listed["lead"]
         # A text that repeats one word has a suffix at every position, so they are taken in turns.
-        for suffixes in table.to_batches(_SUFFIXES_PER_SORT):
-            owner, position, lead, n_passages = (
-                suffixes[name].to_numpy() for name in ("owner", "position", "lead", "n_passages")
-            )
-            lengths = n_passages + sampling.passage_words - 1
-            covered = words.hashes[ranges(words.offsets[owner] + position - lead, lengths)]
-            yield dict(zip(suffixes.column_names, suffixes.columns)) | {
-                "doc_id": batch["doc_id"].take(owner),
-                "words": binary_column(covered.astype(np.uint32), offsets_of(lengths)),
-            }
+        for start in range(0, len(listed), _SUFFIXES_PER_SORT):
+            turn = slice(start, start + _SUFFIXES_PER_SORT)
+            lengths = listed["n_passages"][turn] + sampling.passage_words - 1
+            covered = words.hashes[ranges(first_words[turn], lengths)].astype(np.uint32)
+            yield columns_of(listed[turn]) | {"words": binary_column(covered, offsets_of(lengths))}
 
 
 class _SortedRows:
@@ -148,7 +210,7 @@ class _SortedRows:
         return np.cumsum(self._common_prefix < length)[self._rank]
 
 
-def _compare_neighbours(sampling: SuffixSampling, bucket: pa.Table) -> Columns:
+def _compare_neighbours(sampling: SuffixSampling, bucket: pa.Table) -> np.ndarray:
     """Sort suffixes, and extend their matches to the right and to the left.
 
     Neighbours in the suffix order tell how far matches reach to the right. The best match to the
@@ -175,13 +237,14 @@ def _compare_neighbours(sampling: SuffixSampling, bucket: pa.Table) -> Columns:
     hashes = np.zeros(len(row), np.uint64)
     for word in range(size):
         hashes = mix(hashes * GOLDEN + around[row, reach - lead + word])
-    undecided = [pa.nulls(len(matched), pa.int64()), pa.array(hashes.view(np.int64))]
-    return {
+    matches = {
         "doc_id": np.concatenate([doc_id[matched], doc_id[row]]),
         "start": np.concatenate([start, position[row] - lead]),
         "end": np.concatenate([end, position[row] - lead + size]),
-        "undecided": pa.concat_arrays(undecided),
+        "undecided": np.pad(hashes.view(np.int64), (len(matched), 0)),
+        "is_repeat": np.arange(len(matched) + len(row)) < len(matched),
     }
+    return records_of(_MATCH, matches)
 
 
 def _align_at_anchors(suffixes: pa.Table, reach: int, size: int) -> tuple[np.ndarray, np.ndarray]:
@@ -194,6 +257,22 @@ def _align_at_anchors(suffixes: pa.Table, reach: int, size: int) -> tuple[np.nda
     return around, (skipped >= 0) & (skipped + size <= lengths[:, None])
 
 
+def _merge_repeats(slices: Iterator[np.ndarray]) -> Iterator[Columns]:
+    """One span in place of the many overlapping ones of a long repeat. Undecided ones stay."""
+    for matches in slices:
+        yield columns_of(matches[~matches["is_repeat"]])
+        repeats = matches.compress(matches["is_repeat"])
+        doc_ids, owner = np.unique(repeats["doc_id"], return_inverse=True)
+        start, end = merge_intervals(*((owner << 32) + repeats[f] for f in ("start", "end")))
+        owner = start >> 32
+        yield {
+            "doc_id": doc_ids[owner],
+            "start": start - (owner << 32),
+            "end": end - (owner << 32),
+            "undecided": pa.nulls(len(owner), pa.int64()),
+        }
+
+
 def _decide_split_anchors(matches: DataFrame) -> DataFrame:
     """All repeats. An undecided passage has one row per bucket at most, and the first one stays."""
     undecided = matches.where("undecided IS NOT NULL")

@@ -5,9 +5,11 @@ from __future__ import annotations
 from itertools import combinations
 from random import Random
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from keyferry.llm.bundles import Bundling, records_of, unpacked
 from keyferry.llm.minhash import Banding, TensoredBanding
 from keyferry.llm.near_duplicates import find_near_duplicates
 from keyferry.llm.paragraph_dedup import (
@@ -17,7 +19,7 @@ from keyferry.llm.paragraph_dedup import (
 )
 from keyferry.llm.similarity import similarity_components
 from keyferry.llm.spans import remove_spans
-from keyferry.llm.suffix_dedup import SuffixSampling, remove_repeated_passages
+from keyferry.llm.suffix_dedup import SuffixSampling, remove_repeated_passages, repeated_spans
 from keyferry.llm.tasks import Steps
 from tests.llm.corpora import by_id, documents, edited, odd_texts, prose, untidy_documents, words_of
 from tests.support.compare import rows_of, tuples_of
@@ -189,6 +191,40 @@ def test_exactly_the_passages_seen_before_are_removed(spark, sampling):
         assert repeated or row["text"] == (texts[doc_id] or "")
 
 
+def test_a_long_repeat_is_one_span_however_many_suffixes_it_has(spark):
+    text = prose(Random(13), 3000)
+    spans = repeated_spans(documents(spark, {1: text, 2: f"before {text}"}), SuffixSampling())
+    assert tuples_of(spans, "doc_id", "start", "end") == [(2, 1, 3001)]
+
+
+def test_the_first_copy_stays_when_all_others_crowd_another_task(spark):
+    passage = prose(Random(14), 60)
+    crowd = documents(spark, dict.fromkeys(range(1, 700), passage)).coalesce(1)
+    spans = repeated_spans(crowd.union(documents(spark, {0: passage})), SuffixSampling())
+    assert set(tuples_of(spans, "doc_id")) == {(doc_id,) for doc_id in range(1, 700)}
+    assert set(tuples_of(remove_spans(crowd, spans), "text")) == {("",)}
+
+
+def test_band_keys_are_shuffled_once_and_never_joined(spark, capsys):
+    rows = [(n, [n, -1 if n < 500 else -n, 10_000 + n // 2]) for n in range(601)]
+    signatures = frame(spark, rows, "id long, bands array<long>").coalesce(2)
+    collisions = Banding(3, 1).collisions(signatures)
+    collisions.explain()
+    plan = capsys.readouterr().out
+    assert (plan.count("Exchange"), plan.count("Join")) == (1, 0)
+    expected = [(n, -1) for n in range(500)] + [(n, 10_000 + n // 2) for n in range(600)]
+    assert sorted(tuples_of(collisions, "id", "key")) == sorted(expected)
+
+
+@pytest.mark.parametrize("n_buckets", [4096, 10**7])
+def test_a_frequent_key_is_dealt_out_and_never_left_alone(n_buckets):
+    kind = np.dtype([("key", np.int64)])
+    records = records_of(kind, {"key": np.full(20_001, 7)})
+    (bundles,) = Bundling(n_buckets).by_frequent("key", [records])
+    _, sizes = unpacked(bundles["records"], kind)
+    assert sizes.sum() == 20_001 and sizes.min() >= 2 and sizes.max() < 400
+
+
 def test_cutting_keeps_the_line_ends_of_what_remains(spark):
     cuts = {
         (0, 1): "b\nc d\ne f\n",
