@@ -33,6 +33,7 @@ from keyferry.operators.batches import (
 )
 from keyferry.operators.effects import batch_effects, effect_images
 from keyferry.operators.schema import conform, dropped_columns, evolve_schema, soft_drop_columns
+from keyferry.operators.timeline import fits_one_task
 from keyferry.sources.raw import with_typed_times
 from keyferry.sources.scratch import Scratch
 from keyferry.sources.tables import FILE, Part, StoredTable
@@ -100,7 +101,8 @@ def create_table(
         effects = _effects(batch, key, options, scratch).drop(*batch.dropped)
         initial = merge.initial_state(full_load, batch.rows, key, run_time)
         fates = merge.key_fates(initial, effects, key, options.protect)
-        rows = merge.apply_effects(initial, effects, fates, key, run_time)
+        storage = _if_large(batch, scratch)
+        rows = merge.apply_effects(initial, effects, fates, key, run_time, storage)
         table.create(rows, **notes, **_progress(batch, options))
 
 
@@ -127,7 +129,8 @@ def merge_batch(
         if options.publish_feed:
             feed = merge.change_feed(target, effects, fates, key, run_time)
             notes |= store_change_feed(table, feed)
-        merged = merge.apply_effects(target, effects, fates, key, run_time)
+        storage = _if_large(batch, scratch)
+        merged = merge.apply_effects(target, effects, fates, key, run_time, storage)
         table.replace_part(part, merged, **notes, **_progress(batch, options))
 
 
@@ -203,6 +206,11 @@ def _effects(batch: Batch, key: TableKey, options: UpdateOptions, scratch: Scrat
     return effects.where(none_null(key.columns)) if options.require_keys else effects
 
 
+def _if_large(batch: Batch, scratch: Scratch) -> Scratch | None:
+    """A small batch is shuffled faster than a further step is stored."""
+    return None if fits_one_task(batch.rows.sparkSession, batch.size) else scratch
+
+
 def _merge_and_compact(
     table: StoredTable, batch: Batch, key: TableKey, run_time: datetime, options: UpdateOptions
 ) -> bool:
@@ -230,11 +238,11 @@ def _locate(
     if is_retyped or table.is_rewritten_whole():
         return whole, merge.key_fates(with_typed_times(whole.rows), effects, key, options.protect)
     located = table.read_with_files()
-    fates = scratch.materialize(merge.key_fates(located, effects, key, options.protect, FILE))
-    changed = fates.select(F.explode(FILE).alias(FILE))
+    fates = scratch.materialize(merge.row_fates(located, effects, key, options.protect, FILE))
+    changed = fates.select(FILE).dropna()
     if dropped := dropped_columns(whole.rows.columns, effects.columns, options.protect):
         changed = changed.union(located.dropna(how="all", subset=dropped).select(FILE))
-    return table.part_named(changed), fates.drop(FILE)
+    return table.part_named(changed), merge.count_fates(fates.drop(FILE))
 
 
 def _progress(batch: Batch, options: UpdateOptions) -> dict[str, str | None]:

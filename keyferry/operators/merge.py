@@ -123,17 +123,24 @@ def obsolete_rows(target: DataFrame, limits: DataFrame, key: TableKey) -> DataFr
 
 
 def key_fates(
+    target: DataFrame, effects: DataFrame, key: TableKey, protect: Collection[str] = ()
+) -> DataFrame:
+    """Per key that both sides have, how many of its rows are deleted, replaced and remaining."""
+    return count_fates(row_fates(target, effects, key, protect))
+
+
+def row_fates(
     target: DataFrame,
     effects: DataFrame,
     key: TableKey,
     protect: Collection[str] = (),
     origin: str | None = None,
 ) -> DataFrame:
-    """Per key that both sides have, how many of its rows are deleted, replaced and remaining.
+    """Per stored row whose key has an effect, its key and whether it is deleted or replaced.
 
     Args:
         protect: Columns of the target that an image takes over from the row that it replaces.
-        origin: A column of the target, whose values in the rows that go are listed under its name.
+        origin: A column of the target, which keeps its value in the rows that go.
     """
     protected = {name.lower() for name in protect}
     own_columns = dropped_columns(target.columns, effects.columns)
@@ -142,27 +149,46 @@ def key_fates(
     stored = target.withColumn(_STORED_AT, F.coalesce(change_time(), moment(datetime.max)))
     is_deleted = (F.col(_STORED_AT) < F.col(LEFT_AT)).eqNullSafe(True)
     goes = F.col(_STORED_AT) < F.col(OBSOLETE_BEFORE)
-    return (
-        join_per_key(stored, _limits(effects, key), key.columns)
-        .groupBy(*key.columns, *carried)
-        .agg(
-            F.count_if(is_deleted).alias(_DELETED),
-            F.count_if(goes & ~is_deleted).alias(_REPLACED),
-            F.count_if(~is_deleted).alias(_REMAINING),
-            *([F.collect_set(F.when(goes, F.col(origin))).alias(origin)] if origin else []),
-        )
+    return join_per_key(stored, _limits(effects, key), key.columns).select(
+        *key.columns,
+        *carried,
+        is_deleted.alias(_DELETED),
+        (goes & ~is_deleted).alias(_REPLACED),
+        *([F.when(goes, F.col(origin)).alias(origin)] if origin else []),
+    )
+
+
+def count_fates(rows: DataFrame) -> DataFrame:
+    """`key_fates` from `row_fates` without an origin."""
+    return rows.groupBy(*rows.drop(_DELETED, _REPLACED).columns).agg(
+        F.count_if(_DELETED).alias(_DELETED),
+        F.count_if(_REPLACED).alias(_REPLACED),
+        F.count_if(~F.col(_DELETED)).alias(_REMAINING),
     )
 
 
 def apply_effects(
-    target: DataFrame, effects: DataFrame, fates: DataFrame, key: TableKey, run_time: datetime
+    target: DataFrame,
+    effects: DataFrame,
+    fates: DataFrame,
+    key: TableKey,
+    run_time: datetime,
+    scratch: Scratch | None = None,
 ) -> DataFrame:
     """The target after the deletes, updates and inserts, in the layout that holds both sides.
 
     The target's full rows meet only one time per key, which Spark can often broadcast. It may be
     any part of the table that holds all rows which go by their `key_fates`.
+
+    Args:
+        scratch: Worth giving for a large batch. Nearly every image is written just once, so only
+            the fates of the others are stored here. While those are few, no image is shuffled.
     """
-    written = _written_rows(effects, fates, key, run_time).drop(CHANGE_TYPE)
+    most_copies = None
+    if scratch is not None:
+        fates = scratch.materialize(_unusual_fates(fates, key))
+        most_copies = fates.agg(F.max(_REPLACED)).first()[0] or 1
+    written = _written_rows(effects, fates, key, run_time, most_copies).drop(CHANGE_TYPE)
     untouched = delete_obsolete_keys(target, _limits(effects, key), key)
     dropped = dropped_columns(target.columns, written.columns)
     schema = evolve_schema(target, written)
@@ -227,8 +253,19 @@ def _limits(effects: DataFrame, key: TableKey) -> DataFrame:
     return effects.select(*key.columns, LEFT_AT, limit.alias(OBSOLETE_BEFORE))
 
 
+def _unusual_fates(fates: DataFrame, key: TableKey) -> DataFrame:
+    """The fates by which an image is written otherwise than under a key that the target lacks."""
+    if fates.drop(*key.columns, _DELETED, _REPLACED, _REMAINING).columns:
+        return fates
+    return fates.where(~_is_vacant() & (F.col(_REPLACED) != 1))
+
+
 def _written_rows(
-    effects: DataFrame, fates: DataFrame, key: TableKey, run_time: datetime
+    effects: DataFrame,
+    fates: DataFrame,
+    key: TableKey,
+    run_time: datetime,
+    most_copies: int | None = None,
 ) -> DataFrame:
     """Each final image once if its key is vacant, else once for every row that it replaces."""
     outcome = {
@@ -237,7 +274,7 @@ def _written_rows(
     }
     images = effect_images(effects).join(fates, list(key.columns), "left").withColumns(outcome)
     images = images.drop(_DELETED, _REPLACED, _REMAINING)
-    return stamp(repeat_rows(images, "_copies", key.columns), run_time)
+    return stamp(repeat_rows(images, "_copies", key.columns, most_copies), run_time)
 
 
 def _is_obsolete() -> Column:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Callable, Iterator
+from threading import Barrier
 from unittest.mock import Mock, patch
 
 import pytest
@@ -20,6 +21,9 @@ from keyferry.plans import audits, history, repairs, updates
 from keyferry.plans.workspace import ACCOUNT, POLICY, RUN_TIME, Workspace
 from keyferry.session import temporary_settings
 from keyferry.sources.scratch import Scratch
+from keyferry.streaming.replay import Replay
+from tests.support.compare import assert_same_rows, rows_of, tuples_of
+from tests.support.rows import KEY, dirty_changes, log, ods
 
 UNSCALABLE_STEPS = "CartesianProduct|NestedLoopJoin|EvalPython|collect_list"
 
@@ -81,6 +85,39 @@ def test_the_narrow_pass_also_finds_the_files_to_rewrite(workspace, table, searc
     assert passes_in(write) == [3, len(table.read().columns)]
 
 
+def test_a_large_merge_shuffles_no_image_and_collects_no_paths(
+    spark, table, searched, sliced, explained
+):
+    target = ods(spark, dirty_changes(seed=1, keys=200))
+    changes = log(spark, dirty_changes(seed=2, keys=200))
+    table.create(target.repartition(3))
+    with (
+        temporary_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "1MB"}),
+        patch.object(Writer, "parquet", autospec=True, side_effect=Writer.parquet) as write,
+        patch.object(Scratch, "remove"),
+    ):
+        merge_batch(table, cut_batch(changes), KEY, RUN_TIME)
+        plans = [explained(call.args[0]._df) for call in write.call_args_list]
+    assert "hashpartitioning" not in plans[-1]
+    assert not re.search("collect_set|UrlCodec", "".join(plans))
+    assert_same_rows(rows_of(table.read()), rows_of(apply_changes(target, changes, KEY, RUN_TIME)))
+
+
+def test_a_replay_cuts_its_feeds_side_by_side(spark):
+    both_writing, write = Barrier(2, timeout=60), Writer.parquet
+
+    def write_together(writer: Writer, path: str) -> None:
+        both_writing.wait()
+        write(writer, path)
+
+    feeds = [spark.range(9), spark.range(20, 24)]
+    with Replay(spark) as replay, patch.object(Writer, "parquet", write_together):
+        folders = replay.folders(feeds, order="id")
+        replay.run()
+        last = [tuples_of(spark.read.parquet(f"{folder}/2")) for folder in folders]
+    assert last == [[(6,), (7,), (8,)], [(22,), (23,)]]
+
+
 def test_a_dry_run_reduces_its_batch_once(spark, sample_dir, explained):
     plan = explained(updates.ods_update_dry_run(spark, sample_dir))
     scanned = re.findall(r"Location: .*/(account_\w+)", plan)
