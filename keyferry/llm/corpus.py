@@ -48,6 +48,21 @@ def without_ids(documents: DataFrame, ids: DataFrame) -> DataFrame:
     return _join_ids(documents, ids, "doc_id", "left_anti")
 
 
+def sift_by_ids(documents: DataFrame, ids: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The documents whose `doc_id` may be in `ids`, and the others. Neither part is shuffled.
+
+    The ids are broadcast as a Bloom filter of bounded size, with three bits each in a 64-bit slot.
+    The more ids, the more documents it lets into the first part needlessly, so join that exactly.
+    """
+    hashed = "xxhash64(bigint(doc_id))"
+    slot = F.expr(f"pmod({hashed}, {MOST_BROADCAST_IDS})")
+    bits = F.expr(" | ".join(f"(1L << int(({hashed} >> {at}) & 63))" for at in (46, 52, 58)))
+    filled = ids.groupBy(slot.alias("id_slot")).agg(F.bit_or(bits).alias("id_bits"))
+    passes = (F.col("id_slot") == slot) & (F.col("id_bits").bitwiseAND(bits) == bits)
+    sieve = F.broadcast(filled)
+    return documents.join(sieve, passes, "left_semi"), documents.join(sieve, passes, "left_anti")
+
+
 def sample_ids(sizes: DataFrame, most_documents: int, most_bytes: int) -> list[int]:
     """A repeatable random choice among rows of `doc_id` and `size`, within both bounds."""
     shuffled = sizes.select("doc_id", "size").orderBy(F.xxhash64("doc_id"), "doc_id")

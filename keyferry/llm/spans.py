@@ -19,6 +19,7 @@ from keyferry.llm.arrays import (
     ranges,
     starts_run,
 )
+from keyferry.llm.corpus import sift_by_ids
 from keyferry.llm.tasks import Columns, map_texts
 from keyferry.llm.words import Words, hash_windows, split_words
 
@@ -80,12 +81,15 @@ def remove_spans(texts: DataFrame, spans: DataFrame) -> DataFrame:
     Spans may overlap. One side's white space goes with a span, so that line ends stay. The rest
     of a text stays byte for byte.
 
+    Texts without a span are set aside before the join, for which both tables are read twice.
+
     Returns:
         Per text: `doc_id`, its former `n_words`, `removed_words`, the merged `removed_spans`, and
         the remaining `text`.
     """
-    listed = with_listed(texts, spans.select("doc_id", "start", "end"), "left")
-    return map_texts(listed, _cut, _CUT)
+    likely, others = sift_by_ids(texts.select("doc_id", "text"), spans)
+    listed = with_listed(likely, spans.select("doc_id", "start", "end"), "left")
+    return map_texts(listed.unionByName(others, allowMissingColumns=True), _cut, _CUT)
 
 
 def _cut(batch: pa.RecordBatch) -> Columns:

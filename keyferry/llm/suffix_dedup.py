@@ -38,7 +38,7 @@ from keyferry.llm.bundles import (
     records_of,
     unpacked,
 )
-from keyferry.llm.corpus import text_sizes, texts_of
+from keyferry.llm.corpus import sift_by_ids, text_sizes, texts_of
 from keyferry.llm.spans import find_minimisers, remove_spans
 from keyferry.llm.tasks import (
     SLICE_BYTES,
@@ -127,7 +127,9 @@ def repeated_spans(texts: DataFrame, sampling: SuffixSampling) -> DataFrame:
         return bundling.by("doc_id", map(partial(_compare_neighbours, sampling), buckets))
 
     with Steps(texts.sparkSession, "suffixes") as steps:
-        listed = texts.join(_shared_suffixes(texts, sampling, bundling, steps), "doc_id")
+        shared = _shared_suffixes(texts, sampling, bundling, steps)
+        likely, _ = sift_by_ids(texts.select("doc_id", "text"), shared)
+        listed = likely.join(shared, "doc_id")
         suffixes = map_partitions(listed, partial(_read_words, sampling), _SUFFIXES)
         found = map_sorted_groups(suffixes, "bucket", compare, BUNDLES, _SUFFIXES_PER_SORT)
         matches = map_buckets(found, _MATCH, _merge_repeats, _MATCHES)

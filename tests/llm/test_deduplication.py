@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from itertools import combinations
 from random import Random
 
@@ -9,6 +10,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from keyferry.llm import corpus
 from keyferry.llm.bundles import Bundling, records_of, unpacked
 from keyferry.llm.minhash import Banding, TensoredBanding
 from keyferry.llm.near_duplicates import find_near_duplicates
@@ -21,6 +23,7 @@ from keyferry.llm.similarity import similarity_components
 from keyferry.llm.spans import remove_spans
 from keyferry.llm.suffix_dedup import SuffixSampling, remove_repeated_passages, repeated_spans
 from keyferry.llm.tasks import Steps
+from keyferry.session import temporary_settings
 from tests.llm.corpora import by_id, documents, edited, odd_texts, prose, untidy_documents, words_of
 from tests.support.compare import rows_of, tuples_of
 from tests.support.rows import frame
@@ -205,6 +208,37 @@ def test_the_first_copy_stays_when_all_others_crowd_another_task(spark):
     assert set(tuples_of(remove_spans(crowd, spans), "text")) == {("",)}
 
 
+def test_texts_without_repeats_are_not_shuffled(spark, monkeypatch, capsys):
+    materialize = Steps.materialize
+
+    def explained(rows):
+        rows.collect()
+        rows.explain("formatted")
+        return rows
+
+    monkeypatch.setattr(Steps, "materialize", lambda own, rows: materialize(own, explained(rows)))
+    random = Random(15)
+    texts = [prose(random, 1000) for _ in range(300)]
+    table = frame(spark, enumerate(texts + texts[:5]), "doc_id long, text string")
+    with temporary_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        found = by_id(explained(remove_repeated_passages(table)))
+    assert [row["text"] for _, row in sorted(found.items())] == texts + [""] * 5
+
+    sizes = re.findall(r"ShuffleQueryStage.*sizeInBytes=([\d.]+) (\w)", capsys.readouterr().out)
+    shuffled = sum(float(size) * 1024 ** "BKM".index(unit) for size, unit in sizes)
+    assert 0 < shuffled < sum(map(len, texts))
+
+
+@pytest.mark.parametrize("n_slots", [1, 16, corpus.MOST_BROADCAST_IDS])
+def test_every_text_comes_back_once_however_full_the_id_filter(spark, monkeypatch, n_slots):
+    monkeypatch.setattr(corpus, "MOST_BROADCAST_IDS", n_slots)
+    ids, cut = [None, *range(-400, 400)], range(-600, 600, 3)
+    texts = frame(spark, [(doc_id, "a b") for doc_id in ids], "doc_id int, text string")
+    spans = frame(spark, [(n, 0, 1) for n in (None, *cut, *cut)], "doc_id long, start int, end int")
+    remaining = {doc_id: row["text"] for doc_id, row in by_id(remove_spans(texts, spans)).items()}
+    assert remaining == {doc_id: "b" if doc_id in cut else "a b" for doc_id in ids}
+
+
 def test_band_keys_are_shuffled_once_and_never_joined(spark, capsys):
     rows = [(n, [n, -1 if n < 500 else -n, 10_000 + n // 2]) for n in range(601)]
     signatures = frame(spark, rows, "id long, bands array<long>").coalesce(2)
